@@ -20,32 +20,27 @@ _NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:({_LITERAL})|"({_CHARACTERS})")'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
+    "columnNameOfCorruptRecord": "_error",
 }
 _UNSET = r"\A(null:|: *)\z"
 
 
 def parse_object(text: Column | str, names: Sequence[str]) -> Column:
-    """Parse ``text`` for ``is_object`` and ``member``. A repeated name's last value counts.
+    """A struct with a field for each of ``names``, of which the last occurrence counts.
 
-    An end marker is parsed along with the text. It carries no tag, so the text cannot imitate it, and it is
-    the second item only if the text was exactly one value.
+    A field is a tagged scalar, the JSON text of an array or object, or null if the member is absent. Check
+    the struct with ``is_object`` first.
     """
-    tagged = F.regexp_replace(text, _NEXT_SCALAR, '$1"$2:$3"')
-    marked = F.concat(F.lit('{"items":['), tagged, F.lit(',{"_end":"end"}]}'))
-    members = ", ".join(f"{name}: string" for name in [*names, "_end"])
-    return F.from_json(marked, f"items array<struct<{members}>>, error string", _STRICT)
+    never_empty = F.regexp_replace(text, rf"\A{_SPACE}\{{{_SPACE}\}}", '{"_end":0}')
+    tagged = F.regexp_replace(never_empty, _NEXT_SCALAR, '$1"$2:$3"')
+    # The parser reaches this member only if the object ends with the text. No tagged member can imitate it.
+    marked = F.regexp_replace(tagged, rf"\}}{_SPACE}\z", ',"_end":"end"}')
+    return F.from_json(marked, ", ".join(f"{name} string" for name in [*names, "_end", "_error"]), _STRICT)
 
 
 def is_object(parsed: Column) -> Column:
     """Whether the text was one JSON object and nothing else."""
-    items = parsed["items"]
-    return parsed["error"].isNull() & F.get(items, 0).isNotNull() & F.get(items, 1)["_end"].eqNullSafe("end")
-
-
-def member(parsed: Column, name: str) -> Column:
-    """A tagged scalar, the JSON text of an array or object, or null if the member is absent."""
-    return F.get(parsed["items"], 0)[name]
+    return parsed["_error"].isNull() & parsed["_end"].eqNullSafe("end")
 
 
 def bind_text(tagged: Column) -> Column:

@@ -41,3 +41,8 @@ def epoch_millis(time: Column) -> Column:
 
 def from_epoch_millis(millis: Column) -> Column:
     return F.expr(_EPOCH) + millis * F.expr("INTERVAL 1 MILLISECOND")
+
+
+def as_utc(instant: Column) -> Column:
+    """A zoned timestamp as the zone-less UTC time of the logs, to the millisecond."""
+    return from_epoch_millis(F.unix_millis(instant))

@@ -1,10 +1,13 @@
 """Create the stock table and keep it in step with outside edits."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
 from shelfline.plans import stock_edits
 from shelfline.plans.stock import loaded_stock, refused_lines, validate_upload
+from shelfline.sources import jdbc
 from shelfline.sources.scratch import cached
 from shelfline.sources.tables import read_table, write_tables
 
@@ -18,12 +21,22 @@ def load_stock(spark: SparkSession, upload: str, output: str) -> dict[str, DataF
         return write_tables(output, refused_lines=refused_lines(validated), stock=loaded_stock(validated))
 
 
+def import_stock(
+    spark: SparkSession, url: str, output: str, table: str = "warehouse", connections: int = 16
+) -> dict[str, DataFrame]:
+    """Copy the stock table of the database at a JDBC address to ``stock``."""
+    return write_tables(output, stock=jdbc.read_stock(spark, url, table, connections))
+
+
 def merge_stock_edits(spark: SparkSession, stock: str, edits: str, output: str) -> dict[str, DataFrame]:
     """Merge a feed of inserts, partial updates and deletes into the stock table.
 
     Writes the merged ``stock``, and ``ambiguous_stock`` and ``refused_edits`` for what had to be left out.
+    To merge in place, pass the job's own table as ``stock``; pairs that were quarantined before then stay out.
     """
     opening = read_table(spark, stock, schemas.STOCK)
+    if PurePosixPath(stock) == PurePosixPath(output, "stock"):
+        opening = opening.union(read_table(spark, f"{output}/ambiguous_stock", schemas.STOCK))
     feed = read_table(spark, edits, schemas.STOCK_EDITS)
     return write_tables(
         output,

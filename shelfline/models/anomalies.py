@@ -17,13 +17,13 @@ from shelfline.sources.tables import read_table, write_tables
 
 # Both measures are logarithms. The least spread keeps a fixed price from making every offer an anomaly.
 _MEASURES = {"quantity": "ln(abs(bigint(quantity)))", "price": f"if({HAS_PRICE}, ln(price), NULL)"}
-_LEAST_SPREAD = {"quantity": 0.35, "price": 0.1}
+_LEAST_SPREAD = {"quantity": 0.35, "price": 0.25}
 
 # A product's norms weigh as much as this many of a pair's own sales.
 _PRODUCT_WEIGHT = 10
 
 # A zero quantity or an impossible price counts as this many spreads from the norm.
-_IMPOSSIBLE = 8
+_IMPOSSIBLE = 5
 
 
 def _norms(sales: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -58,9 +58,9 @@ def score_sales(sales: DataFrame, norms: DataFrame, shop_hours: DataFrame) -> Da
     """Add an ``anomaly_score`` and its ``main_reason``. A pair that the model has never seen scores high."""
     surprises = {}
     for name, value in _MEASURES.items():
-        # Student's t with four degrees of freedom: one wild value cannot drown the other counts.
+        # A hyperbolic distribution: normal near the centre, with exponential tails for offers and bulk buys.
         distance = f"coalesce(({value} - {name}_centre) / {name}_spread, {_IMPOSSIBLE})"
-        surprises[name] = f"2.5 * log1p(pow({distance}, 2) / 4)"
+        surprises[name] = f"sqrt(4 + 4 * pow({distance}, 2)) - 2"
     surprises["hour"] = "ln((array_max(profile) * sale_count + 1) / (profile[hour(ts)] * sale_count + 1))"
     surprises["return"] = "-ln(if(quantity < 0, return_share, 1 - return_share))"
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """The row with the greatest ``position`` of each key."""
-    latest = F.max_by(F.struct(*(name for name in rows.columns if name not in keys)), position)
-    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*").select(rows.columns)
+    latest = (F.max_by(name, position).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*latest).select(rows.columns)
 
 
 def compact(changelog: DataFrame, key: str, value: str, position: str = "seq") -> DataFrame:

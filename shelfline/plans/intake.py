@@ -19,15 +19,14 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     a scalar, else ``bad_number`` if a number does not fit its field. Numbers that are left out are 0.
     """
     parsed = computed_once(spread(requests), parsed=json_binding.parse_object("body", _MEMBERS))
-    members = {name: json_binding.member(F.col("parsed"), name) for name in _MEMBERS}
     bound = computed_once(
         parsed,
         is_object=json_binding.is_object(F.col("parsed")),
-        id=json_binding.bind_text(members["id"]),
-        shop_id=json_binding.bind_integer(members["shopId"], "bigint"),
-        product_id=json_binding.bind_integer(members["productId"], "bigint"),
-        quantity=json_binding.bind_integer(members["quantity"], "int"),
-        price=json_binding.bind_double(members["price"]),
+        id=json_binding.bind_text(F.col("parsed.id")),
+        shop_id=json_binding.bind_integer(F.col("parsed.shopId"), "bigint"),
+        product_id=json_binding.bind_integer(F.col("parsed.productId"), "bigint"),
+        quantity=json_binding.bind_integer(F.col("parsed.quantity"), "int"),
+        price=json_binding.bind_double(F.col("parsed.price")),
     )
     reason = """CASE
         WHEN NOT is_object THEN 'malformed'

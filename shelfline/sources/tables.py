@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfline.operators.reductions import latest_per_key
 from shelfline.sources.folders import Folder
 
 Writer = Callable[[DataFrame, Folder], None]
@@ -198,8 +199,7 @@ class KeyedTable(Table):
 
         rows, changes = scan(is_whole=True), scan(is_whole=False)
         if sum(not each.is_whole for each in revisions) > 1:
-            latest = F.max_by(F.struct(*changes.columns), "_revision")
-            changes = changes.groupBy(self.key).agg(latest.alias("latest")).select("latest.*")
+            changes = latest_per_key(changes, self.key, "_revision")
         current = rows.join(changes, self.key, "left_anti").unionByName(changes.where("NOT _deleted"))
         return current.select(self.schema.names[:-2])
 

@@ -60,9 +60,9 @@ def start_changelog_mirror(spark: SparkSession, changelog: str, output: str, pac
     current = job.keyed_table("current_counts", schemas.COUNT_CHANGELOG, ["word"])
 
     def write(changed: DataFrame, revision: int) -> None:
-        current.upsert(changed.where("word IS NOT NULL"), revision, deleted=F.col("word_count").isNull())
+        current.upsert(changed, revision, deleted=F.col("word_count").isNull())
 
-    changes = job.follow("changes", changelog, schemas.COUNT_CHANGELOG)
+    changes = job.follow("changes", changelog, schemas.COUNT_CHANGELOG).where("word IS NOT NULL")
     return job.start(latest_per_key(changes, ["word"], "seq"), write, "update")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.functions.times import from_epoch_millis
+from shelfline.functions.times import as_utc
 from shelfline.operators.reductions import compact
 from shelfline.plans.words import daily_top_words, word_counts
 from shelfline.sources.scratch import cached
@@ -28,7 +28,7 @@ def start_word_counts(spark: SparkSession, lines: str, output: str, pace: Pace =
     changelog = job.table("changelog", schemas.COUNT_CHANGELOG)
 
     def write(changed: DataFrame, revision: int) -> None:
-        now = from_epoch_millis(F.unix_millis(F.current_timestamp()))
+        now = as_utc(F.current_timestamp())
         records = changed.withColumns({"seq": F.lit(revision), "ts": now, "word_count": F.col("count")})
         changelog.append(records, revision)
 

@@ -1,13 +1,21 @@
-"""Helpers for comparing results."""
+"""Helpers for feeding jobs, making them fail and comparing their results."""
 
 import math
+from contextlib import contextmanager
+from itertools import count, groupby
+from operator import itemgetter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from shelfline.sources.dataset import TABLES
+from shelfline.sources.folders import Folder
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -54,3 +62,55 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     expected = run_sql(statement, data_dir)
     assert frame.columns == expected.column_names
     assert_same_rows(frame, _tuples(expected))
+
+
+class Feed:
+    """Hands a table over to a landing folder in parts, by default in the order of its first column."""
+
+    def __init__(self, data_dir: str, name: str, landing: Path, parts: int = 3, in_order: bool = True):
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        table = table.sort_by(table.column_names[0]) if in_order else table
+        size = math.ceil(len(table) / parts)
+        self.parts = [table.slice(start, size) for start in range(0, len(table), size)]
+        self.folder = landing / f"{name}.parquet"
+        self.folder.mkdir(parents=True)
+        self.path = str(self.folder)
+
+    def send(self, parts: int = 1) -> None:
+        for _ in range(parts):
+            hidden = self.folder / f".{len(self.parts)}.parquet"
+            pq.write_table(self.parts.pop(0), hidden)
+            hidden.rename(self.folder / hidden.name[1:])
+
+
+class Crash(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def crashing_at(table_name: str, skip: int = 0, published: bool = False):
+    """Fail a write to the named table once its files are written: just before they are published, or after."""
+    rename, attempts = Folder.rename, count()
+
+    def failing(folder: Folder, target: Folder) -> None:
+        fails = Path(target.path).parent.name == table_name and next(attempts) >= skip
+        if published or not fails:
+            rename(folder, target)
+        if fails:
+            raise Crash(table_name)
+
+    with mock.patch.object(Folder, "rename", failing), pytest.raises((Crash, StreamingQueryException)) as raised:
+        yield
+    assert "Crash" in raised.exconly()
+
+
+def assert_consecutive_batches(lines: DataFrame, orders: list[dict]) -> None:
+    """Every order is in one batch, and each batch is a numbered run of one shop's consecutive orders."""
+    fields = ("shop_id", "seq", "product_id", "quantity")
+    assert rows_of(lines, *fields) == sorted(tuple(order[name] for name in fields) for order in orders)
+    seen = set()
+    in_log_order = rows_of(lines, "shop_id", "seq", "batch_id", "line_no")
+    for (_, batch_id), batch in groupby(in_log_order, key=itemgetter(0, 2)):
+        numbers = [line_no for *_, line_no in batch]
+        assert batch_id.strip() and batch_id not in seen and numbers == list(range(1, len(numbers) + 1))
+        seen.add(batch_id)
