@@ -16,4 +16,5 @@ def spread(rows: DataFrame) -> DataFrame:
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add expensive columns so that later filters read them instead of repeating their expressions."""
     together = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(together)))
+    # Spark pushes filters through projections by copying the expressions, but not through generators.
+    return rows.withColumn("_together", together).select(*rows.columns, F.inline_outer(F.array("_together")))

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfline.operators.slicing import UNSLICED, Cuts, find_cuts
+from shelfline.operators.slicing import Cuts, find_cuts
 from shelfline.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -114,7 +114,7 @@ class Sequenced:
         Looking for hot keys reads these columns right away, so materialize an expensive input first.
         """
         cuts = find_cuts(rows, keys, order)
-        return cls(rows.withColumn(SLICE, cuts.slice_of_row()) if cuts else rows, keys, order, cuts)
+        return cls(cuts.with_slice(rows, SLICE) if cuts else rows, keys, order, cuts)
 
     @property
     def groups(self) -> list[str]:
@@ -127,7 +127,7 @@ class Sequenced:
 
     @property
     def hot_rows(self) -> DataFrame:
-        return self.rows.where(F.col(SLICE) != UNSLICED)
+        return self.rows.where(self.cuts.is_hot())
 
     def result(self) -> DataFrame:
         return self.rows.drop(SLICE)

@@ -13,10 +13,11 @@ HOT_KEY_ROWS = "spark.shelfline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 # The slice number of every row whose key is not hot.
-UNSLICED = -1
+_UNSLICED = -1
 
 # Slices are hashed to partitions, so several small ones balance better than one large one.
 _SLICES_PER_PARTITION = 4
+_LEAST_SLICES = 256
 _PROBES_PER_SLICE = 32
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -43,17 +44,18 @@ class Cuts:
     positions: list[str]
     position_type: StructType
 
-    def slice_of_row(self) -> Column:
-        """The number of cuts at or before a hot key's row, found by descending a balanced search tree."""
-        strides = [1 << bit for bit in reversed(range(len(self.positions).bit_length()))]
-        levels = ",".join(f"[{','.join(self.positions[stride - 1 :: 2 * stride])}]" for stride in strides)
-        tree = F.from_json(F.lit(f"[{levels}]"), ArrayType(ArrayType(self.position_type)), _EXACT_TIMES)
-        position = _position(self.keys, self.order)
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts at or before each row of a hot key.
 
-        def descend(node: Column, level: Column) -> Column:
-            return 2 * node + F.when(F.get(level, node) <= position, 1).otherwise(0)
-
-        return F.when(self._is_hot(), F.aggregate(tree, F.lit(0), descend)).otherwise(UNSLICED)
+        This is a binary search with one projection per level, which Spark compiles into plain code.
+        """
+        position = F.when(self.is_hot(), _position(self.keys, self.order).cast(self.position_type))
+        rows = rows.withColumns({"_position": position, name: F.lit(0)})
+        for bit in reversed(range(len(self.positions).bit_length())):
+            level = ",".join(self.positions[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{level}]"), ArrayType(self.position_type), _EXACT_TIMES), name)
+            rows = rows.withColumn(name, 2 * F.col(name) + F.when(F.col("_position") >= cut, 1).otherwise(0))
+        return rows.withColumn(name, F.expr(f"if(_position IS NULL, {_UNSLICED}, {name})")).drop("_position")
 
     def slices_of_key(self) -> Column:
         """All slice numbers that the rows of a key can have."""
@@ -63,9 +65,9 @@ class Cuts:
             cases.append(f"WHEN {key_hash}L THEN sequence({first}, {last})")
             first = last
         slices = F.expr(f"CASE {_key_hash(self.keys)} {' '.join(cases)} END")
-        return F.when(self._is_hot(), slices).otherwise(F.array(F.lit(UNSLICED)))
+        return F.when(self.is_hot(), slices).otherwise(F.array(F.lit(_UNSLICED)))
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
         hashes = ", ".join(f"{key_hash}L" for key_hash in dict.fromkeys(self.key_hashes))
         return F.expr(f"{_key_hash(self.keys)} IN ({hashes})")
 
@@ -83,7 +85,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     if row_count <= hot_rows:
         return None
 
-    slice_rows = max(1.0, hot_rows / _SLICES_PER_PARTITION)
+    slice_rows = max(1.0, hot_rows / max(_SLICES_PER_PARTITION, _LEAST_SLICES / partitions))
     fraction = min(1.0, _PROBES_PER_SLICE / slice_rows)
     probes = rows.select(*keys, *order).sample(fraction, seed=0)
     probes = probes.select(_position(keys, order).alias("position"))
@@ -98,4 +100,4 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     if not found:
         return None
     key_hashes, _, positions = map(list, zip(*found))
-    return Cuts(keys, order, key_hashes, positions, probes.schema["position"].dataType)
+    return Cuts(keys, order, key_hashes, positions, probes.schema["position"].dataType.toNullable())

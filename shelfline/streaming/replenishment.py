@@ -87,7 +87,7 @@ def start_replenishment_with_edits(
         is_due = F.coalesce(F.col("after_seq") <= F.lit(reached), F.lit(False))
         due = known_edits.where(is_due)
         opening = levels.read(before=revision, matching=new_sales.select(PAIR).union(due.select(PAIR)))
-        with cached(replay_with_edits(new_sales, opening, due, refill_factor)) as replayed:
+        with cached(opening), cached(replay_with_edits(new_sales, opening, due, refill_factor)) as replayed:
             unmatched.append(rule.unmatched_sales(replayed.where("NOT is_edit")), revision)
             orders.append(rule.restock_orders(replayed, "delivery_threshold"), revision)
             levels.upsert(_closing_levels(replayed), revision, deleted=F.col("stock_rows") == 0)
