@@ -65,6 +65,7 @@ BATCH_JOBS = [
     frames.encode_topic,
     logs.compact_changelog,
     logs.backfill_log,
+    logs.check_entries,
     words.count_words,
     words.rebuild_count_history,
     words.resume_word_counts,

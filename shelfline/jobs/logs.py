@@ -1,10 +1,11 @@
-"""Compact and backfill logs."""
+"""Compact, backfill and check logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
 from shelfline.operators.reductions import compact
 from shelfline.plans.logs import as_keyed_log
+from shelfline.plans.reconciliation import missing_entries
 from shelfline.sources.tables import Table, ordered_writer, read_table, write_tables
 
 
@@ -37,3 +38,9 @@ def backfill_log(
         rows, first_offset = rows.join(published.select("value.seq"), "seq", "left_anti"), published.count()
     log.append(as_keyed_log(rows, key, timestamp, first_offset))
     return {"log": log.read()}
+
+
+def check_entries(spark: SparkSession, expected: str, actual: str, schema: str, output: str) -> dict[str, DataFrame]:
+    """Write ``missing_entries``: the expected rows that a table or log lacks, by the columns of ``schema``."""
+    missing = missing_entries(read_table(spark, expected, schema), read_table(spark, actual, schema))
+    return write_tables(output, missing_entries=missing)

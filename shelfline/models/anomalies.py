@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.models.segments import hourly_profiles
-from shelfline.operators.sequenced import Sequenced
+from shelfline.operators.joins import lookup
 from shelfline.plans.pricing import HAS_PRICE
 from shelfline.schemas import PAIR
 from shelfline.sources.tables import read_table, write_tables
@@ -50,7 +50,7 @@ def pair_norms(sales: DataFrame) -> DataFrame:
         spreads = (f"({level}.{name}[2] - {level}.{name}[0]) / 1.349" for level in ("pair", "product"))
         columns.append(f"{blended(f'pair.{name}[1]', f'product.{name}[1]')} AS {name}_centre")
         columns.append(f"greatest({blended(*spreads)}, {least}) AS {name}_spread")
-    both = _norms(sales, PAIR, "pair").join(_norms(sales, ["product_id"], "product"), "product_id")
+    both = lookup(_norms(sales, PAIR, "pair"), _norms(sales, ["product_id"], "product"), ["product_id"])
     return both.selectExpr(*PAIR, *columns)
 
 
@@ -64,7 +64,7 @@ def score_sales(sales: DataFrame, norms: DataFrame, shop_hours: DataFrame) -> Da
     surprises["hour"] = "ln((array_max(profile) * sale_count + 1) / (profile[hour(ts)] * sale_count + 1))"
     surprises["return"] = "-ln(if(quantity < 0, return_share, 1 - return_share))"
 
-    known = Sequenced.of(sales, PAIR, ["seq"]).lookup(norms.join(shop_hours, "shop_id"), "left").result()
+    known = lookup(lookup(sales, norms, PAIR, "left"), shop_hours, ["shop_id"], "left")
     parts = {f"{name}_surprise": F.expr(f"zeroifnull({value})") for name, value in surprises.items()}
     reasons = " ".join(f"WHEN {name}_surprise THEN '{name}'" for name in surprises)
     return known.withColumns(parts).selectExpr(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.models.segments import cluster_shops
+from shelfline.operators.joins import lookup
 from shelfline.operators.reductions import top_per_key
 from shelfline.operators.sequenced import numbered
 from shelfline.schemas import PAIR
@@ -45,7 +46,7 @@ def similar_shops(pairs: DataFrame, clusters: int) -> DataFrame:
 def recommend(pairs: DataFrame, size: int = 10, clusters: int = 4) -> DataFrame:
     """For each shop, the ``size`` best products that it does not sell. One cluster means plain popularity."""
     shops = similar_shops(pairs, clusters)
-    sellers = pairs.join(shops, "shop_id").groupBy("product_id", "cluster").count()
+    sellers = lookup(pairs, shops, ["shop_id"]).groupBy("product_id", "cluster").count()
     per_product = sellers.groupBy("product_id").agg(
         F.expr("sum(count) AS chain_sellers"),
         F.expr("map_from_entries(collect_list(struct(cluster, count))) AS sellers"),
@@ -53,7 +54,7 @@ def recommend(pairs: DataFrame, size: int = 10, clusters: int = 4) -> DataFrame:
     own = "zeroifnull(try_element_at(sellers, cluster))"
     scores = (
         per_product.withColumn("cluster", F.explode(F.lit(list(range(clusters)))))
-        .join(shops.groupBy("cluster").agg(F.count("*").alias("cluster_shops")), "cluster")
+        .transform(lookup, shops.groupBy("cluster").agg(F.count("*").alias("cluster_shops")), ["cluster"])
         .withColumn("chain_share", F.col("chain_sellers") / shops.groupBy().count().scalar())
         .selectExpr(
             "cluster",

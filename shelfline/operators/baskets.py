@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import lookup
 from shelfline.operators.reductions import top_per_key
 from shelfline.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def frequent_pairs(baskets: DataFrame, min_count: int, short_basket: int = SHORT
     entries = materialize(
         baskets.where(F.size("items") > short_basket)
         .selectExpr("basket_id", "size(items) AS size", "explode(items) AS item")
-        .join(frequent, "item", "left_semi")
+        .transform(lookup, frequent, ["item"], "left_semi")
     )
     aside = top_per_key(entries, ["item"], [F.desc("size"), "basket_id"], min(2, min_count - 1), "rank")
     thinned = _as_baskets(entries.join(aside, ["item", "basket_id"], "left_anti"))
@@ -63,14 +64,14 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
     pairs = materialize(frequent_pairs(baskets, min_count).selectExpr("array(a, b) AS items", "count"))
     partners = _extensions(pairs).selectExpr("prefix[0] AS last", "extensions")
     paired = pairs.select(F.explode("items").alias("item")).distinct()
-    entries = baskets.selectExpr("basket_id", "explode(items) AS item").join(paired, "item", "left_semi")
+    entries = lookup(baskets.selectExpr("basket_id", "explode(items) AS item"), paired, ["item"], "left_semi")
 
     levels, growing = [pairs], _roots(_as_baskets(entries))
     for _ in range(3, max_size + 1):
-        extendable = _narrowed(_descend(growing).join(_extensions(levels[-1]), "prefix"))
+        extendable = _narrowed(lookup(_descend(growing), _extensions(levels[-1]), ["prefix"]))
         growing = materialize(_merged(extendable))
         counts = (
-            _narrowed(_descend(growing).join(partners, "last"))
+            _narrowed(lookup(_descend(growing), partners, ["last"]))
             .selectExpr("prefix", "explode(rest) AS item", "weight")
             .groupBy(F.expr("array_append(prefix, item) AS items"))
             .agg(F.sum("weight").alias("count"))
@@ -100,7 +101,10 @@ def _descend(growing: DataFrame) -> DataFrame:
 
 
 def _extensions(sets: DataFrame) -> DataFrame:
-    """For each prefix, the items that make it one of ``sets``."""
+    """For each prefix, the items that make it one of ``sets``.
+
+    With a minimum count that is a share of the baskets, a list is at most the mean basket size over that share.
+    """
     prefix = F.expr("slice(items, 1, size(items) - 1) AS prefix")
     return sets.groupBy(prefix).agg(F.expr("collect_list(element_at(items, -1)) AS extensions"))
 

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize
 
 
@@ -37,5 +38,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     names = merge.selectExpr(f"node AS {column}", "component AS merged")
-    renamed = rows.join(names, column, "left").withColumn(column, F.coalesce("merged", column))
-    return renamed.select(rows.columns)
+    return lookup(rows, names, [column], "left").withColumn(column, F.coalesce("merged", column)).drop("merged")

@@ -71,7 +71,7 @@ def _entry_levels(sequence: Sequenced) -> DataFrame:
     rows = sequence.hot_rows.select(*groups, *order, "_opening", *_INPUTS)
 
     def summarise(one_slice: pa.Table) -> pa.Table:
-        one_slice = one_slice.sort_by([(column, "ascending") for column in order])
+        one_slice = one_slice.sort_by([(column, "ascending") for column in order], null_placement="at_start")
         summary = one_slice.select([*groups, "_opening"]).slice(0, 1)
         for column, value in zip(("drawn", "limits", "exits"), _step_function(one_slice)):
             summary = summary.append_column(column, pa.array([value]))

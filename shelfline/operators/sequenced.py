@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfline.operators import joins
 from shelfline.operators.slicing import Cuts, find_cuts
 from shelfline.sources.scratch import materialize
 
@@ -109,7 +110,7 @@ class Sequenced:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequenced":
-        """Order ``rows`` by the ``order`` columns, ascending, within ``keys``.
+        """Order ``rows`` by the ``order`` columns, ascending, within ``keys``. No two rows of a key may tie.
 
         Looking for hot keys reads these columns right away, so materialize an expensive input first.
         """
@@ -149,7 +150,9 @@ class Sequenced:
     def lookup(self, per_key: DataFrame, how: str = "inner") -> "Sequenced":
         """Join a table with one row per key. A hot key's row is copied to its slices, so nothing skews."""
         if self.cuts:
-            per_key = per_key.withColumn(SLICE, F.explode(self.cuts.slices_of_key()))
+            # Hot keys are known by their hash, which depends on their types.
+            alike = {key: F.col(key).try_cast(self.rows.schema[key].dataType) for key in self.keys}
+            per_key = per_key.withColumns(alike).withColumn(SLICE, F.explode(self.cuts.slices_of_key()))
         return replace(self, rows=self.rows.join(per_key, self.groups, how))
 
     def fork(self, name: str, variants: Column) -> "Sequenced":
@@ -178,9 +181,7 @@ class Sequenced:
 
     def with_slice_values(self, per_slice: DataFrame) -> DataFrame:
         """Attach a table with one row per hot slice. It is broadcast: the cuts bound its size."""
-        group = F.struct(*self.groups)
-        values = F.broadcast(per_slice.withColumn("_group", group).drop(*self.groups))
-        return self.rows.join(values, group == F.col("_group"), "left").drop("_group")
+        return joins.lookup(self.rows, F.broadcast(per_slice), self.groups, "left")
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

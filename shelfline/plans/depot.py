@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfline import schemas
 from shelfline.operators.baskets import frequent_pairs, frequent_sets, item_counts
 from shelfline.operators.components import connected_components
+from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import numbered
 
 MIN_SHARED_BATCHES = 3
@@ -69,9 +70,8 @@ def products_shipped_together(batches: DataFrame, min_batches: int = MIN_SHARED_
     return (
         frequent_pairs(baskets, min_batches)
         .toDF("product_a", "product_b", "together_count")
-        .join(counts.toDF("product_a", "count_a"), "product_a")
-        .join(counts.toDF("product_b", "count_b"), "product_b")
-        .select("product_a", "product_b", "together_count", "count_a", "count_b")
+        .transform(lookup, counts.toDF("product_a", "count_a"), ["product_a"])
+        .transform(lookup, counts.toDF("product_b", "count_b"), ["product_b"])
         .withColumn("lift", F.expr("together_count / count_a / count_b") * baskets.groupBy().count().scalar())
     )
 
@@ -93,7 +93,7 @@ def product_families(
     families = members.groupBy("component").agg(
         F.min("node").alias("family_id"), F.count("*").alias("family_size")
     )
-    return members.join(families, "component").selectExpr("node AS product_id", "family_id", "family_size")
+    return lookup(members, families, ["component"]).selectExpr("node AS product_id", "family_id", "family_size")
 
 
 def frequent_product_sets(

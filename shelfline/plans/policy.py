@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import Sequenced
 from shelfline.plans.demand import calendar_days, daily_demand
 from shelfline.plans.dispatch import PERIOD_SECONDS, in_periods
@@ -51,7 +52,7 @@ def recommend_thresholds(sales: DataFrame, stock: DataFrame, covered_percent: in
     demands = daily_demand(sales).groupBy(PAIR)
     demands = demands.agg(F.sort_array(F.collect_list("units"), asc=False).alias("demands"))
     return (
-        stock.join(demands, PAIR, "left")
+        lookup(stock, demands, PAIR, "left")
         .withColumn("days", calendar_days(sales))
         .selectExpr(
             "id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import Sequenced, total
 from shelfline.plans.replenishment import ledger
 from shelfline.plans.stock import stocked_pairs
@@ -16,7 +17,7 @@ def reconcile_counts(counts: DataFrame, sales: DataFrame, stock: DataFrame) -> D
     The books take in every sale dated up to the count, however late it was logged.
     """
     counts = counts.dropna().distinct().withColumnsRenamed({"counted_at": "ts", "count_id": "seq"})
-    counted_stock = stock.join(counts.select(PAIR).distinct(), PAIR, "left_semi")
+    counted_stock = lookup(stock, counts.select(PAIR).distinct(), PAIR, "left_semi")
     movements = ledger(sales, counted_stock, "ts").selectExpr(
         *PAIR, "ts", "false AS is_count", "seq", "stock_after - stock_before AS change"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.ids import stable_id
 from shelfline.operators.drawdown import draw_down
+from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import Sequenced
 from shelfline.plans.stock import stock_by_pair, stocked_pairs
 from shelfline.schemas import PAIR
@@ -63,7 +64,7 @@ def replay(sales: DataFrame, stock: DataFrame, refill_factor: int = REFILL_FACTO
 
 def match_stock(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Give each sale its number of ``stock_rows`` without replaying anything."""
-    return sales.join(stock_by_pair(stock).select(*PAIR, "stock_rows"), PAIR, "left")
+    return lookup(sales, stock_by_pair(stock).select(*PAIR, "stock_rows"), PAIR, "left")
 
 
 def unmatched_sales(matched: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def pair_totals(entries: DataFrame, *by: str) -> DataFrame:
 
 def closing_stock(stock: DataFrame, entries: DataFrame) -> DataFrame:
     """The stock table after a ledger. ``last_seq`` is a row's last sale in it, null if there was none."""
-    merged = stock.drop("last_seq").join(pair_totals(entries), PAIR, "left")
+    merged = lookup(stock.drop("last_seq"), pair_totals(entries), PAIR, "left")
     return merged.selectExpr(
         "id", *PAIR, "coalesce(closing_units, in_stock) AS in_stock", "delivery_threshold", "last_seq"
     )

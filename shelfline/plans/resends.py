@@ -6,6 +6,7 @@ A resend repeats the id, shop, product and quantity of an earlier sale. A blank
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import lookup
 from shelfline.plans.replenishment import apply_sales, pair_totals, stocked_sales
 from shelfline.schemas import PAIR
 from shelfline.sources.scratch import materialize
@@ -49,7 +50,7 @@ def resend_impact(sales: DataFrame, stock: DataFrame) -> DataFrame:
     identified = sales.select("seq", *SALE_IDENTITY)
     repeated = identified.where(f"NOT {HAS_BLANK_ID}").groupBy(SALE_IDENTITY)
     repeated = repeated.agg(F.expr("min(seq) AS first_seq"), F.expr("count(*) AS sent")).where("sent > 1")
-    marked = identified.join(repeated, SALE_IDENTITY, "left").selectExpr(
+    marked = lookup(identified, repeated, SALE_IDENTITY, "left").selectExpr(
         "seq", *PAIR, "quantity", "coalesce(seq > first_seq, false) AS is_resend"
     )
     replays = (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.times import week_start
+from shelfline.operators.joins import lookup
 from shelfline.operators.reductions import top_per_key
 from shelfline.operators.sequenced import Sequenced, row_number, total
 from shelfline.plans.pricing import HAS_PRICE
@@ -87,8 +88,7 @@ def quantity_outliers(sales: DataFrame, min_sales: int = 20, spreads: int = 3) -
     )
     # No limit can be lower than this, so most sales need not reach the join.
     suspects = sold.where(F.col("quantity") > 1 + spreads)
-    outliers = suspects.join(limits, "product_id").where("quantity > upper_limit")
-    return outliers.select(*sold.columns, "lower_quartile", "upper_quartile", "upper_limit")
+    return lookup(suspects, limits, ["product_id"]).where("quantity > upper_limit")
 
 
 def daily_sketches(sales: DataFrame, precision_bits: int = 14) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.evaluation import computed_once
+from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import numbered
 from shelfline.schemas import PAIR
 
@@ -37,15 +38,16 @@ def validate_upload(upload: DataFrame) -> DataFrame:
         WHEN exists({values}, value -> NOT value RLIKE r'\A[+-]?[0-9]+\z') THEN 'not_integer'
         WHEN exists(array({", ".join(numbers)}), value -> value IS NULL) THEN 'out_of_range'
     END"""
-    lines = computed_once(upload, fault=F.expr(fault)).withColumns(
+    lines = computed_once(upload, fault=F.expr(fault), as_uploaded=F.struct(*_UPLOAD_TYPES)).withColumns(
         {name: F.expr(f"if(fault IS NULL, {number}, NULL)") for name, number in zip(_UPLOAD_TYPES, numbers)}
     )
     first_lines = lines.where("fault IS NULL").groupBy(PAIR).agg(F.min("line_no").alias("first_line_no"))
-    return lines.join(first_lines, PAIR, "left").selectExpr(
+    return lookup(lines, first_lines, PAIR, "left").selectExpr(
         "line_no",
         *_UPLOAD_TYPES,
         "if(first_line_no < line_no, 'duplicate_key', fault) AS reason",
         "nullif(first_line_no, line_no) AS loaded_line_no",
+        "as_uploaded",
     )
 
 
@@ -56,5 +58,5 @@ def loaded_stock(validated: DataFrame) -> DataFrame:
 
 
 def refused_lines(validated: DataFrame) -> DataFrame:
-    """The lines of a validated upload that are not loaded."""
-    return validated.where("reason IS NOT NULL").select("line_no", "reason", "loaded_line_no")
+    """The lines of a validated upload that are not loaded, with their text."""
+    return validated.where("reason IS NOT NULL").select("line_no", "reason", "loaded_line_no", "as_uploaded")

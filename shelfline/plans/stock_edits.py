@@ -9,6 +9,7 @@ through the edits one by one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import Sequenced, following, latest, numbered, previous, total
 from shelfline.plans.replenishment import REFILL_FACTOR, apply_sales
 from shelfline.plans.stock import stock_by_pair
@@ -61,7 +62,7 @@ def with_row_ids(merged: DataFrame, stock: DataFrame) -> DataFrame:
 
 def ambiguous_stock(stock: DataFrame) -> DataFrame:
     """The stock rows that share their shop and product with another row."""
-    return stock.join(stock_by_pair(stock).where("stock_rows > 1"), PAIR, "left_semi").select(stock.columns)
+    return lookup(stock, stock_by_pair(stock).where("stock_rows > 1"), PAIR, "left_semi")
 
 
 def refused_edits(stock: DataFrame, edits: DataFrame) -> DataFrame:

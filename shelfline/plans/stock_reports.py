@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import Sequenced, row_number, total
 from shelfline.plans.demand import calendar_days
 from shelfline.plans.replenishment import apply_sales, ledger, pair_totals, stocked_sales
@@ -106,14 +107,10 @@ def idle_stock(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Stock rows without any sale. Only a sale triggers an order, so those below threshold stay there."""
     traded = sales.groupBy(PAIR).agg(F.max("quantity").alias("largest_sale"))
     sellers = traded.groupBy("product_id").agg(F.expr("count_if(largest_sale > 0) AS selling_shops"))
-    return (
-        stock.join(traded, PAIR, "left_anti")
-        .join(sellers, "product_id", "left")
-        .selectExpr(
-            *stock.columns,
-            "in_stock < delivery_threshold AS below_threshold",
-            "zeroifnull(selling_shops) AS selling_shops",
-        )
+    return lookup(lookup(stock, traded, PAIR, "left_anti"), sellers, ["product_id"], "left").selectExpr(
+        *stock.columns,
+        "in_stock < delivery_threshold AS below_threshold",
+        "zeroifnull(selling_shops) AS selling_shops",
     )
 
 

@@ -38,7 +38,7 @@ FROM checked WHERE fault IS NULL AND line_no = first_line
 
 def stock_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded lines that break the stock table's constraints, and why."""
-    return refused_lines(validate_upload(load(spark, data_dir, "stock_upload")))
+    return refused_lines(validate_upload(load(spark, data_dir, "stock_upload"))).drop("as_uploaded")
 
 
 REFUSED_STOCK_LINES_SQL = f"""{_CHECKED_UPLOAD}

@@ -15,6 +15,7 @@ checkpoints, this needs a file system with atomic renames and one writer per tab
 import re
 import time
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfline.operators.joins import lookup
 from shelfline.operators.reductions import latest_per_key
 from shelfline.sources.folders import Folder
 
@@ -94,6 +96,9 @@ def publish_next(folder: Folder, fill: Callable[[Folder], None]) -> str:
 class Table:
     """A table or log at ``path``. Parquet files that other tools wrote can be read through it as well."""
 
+    # How long readers have to finish with a revision once it is replaced.
+    grace_seconds = 900
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, writer: Writer = write_parquet
     ):
@@ -101,7 +106,7 @@ class Table:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._writer = writer
-        self._written: list[Revision] = []
+        self._written_at: dict[Revision, float] = {}
 
     def revisions(self, before: int | None = None) -> list[Revision]:
         """The revisions that make up the table, now or just before the one numbered ``before``."""
@@ -144,14 +149,22 @@ class Table:
     def position(self, before: int | None = None) -> int | None:
         """The position saved with the last write, or with the last one before the revision ``before``."""
         revisions = self.revisions(before)
-        saved = _marked(self.folder / revisions[-1].name, _POSITION_MARK) if revisions else None
-        return None if saved is None else int(saved)
+        return self._position_of(revisions[-1]) if revisions else None
+
+    def read_since(self, position: int) -> DataFrame:
+        """A log whose writes saved rising positions, without the revisions that end before ``position``."""
+        revisions = self.revisions()
+        return self._scan(revisions[bisect_left(revisions, position, key=self._position_of) :])
 
     def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``identity`` is not in the table yet."""
         revisions = self.revisions()
         return rows.join(self._scan(revisions), list(identity), "left_anti") if revisions else rows
 
+    def _position_of(self, revision: Revision) -> int | None:
+        saved = _marked(self.folder / revision.name, _POSITION_MARK)
+        return None if saved is None else int(saved)
+
     def _scan(self, revisions: Sequence[Revision]) -> DataFrame:
         if not revisions:
             return self.spark.createDataFrame([], self.schema).where(F.lit(False))
@@ -166,13 +179,15 @@ class Table:
 
         revision = Revision(next_number(self.folder) if number is None else number, is_whole)
         if publish(self.folder, revision, fill):
-            self._written.append(revision)
+            self._written_at[revision] = time.monotonic()
 
     def _expire(self) -> None:
-        """Remove what this very object wrote and has replaced twice since; readers may be on the rest."""
-        replaced = [revision for revision in self._written if revision.is_whole][:-1]
-        while replaced and self._written[0] < replaced[-1]:
-            (self.folder / self._written.pop(0).name).remove()
+        """Remove revisions that this very object wrote, once neither a reader nor a replay can need them."""
+        wholes = [revision for revision in self._written_at if revision.is_whole][:-1]
+        settled = [each for each in wholes if self._written_at[each] <= time.monotonic() - self.grace_seconds]
+        for revision in [each for each in self._written_at if settled and each < settled[-1]]:
+            (self.folder / revision.name).remove()
+            del self._written_at[revision]
 
 
 class KeyedTable(Table):
@@ -195,7 +210,7 @@ class KeyedTable(Table):
 
         def scan(is_whole: bool) -> DataFrame:
             rows = self._scan([each for each in revisions if each.is_whole == is_whole])
-            return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
+            return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi")
 
         rows, changes = scan(is_whole=True), scan(is_whole=False)
         if sum(not each.is_whole for each in revisions) > 1:

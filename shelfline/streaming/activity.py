@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.functions import times
+from shelfline.operators.joins import lookup
 from shelfline.plans import activity
 from shelfline.schemas import PAIR
 from shelfline.sources.scratch import cached
@@ -29,7 +30,7 @@ def start_sales_velocity(
     job = LiveJob(spark, "sales_velocity", output, pace)
     windows = job.keyed_table("sales_windows", _WINDOWS, ["shop_id", "window_start"])
     totals = activity.sales_velocity(job.follow("sales", sales, schemas.SALES), window_seconds, slide_seconds)
-    return job.start(totals, windows.upsert, "update")
+    return job.start(totals, windows.upsert, "update", single_pass=True)
 
 
 def start_trading_sessions(
@@ -81,17 +82,20 @@ def start_order_demand(
         period = times.period_start("ts", lookback_seconds).alias("period")
         both = F.explode(F.array("period", F.col("period") + lookback * direction))
         periods = others.select(*PAIR, period).withColumn("period", both).distinct()
-        return rows.select("*", period).join(periods, periods.columns, "left_semi").select(others.columns)
+        return lookup(rows.select("*", period), periods, periods.columns, "left_semi").select(others.columns)
 
     def write(arrived: DataFrame, revision: int) -> None:
         new_orders, new_sales = apart(arrived)
-        seen.append(new_sales, revision)
-        with cached(new_orders.union(near(demand.read(before=revision), new_sales, 1))) as stale:
-            since = stale.agg(F.min("ts") - lookback).first()[0]
-            if since is not None:
-                history = seen.read(before=revision + 1).where(F.col("ts") >= times.moment(since))
-                with cached(near(history, stale, -1)) as relevant:
-                    demand.upsert(activity.recent_demand(stale, relevant, lookback_seconds), revision)
+        millis = times.epoch_millis(F.col("ts"))
+        earliest, latest = new_orders.union(new_sales).agg(F.min(millis), F.max(millis)).first()
+        # Each write saves the latest time so far, so that old history need not even be opened.
+        reached = seen.position(before=revision)
+        seen.append(new_sales, revision, position=latest if reached is None else max(reached, latest))
+        history = seen.read_since(earliest - 1000 * lookback_seconds)
+        recent = demand.read(before=revision).where(F.col("ts") >= times.from_epoch_millis(F.lit(earliest)))
+        stale = new_orders.union(near(recent, new_sales, 1))
+        with cached(stale), cached(near(history, stale, -1)) as relevant:
+            demand.upsert(activity.recent_demand(stale, relevant, lookback_seconds), revision)
 
     order_stream = job.follow("orders", orders, schemas.ORDERS).drop("id")
     sale_stream = job.follow("sales", sales, schemas.SALES).drop("id", "price")

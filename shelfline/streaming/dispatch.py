@@ -30,6 +30,9 @@ def start_clock_dispatch(
     job = LiveJob(spark, "clock_dispatch", output, pace)
     dispatches = job.table("dispatches", schemas.DISPATCHES)
     open_orders = job.table("open_orders", _OPEN_ORDERS)
+    # A closing that failed between its two writes is completed first, or its batches would leave twice.
+    if dispatches.has_added(next_number(open_orders.folder)):
+        close_open_batches(spark, output)
 
     def write(arrived: DataFrame, revision: int) -> None:
         earlier = open_orders.read(before=revision)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfline import schemas
 from shelfline.plans.intake import accepted_sales, refused_requests, validate_requests
 from shelfline.plans.resends import drop_resends
+from shelfline.sources.scratch import cached
 from shelfline.streaming.runtime import LIVE, LiveJob, Pace
 
 
@@ -15,11 +16,12 @@ def start_intake(spark: SparkSession, requests: str, output: str, pace: Pace = L
     sales = job.table("sales", schemas.SALES)
     refused = job.table("refused_requests", schemas.REFUSED_REQUESTS)
 
-    def write(validated: DataFrame, revision: int) -> None:
-        refused.append(refused_requests(validated), revision)
-        sales.append(accepted_sales(validated), revision)
+    def write(arrived: DataFrame, revision: int) -> None:
+        with cached(validate_requests(arrived)) as validated:
+            refused.append(refused_requests(validated), revision)
+            sales.append(accepted_sales(validated), revision)
 
-    return job.start(validate_requests(job.follow("requests", requests, schemas.SALE_REQUESTS)), write)
+    return job.start(job.follow("requests", requests, schemas.SALE_REQUESTS), write, single_pass=True)
 
 
 def start_resend_filter(spark: SparkSession, sales: str, output: str, pace: Pace = LIVE) -> LiveJob:
@@ -32,4 +34,4 @@ def start_resend_filter(spark: SparkSession, sales: str, output: str, pace: Pace
     # The current time is the micro-batch's own and is saved with its offsets, so it survives a restart.
     arrivals = job.follow("sales", sales, schemas.SALES).withColumn("arrived_at", F.current_timestamp())
     first_seen = drop_resends(arrivals).where(F.col("arrived_at") == F.current_timestamp())
-    return job.start(first_seen, clean.append, "update")
+    return job.start(first_seen, clean.append, "update", single_pass=True)

@@ -35,7 +35,8 @@ def start_frame_routing(
             for topic, table in zip(topics, typed):
                 table.append(wire.typed_records(decoded, topic), revision)
 
-    return job.start(_without_copies(job.follow("frames", frames, schemas.FRAMES), ["topic", "seq"]), write)
+    distinct = _without_copies(job.follow("frames", frames, schemas.FRAMES), ["topic", "seq"])
+    return job.start(distinct, write, single_pass=True)
 
 
 def _without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +64,7 @@ def start_changelog_mirror(spark: SparkSession, changelog: str, output: str, pac
         current.upsert(changed, revision, deleted=F.col("word_count").isNull())
 
     changes = job.follow("changes", changelog, schemas.COUNT_CHANGELOG).where("word IS NOT NULL")
-    return job.start(latest_per_key(changes, ["word"], "seq"), write, "update")
+    return job.start(latest_per_key(changes, ["word"], "seq"), write, "update", single_pass=True)
 
 
 def start_watching(

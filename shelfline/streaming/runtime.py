@@ -96,21 +96,32 @@ class LiveJob:
         return table
 
     def start(
-        self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        write: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        single_pass: bool = False,
     ) -> "LiveJob":
-        """Call ``write`` with each micro-batch of ``stream`` that has rows, and its revision number.
+        """Call ``write`` with each micro-batch of ``stream`` and its revision number.
 
         A micro-batch that was interrupted comes again with the same rows and number. So ``write`` should
-        read its tables as they were before that number, and write under it.
+        read its tables as they were before that number, and write under it. Unless it makes a ``single_pass``
+        over the rows, they are cached for it and it is spared empty micro-batches.
         """
         checkpoint = _checkpoint_of(self.output, self.name)
-        self._claim_tables(is_resuming=Folder(self.spark, checkpoint).exists())
+        may_be_replay = Folder(self.spark, checkpoint).exists()
+        self._claim_tables(is_resuming=may_be_replay)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                # Counting runs every partition, which saves Spark's state even if all writes are skipped.
-                if batch.count():
-                    write(batch, revision_of(batch_id))
+            nonlocal may_be_replay
+            if single_pass and not may_be_replay:
+                write(batch, revision_of(batch_id))
+            else:
+                # Counting runs every partition, which saves Spark's state even if a replay skips all writes.
+                with cached(batch):
+                    if batch.count():
+                        write(batch, revision_of(batch_id))
+            may_be_replay = False
             while self._stopping.is_set() and self.query.isActive:
                 self._at_rest.set()
                 time.sleep(_POLL_SECONDS)

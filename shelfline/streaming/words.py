@@ -33,7 +33,8 @@ def start_word_counts(spark: SparkSession, lines: str, output: str, pace: Pace =
         changelog.append(records, revision)
 
     counts = word_counts(job.follow("lines", lines, schemas.TEXT_LINES), "line")
-    return job.start(counts.observe("published", F.count("*").alias("records")), write, "update")
+    published = counts.observe("published", F.count("*").alias("records"))
+    return job.start(published, write, "update", single_pass=True)
 
 
 def published_word_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfline.jobs.chain import run_chain
 from shelfline.jobs.dispatch import write_manifests
 from shelfline.jobs.frames import decode_topic, encode_topic
 from shelfline.jobs.intake import ingest_sales
-from shelfline.jobs.logs import backfill_log
+from shelfline.jobs.logs import backfill_log, check_entries
 from shelfline.jobs.replenishment import catch_up, close_stock
 from shelfline.jobs.stock import load_stock, merge_stock_edits
 from shelfline.jobs.words import resume_word_counts
@@ -69,6 +69,14 @@ def test_closing_the_stock_survives_a_failure_and_a_rerun(spark, odd_data, outpu
     assert_matches_sql(close_stock(spark, *inputs, output)["stock"], CLOSING_STOCK_SQL, odd_data)
 
 
+def test_checking_a_keyed_table_sees_only_its_current_rows(spark, odd_data, output):
+    sales, stock = locate(odd_data, "sale_log", "warehouse_stock")
+    closing = rows_of(close_stock(spark, sales, stock, output)["stock"], "id", "in_stock")
+    changed = [row for row in rows_of(load(spark, odd_data, "warehouse_stock"), "id", "in_stock") if row not in closing]
+    tables = check_entries(spark, stock, f"{output}/stock", "id bigint, in_stock bigint", output)
+    assert changed and rows_of(tables["missing_entries"]) == changed
+
+
 def test_every_uploaded_line_is_loaded_or_refused_and_a_reload_changes_nothing(spark, odd_data, output):
     first = load_stock(spark, *locate(odd_data, "stock_upload"), output)
     lines = first["stock"].select("line_no").union(first["refused_lines"].select("line_no"))

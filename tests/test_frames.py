@@ -163,6 +163,7 @@ def test_fields_of_any_type_are_skipped_and_misfits_stay_empty(spark):
         (2, b"\x01", evolved),
         (3, b"\x02a", plain.record_schema("Sale", quantity="string")),
     ]
-    bodies = spark.createDataFrame([(n, body, json.dumps(schema)) for n, body, schema in rows], "n int, b binary, s string")
+    rows = [(n, body, json.dumps(schema)) for n, body, schema in rows]
+    bodies = spark.createDataFrame(rows, "n int, b binary, s string")
     decoded = bodies.coalesce(1).select("n", decode_avro(F.col("b"), F.col("s"), "quantity int"))
     assert rows_of(decoded) == [(1, {"quantity": 3}), (2, None), (3, {"quantity": None})]

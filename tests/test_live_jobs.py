@@ -125,6 +125,18 @@ def test_dispatch_goes_on_after_its_open_batches_were_closed(spark, odd_data, fe
     assert_consecutive_batches(unpack(dispatched[1]), plain.read(odd_data, "delivery_log"))
 
 
+def test_a_failed_closing_sends_no_batch_twice(spark, odd_data, feed, output):
+    orders = feed("delivery_log", parts=2)
+    orders.send()
+    dispatch.start_clock_dispatch(spark, orders.path, output, pace=CATCH_UP).finish()
+    with crashing_at("open_orders"):
+        dispatch.close_open_batches(spark, output)
+    orders.send()
+    dispatch.start_clock_dispatch(spark, orders.path, output, pace=CATCH_UP).finish()
+    records = dispatch.close_open_batches(spark, output)["dispatches"]
+    assert_consecutive_batches(unpack(records), plain.read(odd_data, "delivery_log"))
+
+
 def test_cumulative_batches(spark, odd_data, feed, output):
     orders = feed("delivery_log")
     start = partial(dispatch.start_cumulative_batches, spark, orders.path, output, page_lines=4)

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import numbered
 from shelfline.plans import dispatch, frames, intake, pricing, replenishment, sales_reports, words
+from shelfline.session import configured
 from shelfline.sources.dataset import load
 
 
@@ -37,6 +39,19 @@ def test_the_as_of_join_joins_only_slice_summaries(table, plan):
     assert "GreaterThan(price,0.0)" in valued
 
 
+def test_spark_can_split_a_hot_key_in_a_lookup_between_aggregates(spark, no_broadcasts, plan):
+    log = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, -1, id % 100) AS key", "xxhash64(id) AS value")
+    settings = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with configured(spark, settings):
+        joined = lookup(log, log.groupBy("key").count(), ["key"], "left").groupBy("key").max("value", "count")
+        joined.collect()
+    assert "skew=true" in plan(joined)
+
+
 def test_a_whole_table_is_not_numbered_in_one_task(table, plan):
     assert "windowspecdefinition(_slice, seq ASC" in plan(numbered(table("sale_log"), "place", ["seq"]))
 

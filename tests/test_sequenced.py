@@ -64,6 +64,11 @@ def test_lookup_is_a_join(spark, rows, sliced, no_broadcasts, how):
     assert rows_of(found) == rows_of(rows.join(labels, "key", how))
 
 
+def test_lookup_finds_hot_keys_of_a_narrower_type(spark, sliced):
+    log = spark.range(100).selectExpr("7L AS key", "id")
+    assert Sequenced.of(log, ["key"], ["id"]).lookup(spark.sql("SELECT 7 AS key")).result().count() == 100
+
+
 def test_forks_run_apart(rows, sliced):
     forks = Sequenced.of(rows, ["key"], ["n"]).fork("step", F.lit([1, 10]))
     counted = forks.running(number=sequenced.row_number(), total=sequenced.total("step")).result()

@@ -59,6 +59,7 @@ def test_a_missing_input_is_an_error(spark, output):
 def test_a_keyed_table_stays_right_through_compaction(spark, output, rows):
     KeyedTable(spark, output, SCHEMA, ["k"]).seed(rows(0, 9, 0))
     table = KeyedTable(spark, output, SCHEMA, ["k"], compact_every=2)
+    table.grace_seconds = 0
     expected = dict.fromkeys(range(10), 0)
     for number in range(1, 8):
         table.upsert(rows(number, number + 4, number), number, deleted=F.col("k") == number + 2)
@@ -98,7 +99,7 @@ def test_kafka_records_become_frames_and_back(spark):
 def test_a_database_is_read_in_ranges_of_ids(spark):
     # These two answers stand in for a database.
     id_range = spark.createDataFrame([(3, 900)])
-    stock = spark.createDataFrame([(3, 1, 2, 50, 9)], "ID int, SHOP_ID int, PRODUCT_ID int, DELIVERY_THRESHOLD int, IN_STOCK int")
+    stock = spark.sql("SELECT 3 ID, 1 SHOP_ID, 2 PRODUCT_ID, 50 DELIVERY_THRESHOLD, 9 IN_STOCK")
     with mock.patch.object(DataFrameReader, "jdbc", side_effect=[id_range, stock]) as read:
         assert rows_of(jdbc.read_stock(spark, "jdbc:none", "warehouse", 4)) == [(3, 1, 2, 9, 50)]
     assert read.call_args.args == ("jdbc:none", "warehouse", "id", 3, 900, 4)
