@@ -183,7 +183,12 @@ def _set_on_signals(*numbers: int) -> Event:
     return event
 
 
+def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    options = {option.name: getattr(arguments, option.name) for option in _options_of(arguments.function)}
+    arguments.run(spark, arguments, options)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    options = {option.name: getattr(arguments, option.name) for option in _options_of(arguments.function)}
-    arguments.run(build_session(f"shelfline {arguments.command}"), arguments, options)
+    with build_session(f"shelfline {arguments.command}") as spark:
+        execute(spark, arguments)

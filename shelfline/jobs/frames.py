@@ -23,7 +23,7 @@ def decode_topic(
 
     Writes the topic's typed table, and ``bad_frames`` with bytes and reasons. Copies of a frame count once.
     """
-    wanted = wire.TOPICS[topic]
+    wanted = wire.topic_named(topic)
     archive = read_table(spark, frames, schemas.FRAMES).where(F.col("topic") == topic).distinct()
     writers = read_table(spark, writer_schemas, schemas.WRITER_SCHEMAS)
     with cached(wire.decode_frames(archive, writers, [wanted])) as decoded:
@@ -39,7 +39,7 @@ def encode_topic(
     Appends key, frame, position and time to ``frames``, and what the topic's schema cannot hold to
     ``unencodable_records``. A rerun adds only the records that are new.
     """
-    wanted = wire.TOPICS[topic]
+    wanted = wire.topic_named(topic)
     log = read_table(spark, records, _SOURCE_SCHEMAS[topic])
     refused = extend_log(wire.unencodable_records(log, wanted), f"{output}/unencodable_records")
     framed = extend_log(wire.encode_frames(log, wanted, schema_id), f"{output}/frames", ["seq", "record_key"])

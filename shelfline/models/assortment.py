@@ -15,6 +15,7 @@ from shelfline.operators.joins import lookup
 from shelfline.operators.reductions import top_per_key
 from shelfline.operators.sequenced import numbered
 from shelfline.schemas import PAIR
+from shelfline.session import shuffle_partitions
 from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table, write_tables
 
@@ -33,7 +34,7 @@ def similar_shops(pairs: DataFrame, clusters: int) -> DataFrame:
     shops = pairs.groupBy("shop_id").agg(F.count("*").alias("range_size"))
     if clusters < 2 or pairs.isEmpty():
         return shops.withColumn("cluster", F.lit(0))
-    blocks = max(2, int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    blocks = max(2, shuffle_partitions(pairs.sparkSession) // 2)
     learner = ALS(rank=_TRAITS, maxIter=8, regParam=0.01, implicitPrefs=True, seed=0).setNumBlocks(blocks)
     # ALS takes 32-bit ids. A collision merely blurs the traits of the two shops or products concerned.
     model = learner.fit(pairs.selectExpr("hash(shop_id) AS user", "hash(product_id) AS item", "1F AS rating"))

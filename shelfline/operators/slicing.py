@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shelfline.session import shuffle_partitions
+
 # A key is hot if it has more rows than an average shuffle partition and more than this setting.
 HOT_KEY_ROWS = "spark.shelfline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -78,7 +80,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     Without ``keys`` the whole table is one sequence, which is always cut.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     least_hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))) if keys else 1
     row_count = rows.count()
     hot_rows = max(least_hot_rows, row_count / partitions)

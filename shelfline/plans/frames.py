@@ -63,6 +63,12 @@ TOPICS = {topic.name: topic for topic in (SALES, ORDERS, BATCHES, WORD_COUNTS)}
 _FRAME_COLUMNS = ["seq", "topic", "ts", "record_key", "frame"]
 
 
+def topic_named(name: str) -> Topic:
+    if name not in TOPICS:
+        raise ValueError(f"there is no topic {name!r}; choose from {', '.join(TOPICS)}")
+    return TOPICS[name]
+
+
 def _column_type(field: Field) -> str:
     return schemas.PRODUCT_QUANTITIES if field.wire_type == _LINES else field.wire_type
 

@@ -8,9 +8,9 @@ _LOG = "seq bigint, ts timestamp_ntz"
 
 SALE_REQUESTS = f"{_LOG}, body string"
 SALES = f"{_LOG}, id string, shop_id bigint, product_id bigint, quantity int, price double"
-TEXT_LINES = f"{_LOG}, record_key string, line string"
+TEXT_LINES = f"{_LOG}, line string"
 COUNT_CHANGELOG = f"{_LOG}, word string, word_count bigint"
-DOCUMENTS = "doc_id bigint, text string"
+DOCUMENTS = "text string"
 
 # A refill can exceed 32 bits, so order sizes and stock levels are 64-bit. Narrower files are widened on read.
 ORDERS = f"{_LOG}, id string, shop_id bigint, product_id bigint, quantity bigint"

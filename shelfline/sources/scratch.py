@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.session import is_local
 from shelfline.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
         path = context.getCheckpointDir()

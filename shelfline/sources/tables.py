@@ -17,8 +17,9 @@ import time
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -108,6 +109,20 @@ class Table:
         self._writer = writer
         self._written_at: dict[Revision, float] = {}
 
+    def checked(self) -> Self:
+        """Refuse files that lack a declared column, which Spark would silently read as nulls. No files are fine."""
+        revisions = self.revisions()
+        try:
+            found = self.spark.read.parquet((self.folder / revisions[-1].name if revisions else self.folder).path)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return self
+            raise
+        missing = {name.lower() for name in self.schema.names} - {name.lower() for name in found.columns}
+        if missing:
+            raise ValueError(f"{self.folder.path} lacks the columns {', '.join(sorted(missing))}")
+        return self
+
     def revisions(self, before: int | None = None) -> list[Revision]:
         """The revisions that make up the table, now or just before the one numbered ``before``."""
         found = [each for each in list_revisions(self.folder) if before is None or each.number < before]
@@ -243,7 +258,8 @@ class KeyedTable(Table):
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table, a keyed table, a log or plain Parquet files with a declared schema."""
     key = _marked(Folder(spark, path), _KEY_MARK)
-    return (KeyedTable(spark, path, schema, key.split(".")) if key else Table(spark, path, schema)).read()
+    table = KeyedTable(spark, path, schema, key.split(".")) if key else Table(spark, path, schema)
+    return table.checked().read()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -32,7 +32,10 @@ _COUNTED_TABLES = {
 
 
 class Monitor:
-    """Appends one row per finished micro-batch of the jobs to the table ``metrics`` in ``output``."""
+    """Appends one row per finished micro-batch of the jobs to the table ``metrics`` in ``output``.
+
+    Micro-batches that finish just before the application is killed go unrecorded.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self.table = Table(spark, f"{output}/metrics", METRICS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.session import configured
+from shelfline.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from shelfline.sources.folders import Folder
 from shelfline.sources.scratch import cached
 from shelfline.sources.tables import KeyedTable, Table
@@ -83,7 +83,7 @@ class LiveJob:
 
     def follow(self, name: str, path: str, schema: str) -> DataFrame:
         """Read a log as a stream. Progress reports show its ``records`` and last ``position`` under ``name``."""
-        log = self.sources[name] = Table(self.spark, path, schema)
+        log = self.sources[name] = Table(self.spark, path, schema).checked()
         seen = F.count("*").alias("records"), F.max(log.schema.names[0]).alias("position")
         return log.follow(self.pace.max_files_per_trigger).observe(name, *seen)
 
@@ -128,7 +128,7 @@ class LiveJob:
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         unset = {name: value for name, value in _STATE_STORE.items() if not self.spark.conf.get(name, None)}
-        with configured(self.spark, unset):
+        with configured(self.spark, {**unset, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
             self.query = writer.foreachBatch(write_batch).trigger(**self._trigger()).start()
         return self
 

@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from shelfline import schemas
 from shelfline.functions.times import from_epoch_millis
 from shelfline.plans.dispatch import PERIOD_SECONDS, batch_records, dispatch_totals
+from shelfline.session import shuffle_partitions
 from shelfline.streaming.runtime import LIVE, LiveJob, Pace, read_state
 
 _JOB = "timer_dispatch"
 _FIELDS = ["seq", "shop_id", "product_id", "quantity"]
+_LANES_PER_PARTITION = 4
 _COUNTS = "period_start timestamp_ntz, order_count bigint, batch_count bigint"
 
 
@@ -83,7 +85,7 @@ def start_timer_dispatch(
             on_dispatch(dispatches.added_in(revision))
         counts.append(dispatch_totals(dispatches.added_in(revision)), revision)
 
-    lanes = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
     arrivals = job.follow("orders", orders, schemas.ORDERS).selectExpr(
         f"(unix_millis(current_timestamp()) DIV {period_ms} + 1) * {period_ms} AS due_ms",
         f"pmod(xxhash64(seq), {lanes}) AS lane",

@@ -5,7 +5,6 @@ import inspect
 import pytest
 
 from shelfline import cli, schemas
-from shelfline.session import RECOMMENDED_SETTINGS, configured
 from shelfline.sources.dataset import locate
 from shelfline.sources.tables import read_table
 from tests.support import rows_of
@@ -13,10 +12,7 @@ from tests.support import rows_of
 
 @pytest.fixture
 def run(spark):
-    """Commands reuse the tests' session; the time zone that they set on it is put back afterwards."""
-    zone = "spark.sql.session.timeZone"
-    with configured(spark, {zone: RECOMMENDED_SETTINGS[zone]}):
-        yield lambda *arguments: cli.main(arguments)
+    return lambda *arguments: cli.execute(spark, cli.build_parser().parse_args(arguments))
 
 
 @pytest.mark.parametrize("job", cli.BATCH_JOBS + cli.LIVE_JOBS + cli.VIEWS, ids=lambda job: job.__name__)
@@ -34,6 +30,17 @@ def test_a_batch_job(spark, run, small_data, output):
     assert rows_of(batches.selectExpr("hour(period_start)").distinct()) == [(0,)]
 
 
+def test_the_wrong_table_is_refused(run, small_data, output):
+    for command in ("batch-orders", "start-clock-dispatch"):
+        with pytest.raises(ValueError, match="lacks the columns id, product_id, quantity, shop_id"):
+            run(command, "--orders", *locate(small_data, "text_lines"), "--output", output)
+
+
+def test_an_unknown_topic_is_refused(run, output):
+    with pytest.raises(ValueError, match="choose from transactions"):
+        run("encode-topic", "--records", output, "--output", output, "--topic", "sales")
+
+
 def test_a_live_job_and_its_view(run, odd_data, output, capfd):
     run("start-word-counts", "--lines", *locate(odd_data, "text_lines"), "--output", output, "--catch-up", "--metrics")
     run("published-word-counts", "--output", output, "--rows", "1000")
