@@ -15,7 +15,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import queries
-from shelfline.jobs import chain, dispatch, frames, intake, logs, replenishment, stock, summaries, words
+from shelfline.jobs import chain, dispatch, frames, intake, ledger_reports, logs, replenishment, stock, summaries, words
 from shelfline.models import anomalies, assortment, forecast, restock_risk, segments
 from shelfline.session import build_session
 from shelfline.sources.tables import write_tables
@@ -57,6 +57,9 @@ BATCH_JOBS = [
     replenishment.find_unmatched_sales,
     replenishment.catch_up,
     replenishment.catch_up_in_runs,
+    ledger_reports.write_stock_reports,
+    ledger_reports.check_shelf_counts,
+    ledger_reports.check_order_log,
     dispatch.batch_orders,
     dispatch.write_manifests,
     live_dispatch.close_open_batches,

@@ -7,7 +7,6 @@ from shelfline import schemas
 from shelfline.plans import replenishment as rule
 from shelfline.plans.logs import equal_parts
 from shelfline.plans.replenishment import REFILL_FACTOR
-from shelfline.schemas import PAIR
 from shelfline.sources.scratch import cached
 from shelfline.sources.tables import KeyedTable, Table, next_number, read_table, write_tables
 
@@ -42,9 +41,9 @@ def write_ledger(
     spark: SparkSession, sales: str, stock: str, output: str, refill_factor: int = REFILL_FACTOR
 ) -> dict[str, DataFrame]:
     """Write the audit ``ledger``: the stock before and after every sale, and what the sale ordered."""
-    entries = rule.ledger(*_read(spark, sales, stock), "ts", "id", refill_factor=refill_factor)
-    columns = ["seq", "ts", "id", *PAIR, "quantity", "stock_before", "stock_after", "order_qty"]
-    return write_tables(output, ledger=entries.select(columns))
+    ledger = Table(spark, f"{output}/ledger", schemas.LEDGER)
+    ledger.replace(rule.ledger(*_read(spark, sales, stock), "ts", "id", refill_factor=refill_factor))
+    return {"ledger": ledger.read()}
 
 
 def close_stock(

@@ -1,26 +1,23 @@
 """Recommend products that a shop does not sell but similar shops do.
 
-Matrix factorisation condenses each shop's range into a few numbers, and shops are clustered on those. A
-product's score is the share of the shop's cluster that sells it, drawn toward its share in the whole chain.
-Shops of one cluster share a ranking, so no shop is ever scored against the whole catalogue.
+Shops that trade at the same hours serve the same kind of customer, so they are clustered on those. Clustering
+on their ranges would group shops by their gaps, which are the very thing to find. A product's score is the share
+of the shop's cluster that sells it, drawn toward its share in the whole chain. Shops of one cluster share a
+ranking, so no shop is ever scored against the whole catalogue.
 """
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.models.segments import cluster_shops
+from shelfline.models.segments import cluster_shops, hourly_profiles
 from shelfline.operators.joins import lookup
 from shelfline.operators.reductions import top_per_key
 from shelfline.operators.sequenced import numbered
 from shelfline.schemas import PAIR
-from shelfline.session import shuffle_partitions
 from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table, write_tables
 
-_TRAITS = 4
-
 # The whole chain weighs as much in a cluster's score as this many of its own shops.
 _CHAIN_WEIGHT = 10
 
@@ -29,24 +26,25 @@ def sold_pairs(sales: DataFrame) -> DataFrame:
     return sales.where("quantity > 0").select(PAIR).distinct()
 
 
-def similar_shops(pairs: DataFrame, clusters: int) -> DataFrame:
-    """Each shop's ``range_size`` and the ``cluster`` of shops with a range like its own."""
-    shops = pairs.groupBy("shop_id").agg(F.count("*").alias("range_size"))
-    if clusters < 2 or pairs.isEmpty():
-        return shops.withColumn("cluster", F.lit(0))
-    blocks = max(2, shuffle_partitions(pairs.sparkSession) // 2)
-    learner = ALS(rank=_TRAITS, maxIter=8, regParam=0.01, implicitPrefs=True, seed=0).setNumBlocks(blocks)
-    # ALS takes 32-bit ids. A collision merely blurs the traits of the two shops or products concerned.
-    model = learner.fit(pairs.selectExpr("hash(shop_id) AS user", "hash(product_id) AS item", "1F AS rating"))
-    length = "sqrt(reduce(features, 1e-12, (sum, trait) -> sum + trait * trait))"
-    traits = model.userFactors.selectExpr("id", f"transform(features, trait -> trait / {length}) AS traits")
-    described = materialize(shops.join(traits, F.hash("shop_id") == F.col("id")))
-    return cluster_shops(described, "traits", clusters).select("shop_id", "range_size", "cluster")
-
-
-def recommend(pairs: DataFrame, size: int = 10, clusters: int = 4) -> DataFrame:
+def recommend(sales: DataFrame, size: int = 10, clusters: int = 4) -> DataFrame:
     """For each shop, the ``size`` best products that it does not sell. One cluster means plain popularity."""
-    shops = similar_shops(pairs, clusters)
+    pairs = materialize(sold_pairs(sales))
+    shops = pairs.groupBy("shop_id").agg(F.count("*").alias("range_size"))
+    if clusters > 1:
+        alike = cluster_shops(hourly_profiles(sales.where("quantity > 0")), clusters)
+        shops = shops.join(alike.select("shop_id", "cluster"), "shop_id")
+    else:
+        shops = shops.withColumn("cluster", F.lit(0))
+
+    # A shop needs its cluster's ranking only so far that its own range cannot use it up.
+    places = shops.selectExpr("shop_id", "cluster", f"explode(sequence(1L, range_size + {size})) AS place")
+    candidates = places.join(_rankings(pairs, shops, clusters), ["cluster", "place"]).join(pairs, PAIR, "left_anti")
+    top = top_per_key(candidates, ["shop_id"], ["place"], size, "product_rank")
+    return top.select("shop_id", "product_rank", "product_id", "score")
+
+
+def _rankings(pairs: DataFrame, shops: DataFrame, clusters: int) -> DataFrame:
+    """Every product's ``score`` and ``place`` in every cluster."""
     sellers = lookup(pairs, shops, ["shop_id"]).groupBy("product_id", "cluster").count()
     per_product = sellers.groupBy("product_id").agg(
         F.expr("sum(count) AS chain_sellers"),
@@ -64,12 +62,7 @@ def recommend(pairs: DataFrame, size: int = 10, clusters: int = 4) -> DataFrame:
         )
     )
     best_first = materialize(scores).withColumn("best_first", -F.col("score"))
-    rankings = numbered(best_first, "place", ["best_first", "product_id"], ["cluster"])
-    # A shop needs its cluster's ranking only so far that its own range cannot use it up.
-    places = shops.selectExpr("shop_id", "cluster", f"explode(sequence(1L, range_size + {size})) AS place")
-    candidates = places.join(rankings, ["cluster", "place"]).join(pairs, PAIR, "left_anti")
-    top = top_per_key(candidates, ["shop_id"], ["place"], size, "product_rank")
-    return top.select("shop_id", "product_rank", "product_id", "score")
+    return numbered(best_first, "place", ["best_first", "product_id"], ["cluster"])
 
 
 def in_test_fold(folds: int) -> Column:
@@ -84,9 +77,9 @@ def evaluate_assortment(
 
     Writes ``holdout_recommendations``, and ``holdout_hits`` of the model and of plain popularity.
     """
-    pairs = materialize(sold_pairs(read_table(spark, sales, schemas.SALES)))
-    training = pairs.where(~in_test_fold(folds))
-    withheld = pairs.where(in_test_fold(folds)).withColumn("is_hit", F.lit(True))
+    log = read_table(spark, sales, schemas.SALES)
+    training = log.where(~in_test_fold(folds))
+    withheld = sold_pairs(log.where(in_test_fold(folds))).withColumn("is_hit", F.lit(True))
 
     def judged(recommendations: DataFrame) -> DataFrame:
         marked = recommendations.join(withheld, PAIR, "left").fillna({"is_hit": False})
@@ -102,5 +95,5 @@ def recommend_assortment(
     spark: SparkSession, sales: str, output: str, size: int = 10, clusters: int = 4
 ) -> dict[str, DataFrame]:
     """Write ``recommendations``: the products that each shop should add, learned from all sales."""
-    pairs = materialize(sold_pairs(read_table(spark, sales, schemas.SALES)))
-    return write_tables(output, recommendations=recommend(pairs, size, clusters))
+    log = read_table(spark, sales, schemas.SALES)
+    return write_tables(output, recommendations=recommend(log, size, clusters))

@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,16 +60,15 @@ def stock_positions(sales: DataFrame, stock: DataFrame, as_of: Sequence[date]) -
 def fit_risk_model(examples: DataFrame) -> PipelineModel:
     """Learn from positions whose ``did_order`` is known. Without any, the pressure on stock alone decides."""
     if examples.isEmpty():
-        return PipelineModel([weeks.selecting(chance=f"1 / (1 + exp(-{_FEATURES['pressure']}))")])
-    learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5)
+        return PipelineModel([weeks.selecting(prediction=f"1 / (1 + exp(-{_FEATURES['pressure']}))")])
+    # With so few features, Newton steps need far fewer passes over the data than gradient steps.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=10)
     return weeks.fit(examples.withColumn("label", F.col("did_order").cast("double")), _FEATURES, learner)
 
 
 def restock_risk(model: PipelineModel, positions: DataFrame) -> DataFrame:
     """Add ``risk``. Rounding hides the order in which tasks happened to add up their sums."""
-    scored = model.transform(positions)
-    chance = F.col("chance") if "chance" in scored.columns else vector_to_array(F.col("probability"))[1]
-    return scored.select(*positions.columns, F.round(chance, 6).alias("risk"))
+    return model.transform(positions).select(*positions.columns, F.round("prediction", 6).alias("risk"))
 
 
 def holdout_quality(risks: DataFrame) -> DataFrame:

@@ -13,15 +13,16 @@ _HOURS = range(24)
 _SHOPS_PER_TASK = 100_000
 
 
-def cluster_shops(shops: DataFrame, profile: str, clusters: int, attempts: int = 3) -> DataFrame:
-    """Add a ``cluster`` by k-means on the array column ``profile``, run until no shop changes sides.
+def cluster_shops(profiles: DataFrame, clusters: int, attempts: int = 3) -> DataFrame:
+    """Add a ``cluster`` by k-means on each shop's ``profile``, run until no shop changes sides.
 
     The best of a few seeded attempts is kept. K-means draws its starting points per partition, so the shops
     are laid out in a way that depends on them alone, and every run gives the same clusters.
     """
+    shops = materialize(profiles)
     tasks = 2 + shops.count() // _SHOPS_PER_TASK
     laid_out = shops.repartition(tasks, "shop_id").sortWithinPartitions("shop_id")
-    with cached(laid_out.withColumn("features", array_to_vector(F.col(profile)))) as points:
+    with cached(laid_out.withColumn("features", array_to_vector(F.col("profile")))) as points:
         if clusters < 2 or points.isEmpty():
             return shops.withColumn("cluster", F.lit(0))
         learner = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, tol=0, maxIter=1_000)
@@ -48,8 +49,7 @@ def segment_shops(spark: SparkSession, sales: str, output: str, segments: int =
     Writes each segment's mean profile to ``segment_profiles``, and each shop's segment and its squared
     distance from that mean to ``shop_segments``. A segment is named after its lowest shop id.
     """
-    profiles = materialize(hourly_profiles(read_table(spark, sales, schemas.SALES)))
-    clustered = cluster_shops(profiles, "profile", segments)
+    clustered = cluster_shops(hourly_profiles(read_table(spark, sales, schemas.SALES)), segments)
     means = clustered.groupBy("cluster").agg(
         F.expr("min(shop_id) AS segment_id"),
         F.expr("count(*) AS shop_count"),

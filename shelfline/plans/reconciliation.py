@@ -3,27 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import Sequenced, total
-from shelfline.plans.replenishment import ledger
 from shelfline.plans.stock import stocked_pairs
 from shelfline.schemas import PAIR
 from shelfline.sources.scratch import materialize
 
 
-def reconcile_counts(counts: DataFrame, sales: DataFrame, stock: DataFrame) -> DataFrame:
+def reconcile_counts(counts: DataFrame, stored_ledger: DataFrame, stock: DataFrame) -> DataFrame:
     """The shelf counts that differ from the book stock at their time, or that have no book stock.
 
     The books take in every sale dated up to the count, however late it was logged.
     """
-    counts = counts.dropna().distinct().withColumnsRenamed({"counted_at": "ts", "count_id": "seq"})
-    counted_stock = lookup(stock, counts.select(PAIR).distinct(), PAIR, "left_semi")
-    movements = ledger(sales, counted_stock, "ts").selectExpr(
+    counts = materialize(counts.dropna().distinct()).withColumnsRenamed({"counted_at": "ts", "count_id": "seq"})
+    movements = stored_ledger.selectExpr(
         *PAIR, "ts", "false AS is_count", "seq", "stock_after - stock_before AS change"
     )
     events = movements.unionByName(counts.withColumn("is_count", F.lit(True)), allowMissingColumns=True)
     return (
-        Sequenced.of(materialize(events), PAIR, ["ts", "is_count", "seq"])
+        Sequenced.of(events, PAIR, ["ts", "is_count", "seq"])
         .running(moved=total("change"))
         .where("is_count")
         .lookup(stocked_pairs(stock), "left")
@@ -34,9 +31,9 @@ def reconcile_counts(counts: DataFrame, sales: DataFrame, stock: DataFrame) -> D
     )
 
 
-def reconcile_orders(orders: DataFrame, sales: DataFrame, stock: DataFrame) -> DataFrame:
+def reconcile_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
     """The pairs whose logged orders differ, in number or units, from those their sales should trigger."""
-    expected = ledger(sales, stock).where("order_qty IS NOT NULL").select(*PAIR, "order_qty")
+    expected = ledger.where("order_qty IS NOT NULL").select(*PAIR, "order_qty")
     return (
         expected.unionByName(orders.select(*PAIR, "quantity"), allowMissingColumns=True)
         .groupBy(PAIR)

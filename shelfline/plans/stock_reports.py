@@ -1,44 +1,44 @@
-"""Reports on how stock moved under the replenishment rule."""
+"""Reports on how stock moved under the replenishment rule.
 
-from pyspark.sql import DataFrame, Window
+``ledger`` is the table that the ledger job stores, or the result of ``replenishment.ledger``. Reports that ask
+for a stored one read it more than once.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import Sequenced, row_number, total
-from shelfline.plans.demand import calendar_days
-from shelfline.plans.replenishment import apply_sales, ledger, pair_totals, stocked_sales
+from shelfline.plans.replenishment import pair_totals
 from shelfline.plans.stock import stocked_pairs
 from shelfline.schemas import PAIR
-from shelfline.sources.scratch import materialize
 
 
-def _daily_flows(sales: DataFrame, stock: DataFrame, *keys: str) -> DataFrame:
+def _daily_flows(ledger: DataFrame, *keys: str) -> DataFrame:
     """Units sold and ordered per ``keys`` and date. A late sale is booked, with its order, on its own date."""
-    return (
-        ledger(sales, stock, "ts")
-        .groupBy(*keys, F.expr("date(ts) AS sale_date"))
-        .agg(F.expr("sum(quantity) AS sold_units"), F.expr("zeroifnull(sum(order_qty)) AS ordered_units"))
+    return ledger.groupBy(*keys, F.expr("date(ts) AS sale_date")).agg(
+        F.expr("sum(quantity) AS sold_units"), F.expr("zeroifnull(sum(order_qty)) AS ordered_units")
     )
 
 
-def daily_stock_movements(sales: DataFrame, stock: DataFrame) -> DataFrame:
+def daily_stock_movements(ledger: DataFrame) -> DataFrame:
     """Opening stock, sales, refills and closing stock per shop, product and date with a sale."""
     by_date = Window.partitionBy(PAIR).orderBy("sale_date")
     closing = F.col("in_stock") + F.sum(F.expr("ordered_units - sold_units")).over(by_date)
     return (
-        _daily_flows(sales, stock, *PAIR, "in_stock")
+        _daily_flows(ledger, *PAIR, "in_stock")
         .withColumn("closing_units", closing)
         .withColumn("opening_units", F.expr("closing_units + sold_units - ordered_units"))
         .select(*PAIR, "sale_date", "opening_units", "sold_units", "ordered_units", "closing_units")
     )
 
 
-def shop_stock_balance(sales: DataFrame, stock: DataFrame) -> DataFrame:
+def shop_stock_balance(ledger: DataFrame, stock: DataFrame) -> DataFrame:
     """Per shop, the opening stock, sales, returns and orders that add up to its closing stock."""
     flows = ("sold_units", "returned_units", "ordered_units")
     return (
         stocked_pairs(stock)
-        .join(pair_totals(ledger(sales, stock)), PAIR, "left")
+        .join(pair_totals(ledger), PAIR, "left")
         .groupBy("shop_id")
         .agg(
             F.expr("count(*) AS pair_count"),
@@ -49,11 +49,10 @@ def shop_stock_balance(sales: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def product_fill_rate(sales: DataFrame, stock: DataFrame) -> DataFrame:
+def product_fill_rate(ledger: DataFrame) -> DataFrame:
     """Per product, the share of demand that was met from stock on hand, and how often it was oversold."""
     return (
-        ledger(sales, stock)
-        .where("quantity > 0")
+        ledger.where("quantity > 0")
         .withColumn("served", F.expr("least(quantity, greatest(stock_before, 0))"))
         .groupBy("product_id")
         .agg(
@@ -66,12 +65,10 @@ def product_fill_rate(sales: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def restock_cycles(sales: DataFrame, stock: DataFrame) -> DataFrame:
+def restock_cycles(stored_ledger: DataFrame) -> DataFrame:
     """Cut each pair's sales into cycles that end with an order. The last one may be unfinished."""
     return (
-        apply_sales(stocked_sales(sales, stock, "ts"))
-        .drop("in_stock", "delivery_threshold", "stock_before", "stock_after")
-        .settled()
+        Sequenced.of(stored_ledger, PAIR, ["seq"])
         .running(orders_so_far=total("nvl2(order_qty, 1, 0)"))
         .result()
         .groupBy(*PAIR, F.expr("orders_so_far + nvl2(order_qty, 0, 1) AS cycle_no"))
@@ -87,12 +84,12 @@ def restock_cycles(sales: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def days_of_cover(sales: DataFrame, stock: DataFrame) -> DataFrame:
+def days_of_cover(ledger: DataFrame, calendar_days: Column) -> DataFrame:
     """How many days each closing level lasts at the pair's mean demand, and when it meets its threshold."""
     return (
-        pair_totals(ledger(sales, stock), "delivery_threshold")
+        pair_totals(ledger, "delivery_threshold")
         .where("sold_units > 0")
-        .withColumn("daily_demand", F.col("sold_units") / calendar_days(sales))
+        .withColumn("daily_demand", F.col("sold_units") / calendar_days)
         .selectExpr(
             *PAIR,
             "closing_units",
@@ -114,28 +111,24 @@ def idle_stock(sales: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def stock_ageing(sales: DataFrame, stock: DataFrame) -> DataFrame:
+def stock_ageing(stored_ledger: DataFrame, stock: DataFrame) -> DataFrame:
     """Trace closing stock back to the orders it came from, if the oldest units are sold first.
 
     Layers are numbered from the newest. What no order explains forms a last layer without an order.
     """
-    entries = ledger(sales, stock, "ts").selectExpr(
-        *PAIR, "seq", "stock_after", "order_qty", "if(order_qty > 0, ts, NULL) AS ordered_at"
-    )
-    entries = materialize(entries)
-    sold = entries.groupBy(PAIR).agg(
+    sold = stored_ledger.groupBy(PAIR).agg(
         F.expr("max_by(stock_after, seq) AS closing_units"),
-        F.expr("count(ordered_at) AS refills"),
+        F.expr("count_if(order_qty > 0) AS refills"),
         F.expr("sum(greatest(order_qty, 0)) AS refilled_units"),
     )
-    refills = entries.where("order_qty > 0").withColumn("newest_first", F.bitwise_not("seq"))
+    refills = stored_ledger.where("order_qty > 0").withColumn("newest_first", F.bitwise_not("seq"))
     from_orders = (
         Sequenced.of(refills, PAIR, ["newest_first"])
         .lookup(sold.select(*PAIR, "closing_units"))
         .running(layer_no=row_number(), covered=total("order_qty"))
         .with_columns(units="least(order_qty, closing_units - (covered - order_qty))")
         .result()
-        .selectExpr(*PAIR, "layer_no", "seq AS order_seq", "ordered_at", "units")
+        .selectExpr(*PAIR, "layer_no", "seq AS order_seq", "ts AS ordered_at", "units")
     )
     pairs = stocked_pairs(stock).join(sold, PAIR, "left")
     rest = pairs.selectExpr(
@@ -144,7 +137,7 @@ def stock_ageing(sales: DataFrame, stock: DataFrame) -> DataFrame:
     return from_orders.unionByName(rest, allowMissingColumns=True).where("units > 0")
 
 
-def bullwhip_ratio(sales: DataFrame, stock: DataFrame) -> DataFrame:
+def bullwhip_ratio(ledger: DataFrame, calendar_days: Column) -> DataFrame:
     """Per product, the variance of daily orders over that of daily sales. Dates without any count as 0."""
     series = {"demand": "sold_units", "order": "ordered_units"}
     # Exact sums keep a variance of zero at zero, even for quantities near 2^31.
@@ -155,10 +148,10 @@ def bullwhip_ratio(sales: DataFrame, stock: DataFrame) -> DataFrame:
         spread = f"double(days * {name}_squares - {name}_sum * {name}_sum)"
         variances.append(f"{spread} / days / days AS {name}_variance")
     return (
-        _daily_flows(sales, stock, "product_id")
+        _daily_flows(ledger, "product_id")
         .groupBy("product_id")
         .agg(*map(F.expr, sums))
-        .withColumn("days", calendar_days(sales))
+        .withColumn("days", calendar_days)
         .selectExpr("product_id", *variances)
         .withColumn("ratio", F.try_divide("order_variance", "demand_variance"))
     )

@@ -41,7 +41,8 @@ FROM steps JOIN turns USING (shop_id, product_id, turn)
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock before and after every sale, and what the sale ordered."""
-    return run_job(jobs.write_ledger, spark, data_dir, *SALES_AND_STOCK)["ledger"]
+    ledger = run_job(jobs.write_ledger, spark, data_dir, *SALES_AND_STOCK)["ledger"]
+    return ledger.drop("in_stock", "delivery_threshold")
 
 
 STOCK_LEDGER_SQL = ledger_sql()

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.plans import reconciliation, stock_reports
+from shelfline.plans.demand import calendar_days
+from shelfline.plans.replenishment import ledger
 from shelfline.queries.replenishment import WITH_LEDGER, sales_and_stock
 from shelfline.queries.running import narrowed
 from shelfline.sources.dataset import load
+from shelfline.sources.scratch import materialize
 
 CALENDAR_SQL = """
 SELECT unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE AS sale_date FROM sale_log
@@ -15,7 +18,8 @@ SELECT unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DA
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shelf counts that disagree with the books."""
     counts = load(spark, data_dir, "stock_counts")
-    return reconciliation.reconcile_counts(counts, *sales_and_stock(spark, data_dir))
+    sales, stock = sales_and_stock(spark, data_dir)
+    return reconciliation.reconcile_counts(counts, materialize(ledger(sales, stock, "ts")), stock)
 
 
 STOCK_RECONCILIATION_SQL = f"""{WITH_LEDGER}
@@ -33,7 +37,7 @@ HAVING book_units IS DISTINCT FROM counted_units
 def order_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shops and products with lost or surplus orders."""
     orders = load(spark, data_dir, "delivery_log")
-    return reconciliation.reconcile_orders(orders, *sales_and_stock(spark, data_dir))
+    return reconciliation.reconcile_orders(orders, ledger(*sales_and_stock(spark, data_dir)))
 
 
 ORDER_LOG_RECONCILIATION_SQL = f"""{WITH_LEDGER}
@@ -49,7 +53,7 @@ WHERE expected_orders <> logged_orders OR expected_units <> logged_units
 
 def daily_stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening stock, sales, refills and closing stock per shop, product and date."""
-    return stock_reports.daily_stock_movements(*sales_and_stock(spark, data_dir))
+    return stock_reports.daily_stock_movements(ledger(*sales_and_stock(spark, data_dir), "ts"))
 
 
 DAILY_STOCK_MOVEMENTS_SQL = f"""{WITH_LEDGER},
@@ -68,7 +72,8 @@ WINDOW earlier AS (
 
 def shop_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's flows of stock, which add up to its closing stock."""
-    return stock_reports.shop_stock_balance(*sales_and_stock(spark, data_dir))
+    sales, stock = sales_and_stock(spark, data_dir)
+    return stock_reports.shop_stock_balance(ledger(sales, stock), stock)
 
 
 SHOP_STOCK_BALANCE_SQL = f"""{WITH_LEDGER},
@@ -84,7 +89,7 @@ FROM openings LEFT JOIN ledger USING (shop_id) GROUP BY shop_id, pair_count, ope
 
 def product_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each product's demand was met from stock on hand."""
-    return stock_reports.product_fill_rate(*sales_and_stock(spark, data_dir))
+    return stock_reports.product_fill_rate(ledger(*sales_and_stock(spark, data_dir)))
 
 
 PRODUCT_FILL_RATE_SQL = f"""{WITH_LEDGER}
@@ -98,7 +103,7 @@ FROM ledger WHERE quantity > 0 GROUP BY product_id
 
 def restock_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales between one restock order and the next."""
-    return stock_reports.restock_cycles(*sales_and_stock(spark, data_dir))
+    return stock_reports.restock_cycles(materialize(ledger(*sales_and_stock(spark, data_dir), "ts")))
 
 
 RESTOCK_CYCLES_SQL = f"""{WITH_LEDGER}
@@ -114,7 +119,8 @@ GROUP BY ALL
 
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each closing stock level lasts."""
-    return stock_reports.days_of_cover(*sales_and_stock(spark, data_dir))
+    sales, stock = sales_and_stock(spark, data_dir)
+    return stock_reports.days_of_cover(ledger(sales, stock), calendar_days(sales))
 
 
 DAYS_OF_COVER_SQL = f"""{WITH_LEDGER},
@@ -142,7 +148,8 @@ FROM warehouse_stock w ANTI JOIN sale_log USING (shop_id, product_id)
 
 def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refills that each closing stock level is made of."""
-    return stock_reports.stock_ageing(*sales_and_stock(spark, data_dir))
+    sales, stock = sales_and_stock(spark, data_dir)
+    return stock_reports.stock_ageing(materialize(ledger(sales, stock, "ts")), stock)
 
 
 STOCK_AGEING_SQL = f"""{WITH_LEDGER},
@@ -162,7 +169,8 @@ QUALIFY units > 0
 
 def bullwhip_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the refill rule amplifies each product's daily swings in demand."""
-    return stock_reports.bullwhip_ratio(*sales_and_stock(spark, data_dir))
+    sales, stock = sales_and_stock(spark, data_dir)
+    return stock_reports.bullwhip_ratio(ledger(sales, stock, "ts"), calendar_days(sales))
 
 
 BULLWHIP_RATIO_SQL = f"""{WITH_LEDGER},

@@ -16,6 +16,12 @@ DOCUMENTS = "text string"
 ORDERS = f"{_LOG}, id string, shop_id bigint, product_id bigint, quantity bigint"
 STOCK = "id bigint, shop_id bigint, product_id bigint, in_stock bigint, delivery_threshold int"
 
+# One row per applied sale. ``in_stock`` is the level with which its shop and product opened.
+LEDGER = (
+    f"{_LOG}, id string, shop_id bigint, product_id bigint, quantity int, "
+    "stock_before bigint, stock_after bigint, order_qty bigint, in_stock bigint, delivery_threshold int"
+)
+
 STOCK_UPLOAD = "line_no bigint, shop_id string, product_id string, in_stock string, delivery_threshold string"
 STOCK_EDITS = (
     "edit_id bigint, ts timestamp_ntz, after_seq bigint, op string, "

@@ -127,8 +127,7 @@ class LiveJob:
                 time.sleep(_POLL_SECONDS)
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-        unset = {name: value for name, value in _STATE_STORE.items() if not self.spark.conf.get(name, None)}
-        with configured(self.spark, {**unset, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
+        with configured(self.spark, self._settings()):
             self.query = writer.foreachBatch(write_batch).trigger(**self._trigger()).start()
         return self
 
@@ -154,6 +153,11 @@ class LiveJob:
             self.stop()
         return self.tables
 
+    def _settings(self) -> dict[str, str]:
+        """What the query runs with beyond the session's settings, which it copies when it starts."""
+        unset = {name: value for name, value in _STATE_STORE.items() if not self.spark.conf.get(name, None)}
+        return {**unset, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+
     def _trigger(self) -> dict:
         if self.pace.catch_up:
             return {"availableNow": True}

@@ -56,6 +56,9 @@ class _TimedJob(LiveJob):
                 if not any(state.numRowsTotal for state in progress.stateOperators):
                     return
 
+    def _settings(self) -> dict[str, str]:
+        return {**super()._settings(), "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+
 
 def start_timer_dispatch(
     spark: SparkSession,

@@ -9,10 +9,12 @@ from shelfline.jobs.chain import run_chain
 from shelfline.jobs.dispatch import write_manifests
 from shelfline.jobs.frames import decode_topic, encode_topic
 from shelfline.jobs.intake import ingest_sales
+from shelfline.jobs.ledger_reports import check_order_log, check_shelf_counts, write_stock_reports
 from shelfline.jobs.logs import backfill_log, check_entries
-from shelfline.jobs.replenishment import catch_up, close_stock
+from shelfline.jobs.replenishment import catch_up, close_stock, write_ledger
 from shelfline.jobs.stock import load_stock, merge_stock_edits
 from shelfline.jobs.words import resume_word_counts
+from shelfline.queries import stock_reports
 from shelfline.queries.replenishment import CLOSING_STOCK_SQL, RESTOCK_ORDERS_SQL, UNMATCHED_SALES_SQL
 from shelfline.sources.dataset import load, locate
 from shelfline.sources.tables import Table, read_table
@@ -77,6 +79,18 @@ def test_checking_a_keyed_table_sees_only_its_current_rows(spark, odd_data, outp
     assert changed and rows_of(tables["missing_entries"]) == changed
 
 
+def test_one_stored_ledger_serves_all_reports(spark, odd_data, output):
+    sales, stock, counts, orders = locate(odd_data, "sale_log", "warehouse_stock", "stock_counts", "delivery_log")
+    write_ledger(spark, sales, stock, output)
+    ledger = f"{output}/ledger"
+    reports = write_stock_reports(spark, ledger, sales, stock, output) | {
+        "stock_reconciliation": check_shelf_counts(spark, counts, ledger, stock, output)["count_differences"],
+        "order_log_reconciliation": check_order_log(spark, orders, ledger, output)["order_differences"],
+    }
+    for name, report in reports.items():
+        assert_matches_sql(report, getattr(stock_reports, f"{name.upper()}_SQL"), odd_data)
+
+
 def test_every_uploaded_line_is_loaded_or_refused_and_a_reload_changes_nothing(spark, odd_data, output):
     first = load_stock(spark, *locate(odd_data, "stock_upload"), output)
     lines = first["stock"].select("line_no").union(first["refused_lines"].select("line_no"))

@@ -10,7 +10,7 @@ import pytest
 
 from shelfline.models import anomalies, assortment, forecast, restock_risk
 from shelfline.queries import models as queries
-from shelfline.schemas import PAIR
+from shelfline.schemas import PAIR, STOCK
 from shelfline.session import configured
 from shelfline.sources.dataset import locate
 from tests import plain
@@ -96,6 +96,17 @@ def test_restock_risk_ignores_the_holdout_and_its_saved_model_agrees(spark, smal
     assert others == [first, first]
 
 
+@pytest.mark.parametrize("quantity", [0, 1, 10_000])
+def test_the_weekly_models_cope_with_sales_that_never_vary(spark, small_data, tmp_path, output, quantity):
+    alike = {"shop_id": 1, "product_id": 1, "quantity": quantity}
+    sales = [sale | alike for sale in plain.read(small_data, "sale_log")]
+    log = _saved(sales, small_data, tmp_path / "sales.parquet")
+    spark.createDataFrame([(1, 1, 1, 5_000, 10)], STOCK).write.parquet(f"{output}/stock")
+    risks = restock_risk.train_restock_risk(spark, log, f"{output}/stock", f"{output}/risk")["holdout_risks"]
+    assert rows_of(risks.selectExpr("risk > 0.5", "did_order")) == [(quantity > 1, quantity > 1)]
+    assert forecast.train_demand_forecast(spark, log, output)["holdout_forecasts"].count() == min(quantity, 1)
+
+
 def test_segments_are_tight_stable_and_repeatable(spark, large_data):
     hours = defaultdict(lambda: np.zeros(24))
     for sale in plain.read(large_data, "sale_log"):
@@ -119,8 +130,10 @@ def test_there_are_no_more_segments_than_distinct_profiles(spark, small_data, tm
     assert rows_of(queries.shop_segments(spark, str(tmp_path))) == [(shop, 1, min(shop, 2), 0) for shop in range(40)]
 
 
-def test_recommendations_beat_popularity(spark, large_data, output):
-    hits = assortment.evaluate_assortment(spark, *locate(large_data, "sale_log"), output)["holdout_hits"].first()
+@pytest.mark.parametrize("folds", [3, 5])
+def test_recommendations_beat_popularity(spark, large_data, output, folds):
+    tables = assortment.evaluate_assortment(spark, *locate(large_data, "sale_log"), output, folds=folds)
+    hits = tables["holdout_hits"].first()
     assert hits.model_hits > 1.1 * hits.popularity_hits
 
 

@@ -31,8 +31,8 @@ def test_every_order_leaves_once(spark, odd_data):
 def test_open_batches_outlive_a_stop_and_leave_on_the_tick_without_new_input(spark, odd_data, tmp_path, output):
     orders = Feed(odd_data, "delivery_log", tmp_path, parts=2)
     handed_over = []
-    # Ticks are multiples of the period since 1970, so this period's first tick is half a minute from now.
-    tick = int(time.time()) + 30
+    # Ticks are multiples of the period since 1970, so this period's first tick leaves time for a stop and a start.
+    tick = int(time.time()) + 45
 
     def start():
         def trucks(records):
