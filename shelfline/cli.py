@@ -22,6 +22,7 @@ from shelfline.sources.tables import write_tables
 from shelfline.streaming import activity, connectors, monitoring, timer_dispatch
 from shelfline.streaming import chain as live_chain
 from shelfline.streaming import dispatch as live_dispatch
+from shelfline.streaming import frames as live_frames
 from shelfline.streaming import intake as live_intake
 from shelfline.streaming import logs as live_logs
 from shelfline.streaming import replenishment as live_replenishment
@@ -99,7 +100,8 @@ LIVE_JOBS = [
     activity.start_sales_velocity,
     activity.start_trading_sessions,
     activity.start_order_demand,
-    live_logs.start_frame_routing,
+    live_frames.start_frame_routing,
+    live_frames.start_frame_export,
     live_logs.start_changelog_mirror,
     live_logs.start_watching,
     connectors.start_text_landing,

@@ -8,13 +8,6 @@ from shelfline.plans import frames as wire
 from shelfline.sources.scratch import cached
 from shelfline.sources.tables import extend_log, read_table, write_tables
 
-_SOURCE_SCHEMAS = {
-    wire.SALES.name: schemas.SALES,
-    wire.ORDERS.name: schemas.ORDERS,
-    wire.BATCHES.name: schemas.BATCHES,
-    wire.WORD_COUNTS.name: schemas.COUNT_CHANGELOG,
-}
-
 
 def decode_topic(
     spark: SparkSession, frames: str, writer_schemas: str, output: str, topic: str
@@ -40,7 +33,7 @@ def encode_topic(
     ``unencodable_records``. A rerun adds only the records that are new.
     """
     wanted = wire.topic_named(topic)
-    log = read_table(spark, records, _SOURCE_SCHEMAS[topic])
+    log = read_table(spark, records, wanted.log_schema)
     refused = extend_log(wire.unencodable_records(log, wanted), f"{output}/unencodable_records")
     framed = extend_log(wire.encode_frames(log, wanted, schema_id), f"{output}/frames", ["seq", "record_key"])
     return {"frames": framed, "unencodable_records": refused}

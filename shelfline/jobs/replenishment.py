@@ -56,8 +56,8 @@ def close_stock(
     log, opening = _read(spark, sales, stock)
     stored = KeyedTable(spark, f"{output}/stock", schemas.STOCK, ["id"])
     stored.seed(opening)
-    closing = rule.closing_stock(opening, rule.ledger(log, opening, refill_factor=refill_factor))
-    stored.upsert(closing.where("last_seq IS NOT NULL"))
+    entries = rule.apply_sales(rule.stocked_sales(log, opening), refill_factor, sparse=True).result()
+    stored.upsert(rule.closing_stock(opening, entries).where("last_seq IS NOT NULL"))
     return {"stock": stored.read()}
 
 

@@ -15,6 +15,7 @@ and then the slices are walked side by side like any other key.
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,16 @@ def draw_down(
     floor: Column,
     refill: Column,
     reset: Column | None = None,
+    sparse: bool = False,
 ) -> Sequenced:
     """Add the column ``name``: the level just before each row draws from it.
 
     A key starts at ``opening``. Each row takes ``draw`` off the level, and if the remainder is below
     ``floor`` the level becomes ``refill``. A null ``floor`` never refills. Where ``reset`` is not null, the
     level is set to it before the row draws. All columns pass through Python, so select few.
+
+    A ``sparse`` result leaves out uneventful rows. It is sure to hold only those that refill, reset or have no
+    floor, and the first and last of each key.
     """
     sequence = sequence.with_columns(
         _opening=F.zeroifnull(opening).cast("long"),
@@ -61,7 +66,7 @@ def draw_down(
         .drop("_opening", "_entry")
         .sortWithinPartitions(*sequence.groups, *sequence.order)
     )
-    walked = ordered.mapInArrow(_walk_rows, _extended(ordered.drop(*_INPUTS), "_level bigint"))
+    walked = ordered.mapInArrow(partial(_walk_rows, sparse=sparse), _extended(ordered.drop(*_INPUTS), "_level bigint"))
     return replace(sequence, rows=walked.withColumnRenamed("_level", name))
 
 
@@ -124,20 +129,21 @@ def _in_supply_terms(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.nd
     return drawn, np.where(is_reset, _FAR, drawn + floor), drawn + level_after
 
 
-def _walk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk_rows(batches: Iterator[pa.RecordBatch], sparse: bool = False) -> Iterator[pa.RecordBatch]:
     """Walk sorted rows in constant memory. The first row of every key or slice carries a reset."""
     level = 0
     for batch in batches:
         drawn, needs, targets = _in_supply_terms(batch)
         supply = level
-        supplies = [
-            supply := (target if supply < need else supply)
-            for need, target in zip(needs.tolist(), targets.tolist())
-        ]
-        levels = np.concatenate(([level], np.array(supplies, dtype=np.int64) - drawn))
+        rows = zip(needs.tolist(), targets.tolist())
+        supplies = np.array([level] + [supply := (target if supply < need else supply) for need, target in rows])
+        levels = supplies - np.append(0, drawn)
         level = int(levels[-1])
-        before = batch["_reset"].fill_null(pa.array(levels[:-1]))
-        yield batch.drop_columns(_INPUTS).append_column("_level", before)
+        walked = batch.drop_columns(_INPUTS).append_column("_level", batch["_reset"].fill_null(pa.array(levels[:-1])))
+        if sparse:
+            may_be_last = np.append(needs[1:] == _FAR, True)
+            walked = walked.filter((supplies[:-1] < needs) | (batch["_floor"].to_numpy() == -_FAR) | may_be_last)
+        yield walked
 
 
 def _step_function(rows: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:

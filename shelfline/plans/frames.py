@@ -24,10 +24,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Topic:
-    """The record that readers of a topic expect, and the id under which that very schema is registered."""
+    """The record that readers of a topic expect, and the id under which that very schema is registered.
+
+    Frames are exported from a log of ``log_schema``, keyed by its column ``key``, and imported into ``table``.
+    """
 
     name: str
     table: str
+    log_schema: str
     schema_id: int
     key: str
     fields: Sequence[Field]
@@ -54,10 +58,10 @@ _BATCH_FIELDS = (
 )
 _COUNT_FIELDS = (Field("word", "word", "string"), Field("word_count", "count", "bigint"))
 
-SALES = Topic("transactions", "sales", 11, "id", _SALE_FIELDS)
-ORDERS = Topic("delivery", "orders", 21, "id", (_DEFAULTED_ID, *_ORDER_FIELDS))
-BATCHES = Topic("delivery-batch", "batches", 31, "shop_id", _BATCH_FIELDS)
-WORD_COUNTS = Topic("word-counts", "word_counts", 14, "word", _COUNT_FIELDS)
+SALES = Topic("transactions", "sales", schemas.SALES, 11, "id", _SALE_FIELDS)
+ORDERS = Topic("delivery", "orders", schemas.ORDERS, 21, "id", (_DEFAULTED_ID, *_ORDER_FIELDS))
+BATCHES = Topic("delivery-batch", "batches", schemas.BATCHES, 31, "shop_id", _BATCH_FIELDS)
+WORD_COUNTS = Topic("word-counts", "word_counts", schemas.COUNT_CHANGELOG, 14, "word", _COUNT_FIELDS)
 TOPICS = {topic.name: topic for topic in (SALES, ORDERS, BATCHES, WORD_COUNTS)}
 
 _FRAME_COLUMNS = ["seq", "topic", "ts", "record_key", "frame"]

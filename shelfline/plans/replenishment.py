@@ -19,12 +19,16 @@ REFILL_FACTOR = 2
 
 
 def apply_sales(
-    sales: Sequenced, refill_factor: int | Column = REFILL_FACTOR, corrected_stock: Column | None = None
+    sales: Sequenced,
+    refill_factor: int | Column = REFILL_FACTOR,
+    corrected_stock: Column | None = None,
+    sparse: bool = False,
 ) -> Sequenced:
     """Add ``stock_before``, ``stock_after`` and ``order_qty``, which is null for a sale that orders nothing.
 
     Rows need a ``quantity``, the opening ``in_stock`` and the ``delivery_threshold`` in force. A row that
-    lacks a quantity or a threshold never orders.
+    lacks a quantity or a threshold never orders. With ``sparse``, sales that order nothing are left out unless they
+    begin or end their pair's history.
     """
     threshold = F.expr("if(quantity IS NULL, NULL, bigint(delivery_threshold))")
     refill = threshold * refill_factor
@@ -36,6 +40,7 @@ def apply_sales(
         floor=threshold,
         refill=refill,
         reset=corrected_stock,
+        sparse=sparse,
     )
     remainder = F.expr("stock_before - zeroifnull(quantity)")
     order_qty = F.when(remainder < threshold, refill - remainder)
@@ -54,12 +59,22 @@ def ledger(sales: DataFrame, stock: DataFrame, *columns: str, refill_factor: int
 
 
 def replay(sales: DataFrame, stock: DataFrame, refill_factor: int = REFILL_FACTOR) -> DataFrame:
-    """Like ``ledger``, but for all sales, so that one pass yields orders, new levels and unmatched sales.
+    """The sales that orders, new levels and unmatched sales derive from, in one pass.
 
-    A sale was applied if its ``stock_rows`` is 1.
+    The many that change nothing but the level in between are left out, so that the result is small enough to
+    keep. A sale was applied if its ``stock_rows`` is 1; only the others keep their id and price.
     """
-    matched = Sequenced.of(sales, PAIR, ["seq"]).lookup(stock_by_pair(stock), "left")
-    return apply_sales(matched, refill_factor).result()
+    matched = (
+        Sequenced.of(sales, PAIR, ["seq"])
+        .lookup(stock_by_pair(stock), "left")
+        .with_columns(id="if(stock_rows = 1, NULL, id)", price="if(stock_rows = 1, NULL, price)")
+    )
+    return apply_sales(matched, refill_factor, sparse=True).result()
+
+
+def applied(replayed: DataFrame) -> DataFrame:
+    """The sales of a replay that were taken off stock."""
+    return replayed.where("stock_rows = 1")
 
 
 def match_stock(sales: DataFrame, stock: DataFrame) -> DataFrame:
@@ -88,28 +103,24 @@ def restock_orders(replayed: DataFrame, *columns: str) -> DataFrame:
     return ordering.select("seq", "ts", order_id, *PAIR, F.col("order_qty").alias("quantity"), *columns)
 
 
-def pair_totals(entries: DataFrame, *by: str) -> DataFrame:
-    """Sum up a ledger per shop and product, and per any further columns ``by``."""
-    return entries.groupBy(*by, *PAIR).agg(
-        F.expr("count(*) AS sale_count"),
-        F.expr("max(seq) AS last_seq"),
-        F.expr("min_by(stock_before, seq) AS opening_units"),
-        F.expr("sum(greatest(quantity, 0)) AS sold_units"),
-        F.expr("-sum(least(quantity, 0)) AS returned_units"),
-        F.expr("count(order_qty) AS order_count"),
-        F.expr("zeroifnull(sum(order_qty)) AS ordered_units"),
-        F.expr("max_by(stock_after, seq) AS closing_units"),
-    )
+def pair_totals(entries: DataFrame, *by: str, **further: str) -> DataFrame:
+    """Sum up a ledger, or the applied sales of a replay, per shop, product and any columns ``by``.
+
+    ``further`` names more SQL aggregates to compute.
+    """
+    totals = {
+        "last_seq": "max(seq)",
+        "opening_units": "min_by(stock_before, seq)",
+        "closing_units": "max_by(stock_after, seq)",
+        "order_count": "count(order_qty)",
+        "ordered_units": "zeroifnull(sum(order_qty))",
+        **further,
+    }
+    return entries.groupBy(*by, *PAIR).agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
 
 
 def closing_stock(stock: DataFrame, entries: DataFrame) -> DataFrame:
-    """The stock table after a ledger. ``last_seq`` is a row's last sale in it, null if there was none."""
-    merged = lookup(stock.drop("last_seq"), pair_totals(entries), PAIR, "left")
-    return merged.selectExpr(
+    """The stock table after the applied sales. ``last_seq`` is a row's last one, null if it had none."""
+    return lookup(stock.drop("last_seq"), pair_totals(entries), PAIR, "left").selectExpr(
         "id", *PAIR, "coalesce(closing_units, in_stock) AS in_stock", "delivery_threshold", "last_seq"
     )
-
-
-def applied(replayed: DataFrame) -> DataFrame:
-    """The ledger within a replay."""
-    return replayed.where("stock_rows = 1")

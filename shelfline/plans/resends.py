@@ -65,7 +65,7 @@ def resend_impact(sales: DataFrame, stock: DataFrame) -> DataFrame:
         for replay, condition in (("raw", "is_raw"), ("clean", "NOT is_raw"))
     )
     return (
-        pair_totals(apply_sales(replays).result(), "is_raw")
+        pair_totals(apply_sales(replays).result(), "is_raw", sale_count="count(*)")
         .groupBy(PAIR)
         .agg(F.expr("sum(if(is_raw, sale_count, -sale_count)) AS resend_count"), *side_by_side)
         .where("resend_count > 0")

@@ -125,8 +125,9 @@ def replay_with_edits(
 ) -> DataFrame:
     """Replay sales and edits together, from ``levels`` as ``stock_by_pair`` gives them.
 
-    An edit acts after the sales up to its ``after_seq``. There is one row per sale and per edit, told apart
-    by ``is_edit``, with the ``stock_rows``, ``delivery_threshold`` and ``stock_after`` that it leaves.
+    An edit acts after the sales up to its ``after_seq``. The result holds the sales that a plain replay
+    keeps and, marked ``is_edit``, the edits; each with the ``stock_rows``, ``delivery_threshold`` and
+    ``stock_after`` that it leaves.
     """
     changes = _effects(edits).selectExpr(
         *PAIR, "after_seq AS seq", "true AS is_edit", "edit_id", "is_present", "new_stock", "new_threshold"
@@ -141,4 +142,4 @@ def replay_with_edits(
         .with_columns(delivery_threshold="if(stock_rows = 1, nvl(new_threshold, delivery_threshold), NULL)")
         .drop("is_present", "new_threshold")
     )
-    return apply_sales(in_force, refill_factor, corrected_stock=F.col("new_stock")).result()
+    return apply_sales(in_force, refill_factor, corrected_stock=F.col("new_stock"), sparse=True).result()

@@ -13,6 +13,8 @@ from shelfline.plans.replenishment import pair_totals
 from shelfline.plans.stock import stocked_pairs
 from shelfline.schemas import PAIR
 
+_SOLD_UNITS = "sum(greatest(quantity, 0))"
+
 
 def _daily_flows(ledger: DataFrame, *keys: str) -> DataFrame:
     """Units sold and ordered per ``keys`` and date. A late sale is booked, with its order, on its own date."""
@@ -35,10 +37,11 @@ def daily_stock_movements(ledger: DataFrame) -> DataFrame:
 
 def shop_stock_balance(ledger: DataFrame, stock: DataFrame) -> DataFrame:
     """Per shop, the opening stock, sales, returns and orders that add up to its closing stock."""
+    totals = pair_totals(ledger, sold_units=_SOLD_UNITS, returned_units="-sum(least(quantity, 0))")
     flows = ("sold_units", "returned_units", "ordered_units")
     return (
         stocked_pairs(stock)
-        .join(pair_totals(ledger), PAIR, "left")
+        .join(totals, PAIR, "left")
         .groupBy("shop_id")
         .agg(
             F.expr("count(*) AS pair_count"),
@@ -87,7 +90,7 @@ def restock_cycles(stored_ledger: DataFrame) -> DataFrame:
 def days_of_cover(ledger: DataFrame, calendar_days: Column) -> DataFrame:
     """How many days each closing level lasts at the pair's mean demand, and when it meets its threshold."""
     return (
-        pair_totals(ledger, "delivery_threshold")
+        pair_totals(ledger, "delivery_threshold", sold_units=_SOLD_UNITS)
         .where("sold_units > 0")
         .withColumn("daily_demand", F.col("sold_units") / calendar_days)
         .selectExpr(

@@ -9,7 +9,7 @@ from shelfline.plans import frames as wire
 from shelfline.plans.dispatch import lines_as_text
 from shelfline.queries.running import run_job, run_stream
 from shelfline.sources.dataset import load
-from shelfline.streaming.logs import start_frame_routing
+from shelfline.streaming.frames import start_frame_routing
 
 _ARCHIVE = ("frame_archive", "writer_schemas")
 _FRAME_HEX = "lower(hex(frame)) AS frame_hex"

@@ -47,6 +47,17 @@ def test_batch_boundaries_do_not_matter(rows, batch_rows):
     assert walked["_level"].to_pylist() == walk(0, rows)[0]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(ROWS, st.integers(1, 40))
+def test_a_sparse_walk_keeps_every_refill_and_the_last_row(rows, batch_rows):
+    numbered = as_table(rows).append_column("n", pa.array(range(len(rows))))
+    walked = pa.Table.from_batches(drawdown._walk_rows(numbered.to_batches(batch_rows), sparse=True))
+    kept, before = walked["n"].to_pylist(), walk(0, rows)[0]
+    refills = {n for n, (draw, floor, *_) in enumerate(rows) if before[n] - draw < floor}
+    assert {*refills, len(rows) - 1} <= set(kept)
+    assert walked["_level"].to_pylist() == [before[n] for n in kept]
+
+
 # An opening level, and how to make the draw, floor, refill and reset of a row.
 PATTERNS = {
     "varied": (35, lambda pick: (pick(range(-3, 12)), 20, 40, None)),

@@ -19,6 +19,7 @@ from shelfline.sources.dataset import load, locate
 from shelfline.sources.tables import Table
 from shelfline.streaming import activity, dispatch, intake, logs, replenishment, words
 from shelfline.streaming.connectors import start_text_landing
+from shelfline.streaming.frames import start_frame_export, start_frame_routing
 from shelfline.streaming.runtime import CATCH_UP, LiveJob, Pace, revision_of
 from tests import plain
 from tests.support import Feed, assert_consecutive_batches, assert_matches_sql, crashing_at, rows_of, run_sql
@@ -189,7 +190,7 @@ def test_frequent_words_keep_their_bounds_in_little_state(spark, odd_data, feed,
 
 def test_frame_routing(spark, odd_data, feed, output):
     frames = feed("frame_archive", in_order=False)
-    start = partial(logs.start_frame_routing, spark, frames.path, *locate(odd_data, "writer_schemas"), output)
+    start = partial(start_frame_routing, spark, frames.path, *locate(odd_data, "writer_schemas"), output)
     tables = run_in_three_parts(start, "word_counts", frames).tables
     landed = tables["bad_frames"].read().select("topic", "seq")
     for topic in wire.TOPICS.values():
@@ -197,6 +198,15 @@ def test_frame_routing(spark, odd_data, feed, output):
     assert rows_of(landed) == rows_of(load(spark, odd_data, "frame_archive").select("topic", "seq").distinct())
 
 
+def test_live_word_counts_survive_export_and_routing(spark, odd_data, output):
+    lines, writers = locate(odd_data, "text_lines", "writer_schemas")
+    words.start_word_counts(spark, lines, output, CATCH_UP).finish()
+    start_frame_export(spark, f"{output}/changelog", output, "word-counts", pace=CATCH_UP).finish()
+    routed = start_frame_routing(spark, f"{output}/frames", writers, output, CATCH_UP).finish()["word_counts"]
+    counts = routed.read().selectExpr("word", "word_count AS count")
+    assert_matches_sql(counts, words_sql.LINE_WORD_COUNTS_SQL, odd_data)
+
+
 def test_the_changelog_mirror_takes_records_in_any_order_and_twice(spark, odd_data, feed, output):
     changes = feed("count_changelog", parts=2, in_order=False)
     changes.parts.append(changes.parts[0])

@@ -31,9 +31,14 @@ def stock(spark):
 
 
 @pytest.fixture(scope="module")
-def replayed(spark, stock):
-    sales = [(1, 1, 150), (1, 1, 1), (1, 2, 250), (2, 1, 401), (1, 1, 60), (1, 2, 101), (2, 1, -30), (2, 2, 5)]
-    return replenishment.replay(_log(spark, [*sales, (1, 1, 0)]), stock).cache()
+def sales(spark):
+    sold = [(1, 1, 150), (1, 1, 1), (1, 2, 250), (2, 1, 401), (1, 1, 60), (1, 2, 101), (2, 1, -30), (2, 2, 5)]
+    return _log(spark, [*sold, (1, 1, 0)])
+
+
+@pytest.fixture(scope="module")
+def replayed(sales, stock):
+    return replenishment.replay(sales, stock).cache()
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +46,8 @@ def orders(spark):
     return _log(spark, [(1, 1, 1), (2, 1, 2), (1, 2, 3), (2, 2, 4), (1, 3, 5)])
 
 
-def test_the_ledger(replayed):
-    assert rows_of(replenishment.applied(replayed), "seq", "stock_before", "stock_after", "order_qty") == [
+def test_the_ledger(sales, stock, replayed):
+    assert rows_of(replenishment.ledger(sales, stock), "seq", "stock_before", "stock_after", "order_qty") == [
         (1, 200, 50, None),
         (2, 50, 100, 51),
         (3, 200, 200, 250),
