@@ -1,8 +1,9 @@
 """Cut the rows of hot keys into ordered slices that different tasks can work on."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,13 +38,13 @@ class Cuts:
     """The positions at which hot keys are cut: a few per shuffle partition, however large the input.
 
     Cuts only balance the work. Any cuts give the same results, since slice numbers always rise with the
-    order of a key's rows.
+    order of a key's rows. Keys are known by their hash, and ``positions`` are JSON objects in ascending order.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    key_hashes: list[int]
-    positions: list[str]
+    cuts_per_key: Mapping[int, int]
+    positions: Sequence[str]
     position_type: StructType
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
@@ -61,17 +62,16 @@ class Cuts:
 
     def slices_of_key(self) -> Column:
         """All slice numbers that the rows of a key can have."""
-        cases, first = [], 0
-        for key_hash, cuts in groupby(self.key_hashes):
-            last = first + len(list(cuts))
-            cases.append(f"WHEN {key_hash}L THEN sequence({first}, {last})")
-            first = last
-        slices = F.expr(f"CASE {_key_hash(self.keys)} {' '.join(cases)} END")
+        bounds = f"array({', '.join(map(str, accumulate(self.cuts_per_key.values(), initial=0)))})"
+        place = f"int(array_position(array({self._hot_hashes()}), {_key_hash(self.keys)}))"
+        slices = F.expr(f"sequence({bounds}[{place} - 1], {bounds}[{place}])")
         return F.when(self.is_hot(), slices).otherwise(F.array(F.lit(_UNSLICED)))
 
     def is_hot(self) -> Column:
-        hashes = ", ".join(f"{key_hash}L" for key_hash in dict.fromkeys(self.key_hashes))
-        return F.expr(f"{_key_hash(self.keys)} IN ({hashes})")
+        return F.expr(f"{_key_hash(self.keys)} IN ({self._hot_hashes()})")
+
+    def _hot_hashes(self) -> str:
+        return ", ".join(f"{key_hash}L" for key_hash in self.cuts_per_key)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
@@ -101,5 +101,5 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     found = sorted(cuts.select("position.key_hash", "probe_no", F.to_json("position", _EXACT_TIMES)).collect())
     if not found:
         return None
-    key_hashes, _, positions = map(list, zip(*found))
-    return Cuts(keys, order, key_hashes, positions, probes.schema["position"].dataType.toNullable())
+    key_hashes, _, positions = zip(*found)
+    return Cuts(keys, order, Counter(key_hashes), positions, probes.schema["position"].dataType.toNullable())

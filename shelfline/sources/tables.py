@@ -22,6 +22,7 @@ from typing import NamedTuple, Self
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfline.operators.joins import lookup
@@ -62,6 +63,12 @@ def ordered_writer(position: str, files: int | None = None) -> Writer:
     return write
 
 
+def file_stream(spark: SparkSession, max_files_per_trigger: int | None) -> DataStreamReader:
+    """A reader that takes every file. By default Spark would skip those a week older than the newest."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
+
+
 def list_revisions(folder: Folder) -> list[Revision]:
     """The revisions in ``folder``, oldest first."""
     matches = (re.fullmatch(r"(\d+)-(whole|added)", name) for name in folder.names())
@@ -87,11 +94,9 @@ def publish(folder: Folder, revision: Revision, fill: Callable[[Folder], None])
     return True
 
 
-def publish_next(folder: Folder, fill: Callable[[Folder], None]) -> str:
-    """Publish a new whole revision of something other than a table, such as a model. Returns its path."""
-    revision = Revision(next_number(folder), is_whole=True)
-    publish(folder, revision, fill)
-    return (folder / revision.name).path
+def publish_next(folder: Folder, fill: Callable[[Folder], None]) -> None:
+    """Publish a new whole revision of something other than a table, such as a model."""
+    publish(folder, Revision(next_number(folder), is_whole=True), fill)
 
 
 class Table:
@@ -100,9 +105,7 @@ class Table:
     # How long readers have to finish with a revision once it is replaced.
     grace_seconds = 900
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, writer: Writer = write_parquet
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, writer: Writer = write_parquet):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
@@ -147,10 +150,7 @@ class Table:
         """The log as a stream. Files are taken in the order in which they were written."""
         if any(revision.is_whole for revision in list_revisions(self.folder)[1:]):
             raise ValueError(f"{self.folder.path} has been rewritten, so it cannot be followed as a log")
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.folder.path)
+        return file_stream(self.spark, max_files_per_trigger).schema(self.schema).parquet(self.folder.path)
 
     def replace(self, rows: DataFrame, number: int | None = None, position: int | None = None) -> None:
         """Make ``rows`` the whole table. ``position`` is saved with them: how far their input was read."""
@@ -212,9 +212,7 @@ class KeyedTable(Table):
     into a new whole revision.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 32
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 32):
         super().__init__(spark, path, f"{schema}, _revision bigint, _deleted boolean")
         self.key = list(key)
         self.compact_every = compact_every
@@ -274,10 +272,8 @@ def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return {name: write_table(rows, f"{output}/{name}") for name, rows in tables.items()}
 
 
-def extend_log(
-    rows: DataFrame, path: str, identity: Sequence[str] = ("seq",), writer: Writer = write_parquet
-) -> DataFrame:
+def extend_log(rows: DataFrame, path: str, identity: Sequence[str] = ("seq",)) -> DataFrame:
     """Append those of ``rows`` that the log at ``path`` does not hold yet and return the whole log."""
-    log = Table(rows.sparkSession, path, rows.schema, writer)
+    log = Table(rows.sparkSession, path, rows.schema)
     log.append(log.unseen(rows, identity))
     return log.read()

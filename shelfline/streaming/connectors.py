@@ -7,6 +7,7 @@ from shelfline import schemas
 from shelfline.functions.times import as_utc
 from shelfline.operators.sequenced import numbered
 from shelfline.sources import kafka
+from shelfline.sources.tables import file_stream
 from shelfline.streaming.runtime import LIVE, LiveJob, Pace
 
 
@@ -28,7 +29,7 @@ def start_text_landing(
         records = numbered(placed, "seq", ["ts", "file_path", "file_block_start", "place"])
         landed.append(records.withColumn("seq", F.col("seq") + earlier), revision, earlier + lines.count())
 
-    text = spark.readStream.option("maxFilesPerTrigger", pace.max_files_per_trigger or 2**31 - 1).text(folder)
+    text = file_stream(spark, pace.max_files_per_trigger).text(folder)
     modified = as_utc(F.col("_metadata.file_modification_time")).alias("ts")
     place = ["_metadata.file_path", "_metadata.file_block_start"]
     return job.start(text.select(F.col("value").alias(column), modified, *place), write)

@@ -1,5 +1,7 @@
 """Live jobs give the result of one uninterrupted run, however their input is cut and wherever they fail."""
 
+import os
+import time
 from collections.abc import Callable
 from functools import partial
 
@@ -52,6 +54,16 @@ def test_intake(spark, odd_data, feed, output):
     assert rows_of(job.tables["refused_requests"].read().drop("ts")) == refused
 
 
+def test_a_file_that_turns_up_months_late_is_still_read(spark, odd_data, feed, output):
+    requests = feed("sale_requests", parts=2)
+    for _ in range(2):
+        requests.send()
+        for late_file in requests.folder.glob("1.parquet"):
+            os.utime(late_file, (0, time.time() - 100 * 86_400))
+        tables = intake.start_intake(spark, requests.path, output, CATCH_UP).finish()
+    assert sum(table.read().count() for table in tables.values()) == load(spark, odd_data, "sale_requests").count()
+
+
 def test_the_resend_filter(spark, odd_data, feed, output):
     sales = feed("sale_log")
     job = run_in_three_parts(partial(intake.start_resend_filter, spark, sales.path, output), "clean_sales", sales)
