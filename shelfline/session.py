@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM only interprets longer methods, so Spark should split them, as for the Avro encoders.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The live chain uses more generated classes than the default holds, and would compile them every trigger.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the planning of a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
