@@ -68,6 +68,11 @@ def row_number() -> Measure:
     return total("1")
 
 
+def checksum(value: Column | str) -> Measure:
+    """The exclusive or of the integers up to and including the row."""
+    return _accumulated(value, F.bit_xor, lambda own, carried: F.zeroifnull(own).bitwiseXOR(F.zeroifnull(carried)))
+
+
 def greatest(value: Column | str) -> Measure:
     """The greatest value up to and including the row."""
     return _accumulated(value, F.max, F.greatest)
