@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.spans import merge_overlapping
-from shelfline.llm.texts import per_text, row_key
+from shelfline.llm.texts import per_text, row_key, words_of
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize
 
@@ -27,15 +27,9 @@ SHINGLE_WORDS = 5
 # The filter has at most 32 MB. A benchmark that overfills it lets more passages through to the exact join.
 _MOST_FILTER_CELLS = 1 << 22
 
-# Words consist of ASCII letters and digits and of everything beyond ASCII. Only A to Z are lower-cased.
-_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_WORD_BYTES).split()
-
-
 @dataclass(frozen=True)
 class _ShingleFilter:
     """A Bloom filter in which a shingle sets three bits of one cell. Short items bring shingles of other widths."""
@@ -55,12 +49,12 @@ class _ShingleFilter:
                 yield width, shingles >> 24 & len(self.cells) - 1, bits.view(np.int64)
 
     def entry(self, shingle: bytes) -> tuple[int, int]:
-        *_, (_, cells, bits) = self.probes(_words(shingle))
+        *_, (_, cells, bits) = self.probes(words_of(shingle))
         return cells.item(), bits.item()
 
     def scan(self, text: bytes) -> tuple[int, list[tuple[int, bytes]]]:
         """The number of words, and the runs of words under known shingles that are long enough for a window."""
-        words = _words(text)
+        words = words_of(text)
         covered = np.zeros(len(words) + 2, bool)
         for width, cells, bits in self.probes(words):
             known = np.flatnonzero(self.cells[cells] & bits == bits)
@@ -114,7 +108,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    plain = per_text(lambda text: b" ".join(_words(text)), "binary").cast("string")
+    plain = per_text(lambda text: b" ".join(words_of(text)), "binary").cast("string")
     return (
         benchmark.select(F.col("item_id").cast("string"), F.array_remove(F.split(plain, " "), "").alias("words"))
         .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window_words} + 1, 1))) AS first")

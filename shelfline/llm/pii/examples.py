@@ -70,7 +70,7 @@ _FAMILIES = [
 ]
 
 _OPENINGS = "|Please note |see below:\n|und dann |voir aussi, |as we said. |(|* "
-_ENDINGS = "|.|, thanks| and so on|\n|)|!| bitte| por favor.|*** "
+_ENDINGS = "|.|, thanks| and so on|\n|)|!| bitte| por favor.|*** | 19## - 20##"
 
 _ALPHABETS = {"#": "0123456789", "!": "23456789", "~": "0123456789abcdef", "?": "abcdefghijklmnopqrstuvwxyz"}
 
@@ -83,7 +83,7 @@ def made_up_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
         family[0].alias("kind"),
         F.concat(_choice(F.lit(_OPENINGS), "opening"), _choice(family[2], "lead")).alias("before"),
         _filled(_choice(family[1], "shape")).alias("value"),
-        _choice(F.lit(_ENDINGS), "ending").alias("after"),
+        _filled(_choice(F.lit(_ENDINGS), "ending")).alias("after"),
     )
     span = "(kind, length(before) AS start, length(before || value) AS end)"
     return parts.selectExpr("before || value || after AS text", f"if(kind IS NULL, array(), array({span})) AS spans")

@@ -14,32 +14,32 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import xxhash
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.texts import per_text
+from shelfline.llm.texts import per_text, words_of
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize
 
-_WORD_BUCKETS = 1 << 18
-_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _CHARACTER_CLASSES = [
     list(characters.encode())
     for characters in (ascii_lowercase, ascii_uppercase, digits, " ", "\n", ".,", "!?", "|", "#$%&*+<=>@\\^_`{}~")
 ]
 _MEASURES = len(_CHARACTER_CLASSES) + 6
-_ROWS_PER_TRAINING_TASK = 5_000
+
+# A word is telling if its G-test against the label reaches this value, which chance does once in 100,000 words.
+_TELLING = 19.5
+_RIDGE = 0.3
+_NEWTON_STEPS = 15
 
 # Probabilities stay this far from 0 and 1, and a prior counts for at least one and at most so many documents.
 _DOUBT = 1e-6
 _MOST_STRENGTH = 1e9
 
 
-def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Measures of a text's characters and repetitiveness, then which words it has, hashed."""
-    words, lines = text.translate(_WORD_BYTES).split(), text.splitlines()
+def _features(text: bytes) -> tuple[list[float], list[int]]:
+    """Measures of a text's characters and repetitiveness, and the hashes of its distinct words."""
+    words, lines = words_of(text), text.splitlines()
     counts = Counter(words)
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(1, len(text))
     measures = [
@@ -51,38 +51,45 @@ def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         sum(map(bytes.__eq__, words, words[1:])) / (len(words) + 1),
         1 - (len(set(lines)) + 1) / (len(lines) + 1),
     ]
-    buckets = np.unique(np.fromiter(map(xxhash.xxh32_intdigest, counts), np.int64, len(counts)) % _WORD_BUCKETS)
-    return np.append(np.arange(_MEASURES), _MEASURES + buckets), np.append(measures, np.ones(len(buckets)))
+    return measures, list(map(xxhash.xxh32_intdigest, counts))
 
 
 @dataclass(frozen=True)
 class Classifier:
     """Logistic regression. ``prior_odds`` are the log odds among the labels that it learned from."""
 
-    weights: np.ndarray
+    measure_weights: np.ndarray
+    word_weights: Mapping[int, float]
     intercept: float
     prior_odds: float
 
-    def log_odds(self, places: np.ndarray, values: np.ndarray) -> float:
-        return self.intercept + float(self.weights[places] @ values)
+    def log_odds(self, measures: list[float], words: list[int]) -> float:
+        from_words = math.fsum(self.word_weights[word] for word in self.word_weights.keys() & words)
+        return self.intercept + float(self.measure_weights @ measures) + from_words
 
 
 def train_classifiers(
-    documents: DataFrame, labels: DataFrame, names: Sequence[str] = ("quality",), max_examples: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame,
+    names: Sequence[str] = ("quality",),
+    max_examples: int = 20_000,
+    max_words: int = 256,
 ) -> dict[str, Classifier]:
     """Learn each of the named 0/1 columns of ``labels`` from the texts of at most ``max_examples`` random ``doc_id``.
 
-    Null labels teach nothing, and of contradicting ones the greater counts. A label that does not take both values
-    gives a classifier without evidence.
+    A classifier weighs the measures of a text and the presence of the ``max_words`` words that tell most about its
+    label. Null labels teach nothing, and of contradicting ones the greater counts. A label that does not take both
+    values gives a classifier without evidence.
     """
     known = labels.dropna(subset="doc_id").groupBy("doc_id").agg(*(F.max(name).alias(name) for name in names))
     drawn = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    features = per_text(_features, "places array<bigint>, values array<double>").alias("features")
+    features = per_text(_features, "measures array<double>, words array<bigint>").alias("features")
     described = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", *names, features)
-    as_vector = F.udf(lambda found: SparseVector(_MEASURES + _WORD_BUCKETS, *found), VectorUDT(), useArrow=False)
-    distinct = materialize(described).groupBy("doc_id", *names).agg(F.max("features").alias("features"))
-    examples = materialize(distinct.withColumn("features", as_vector("features")))
-    return {name: _fit(examples.select("features", F.col(name).alias("label")).dropna()) for name in names}
+    examples = materialize(described.groupBy("doc_id", *names).agg(F.max("features").alias("features")))
+    return {
+        name: _fit(examples.select("doc_id", "features.*", (F.col(name) == 1).alias("label")).dropna(), max_words)
+        for name in names
+    }
 
 
 def score_documents(
@@ -126,15 +133,48 @@ def section_of(url: Column | str) -> Column:
     return F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
 
-def _fit(examples: DataFrame) -> Classifier:
-    size, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+def _fit(examples: DataFrame, max_words: int) -> Classifier:
+    """Spark finds the telling words. What remains is one small matrix, which Newton's method solves."""
+    size, positives = examples.agg(F.count("*"), F.count_if("label")).first()
     prior_odds = math.log((positives + 1) / (size - positives + 1))
     if positives in (0, size):
-        return Classifier(np.zeros(_MEASURES + _WORD_BUCKETS, np.float32), prior_odds, prior_odds)
-    # At this penalty a word that only a few examples have stays out of the model.
-    lasso = LogisticRegression(regParam=1 / math.sqrt(size), elasticNetParam=1, maxIter=40, tol=1e-4)
-    model = lasso.fit(examples.coalesce(math.ceil(size / _ROWS_PER_TRAINING_TASK)))
-    return Classifier(model.coefficients.toArray().astype(np.float32), model.intercept, prior_odds)
+        return Classifier(np.zeros(_MEASURES), {}, prior_odds, prior_odds)
+
+    words = _telling_words(examples, size, positives, max_words)
+    held = F.array_intersect("words", F.expr(f"cast(array({', '.join(map(str, words))}) AS array<bigint>)"))
+    table = examples.withColumn("words", held).toArrow().sort_by("doc_id")
+    measures = table["measures"].combine_chunks().flatten().to_numpy().reshape(size, _MEASURES)
+    centre, spread = measures.mean(axis=0), measures.std(axis=0) + 0.01
+    found, presence = table["words"].combine_chunks(), np.zeros((size, len(words)))
+    presence[found.value_parent_indices().to_numpy(), np.searchsorted(words, found.flatten().to_numpy())] = 1
+
+    design = np.hstack([np.ones((size, 1)), (measures - centre) / spread, presence])
+    weights = _logistic_regression(design, table["label"].to_numpy())
+    measure_weights = weights[1 : 1 + _MEASURES] / spread
+    word_weights = dict(zip(words, weights[1 + _MEASURES :].tolist()))
+    return Classifier(measure_weights, word_weights, float(weights[0] - measure_weights @ centre), prior_odds)
+
+
+def _telling_words(examples: DataFrame, size: int, positives: int, max_words: int) -> list[int]:
+    def log_likelihood(hits: str, trials: str) -> str:
+        outcomes = hits, f"{trials} - ({hits})"
+        return " + ".join(f"if({count} > 0, ({count}) * ln(({count}) / ({trials})), 0)" for count in outcomes)
+
+    apart = f"{log_likelihood('hits', 'texts')} + {log_likelihood(f'{positives} - hits', f'{size} - texts')}"
+    g_test = F.expr(f"2 * ({apart} - ({log_likelihood(str(positives), str(size))}))")
+    by_word = examples.select("label", F.explode("words").alias("word")).groupBy("word")
+    tested = by_word.agg(F.count("*").alias("texts"), F.count_if("label").alias("hits")).withColumn("g_test", g_test)
+    best = tested.where(F.col("g_test") >= _TELLING).orderBy(F.desc("g_test"), "word").limit(max_words)
+    return sorted(row.word for row in best.collect())
+
+
+def _logistic_regression(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    weights = np.zeros(design.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        predicted = (1 + np.tanh(design @ weights / 2)) / 2
+        curvature = (design.T * (predicted * (1 - predicted))) @ design + _RIDGE * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, design.T @ (labels - predicted) - _RIDGE * weights)
+    return weights
 
 
 def _probability(log_odds: Column) -> Column:

@@ -1,4 +1,4 @@
-"""What the operators on documents share: bounded Arrow batches, row identity and hash samples."""
+"""What the operators on documents share: words, bounded Arrow batches, row identity and hash samples."""
 
 from collections.abc import Callable
 
@@ -11,6 +11,12 @@ from pyspark.sql.types import DataType
 BATCH_BYTES = 4 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The runs of ASCII letters and digits and of everything beyond ASCII. Only A to Z are lower-cased."""
+    return text.translate(_WORD_BYTES).split()
 
 
 def bound_batches(spark: SparkSession) -> None:
