@@ -3,13 +3,15 @@
 A basket is a row with a unique ``basket_id`` and a sorted array of distinct ``items``.
 """
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import lookup
 from shelfline.operators.reductions import top_per_key
+from shelfline.operators.sequenced import numbered
 from shelfline.sources.scratch import materialize
 
 # Baskets up to this size are counted as they are; longer ones are thinned out first.
@@ -42,16 +44,30 @@ def frequent_pairs(baskets: DataFrame, min_count: int, short_basket: int = SHORT
     if entries.isEmpty():
         return met.where(F.col("count") >= min_count)
 
-    met = materialize(met)
-    lookups = [
-        met.join(aside.selectExpr(f"item AS {absent}", "basket_id"), absent)
-        .join(entries.selectExpr(f"item AS {other}", "basket_id"), [other, "basket_id"], "left_semi")
-        .selectExpr("a", "b", "basket_id")
-        for absent, other in (("a", "b"), ("b", "a"))
-    ]
-    missed = reduce(DataFrame.union, lookups).distinct().selectExpr("a", "b", "1 AS count")
-    totals = met.union(missed).groupBy("a", "b").agg(F.sum("count").alias("count"))
-    return totals.where(F.col("count") >= min_count)
+    return _with_missed(materialize(met), aside, entries).where(F.col("count") >= min_count)
+
+
+def similar_pairs(baskets: DataFrame, min_count: int, min_percent: int, short_basket: int = SHORT_BASKET) -> DataFrame:
+    """The items ``a``, ``b`` that share ``min_count`` baskets and ``min_percent`` of those that hold either.
+
+    The filters of a Jaccard join act before a basket is expanded. An item that must share ``n`` baskets with any
+    partner stays out of up to ``n - 1`` of its longest, since such a pair still meets in the shortest that it shares.
+    In the others it meets only the items of a frequency near enough to its own. The baskets set aside are looked up
+    only for the pairs that could reach the share with them.
+    """
+    entries = materialize(_ranked_entries(baskets, min_count, min_percent, short_basket))
+    sizes = materialize(entries.groupBy("item").agg(F.count("*"), F.count_if("is_aside")))
+
+    def reaching(pairs: DataFrame, shared: str) -> DataFrame:
+        for side in "ab":
+            pairs = lookup(pairs, sizes.toDF(side, f"baskets_{side}", f"aside_{side}"), [side])
+        has_share = f"100 * {shared} >= {min_percent} * (baskets_a + baskets_b - {shared})"
+        return pairs.where(f"{shared} >= {min_count} AND {has_share}").select("a", "b", "count")
+
+    # All items set aside their baskets in one order, so those that a pair has missed are among those of one of the two.
+    met = _meetings(entries, min_percent).groupBy("a", "b").count()
+    hopeful = materialize(reaching(met, "(count + greatest(aside_a, aside_b))"))
+    return reaching(_with_missed(hopeful, entries.where("is_aside"), entries), "count")
 
 
 def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
@@ -80,6 +96,43 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
     return reduce(DataFrame.unionByName, levels)
 
 
+def _ranked_entries(baskets: DataFrame, min_count: int, min_percent: int, short_basket: int) -> DataFrame:
+    entries = baskets.selectExpr("basket_id", "-size(items) AS shortness", "explode(items) AS item")
+    ranked = numbered(entries, "rank", ["shortness", "basket_id"], keys=["item"])
+    counted = lookup(ranked, item_counts(baskets).where(F.col("count") >= min_count), ["item"])
+    is_aside = f"-shortness > {short_basket} AND (rank < {min_count} OR 100 * rank < {min_percent} * count)"
+    return counted.selectExpr("basket_id", "item", "count", f"{is_aside} AS is_aside")
+
+
+def _meetings(entries: DataFrame, min_percent: int) -> DataFrame:
+    """Pair each item of a basket with the more frequent ones, as far as its own count is ``min_percent`` of theirs."""
+    # On a logarithmic scale that is a range of fixed width, which a window finds without comparing all pairs.
+    width = math.ceil(1000 * math.log(100 / min_percent)) + 1 if min_percent else Window.unboundedFollowing
+    by_frequency = Window.partitionBy("basket_id").orderBy(F.floor(1000 * F.log("count")))
+    reach = F.count("*").over(by_frequency.rangeBetween(Window.unboundedPreceding, width)).cast("int")
+    ordered = F.sort_array(F.collect_list(F.struct("count", "item", "reach")))
+    return (
+        entries.where("NOT is_aside")
+        .withColumn("reach", reach)
+        .groupBy("basket_id")
+        .agg(ordered["item"].alias("items"), ordered["reach"].alias("reaches"))
+        .selectExpr("items", "posexplode(reaches) AS (place, reach)")
+        .selectExpr("items[place] AS a", "explode(slice(items, place + 2, reach - place - 1)) AS b")
+    )
+
+
+def _with_missed(met: DataFrame, aside: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to the ``count`` of each pair the baskets that hold both items, but that either has set aside."""
+    lookups = [
+        met.join(aside.selectExpr(f"item AS {absent}", "basket_id"), absent)
+        .join(entries.selectExpr(f"item AS {other}", "basket_id"), [other, "basket_id"], "left_semi")
+        .selectExpr("a", "b", "basket_id")
+        for absent, other in (("a", "b"), ("b", "a"))
+    ]
+    missed = reduce(DataFrame.union, lookups).distinct().selectExpr("a", "b", "1 AS count")
+    return met.union(missed).groupBy("a", "b").agg(F.sum("count").alias("count"))
+
+
 def _as_baskets(entries: DataFrame) -> DataFrame:
     return entries.groupBy("basket_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.operators.baskets import frequent_pairs, frequent_sets, item_counts
+from shelfline.operators.baskets import frequent_pairs, frequent_sets, item_counts, similar_pairs
 from shelfline.operators.components import connected_components
 from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import numbered
+from shelfline.sources.scratch import materialize
 
 MIN_SHARED_BATCHES = 3
 
@@ -24,7 +25,7 @@ def with_defaults(batches: DataFrame) -> DataFrame:
 
 def manifests(batches: DataFrame) -> DataFrame:
     """Render each batch as JSON and number the batches by their id as text, so that 10 precedes 2."""
-    lines = F.col("product_quantities").cast("array<struct<productId: bigint, quantity: int>>")
+    lines = F.col("product_quantities").cast("array<struct<productId: bigint, quantity: bigint>>")
     document = F.struct("id", F.col("shop_id").alias("shopId"), lines.alias("productQuantities"))
     manifest = F.to_json(document, {"ignoreNullFields": "false"})
     in_order = numbered(with_defaults(batches), "sort_position", ["id", "seq"])
@@ -84,12 +85,9 @@ def product_families(
     Two products are companions if they share ``min_batches``, and ``min_percent`` of the batches that hold
     either. A family is named after its lowest product id.
     """
-    links = (
-        products_shipped_together(batches, min_batches)
-        .where(f"100 * together_count >= {min_percent} * (count_a + count_b - together_count)")
-        .selectExpr("product_a AS a", "product_b AS b")
-    )
-    members = connected_components(item_counts(_baskets(batches)).selectExpr("item AS node"), links)
+    baskets = materialize(_baskets(batches))
+    links = similar_pairs(baskets, min_batches, min_percent)
+    members = connected_components(item_counts(baskets).selectExpr("item AS node"), links)
     families = members.groupBy("component").agg(
         F.min("node").alias("family_id"), F.count("*").alias("family_size")
     )

@@ -1,12 +1,14 @@
 """Co-occurrence counts and connected components against brute force."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from shelfline.operators.baskets import frequent_pairs, frequent_sets
+from shelfline.operators import baskets
+from shelfline.operators.baskets import frequent_pairs, frequent_sets, similar_pairs
 from shelfline.operators.components import connected_components
 from tests.support import rows_of
 
@@ -38,6 +40,23 @@ def test_giant_baskets_count_in_full_without_being_expanded(spark):
     assert rows_of(frequent_pairs(_baskets(spark, lists), 3)) == [(*pair, 3) for pair in lists[2:]]
 
 
+@pytest.mark.parametrize("min_percent", [5, 30])
+def test_similar_pairs_are_exact_although_long_baskets_are_pruned_before_they_are_expanded(spark, min_percent):
+    draw, items = random.Random(4), range(1, 4_000)
+    lists = [set(draw.choices(items, [1 / item for item in items], k=draw.randint(40, 120))) for _ in range(400)]
+    held = Counter(item for each in lists for item in each)
+    expected = [
+        ([a, b], count)
+        for (a, b), count in _counted(lists, [2], 3)
+        if 100 * count >= min_percent * (held[a] + held[b] - count)
+    ]
+    table = _baskets(spark, lists)
+    assert rows_of(similar_pairs(table, 3, min_percent).selectExpr("sort_array(array(a, b))", "count")) == expected
+
+    expanded = baskets._meetings(baskets._ranked_entries(table, 3, min_percent, baskets.SHORT_BASKET), min_percent)
+    assert expanded.count() < sum(math.comb(sum(held[item] >= 3 for item in each), 2) for each in lists) / 2
+
+
 def test_sets_stop_at_the_size_limit(spark):
     lists = _random_lists(120) + [range(40, 52)] * 3
     assert rows_of(frequent_sets(_baskets(spark, lists), 3, 5)) == _counted(lists, [2, 3, 4, 5], 3)
