@@ -5,12 +5,13 @@ learned from medians and quartiles, so the errors that it should find do not sha
 sales borrows from its product. A sale's score adds up its surprise, in nats, on all four counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.models.segments import hourly_profiles
 from shelfline.operators.joins import lookup
+from shelfline.operators.sequenced import numbered
 from shelfline.plans.pricing import HAS_PRICE
 from shelfline.schemas import PAIR
 from shelfline.sources.tables import read_table, write_tables
@@ -76,19 +77,20 @@ def score_sales(sales: DataFrame, norms: DataFrame, shop_hours: DataFrame) -> Da
     )
 
 
-def review_list(scored: DataFrame, size: int) -> DataFrame:
-    """The ``size`` most unusual sales, numbered in ``review_rank``."""
-    order = [F.desc("anomaly_score"), "seq"]
-    rank = F.row_number().over(Window.orderBy(*order)).alias("review_rank")
-    return scored.orderBy(*order).limit(size).select(rank, "*")
+def review_list(scored: DataFrame, size: int | None = None) -> DataFrame:
+    """All sales, or only the first ``size``, numbered in ``review_rank`` from the most unusual on."""
+    ranked = numbered(scored.withColumn("normality", -F.col("anomaly_score")), "review_rank", ["normality", "seq"])
+    listed = ranked if size is None else ranked.where(F.col("review_rank") <= size)
+    return listed.select("review_rank", *scored.columns)
 
 
 def find_anomalies(
-    spark: SparkSession, sales: str, output: str, history: str | None = None, size: int = 1_000
+    spark: SparkSession, sales: str, output: str, history: str | None = None, size: int | None = None
 ) -> dict[str, DataFrame]:
     """Learn what is normal from ``history``, by default the sales themselves, and rank the sales against it.
 
-    Writes the model as ``pair_norms`` and ``shop_hours``, all ``scored_sales`` and the ``review_list``.
+    Writes the model as ``pair_norms`` and ``shop_hours``, all ``scored_sales`` and the ``review_list``, which
+    ranks every sale unless it is cut to a ``size``.
     """
     past = read_table(spark, history or sales, schemas.SALES)
     tables = write_tables(output, pair_norms=pair_norms(past), shop_hours=hourly_profiles(past))

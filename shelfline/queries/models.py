@@ -31,5 +31,5 @@ def assortment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thousand most unusual of all sales, with what is most unusual about each."""
-    return run_job(find_anomalies, spark, data_dir, "sale_log", size=1_000)["review_list"]
+    """All sales from the most unusual on, with what is most unusual about each."""
+    return run_job(find_anomalies, spark, data_dir, "sale_log")["review_list"]

@@ -170,3 +170,8 @@ def test_every_odd_sale_gets_a_finite_anomaly_score(spark, odd_data):
     ranks, scores = np.array(rows_of(queries.sale_anomaly_model(spark, odd_data), "review_rank", "anomaly_score")).T
     assert list(ranks) == list(range(1, 901))
     assert np.isfinite(scores).all() and (np.diff(scores) <= 0).all()
+
+
+def test_no_sale_is_left_out_of_the_ranking(spark, small_data):
+    ranks = rows_of(queries.sale_anomaly_model(spark, small_data), "review_rank")
+    assert ranks == [(rank,) for rank, _ in enumerate(plain.read(small_data, "sale_log"), start=1)]
