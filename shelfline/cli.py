@@ -10,6 +10,7 @@ import inspect
 import pkgutil
 import signal
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,7 @@ BATCH_JOBS = [
     stock.load_stock,
     stock.import_stock,
     stock.merge_stock_edits,
+    stock.find_refused_edits,
     stock.build_threshold_history,
     replenishment.replenish,
     replenishment.write_ledger,
@@ -62,11 +64,15 @@ BATCH_JOBS = [
     ledger_reports.check_shelf_counts,
     ledger_reports.check_order_log,
     dispatch.batch_orders,
+    dispatch.publish_batches,
+    dispatch.dispatch_and_publish,
     dispatch.write_manifests,
+    dispatch.write_picking_list,
     live_dispatch.close_open_batches,
     chain.run_chain,
     frames.decode_topic,
     frames.encode_topic,
+    frames.migrate_archive,
     logs.compact_changelog,
     logs.backfill_log,
     logs.check_entries,
@@ -95,6 +101,7 @@ LIVE_JOBS = [
     live_dispatch.start_clock_dispatch,
     live_dispatch.start_cumulative_batches,
     live_words.start_word_counts,
+    live_words.start_restored_word_counts,
     live_words.start_daily_top_words,
     live_words.start_frequent_words,
     activity.start_sales_velocity,
@@ -158,7 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--catch-up", action="store_true", help="end once the present input is worked off")
         command.add_argument("--trigger-seconds", type=float, default=0, help="time between micro-batches")
         command.add_argument("--max-files-per-trigger", type=int, help="only for files written in log order")
-        command.add_argument("--metrics", action="store_true", help="record progress in the table metrics")
+        command.add_argument("--quarantine-out-of-order", action="store_true", help="instead of failing on them")
+        command.add_argument("--measure-backlog", action="store_true", help="add the waiting records to the metrics")
     for view in VIEWS:
         _add_command(commands, view, _show_view).add_argument("--rows", type=int, default=50, help="rows to print")
     return parser
@@ -170,11 +178,10 @@ def _run_batch_job(spark: SparkSession, arguments: argparse.Namespace, options:
 
 
 def _run_live_job(spark: SparkSession, arguments: argparse.Namespace, options: dict) -> None:
-    pace = Pace(arguments.catch_up, arguments.trigger_seconds, arguments.max_files_per_trigger)
+    pace = Pace(**{field.name: getattr(arguments, field.name) for field in fields(Pace)})
     interrupted = None if pace.catch_up else _set_on_signals(signal.SIGINT, signal.SIGTERM)
     started = arguments.function(spark, **options, pace=pace)
-    monitor = monitoring.Monitor(spark, arguments.output) if arguments.metrics else None
-    monitoring.supervise(started if isinstance(started, list) else [started], interrupted, monitor)
+    monitoring.supervise(started if isinstance(started, list) else [started], interrupted)
 
 
 def _show_view(spark: SparkSession, arguments: argparse.Namespace, options: dict) -> None:

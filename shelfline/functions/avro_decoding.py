@@ -1,121 +1,228 @@
 """Decode Avro binary records whose writer schema differs from row to row.
 
 Spark's ``from_avro`` needs an extra package and takes one writer schema per call, so a log of mixed schema
-versions would be scanned once per version.
+versions would be scanned once per version. Here each record of an Arrow batch has a cursor, and one field at a time
+is read under all cursors of the same writer schema.
 """
 
 import json
-import struct
-from collections.abc import Callable
-from io import BytesIO
+from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-Reader = Callable[[BytesIO], object]
+_INTEGER_BITS = {"int": 32, "long": 64}
+_FLOATS = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
+_UNWANTED = pa.null()
 
+# The well-formed byte sequences of UTF-8, as RFC 3629 lists them.
+_UTF8 = (
+    r"\A(?:[\x00-\x7F]|(?:[\xC2-\xDF]|\xE0[\xA0-\xBF]|\xED[\x80-\x9F]"
+    r"|(?:[\xE1-\xEC\xEE\xEF]|\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF])[\x80-\xBF])*\z"
+)
 
-def decode_avro(body: Column, schema_json: Column, reader_schema: str) -> Column:
-    """The fields of ``reader_schema``, matched by name; those that the writer lacked are null.
 
-    The result is null where either argument is null or the body is not a complete, valid record. Bytes
-    after the record are ignored.
+def decode_avro(body: Column, schema_json: Column, reader_schema: str, defaults: Mapping | None = None) -> Column:
+    """The fields of ``reader_schema``, matched by name. Those that the writer lacked take their nested ``defaults``.
+
+    A field is null if it has no default, or a value that the reader's type cannot hold. The result is null where
+    either argument is null or the body is not a complete, valid record. Bytes after the record are ignored.
     """
     record_type = StructType.fromDDL(reader_schema)
     arrow_type = to_arrow_type(record_type)
 
     @F.arrow_udf(record_type)
     def decode(bodies: pa.Array, schemas: pa.Array) -> pa.Array:
-        schemas = schemas.dictionary_encode()
-        readers = [_reader(json.loads(text), {}) for text in schemas.dictionary.to_pylist()]
-        records = []
-        for data, index in zip(bodies.to_pylist(), schemas.indices.to_pylist()):
-            try:
-                records.append(None if data is None or index is None else readers[index](BytesIO(data)))
-            except (ValueError, LookupError):
-                records.append(None)
-        return _typed(records, arrow_type)
+        cursors, versions = _Cursors(bodies), schemas.dictionary_encode()
+        writers = [_resolved(json.loads(text), {}) for text in versions.dictionary.to_pylist()]
+        choices, everyone = versions.indices.fill_null(-1).to_numpy(), np.arange(len(bodies))
+        records = cursors.read_one_of(writers, choices, everyone, arrow_type, defaults or {})
+        return records.take(pa.array(everyone, mask=~cursors.is_sound))
 
     # Otherwise a filter on the result would decode every record a second time.
     return decode.asNondeterministic()(body, schema_json)
 
 
-def _typed(records: list[dict | None], record_type: pa.StructType) -> pa.Array:
-    """Convert in bulk. A record with a value that the reader's type cannot hold is left without fields."""
-    try:
-        return pa.array(records, record_type)
-    except (TypeError, ValueError, OverflowError):
-        if len(records) == 1:
-            return pa.array([{}], record_type)
-        half = len(records) // 2
-        return pa.concat_arrays([_typed(records[:half], record_type), _typed(records[half:], record_type)])
-
-
-def _integer(source: BytesIO, bits: int = 64) -> int:
-    zigzag = 0
-    for shift in range(0, bits, 7):
-        byte = source.read(1)[0]
-        zigzag |= (byte & 127) << shift
-        if byte < 128 and not zigzag >> bits:
-            return (zigzag >> 1) ^ -(zigzag & 1)
-    raise ValueError("integer out of range")
-
-
-def _take(source: BytesIO, size: int) -> bytes:
-    data = source.read(size)
-    if len(data) != size:
-        raise ValueError("record is cut off")
-    return data
-
-
-def _items(source: BytesIO, item: Reader) -> list:
-    """Arrays and maps come in blocks. A negative count is followed by the block's size in bytes."""
-    items = []
-    while count := _integer(source):
-        if (count < 0 and _integer(source) < 0) or abs(count) >> 31:
-            raise ValueError("impossible block size")
-        items += [item(source) for _ in range(abs(count))]
-    return items
-
-
-_PRIMITIVES: dict[str, Reader] = {
-    "null": lambda source: None,
-    "boolean": lambda source: (False, True)[source.read(1)[0]],
-    "int": lambda source: _integer(source, 32),
-    "long": _integer,
-    "float": lambda source: struct.unpack("<f", _take(source, 4))[0],
-    "double": lambda source: struct.unpack("<d", _take(source, 8))[0],
-    "bytes": lambda source: _take(source, _integer(source)),
-    "string": lambda source: _take(source, _integer(source)).decode(),
-}
-
-
-def _reader(schema: str | list | dict, named: dict[str, Reader]) -> Reader:
-    """A function that reads one value of ``schema``. ``named`` collects the types that have a name."""
+def _resolved(schema: str | list | dict, named: dict[str, dict]) -> dict:
+    """The schema as dictionaries that all have a plain ``type``, with names replaced by what they stand for."""
     match schema:
         case str():
-            return _PRIMITIVES.get(schema) or (lambda source: named[schema.rpartition(".")[2]](source))
+            return named.get(schema.rpartition(".")[2], {"type": schema})
         case list():
-            branches = {index: _reader(branch, named) for index, branch in enumerate(schema)}
-            return lambda source: branches[_integer(source)](source)
-        case {"name": name, **unnamed}:
-            named[name.rpartition(".")[2]] = reader = _reader(unnamed, named)
-            return reader
-        case {"type": "record", "fields": fields}:
-            readers = [(field["name"], _reader(field["type"], named)) for field in fields]
-            return lambda source: {name: read(source) for name, read in readers}
+            return {"type": "union", "branches": [_resolved(branch, named) for branch in schema]}
         case {"type": "array", "items": items}:
-            item = _reader(items, named)
-            return lambda source: _items(source, item)
+            return {"type": "array", "items": _resolved(items, named)}
         case {"type": "map", "values": values}:
-            key, value = _PRIMITIVES["string"], _reader(values, named)
-            return lambda source: _items(source, lambda entry: (key(entry), value(entry)))
-        case {"type": "enum", "symbols": symbols}:
-            by_index = dict(enumerate(symbols))
-            return lambda source: by_index[_integer(source)]
-        case {"type": "fixed", "size": size}:
-            return lambda source: _take(source, size)
-    return _reader(schema["type"], named)
+            entry = {"key": {"type": "string"}, "value": _resolved(values, named)}
+            return {"type": "array", "items": {"type": "record", "fields": entry}}
+        case {"type": "record" | "enum" | "fixed"}:
+            named[schema.get("name", "").rpartition(".")[2]] = own = dict(schema)
+            own["fields"] = {field["name"]: _resolved(field["type"], named) for field in schema.get("fields", ())}
+            return own
+    return _resolved(schema["type"], named)
+
+
+class _Cursors:
+    """A position in each body of a batch. A read takes the numbers of some ``rows`` and returns a value for each.
+
+    A row that turns out invalid is no longer ``is_sound``; its values are meaningless from then on.
+    """
+
+    def __init__(self, bodies: pa.Array):
+        filled = bodies.fill_null(b"").cast(pa.large_binary())
+        _, offsets, data = filled.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[filled.offset :][: len(bodies) + 1]
+        self.data = np.append(np.frombuffer(data, np.uint8), np.uint8(0))
+        self.at, self.ends = offsets[:-1].copy(), offsets[1:]
+        self.is_sound = np.array(bodies.is_valid())
+        # An integer ends at the next byte without its top bit.
+        self.stops = np.flatnonzero(self.data < 128)
+
+    def read(self, schema: dict, rows: np.ndarray, wanted: pa.DataType, defaults: Mapping) -> pa.Array:
+        if not len(rows) or schema["type"] == "null":
+            return pa.nulls(len(rows), wanted)
+        match schema["type"]:
+            case "record":
+                types = {field.name: field.type for field in (wanted if pa.types.is_struct(wanted) else ())}
+                fields = {
+                    name: self.read(field, rows, types.get(name, _UNWANTED), defaults.get(name) or {})
+                    for name, field in schema["fields"].items()
+                }
+                return _record(fields, len(rows), wanted, defaults)
+            case "union":
+                return self.read_one_of(schema["branches"], self._integer(rows), rows, wanted, defaults)
+            case "array":
+                return self._array(schema["items"], rows, wanted)
+            case "int" | "long":
+                return _converted(pa.array(self._integer(rows, _INTEGER_BITS[schema["type"]])), wanted)
+            case "float" | "double":
+                kind = _FLOATS[schema["type"]]
+                return _converted(pa.array(self._fixed(rows, kind.itemsize).view(kind).ravel()), wanted)
+            case "boolean":
+                flags = self._fixed(rows, 1).ravel()
+                self.is_sound[rows[flags > 1]] = False
+                return _converted(pa.array(flags == 1), wanted)
+            case "enum":
+                index = self._integer(rows)
+                self.is_sound[rows[(index < 0) | (index >= len(schema["symbols"]))]] = False
+                return _converted(pa.array(schema["symbols"]).take(pa.array(index, mask=~self.is_sound[rows])), wanted)
+            case "fixed":
+                return _converted(self._bytes(rows, np.full(len(rows), schema["size"])), wanted)
+            case "bytes":
+                return _converted(self._bytes(rows, self._integer(rows)), wanted)
+            case "string":
+                texts = _converted(self._bytes(rows, self._integer(rows)), pa.string())
+                self.is_sound[rows[np.array(texts.is_null())]] = False
+                return _converted(texts, wanted)
+        self.is_sound[rows] = False
+        return pa.nulls(len(rows), wanted)
+
+    def read_one_of(
+        self, schemas: list[dict], choices: np.ndarray, rows: np.ndarray, wanted: pa.DataType, defaults: Mapping
+    ) -> pa.Array:
+        self.is_sound[rows[(choices < 0) | (choices >= len(schemas))]] = False
+        choices = np.where(self.is_sound[rows], choices, -1)
+        parts = [self.read(schema, rows[choices == index], wanted, defaults) for index, schema in enumerate(schemas)]
+        by_choice = pa.concat_arrays([pa.nulls(np.count_nonzero(choices < 0), wanted), *parts])
+        return by_choice.take(np.argsort(np.argsort(choices, kind="stable")))
+
+    def _array(self, items: dict, rows: np.ndarray, wanted: pa.DataType) -> pa.Array:
+        """Arrays come in blocks. A negative count is followed by the block's size in bytes."""
+        item_type = wanted.value_type if pa.types.is_list(wanted) else _UNWANTED
+        fields = items["fields"] if items["type"] == "record" else {}
+        bits = [_INTEGER_BITS.get(field["type"]) for field in fields.values()]
+        owners, parts, going = [rows[:0]], [pa.nulls(0, item_type)], rows
+        while len(going):
+            counts = self._integer(going)
+            sized = going[counts < 0]
+            self.is_sound[sized[self._integer(sized) < 0]] = False
+            room = self.ends[going] - self.at[going]
+            self.is_sound[going[(counts > room) | (counts < -room)]] = False
+            goes_on = self.is_sound[going] & (counts != 0)
+            going, counts = going[goes_on], np.abs(counts[goes_on])
+            if bits and all(bits):
+                # Records of integers, such as the lines of a batch, need no step per item.
+                numbers = self._integers(going, counts * len(bits), np.tile(bits, counts.sum())).reshape(-1, len(bits))
+                owners.append(np.repeat(going, counts))
+                parts.append(_record(dict(zip(fields, map(pa.array, numbers.T))), len(numbers), item_type, {}))
+                continue
+            for index in range(counts.max(initial=0)):
+                owners.append(going[(counts > index) & self.is_sound[going]])
+                parts.append(self.read(items, owners[-1], item_type, {}))
+        if not pa.types.is_list(wanted):
+            return pa.nulls(len(rows), wanted)
+        owners = np.concatenate(owners)
+        order = np.argsort(owners, kind="stable")
+        offsets = np.append(np.searchsorted(owners[order], rows), len(owners)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts).take(order), wanted)
+
+    def _advance(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each row stood and how far it has moved: by its size, or not at all if that does not fit."""
+        starts = self.at[rows]
+        self.is_sound[rows[(sizes < 0) | (sizes > self.ends[rows] - starts)]] = False
+        sizes = np.where(self.is_sound[rows], sizes, 0)
+        self.at[rows] = starts + sizes
+        return starts, sizes
+
+    def _fixed(self, rows: np.ndarray, size: int) -> np.ndarray:
+        starts, _ = self._advance(rows, np.full(len(rows), size))
+        return self.data.take(starts[:, None] + np.arange(size), mode="clip")
+
+    def _bytes(self, rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        starts, sizes = self._advance(rows, sizes)
+        offsets, data = np.append(0, np.cumsum(sizes)).astype(np.int32), self.data[_ranges(starts, sizes)]
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    def _integer(self, rows: np.ndarray, bits: int = 64) -> np.ndarray:
+        return self._integers(rows, np.ones(len(rows), np.int64), np.full(len(rows), bits))
+
+    def _integers(self, rows: np.ndarray, counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """The next ``counts`` zigzag varints of each row, one row after the other."""
+        stops = self.stops.take(_ranges(np.searchsorted(self.stops, self.at[rows]), counts), mode="clip")
+        starts, lasts = np.roll(stops + 1, 1), np.cumsum(counts) - 1
+        starts[lasts + 1 - counts] = self._advance(rows, stops[lasts] + 1 - self.at[rows])[0]
+        spare_bits = bits - 7 * (stops - starts)
+        is_too_large = (spare_bits <= 0) | (self.data[stops] >> spare_bits.clip(0, 7) > 0)
+        self.is_sound[np.repeat(rows, counts)[is_too_large]] = False
+        zigzag, longer = np.zeros(len(stops), np.uint64), np.arange(len(stops))
+        for place in range(10):
+            longer = longer[starts[longer] + place <= stops[longer]]
+            zigzag[longer] |= (self.data[starts[longer] + place] & 127).astype(np.uint64) << 7 * place
+        return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges of the given starts and sizes, one after the other."""
+    return np.repeat(starts + sizes - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+def _record(fields: Mapping[str, pa.Array], size: int, wanted: pa.DataType, defaults: Mapping) -> pa.Array:
+    if not pa.types.is_struct(wanted):
+        return pa.nulls(size, wanted)
+    columns = [
+        _converted(fields[field.name], field.type)
+        if field.name in fields
+        else pa.repeat(pa.scalar(defaults.get(field.name), field.type), size)
+        for field in wanted
+    ]
+    return pa.StructArray.from_arrays(columns, fields=list(wanted))
+
+
+def _converted(values: pa.Array, wanted: pa.DataType) -> pa.Array:
+    """Integers can be read as any number that holds them, floats as doubles, and bytes and text as each other."""
+    kind = values.type
+    if kind == wanted or (kind, wanted) == (pa.string(), pa.binary()):
+        return values.cast(wanted)
+    if pa.types.is_floating(wanted) and (pa.types.is_integer(kind) or pa.types.is_floating(kind)):
+        return values.cast(wanted, safe=False)
+    if pa.types.is_integer(kind) and pa.types.is_integer(wanted):
+        narrowed = values.cast(wanted, safe=False)
+        return pc.if_else(pc.equal(narrowed, values), narrowed, None)
+    if (kind, wanted) == (pa.binary(), pa.string()):
+        return pc.if_else(pc.match_substring_regex(values, _UTF8), values, None).cast(wanted)
+    return pa.nulls(len(values), wanted)

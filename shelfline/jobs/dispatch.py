@@ -1,29 +1,91 @@
 """Turn a recorded order log into truck batches and their paperwork."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.plans.depot import manifests
-from shelfline.plans.dispatch import PERIOD_SECONDS, batch_records, in_periods
+from shelfline.functions import times
+from shelfline.operators.sequenced import numbered
+from shelfline.plans import frames as wire
+from shelfline.plans.depot import manifests, picking_list
+from shelfline.plans.dispatch import PERIOD_SECONDS, as_batch_log, batch_records, in_periods
 from shelfline.sources.folders import Folder
-from shelfline.sources.tables import publish_next, read_table, write_tables
+from shelfline.sources.tables import Table, extend_logs, publish_next, read_table, write_tables
 
 
 def batch_orders(
     spark: SparkSession, orders: str, output: str, period_seconds: int = PERIOD_SECONDS
 ) -> dict[str, DataFrame]:
-    """Write ``dispatches``: one record per shop and period, with its orders as lines in log order."""
-    log = read_table(spark, orders, schemas.ORDERS)
-    return write_tables(output, dispatches=batch_records(in_periods(log, period_seconds)))
+    """Append to ``dispatches`` one record per shop and period, with its orders as lines in log order.
+
+    A dispatched batch never changes. A rerun takes only the orders that are in none, and sends them in further batches.
+    """
+    dispatches = Table(spark, f"{output}/dispatches", schemas.DISPATCHES)
+    waiting = read_table(spark, orders, schemas.ORDERS)
+    if dispatches.revisions():
+        gone = dispatches.read()
+        if gone.where(F.col("period_end") != F.col("period_start") + times.seconds(period_seconds)).head():
+            raise ValueError(f"{dispatches.folder.path} holds batches of another period")
+        waiting = waiting.join(gone.select(F.explode("lines.seq").alias("seq")), "seq", "left_anti")
+    dispatches.append_any(batch_records(in_periods(waiting, period_seconds), period_seconds))
+    return {"dispatches": dispatches.read()}
+
+
+def read_batches(spark: SparkSession, batches: str) -> DataFrame:
+    """Read a log of truck batches, or a dispatch table as one."""
+    if "lines" in Table(spark, batches, schemas.DISPATCHES).stored_columns():
+        return as_batch_log(read_table(spark, batches, schemas.DISPATCHES))
+    return read_table(spark, batches, schemas.BATCHES)
+
+
+def publish_batches(
+    spark: SparkSession, dispatches: str, output: str, schema_id: int = wire.BATCHES.schema_id
+) -> dict[str, DataFrame]:
+    """Append each dispatched batch once to the log ``batch_frames``, as one frame under its shop's eight-byte ``key``.
+
+    New batches take the next positions in the order of their dispatch. Those that the topic's schema cannot hold go to
+    ``unencodable_batches``.
+    """
+    log = Table(spark, f"{output}/batch_frames", f"{schemas.FRAMES}, key binary, batch_id string")
+    batches = as_batch_log(read_table(spark, dispatches, schemas.DISPATCHES))
+    if log.note("schema_id") not in (None, schema_id):
+        raise ValueError(f"{log.folder.path} is published under the schema id {log.note('schema_id')}")
+    tables = extend_logs(output, ["id"], unencodable_batches=wire.unencodable_records(batches, wire.BATCHES))
+
+    new, last = batches.join(tables["unencodable_batches"], "id", "left_anti"), 0
+    if log.revisions():
+        new, last = new.join(log.read().selectExpr("batch_id AS id"), "id", "left_anti"), log.read().count()
+    if not log.revisions() or not new.isEmpty():
+        placed = numbered(new, "seq", ["ts", "shop_id", "id"]).withColumn("seq", F.col("seq") + last)
+        frames = wire.encode_frames(placed.withColumn("batch_id", F.col("id")), wire.BATCHES, schema_id, "batch_id")
+        log.append(frames.withColumn("key", wire.binary_key()), notes=lambda: {"schema_id": schema_id})
+    return tables | {"batch_frames": log.read()}
+
+
+def dispatch_and_publish(
+    spark: SparkSession,
+    orders: str,
+    output: str,
+    period_seconds: int = PERIOD_SECONDS,
+    schema_id: int = wire.BATCHES.schema_id,
+) -> dict[str, DataFrame]:
+    """Batch a recorded order log, and publish the batches on the batch topic."""
+    tables = batch_orders(spark, orders, output, period_seconds)
+    return tables | publish_batches(spark, f"{output}/dispatches", output, schema_id)
+
+
+def write_picking_list(spark: SparkSession, batches: str, output: str) -> dict[str, DataFrame]:
+    """Write ``picking_list``: what the depot loads per day and product, from a batch log or a dispatch table."""
+    return write_tables(output, picking_list=picking_list(read_batches(spark, batches)))
 
 
 def write_manifests(spark: SparkSession, batches: str, output: str) -> dict[str, DataFrame]:
-    """Render every truck batch as a line of JSON.
+    """Render every truck batch of a batch log or a dispatch table as a line of JSON.
 
     Writes the table ``manifests`` and the folder ``manifest_text``, whose files in name order list the
     batches sorted by id.
     """
-    tables = write_tables(output, manifests=manifests(read_table(spark, batches, schemas.BATCHES)))
+    tables = write_tables(output, manifests=manifests(read_batches(spark, batches)))
     text = tables["manifests"].orderBy("sort_position").select("manifest")
     publish_next(Folder(spark, output) / "manifest_text", lambda folder: text.write.text(folder.path))
     return tables

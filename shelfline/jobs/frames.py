@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.plans import frames as wire
-from shelfline.sources.scratch import cached
-from shelfline.sources.tables import extend_log, read_table, write_tables
+from shelfline.sources.scratch import cached, materialize
+from shelfline.sources.tables import extend_logs, read_table, write_tables
 
 
 def decode_topic(
@@ -25,15 +25,43 @@ def decode_topic(
 
 
 def encode_topic(
-    spark: SparkSession, records: str, output: str, topic: str, schema_id: int | None = None
+    spark: SparkSession, records: str, output: str, topic: str, schema_id: int | None = None, key: str | None = None
 ) -> dict[str, DataFrame]:
     """Export a typed log as the frames of a topic.
 
     Appends key, frame, position and time to ``frames``, and what the topic's schema cannot hold to
-    ``unencodable_records``. A rerun adds only the records that are new.
+    ``unencodable_records``. A rerun adds only the records that are new, and is refused if it would encode an exported
+    one differently. Choose ``shop_id`` as the ``key`` of sales that must keep their order in a partitioned topic.
     """
-    wanted = wire.topic_named(topic)
+    wanted = wire.topic_named(topic, key)
     log = read_table(spark, records, wanted.log_schema)
-    refused = extend_log(wire.unencodable_records(log, wanted), f"{output}/unencodable_records")
-    framed = extend_log(wire.encode_frames(log, wanted, schema_id), f"{output}/frames", ["seq", "record_key"])
-    return {"frames": framed, "unencodable_records": refused}
+    frames, refused = wire.encode_frames(log, wanted, schema_id), wire.unencodable_records(log, wanted)
+    return extend_logs(output, ["seq"], unencodable_records=refused, frames=frames)
+
+
+def migrate_archive(
+    spark: SparkSession,
+    frames: str,
+    writer_schemas: str,
+    output: str,
+    sales_schema_id: int = wire.SALES.schema_id,
+    orders_schema_id: int = wire.ORDERS.schema_id,
+    batches_schema_id: int = wire.BATCHES.schema_id,
+    counts_schema_id: int = wire.WORD_COUNTS.schema_id,
+) -> dict[str, DataFrame]:
+    """Rewrite a frame archive under one schema per topic, so that the other versions can be retired.
+
+    Appends to ``frames``, with positions, times, keys and tombstones unchanged, and to ``bad_frames`` whatever cannot
+    be carried over. Copies of a frame count once, and a rerun adds only what is new.
+    """
+    schema_ids = {
+        wire.SALES: sales_schema_id,
+        wire.ORDERS: orders_schema_id,
+        wire.BATCHES: batches_schema_id,
+        wire.WORD_COUNTS: counts_schema_id,
+    }
+    archive, topics = read_table(spark, frames, schemas.FRAMES).distinct(), list(schema_ids)
+    writers = read_table(spark, writer_schemas, schemas.WRITER_SCHEMAS)
+    decoded = materialize(wire.decode_frames(archive, writers, topics))
+    refused = wire.bad_frames(decoded.where(~wire.is_tombstone(topics)), topics)
+    return extend_logs(output, ["topic", "seq"], bad_frames=refused, frames=wire.migrated_frames(decoded, schema_ids))

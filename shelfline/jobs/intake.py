@@ -1,6 +1,7 @@
 """Take recorded sale requests into the sales log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.plans.intake import accepted_sales, refused_requests, validate_requests
@@ -17,7 +18,12 @@ def ingest_sales(spark: SparkSession, requests: str, output: str) -> dict[str, D
     sales = Table(spark, f"{output}/sales", schemas.SALES)
     refused = Table(spark, f"{output}/refused_requests", schemas.REFUSED_REQUESTS)
     landed = read_table(spark, requests, schemas.SALE_REQUESTS)
-    with cached(validate_requests(refused.unseen(sales.unseen(landed, ["seq"]), ["seq"]))) as validated:
-        refused.append(refused_requests(validated))
-        sales.append(accepted_sales(validated))
+    if written := [log for log in (sales, refused) if log.revisions()]:
+        # Only the stretch of the logs that the landed requests can be in is read.
+        first, last = landed.agg(F.min("seq"), F.max("seq")).first()
+        for log in written:
+            landed = landed.join(log.read().where(F.col("seq").between(first, last)), "seq", "left_anti")
+    with cached(validate_requests(landed)) as validated:
+        refused.append_any(refused_requests(validated))
+        sales.append_any(accepted_sales(validated))
     return {"sales": sales.read(), "refused_requests": refused.read()}

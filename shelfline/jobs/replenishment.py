@@ -8,7 +8,16 @@ from shelfline.plans import replenishment as rule
 from shelfline.plans.logs import equal_parts
 from shelfline.plans.replenishment import REFILL_FACTOR
 from shelfline.sources.scratch import cached
-from shelfline.sources.tables import KeyedTable, Table, next_number, read_table, write_tables
+from shelfline.sources.tables import (
+    KeyedTable,
+    Table,
+    extend_logs,
+    next_number,
+    read_table,
+    shop_buckets,
+    update_table,
+    write_tables,
+)
 
 _RUN_TOTALS = (
     "run_no int, shop_id bigint, product_id bigint, opening_units bigint, closing_units bigint, "
@@ -26,15 +35,13 @@ def replenish(
     """Take all sales off the opening stock and raise the restock orders that they trigger.
 
     Writes ``orders``, the ``stock`` with its new levels and the ``unmatched_sales``, all from one replay.
+    A rerun appends only what is new, and is refused if it would not raise the orders that are already out.
     """
     log, opening = _read(spark, sales, stock)
     with cached(rule.replay(log, opening, refill_factor)) as replayed:
-        return write_tables(
-            output,
-            unmatched_sales=rule.unmatched_sales(replayed),
-            orders=rule.restock_orders(replayed),
-            stock=rule.closing_stock(opening, rule.applied(replayed)),
-        )
+        orders, unmatched = rule.restock_orders(replayed), rule.unmatched_sales(replayed)
+        logs = extend_logs(output, ["seq"], is_complete=True, unmatched_sales=unmatched, orders=orders)
+        return logs | {"stock": update_table(rule.closing_stock(opening, rule.applied(replayed)), f"{output}/stock")}
 
 
 def write_ledger(
@@ -77,15 +84,15 @@ def catch_up(
 ) -> dict[str, DataFrame]:
     """Apply the sales logged since the last run, up to ``through_seq`` if given. Meant for a schedule.
 
-    Appends to ``orders``, ``unmatched_sales`` and ``run_totals``, then saves ``stock`` and the log position
-    in one step. ``stock`` as an argument is read by the first run only.
+    Appends to ``orders``, ``unmatched_sales`` and ``run_totals``, then saves the changed rows of ``stock`` and
+    the log position in one step. ``stock`` as an argument is read by the first run only.
     """
-    levels = Table(spark, f"{output}/stock", schemas.STOCK)
+    levels = KeyedTable(spark, f"{output}/stock", schemas.STOCK, ["id"], shop_buckets(spark))
     orders = Table(spark, f"{output}/orders", schemas.ORDERS)
     unmatched = Table(spark, f"{output}/unmatched_sales", schemas.UNMATCHED_SALES)
     totals = Table(spark, f"{output}/run_totals", _RUN_TOTALS)
     if not levels.revisions():
-        levels.replace(read_table(spark, stock, schemas.STOCK))
+        levels.seed(read_table(spark, stock, schemas.STOCK))
 
     run_no, start, end = next_number(levels.folder), levels.position(), orders.position()
     log = read_table(spark, sales, schemas.SALES)
@@ -93,13 +100,14 @@ def catch_up(
     if end == start:
         end = _between(log, start, through_seq).agg(F.max("seq")).first()[0]
     if end is not None:
-        opening = levels.read()
-        with cached(rule.replay(_between(log, start, end), opening, refill_factor)) as replayed:
+        new = _between(log, start, end)
+        opening = levels.read(matching=new.select(schemas.PAIR))
+        with cached(opening), cached(rule.replay(new, opening, refill_factor)) as replayed:
             entries = rule.applied(replayed)
             orders.append(rule.restock_orders(replayed), run_no, position=end)
             unmatched.append(rule.unmatched_sales(replayed), run_no)
             totals.append(rule.pair_totals(entries).withColumn("run_no", F.lit(run_no)), run_no)
-            levels.replace(rule.closing_stock(opening, entries), run_no, position=end)
+            levels.upsert(rule.closing_stock(opening, entries).where("last_seq IS NOT NULL"), run_no, position=end)
     tables = {"stock": levels, "orders": orders, "unmatched_sales": unmatched, "run_totals": totals}
     return {name: table.read(before=run_no + 1) for name, table in tables.items()}
 

@@ -46,6 +46,14 @@ def merge_stock_edits(spark: SparkSession, stock: str, edits: str, output: str)
     )
 
 
+def find_refused_edits(spark: SparkSession, stock: str, edits: str, output: str) -> dict[str, DataFrame]:
+    """Write ``refused_edits``: those that a merge could not apply, with the reason. The stock is left alone."""
+    refused = stock_edits.refused_edits(
+        read_table(spark, stock, schemas.STOCK), read_table(spark, edits, schemas.STOCK_EDITS)
+    )
+    return write_tables(output, refused_edits=refused)
+
+
 def build_threshold_history(spark: SparkSession, stock: str, edits: str, output: str) -> dict[str, DataFrame]:
     """Write ``threshold_history``: every version of every reorder threshold."""
     history = stock_edits.threshold_history(

@@ -1,11 +1,13 @@
 """Count words in stored text."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.plans import words
-from shelfline.sources.tables import read_table, write_tables
+from shelfline.sources.tables import Table, read_note, read_table, write_tables
 
 
 def count_words(spark: SparkSession, documents: str, output: str) -> dict[str, DataFrame]:
@@ -23,16 +25,27 @@ def rebuild_count_history(spark: SparkSession, lines: str, output: str) -> dict[
 def resume_word_counts(spark: SparkSession, changelog: str, lines: str, output: str) -> dict[str, DataFrame]:
     """Restore a word counter that lost its state from its changelog, and count new lines on top.
 
-    Writes all ``word_counts``, and a ``changelog`` that continues the old one with the changed words only.
+    Writes all ``word_counts``, and appends the changed ones to ``changelog`` in the output folder, which may be the
+    given changelog itself. The position reached in ``lines`` is saved with them, so a rerun counts only later lines.
     """
+    continued = Table(spark, f"{output}/changelog", schemas.COUNT_CHANGELOG)
     published = read_table(spark, changelog, schemas.COUNT_CHANGELOG)
+    if continued.revisions() and PurePosixPath(changelog) != PurePosixPath(continued.folder.path):
+        published = published.union(continued.read())
+    note = read_note(lines)
+    positions = {continued.note(note), Table(spark, changelog, schemas.COUNT_CHANGELOG).note(note)} - {None}
     log = read_table(spark, lines, schemas.TEXT_LINES)
+    log = log.where(F.col("seq") > max(positions)) if positions else log
+
     tables = write_tables(output, word_counts=words.resumed_counts(published, log))
-    updates = tables["word_counts"].where("new_count > 0")
-    updates = updates.select(
-        published.selectExpr("zeroifnull(max(seq)) + 1").scalar().alias("seq"),
-        log.selectExpr("max(ts)").scalar().alias("ts"),
-        "word",
-        F.col("count").alias("word_count"),
-    )
-    return tables | write_tables(output, changelog=updates)
+    reached = log.agg(F.max("seq")).first()[0]
+    if reached is not None or not continued.revisions():
+        changed = tables["word_counts"].where("new_count > 0")
+        updates = changed.select(
+            published.selectExpr("zeroifnull(max(seq)) + 1").scalar().alias("seq"),
+            log.selectExpr("max(ts)").scalar().alias("ts"),
+            "word",
+            F.col("count").alias("word_count"),
+        )
+        continued.append(updates, notes=lambda: {note: reached})
+    return tables | {"changelog": continued.read()}

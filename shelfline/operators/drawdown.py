@@ -48,7 +48,7 @@ def draw_down(
     level is set to it before the row draws. All columns pass through Python, so select few.
 
     A ``sparse`` result leaves out uneventful rows. It is sure to hold only those that refill, reset or have no
-    floor, and the first and last of each key.
+    floor, the rows just before the latter two, and the first and last of each key.
     """
     sequence = sequence.with_columns(
         _opening=F.zeroifnull(opening).cast("long"),
@@ -141,8 +141,9 @@ def _walk_rows(batches: Iterator[pa.RecordBatch], sparse: bool = False) -> Itera
         level = int(levels[-1])
         walked = batch.drop_columns(_INPUTS).append_column("_level", batch["_reset"].fill_null(pa.array(levels[:-1])))
         if sparse:
-            may_be_last = np.append(needs[1:] == _FAR, True)
-            walked = walked.filter((supplies[:-1] < needs) | (batch["_floor"].to_numpy() == -_FAR) | may_be_last)
+            has_no_floor = batch["_floor"].to_numpy() == -_FAR
+            may_be_last = np.append((needs[1:] == _FAR) | has_no_floor[1:], True)
+            walked = walked.filter((supplies[:-1] < needs) | has_no_floor | may_be_last)
         yield walked
 
 

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from shelfline.functions import times
 from shelfline.functions.ids import stable_id
 from shelfline.operators.drawdown import draw_down
-from shelfline.operators.sequenced import Sequenced, greatest, least, row_number, total
+from shelfline.operators.sequenced import Sequenced, greatest, row_number, total
 
 PERIOD_SECONDS = 300
 BATCH = ["shop_id", "period_start"]
 
-# A batch has no size limit, but a row has. Longer batches continue in further records, or pages.
-PAGE_LINES = 10_000
+# What is counted of dispatch records.
+TOTALS = {"order_count": "sum(size(lines))", "batch_count": "count(*)"}
+
+# The lines of a long batch are put in order in pages of this size, side by side, before the pages are joined.
+_PAGE_LINES = 10_000
 
 _ORDER_FIELDS = ["seq", "product_id", "quantity"]
 
@@ -47,50 +50,50 @@ def _in_batches(orders: DataFrame) -> Sequenced:
     return Sequenced.of(orders.select(*BATCH, *_ORDER_FIELDS), BATCH, ["seq"])
 
 
-def _paged(lines: DataFrame, keys: Sequence[str], page_lines: int) -> DataFrame:
-    """Nest numbered lines into one record per ``keys`` and page."""
-    page_no = F.expr(f"(line_no - 1) DIV {page_lines} + 1 AS page_no")
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", *_ORDER_FIELDS)))
-    return lines.groupBy(*keys, page_no).agg(ordered.alias("lines"))
+def batch_records(orders: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """One dispatch record per batch of orders that have a ``period_start``. The first order decides its id."""
+    lines = _in_batches(orders).running(line_no=row_number()).result()
+    pages = lines.groupBy(*BATCH, F.expr(f"line_no DIV {_PAGE_LINES}")).agg(
+        F.sort_array(F.collect_list(F.struct("line_no", *_ORDER_FIELDS))).alias("page")
+    )
+    batches = pages.groupBy(BATCH).agg(F.flatten(F.sort_array(F.collect_list("page"))).alias("lines"))
+    return batches.select(
+        stable_id("batch", "shop_id", F.col("lines")[0]["seq"]).alias("batch_id"),
+        *BATCH,
+        (F.col("period_start") + times.seconds(period_seconds)).alias("period_end"),
+        "lines",
+    )
 
 
-def batch_records(orders: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame:
-    """The dispatch records of orders that have a ``period_start``. The first order decides a batch's id."""
-    lines = _in_batches(orders).running(line_no=row_number(), first_seq=least("seq")).result()
-    return _paged(lines, [*BATCH, "first_seq"], page_lines).select(
-        stable_id("batch", "shop_id", "first_seq").alias("batch_id"), *BATCH, "page_no", "lines"
-    )
+def as_batch_log(records: DataFrame) -> DataFrame:
+    """Dispatch records as the depot and the batch topic know them. A batch has the position of its first order."""
+    quantities = "transform(lines, line -> struct(line.product_id, line.quantity)) AS product_quantities"
+    return records.selectExpr("lines[0].seq AS seq", "period_end AS ts", "batch_id AS id", "shop_id", quantities)
 
 
-def cumulative_batches(
-    orders: DataFrame, last_pages: DataFrame | None = None, page_lines: int = PAGE_LINES
-) -> DataFrame:
-    """The pages of each shop's never-cleared batch, whose id is the shop's number.
+def cumulative_lines(orders: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The lines of each shop's never-cleared batch, whose id is the shop's number.
 
-    Given the ``last_pages`` of earlier orders, the batches continue there and only changed pages result.
+    Given each shop's ``earlier`` ``line_count``, the numbers continue from there.
     """
     added = Sequenced.of(orders.select("shop_id", *_ORDER_FIELDS), ["shop_id"], ["seq"])
-    if last_pages is None:
-        lines = added.running(line_no=row_number()).result()
+    if earlier is None:
+        added = added.with_columns(line_count="0")
     else:
-        lengths = last_pages.selectExpr("shop_id", "element_at(lines, -1).line_no AS earlier")
-        unfinished = last_pages.where(F.size("lines") < page_lines).select("shop_id", F.inline("lines"))
-        continued = added.lookup(lengths, "left").running(line_no=row_number())
-        continued = continued.with_columns(line_no="line_no + zeroifnull(earlier)").drop("earlier")
-        lines = continued.result().unionByName(unfinished)
-    return _paged(lines, ["shop_id"], page_lines).withColumn("batch_id", F.col("shop_id").cast("string"))
+        added = added.lookup(earlier.select("shop_id", "line_count"), "left")
+    lines = added.running(line_no=row_number()).result()
+    line_no = "zeroifnull(line_count) + line_no AS line_no"
+    return lines.selectExpr("shop_id", "string(shop_id) AS batch_id", line_no, *_ORDER_FIELDS)
 
 
 def dispatch_totals(records: DataFrame) -> DataFrame:
     """The orders and batches per period in dispatch records."""
-    return records.groupBy("period_start").agg(
-        F.expr("sum(size(lines)) AS order_count"), F.expr("count_if(page_no = 1) AS batch_count")
-    )
+    return records.groupBy("period_start").agg(*(F.expr(total).alias(name) for name, total in TOTALS.items()))
 
 
 def unpack(records: DataFrame) -> DataFrame:
     """One row per line of dispatch records."""
-    return records.select("*", F.inline("lines")).drop("lines", "page_no")
+    return records.select("*", F.inline("lines")).drop("lines", "period_end")
 
 
 def lines_as_text(lines: str) -> Column:
@@ -99,11 +102,9 @@ def lines_as_text(lines: str) -> Column:
 
 
 def batch_listing(records: DataFrame) -> DataFrame:
-    """One row per batch with all its lines as text. Pages are rendered apart and only then joined."""
-    pages = F.sort_array(F.collect_list(F.struct("page_no", lines_as_text("lines").alias("text"))))
-    return records.groupBy(*BATCH, "batch_id").agg(
-        F.sum(F.size("lines")).alias("line_count"), F.array_join(pages["text"], ",").alias("lines")
-    )
+    """Each batch with its lines as text."""
+    line_count = F.size("lines").cast("long").alias("line_count")
+    return records.select(*BATCH, "batch_id", line_count, lines_as_text("lines").alias("lines"))
 
 
 def dispatch_counters(orders: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:

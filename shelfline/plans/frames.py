@@ -1,10 +1,13 @@
 """Move between typed tables and logs of framed Avro records, as the chain's services exchange them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfline import schemas
 from shelfline.functions import avro_encoding as avro
@@ -14,12 +17,12 @@ from shelfline.operators.evaluation import spread
 
 @dataclass(frozen=True)
 class Field:
-    """A column, its name and type on the wire, and the SQL value it takes if a writer did not know it."""
+    """A column, its name and type on the wire, and the value it takes if a writer did not know it."""
 
     column: str
     wire_name: str
     wire_type: str
-    default: str = "NULL"
+    default: object = None
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,10 @@ class Topic:
     key: str
     fields: Sequence[Field]
 
+    @property
+    def wire_schema(self) -> str:
+        return f"struct<{', '.join(f'{field.wire_name}: {field.wire_type}' for field in self.fields)}>"
+
     @property
     def table_schema(self) -> str:
         columns = (f"{field.column} {_column_type(field)}" for field in self.fields)
@@ -44,7 +51,7 @@ class Topic:
 
 # The records of the four topics: field names, types, order and defaults as the services define them.
 _LINES = "array<struct<productId: bigint, quantity: int>>"
-_DEFAULTED_ID = Field("id", "id", "string", f"'{schemas.DEFAULT_ID}'")
+_DEFAULTED_ID = Field("id", "id", "string", schemas.DEFAULT_ID)
 _ORDER_FIELDS = (
     Field("shop_id", "shopId", "bigint"),
     Field("product_id", "productId", "bigint"),
@@ -53,8 +60,8 @@ _ORDER_FIELDS = (
 _SALE_FIELDS = (Field("id", "id", "string"), *_ORDER_FIELDS, Field("price", "price", "double"))
 _BATCH_FIELDS = (
     _DEFAULTED_ID,
-    Field("shop_id", "shopId", "bigint", str(schemas.DEFAULT_SHOP_ID)),
-    Field("product_quantities", "productQuantities", _LINES, "array()"),
+    Field("shop_id", "shopId", "bigint", schemas.DEFAULT_SHOP_ID),
+    Field("product_quantities", "productQuantities", _LINES, ()),
 )
 _COUNT_FIELDS = (Field("word", "word", "string"), Field("word_count", "count", "bigint"))
 
@@ -65,12 +72,27 @@ WORD_COUNTS = Topic("word-counts", "word_counts", schemas.COUNT_CHANGELOG, 14, "
 TOPICS = {topic.name: topic for topic in (SALES, ORDERS, BATCHES, WORD_COUNTS)}
 
 _FRAME_COLUMNS = ["seq", "topic", "ts", "record_key", "frame"]
+_BODY = f"substr(frame, {avro.HEADER_BYTES + 1})"
 
 
-def topic_named(name: str) -> Topic:
+def topic_named(name: str, key: str | None = None) -> Topic:
+    """The topic of that name; if a ``key`` column is given, with its records keyed by that."""
     if name not in TOPICS:
         raise ValueError(f"there is no topic {name!r}; choose from {', '.join(TOPICS)}")
-    return TOPICS[name]
+    return replace(TOPICS[name], key=key or TOPICS[name].key)
+
+
+def binary_key() -> Column:
+    """A frame's key on the wire: eight big-endian bytes for the shop number of a batch, otherwise UTF-8 text."""
+    number = f"if(topic = '{BATCHES.name}', try_cast(record_key AS bigint), NULL)"
+    return F.expr(f"coalesce(unhex(lpad(hex({number}), 16, '0')), binary(record_key))")
+
+
+def text_key(key: str) -> Column:
+    """The ``record_key`` that a binary key stands for."""
+    halves = [f"bigint(conv(hex(substr({key}, {start}, 4)), 16, 10))" for start in (1, 5)]
+    number = f"shiftleft({halves[0]}, 32) | {halves[1]}"
+    return F.expr(f"if(topic = '{BATCHES.name}' AND length({key}) = 8, string({number}), string({key}))")
 
 
 def _column_type(field: Field) -> str:
@@ -80,13 +102,14 @@ def _column_type(field: Field) -> str:
 def _is_complete(field: Field, value: str) -> str:
     """SQL for whether the wire format, which has no nulls, can hold ``value``."""
     if field.wire_type == _LINES:
-        return f"forall({value}, line -> line.product_id IS NOT NULL AND line.quantity IS NOT NULL)"
+        fits = "line.product_id IS NOT NULL AND try_cast(line.quantity AS int) IS NOT NULL"
+        return f"forall({value}, line -> {fits}) IS TRUE"
     return f"try_cast({value} AS {field.wire_type}) IS NOT NULL"
 
 
 def _value(topic: Topic, field: Field) -> str:
     """SQL for a field of a decoded record."""
-    return f"coalesce(cast(record.`{topic.name}`.{field.wire_name} AS {_column_type(field)}), {field.default})"
+    return f"cast(record.`{topic.name}`.{field.wire_name} AS {_column_type(field)})"
 
 
 def decode_frames(frames: DataFrame, writer_schemas: DataFrame, topics: Sequence[Topic] = ()) -> DataFrame:
@@ -103,11 +126,9 @@ def decode_frames(frames: DataFrame, writer_schemas: DataFrame, topics: Sequence
     writers = writer_schemas.select(
         "topic", "schema_id", F.format_string(wrapper, "schema_json", field_name).alias("writer")
     )
-    readers = [
-        f"`{topic.name}` struct<{', '.join(f'{each.wire_name}: {each.wire_type}' for each in topic.fields)}>"
-        for topic in topics
-    ]
-    body = F.expr(f"substr(frame, {avro.HEADER_BYTES + 1})")
+    readers = [f"`{topic.name}` {topic.wire_schema}" for topic in topics]
+    defaults = {topic.name: {field.wire_name: field.default for field in topic.fields} for topic in topics}
+    record = decode_avro(F.expr(_BODY), F.col("writer"), ", ".join(readers) or "_unread boolean", defaults)
     status = """CASE
         WHEN frame IS NULL THEN 'tombstone'
         WHEN schema_id < 0 THEN 'bad_header'
@@ -118,21 +139,36 @@ def decode_frames(frames: DataFrame, writer_schemas: DataFrame, topics: Sequence
     return (
         frames.withColumn("schema_id", schema_id)
         .join(writers, ["topic", "schema_id"], "left")
-        .withColumn("record", decode_avro(body, F.col("writer"), ", ".join(readers) or "_unread boolean"))
+        .withColumn("record", record)
         .select(*_FRAME_COLUMNS, "schema_id", F.expr(status).alias("status"), "record")
     )
 
 
+def current_record(topic: Topic) -> Column:
+    """The record in a ``frame`` that was written under the topic's own schema, as this library writes them."""
+
+    def avro_type(kind: DataType) -> str | dict:
+        if isinstance(kind, StructType):
+            fields = [{"name": field.name, "type": avro_type(field.dataType)} for field in kind]
+            return {"type": "record", "fields": fields}
+        if isinstance(kind, ArrayType):
+            return {"type": "array", "items": avro_type(kind.elementType)}
+        return kind.simpleString().replace("bigint", "long")
+
+    writer = json.dumps(avro_type(StructType.fromDDL(topic.wire_schema)))
+    return decode_avro(F.expr(_BODY), F.lit(writer), topic.wire_schema)
+
+
 def _is_readable(topic: Topic) -> Column:
     complete = (_is_complete(field, _value(topic, field)) for field in topic.fields)
     return F.expr(f"topic = '{topic.name}' AND record.`{topic.name}` IS NOT NULL AND {' AND '.join(complete)}")
 
 
-def typed_records(decoded: DataFrame, topic: Topic) -> DataFrame:
+def typed_records(decoded: DataFrame, topic: Topic, *carried: str) -> DataFrame:
     """The good records of one topic, with defaults for the fields that their writer lacked."""
     values = (f"{_value(topic, field)} AS {field.column}" for field in topic.fields)
     good = decoded.where("status = 'ok'").where(_is_readable(topic))
-    return good.selectExpr("seq", "ts", "record_key", *values)
+    return good.selectExpr("seq", "ts", "record_key", *values, *carried)
 
 
 def bad_frames(decoded: DataFrame, topics: Sequence[Topic]) -> DataFrame:
@@ -164,20 +200,37 @@ def _encoded(field: Field) -> str:
 
 
 def _with_encodability(records: DataFrame, topic: Topic) -> DataFrame:
-    filled = {field.column: F.expr(f"coalesce({field.column}, {field.default})") for field in topic.fields}
+    filled = {
+        field.column: F.coalesce(field.column, F.array() if field.wire_type == _LINES else F.lit(field.default))
+        for field in topic.fields
+    }
     fits = " AND ".join(_is_complete(field, field.column) for field in topic.fields)
     return records.withColumns(filled).withColumn("fits", F.expr(fits))
 
 
-def encode_frames(records: DataFrame, topic: Topic, schema_id: int | None = None) -> DataFrame:
-    """A keyed log of frames for the records that the topic's schema can hold. Takes streams too."""
+def encode_frames(records: DataFrame, topic: Topic, schema_id: int | None = None, *carried: str) -> DataFrame:
+    """A keyed log of frames, with any ``carried`` columns, for the records that the topic's schema can hold."""
     frame = avro.frame(topic.schema_id if schema_id is None else schema_id, *map(_encoded, topic.fields))
     fitting = spread(_with_encodability(records, topic).where("fits"))
     framed = {"topic": F.lit(topic.name), "record_key": F.col(topic.key).cast("string"), "frame": frame}
-    return fitting.withColumns(framed).select(_FRAME_COLUMNS)
+    return fitting.withColumns(framed).select(*_FRAME_COLUMNS, *carried)
 
 
 def unencodable_records(records: DataFrame, topic: Topic) -> DataFrame:
     """The other records: those with a null that has no default, or a number too large for its field."""
     refused = _with_encodability(records, topic).where("NOT fits")
     return refused.select(*records.columns, F.lit("does_not_fit_schema").alias("reason"))
+
+
+def is_tombstone(topics: Iterable[Topic]) -> Column:
+    return F.col("topic").isin([topic.name for topic in topics]) & F.col("frame").isNull()
+
+
+def migrated_frames(decoded: DataFrame, schema_ids: Mapping[Topic, int]) -> DataFrame:
+    """The good frames and the tombstones of the topics, each under its topic's schema, with the id it had before."""
+    sourced = decoded.withColumn("source_schema_id", F.when(F.col("status") == "ok", F.col("schema_id")))
+    parts = [sourced.where(is_tombstone(schema_ids)).select(*_FRAME_COLUMNS, "source_schema_id")]
+    for topic, schema_id in schema_ids.items():
+        records = typed_records(sourced, topic, "source_schema_id")
+        parts.append(encode_frames(records, replace(topic, key="record_key"), schema_id, "source_schema_id"))
+    return reduce(DataFrame.unionByName, parts)

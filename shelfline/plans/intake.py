@@ -17,6 +17,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
     The reason is ``malformed`` unless the body is one strict JSON object, else ``bad_id`` unless its id is
     a scalar, else ``bad_number`` if a number does not fit its field. Numbers that are left out are 0.
+    Only refused requests keep their body.
     """
     parsed = computed_once(spread(requests), parsed=json_binding.parse_object("body", _MEMBERS))
     bound = computed_once(
@@ -33,7 +34,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         WHEN id IS NULL THEN 'bad_id'
         WHEN shop_id IS NULL OR product_id IS NULL OR quantity IS NULL OR price IS NULL THEN 'bad_number'
     END"""
-    return bound.select(*requests.columns, *_SALE_FIELDS, F.expr(reason).alias("reason"))
+    judged = bound.select(*requests.columns, *_SALE_FIELDS, F.expr(reason).alias("reason"))
+    return judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
 def accepted_sales(validated: DataFrame) -> DataFrame:

@@ -68,9 +68,11 @@ def ambiguous_stock(stock: DataFrame) -> DataFrame:
 def refused_edits(stock: DataFrame, edits: DataFrame) -> DataFrame:
     """The edits that ``merge_edits`` cannot apply, each with a ``reason``."""
     reason = """CASE
-        WHEN stock_rows > 1 THEN 'ambiguous_pair'
+        WHEN stock_rows > 1 THEN 'ambiguous_stock_row'
         WHEN op IS NULL OR op NOT IN ('upsert', 'delete') THEN 'unknown_op'
-        WHEN NOT coalesce(was_present, stock_rows = 1, false) AND is_present IS NOT TRUE THEN 'absent_pair'
+        WHEN coalesce(was_present, stock_rows = 1) OR is_present THEN NULL
+        WHEN op = 'delete' THEN 'nothing_to_delete'
+        ELSE 'incomplete_insert'
     END"""
     return (
         Sequenced.of(_effects(edits), PAIR, ["edit_id"])

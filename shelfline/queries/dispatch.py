@@ -1,5 +1,6 @@
 """Truck batches, recorded and live."""
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.jobs.chain import run_chain
 from shelfline.jobs.dispatch import batch_orders
 from shelfline.plans import dispatch
-from shelfline.queries.running import narrowed, run_job, run_stream
+from shelfline.queries.running import narrowed, replay_log, run_job, run_ordered_stream
 from shelfline.sources.dataset import load, locate
 from shelfline.sources.scratch import scratch_folder
 from shelfline.streaming import dispatch as live
 from shelfline.streaming.chain import start_chain
-from shelfline.streaming.monitoring import Monitor, job_metrics, supervise
-from shelfline.streaming.runtime import CATCH_UP
+from shelfline.streaming.monitoring import job_metrics, supervise
 from shelfline.streaming.timer_dispatch import start_timer_dispatch
 from shelfline.streaming.words import start_word_counts
 
@@ -41,13 +41,13 @@ FROM {_IN_PERIODS} GROUP BY shop_id, period_start
 
 def stream_timer_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the batches that left on the ticks of the wall clock."""
-    job = run_stream(start_timer_dispatch, spark, data_dir, "delivery_log", period_seconds=_TICK_SECONDS)
+    job = run_ordered_stream(start_timer_dispatch, spark, data_dir, "delivery_log", period_seconds=_TICK_SECONDS)
     return narrowed(dispatch.unpack(job.tables["dispatches"].read()).select(_TIMED_LINES), "quantity")
 
 
 def stream_truck_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the batches that left by each shop's own clock, late orders on the next truck."""
-    job = run_stream(live.start_clock_dispatch, spark, data_dir, "delivery_log")
+    job = run_ordered_stream(live.start_clock_dispatch, spark, data_dir, "delivery_log")
     records = live.close_open_batches(spark, job.output)["dispatches"]
     return narrowed(dispatch.unpack(records).select(_DATED_LINES), "quantity")
 
@@ -62,7 +62,7 @@ FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, max(ts) OVER (PARTITION BY shop_i
 
 def stream_open_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch that is still waiting for a truck in each shop."""
-    job = run_stream(live.start_clock_dispatch, spark, data_dir, "delivery_log")
+    job = run_ordered_stream(live.start_clock_dispatch, spark, data_dir, "delivery_log")
     return live.open_batches(spark, job.output)
 
 
@@ -75,15 +75,14 @@ QUALIFY period_start = max(period_start) OVER (PARTITION BY shop_id)
 
 def cumulative_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each shop's never-cleared batch, rebuilt from the recorded orders."""
-    pages = dispatch.cumulative_batches(load(spark, data_dir, "delivery_log"))
-    return narrowed(dispatch.unpack(pages).select(_CUMULATIVE_LINES), "quantity")
+    lines = dispatch.cumulative_lines(load(spark, data_dir, "delivery_log"))
+    return narrowed(lines.select(_CUMULATIVE_LINES), "quantity")
 
 
 def stream_cumulative_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lines, as last published to the live changelog."""
-    job = run_stream(live.start_cumulative_batches, spark, data_dir, "delivery_log")
-    pages = live.published_batches(spark, job.output)
-    return narrowed(dispatch.unpack(pages).select(_CUMULATIVE_LINES), "quantity")
+    job = run_ordered_stream(live.start_cumulative_batches, spark, data_dir, "delivery_log")
+    return narrowed(live.published_batches(spark, job.output).select(_CUMULATIVE_LINES), "quantity")
 
 
 CUMULATIVE_BATCHES_SQL = """
@@ -99,21 +98,31 @@ def sales_to_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.unpack(tables["dispatches"]).select(_DATED_LINES)
 
 
-def stream_sales_to_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the batches that leave when intake, replenishment and timed dispatch run together."""
-    inputs = locate(data_dir, "sale_requests", "warehouse_stock")
-    jobs = start_chain(spark, *inputs, scratch_folder(spark), _TICK_SECONDS, pace=CATCH_UP)
+def _run_live_chain(spark: SparkSession, data_dir: str, edits: str | None) -> DataFrame:
+    requests, pace = replay_log(spark, data_dir, "sale_requests")
+    (stock,) = locate(data_dir, "warehouse_stock")
+    jobs = start_chain(spark, requests, stock, scratch_folder(spark), _TICK_SECONDS, edits=edits, pace=pace)
     supervise(jobs)
     return dispatch.unpack(jobs[-1].tables["dispatches"].read()).select(_TIMED_LINES)
 
 
+def stream_sales_to_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the batches that leave when intake, replenishment and timed dispatch run together."""
+    return _run_live_chain(spark, data_dir, None)
+
+
+def stream_chain_with_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, while stock corrections and threshold changes arrive on a second stream."""
+    return _run_live_chain(spark, data_dir, *locate(data_dir, "stock_edits"))
+
+
 def stream_job_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters, throughput and backlog of every micro-batch of the live chain and the word counter."""
-    requests, stock, lines = locate(data_dir, "sale_requests", "warehouse_stock", "text_lines")
-    output = scratch_folder(spark)
-    counter = start_word_counts(spark, lines, output, CATCH_UP)
-    chain = start_chain(spark, requests, stock, output, _TICK_SECONDS, pace=CATCH_UP)
-    supervise([counter, *chain], monitor=Monitor(spark, output))
+    (requests, pace), (lines, _) = (replay_log(spark, data_dir, name) for name in ("sale_requests", "text_lines"))
+    output, measured = scratch_folder(spark), replace(pace, measure_backlog=True)
+    counter = start_word_counts(spark, lines, output, measured)
+    chain = start_chain(spark, requests, *locate(data_dir, "warehouse_stock"), output, _TICK_SECONDS, pace=measured)
+    supervise([counter, *chain])
     return job_metrics(spark, output)
 
 

@@ -3,10 +3,13 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfline.jobs.frames import decode_topic, encode_topic
+from shelfline.functions import avro_encoding as avro
+from shelfline.jobs.dispatch import dispatch_and_publish
+from shelfline.jobs.frames import decode_topic, encode_topic, migrate_archive
 from shelfline.plans import frames as wire
-from shelfline.plans.dispatch import lines_as_text
+from shelfline.plans.dispatch import PERIOD_SECONDS, lines_as_text
 from shelfline.queries.running import run_job, run_stream
 from shelfline.sources.dataset import load
 from shelfline.streaming.frames import start_frame_routing
@@ -76,3 +79,28 @@ def encode_batch_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The truck batches as frames, keyed by shop."""
     frames = _encoded(spark, data_dir, "batch_log", wire.BATCHES)
     return frames.selectExpr("seq", "bigint(record_key) AS shop_id", _FRAME_HEX)
+
+
+def dispatch_to_batch_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published five-minute batches as they read back, each frame split after the batch's id."""
+    published = run_job(dispatch_and_publish, spark, data_dir, "delivery_log")["batch_frames"]
+    head_digits = F.expr(f"{2 * avro.HEADER_BYTES} + length({avro.string_hex('record.id')})")
+    return (
+        published.withColumns({"record": wire.current_record(wire.BATCHES), "shop_id": wire.text_key("key")})
+        .withColumn("head_digits", head_digits)
+        .selectExpr(
+            "bigint(shop_id) AS shop_id",
+            f"ts - INTERVAL {PERIOD_SECONDS} SECONDS AS period_start",
+            "record.id AS batch_id",
+            "bigint(size(record.productQuantities)) AS line_count",
+            "lower(hex(key)) AS key_hex",
+            "left(lower(hex(frame)), head_digits) AS head_hex",
+            "substr(lower(hex(frame)), head_digits + 1) AS tail_hex",
+        )
+    )
+
+
+def frame_archive_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive rewritten under one schema per topic."""
+    frames = run_job(migrate_archive, spark, data_dir, *_ARCHIVE)["frames"]
+    return frames.selectExpr("topic", "seq", "ts", "record_key", "source_schema_id", _FRAME_HEX)

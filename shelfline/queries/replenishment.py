@@ -6,7 +6,7 @@ from shelfline.jobs import replenishment as jobs
 from shelfline.plans import replenishment as rule
 from shelfline.plans.stock import stock_by_pair
 from shelfline.plans.stock_edits import replay_with_edits
-from shelfline.queries.running import run_job, run_stream
+from shelfline.queries.running import run_job, run_ordered_stream
 from shelfline.queries.stock import EDITABLE_PAIRS_SQL, STOCKED_PAIRS_SQL
 from shelfline.schemas import PAIR
 from shelfline.sources.dataset import load
@@ -65,7 +65,7 @@ def restock_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_replenishment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same orders, published by live replenishment."""
-    job = run_stream(live.start_replenishment, spark, data_dir, *SALES_AND_STOCK)
+    job = run_ordered_stream(live.start_replenishment, spark, data_dir, *SALES_AND_STOCK)
     return job.tables["orders"].read().withColumnRenamed("id", "order_id")
 
 
@@ -89,7 +89,7 @@ FROM warehouse_stock LEFT JOIN sold USING (shop_id, product_id)
 
 def stream_stock_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock levels that live replenishment has saved."""
-    job = run_stream(live.start_replenishment, spark, data_dir, *SALES_AND_STOCK)
+    job = run_ordered_stream(live.start_replenishment, spark, data_dir, *SALES_AND_STOCK)
     return live.current_stock(spark, job.output)
 
 
@@ -137,7 +137,7 @@ def replenishment_with_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_stock_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same orders, with sales and edits arriving as two live streams."""
-    job = run_stream(live.start_replenishment_with_edits, spark, data_dir, *SALES_AND_STOCK, "stock_edits")
+    job = run_ordered_stream(live.start_replenishment_with_edits, spark, data_dir, *SALES_AND_STOCK, "stock_edits")
     return job.tables["orders"].read().select(_EDITED_ORDER_COLUMNS)
 
 

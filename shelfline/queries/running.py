@@ -1,13 +1,20 @@
 """Run jobs on the tables of a data folder, with their output in scratch space."""
 
+import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.sources.dataset import locate
+from shelfline.session import shuffle_partitions
+from shelfline.sources.dataset import load, locate
+from shelfline.sources.folders import Folder
 from shelfline.sources.scratch import scratch_folder
-from shelfline.streaming.runtime import CATCH_UP, LiveJob
+from shelfline.sources.tables import ordered_writer
+from shelfline.streaming.runtime import CATCH_UP, LiveJob, Pace
+
+REPLAY_BATCHES = 3
 
 
 def run_job(job: Callable, spark: SparkSession, data_dir: str, *inputs: str, **options) -> dict[str, DataFrame]:
@@ -22,6 +29,24 @@ def run_stream(start: Callable, spark: SparkSession, data_dir: str, *inputs: str
     return job
 
 
+def replay_log(spark: SparkSession, data_dir: str, name: str) -> tuple[str, Pace]:
+    """A table's files have no order, so lay it out as a log. At the returned pace that arrives in a few stretches."""
+    files_per_batch = math.ceil(shuffle_partitions(spark) / REPLAY_BATCHES)
+    log = Folder(spark, scratch_folder(spark)) / name
+    ordered_writer("seq", REPLAY_BATCHES * files_per_batch)(load(spark, data_dir, name), log)
+    return log.path, replace(CATCH_UP, max_files_per_trigger=files_per_batch)
+
+
+def run_ordered_stream(
+    start: Callable, spark: SparkSession, data_dir: str, log: str, *inputs: str, **options
+) -> LiveJob:
+    """Like ``run_stream``, for a job that reads its first table in ``seq`` order and carries state along it."""
+    replayed, pace = replay_log(spark, data_dir, log)
+    job = start(spark, replayed, *locate(data_dir, *inputs), scratch_folder(spark), pace=pace, **options)
+    job.finish()
+    return job
+
+
 def narrowed(rows: DataFrame, *columns: str) -> DataFrame:
     """Give 32-bit columns of the input, which jobs widen as they read, their own type back."""
     return rows.withColumns({name: F.col(name).cast("int") for name in columns})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.jobs.stock import build_threshold_history, load_stock, merge_stock_edits
+from shelfline.jobs.stock import build_threshold_history, find_refused_edits, load_stock, merge_stock_edits
 from shelfline.plans.stock import refused_lines, validate_upload
 from shelfline.queries.running import narrowed, run_job
 from shelfline.sources.dataset import load
@@ -84,6 +84,27 @@ FROM states QUALIFY turn = max(turn) OVER (PARTITION BY shop_id, product_id) AND
 """
 
 
+def stock_edit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that the merge cannot apply, and why."""
+    refused = run_job(find_refused_edits, spark, data_dir, "warehouse_stock", "stock_edits")["refused_edits"]
+    return refused.drop("ts", "after_seq")
+
+
+REFUSED_STOCK_EDITS_SQL = f"""{_EDIT_STATES},
+without_effect AS (
+  SELECT edit_id FROM states
+  QUALIFY turn > 0 AND coalesce(in_stock, lag(in_stock) OVER (PARTITION BY shop_id, product_id ORDER BY turn)) IS NULL),
+stock_rows AS (SELECT shop_id, product_id, count(*) AS stock_rows FROM warehouse_stock GROUP BY ALL)
+SELECT edit_id, op, shop_id, product_id, in_stock, delivery_threshold,
+       CASE WHEN stock_rows.stock_rows > 1 THEN 'ambiguous_stock_row'
+            WHEN coalesce(op, '') NOT IN ('upsert', 'delete') THEN 'unknown_op'
+            WHEN without_effect.edit_id IS NOT NULL THEN if(op = 'delete', 'nothing_to_delete', 'incomplete_insert')
+       END AS reason
+FROM stock_edits LEFT JOIN stock_rows USING (shop_id, product_id) LEFT JOIN without_effect USING (edit_id)
+WHERE reason IS NOT NULL
+"""
+
+
 def threshold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every reorder threshold."""
     tables = run_job(build_threshold_history, spark, data_dir, "warehouse_stock", "stock_edits")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.jobs import words as jobs
+from shelfline.operators.reductions import compact
 from shelfline.queries.logs import CURRENT_COUNTS_SQL
-from shelfline.queries.running import run_job, run_stream
+from shelfline.queries.running import run_job, run_ordered_stream, run_stream
+from shelfline.sources.dataset import load
 from shelfline.streaming import words as live
 
 
@@ -67,6 +69,20 @@ FROM ({CURRENT_COUNTS_SQL}) FULL JOIN ({LINE_WORD_COUNTS_SQL}) fresh USING (word
 """
 
 
+def stream_word_counts_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog's counts after the live counter was restored from it; ``kept_seq`` marks untouched records."""
+    job = run_ordered_stream(live.start_restored_word_counts, spark, data_dir, "text_lines", "count_changelog")
+    latest = compact(job.tables["changelog"].read().drop("ts"), "word", "word_count")
+    latest = latest.withColumn("old_end", load(spark, data_dir, "count_changelog").selectExpr("max(seq)").scalar())
+    return latest.selectExpr("word", "word_count AS count", "if(seq <= old_end, seq, NULL) AS kept_seq")
+
+
+RESTORED_WORD_COUNTS_SQL = f"""
+SELECT word, coalesce(word_count, 0) + coalesce(fresh.count, 0) AS count, if(fresh.count IS NULL, seq, NULL) AS kept_seq
+FROM ({CURRENT_COUNTS_SQL}) FULL JOIN ({LINE_WORD_COUNTS_SQL}) fresh USING (word)
+"""
+
+
 def stream_daily_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent words of every date."""
     job = run_stream(live.start_daily_top_words, spark, data_dir, "text_lines", size=20)

@@ -31,12 +31,13 @@ STOCK_COUNTS = (
     "count_id bigint, counted_at timestamp_ntz, shop_id bigint, product_id bigint, counted_units int"
 )
 
-PRODUCT_QUANTITIES = "array<struct<product_id: bigint, quantity: int>>"
+PRODUCT_QUANTITIES = "array<struct<product_id: bigint, quantity: bigint>>"
 BATCHES = f"{_LOG}, id string, shop_id bigint, product_quantities {PRODUCT_QUANTITIES}"
 
+# One record per truck batch, however long. The truck leaves at the end of its period.
 BATCH_LINES = "array<struct<line_no: bigint, seq: bigint, product_id: bigint, quantity: bigint>>"
 DISPATCHES = (
-    f"batch_id string, shop_id bigint, period_start timestamp_ntz, page_no bigint, lines {BATCH_LINES}"
+    f"batch_id string, shop_id bigint, period_start timestamp_ntz, period_end timestamp_ntz, lines {BATCH_LINES}"
 )
 
 FRAMES = "seq bigint, topic string, ts timestamp_ntz, record_key string, frame binary"

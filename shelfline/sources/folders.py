@@ -42,6 +42,21 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def write_text(self, text: str) -> None:
+        """Make this location a small file."""
+        stream = self._files.create(self._location)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def rename(self, target: "Folder") -> None:
         """Give the folder a name that must still be free."""
         if target.exists() or not self._files.rename(self._location, target._location):

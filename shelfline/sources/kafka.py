@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.times import as_utc
+from shelfline.plans.frames import binary_key, text_key
 
 MAX_PARTITIONS = 4_096
 
@@ -14,22 +15,24 @@ _DURABLE_PRODUCER = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 def as_frames(records: DataFrame) -> DataFrame:
     """Kafka's records as frames. ``seq`` is unique within a topic and follows the order of each partition.
 
-    Kafka orders records only within a partition, so a sales topic with several must be partitioned by shop.
+    It does not rise from one read to the next, since partitions lag behind each other, so it is no log position yet.
+    Kafka orders records only within a partition, so a sales topic with several must be keyed by shop.
     """
     too_many = f"raise_error('a topic has more than {MAX_PARTITIONS} partitions')"
     return records.select(
         F.expr(f"if(partition < {MAX_PARTITIONS}, offset * {MAX_PARTITIONS} + partition, {too_many}) AS seq"),
         "topic",
         as_utc(F.col("timestamp")).alias("ts"),
-        F.col("key").cast("string").alias("record_key"),
+        text_key("key").alias("record_key"),
         F.col("value").alias("frame"),
     )
 
 
 def as_kafka_records(frames: DataFrame) -> DataFrame:
     """Frames as Kafka's records, laid out so that those of one key are sent in order."""
-    in_order = frames.repartition("topic", "record_key").sortWithinPartitions("seq")
-    return in_order.selectExpr("topic", "binary(record_key) AS key", "frame AS value")
+    lane = F.coalesce("record_key", F.col("seq").cast("string"))
+    in_order = frames.repartition("topic", lane).sortWithinPartitions("seq")
+    return in_order.select("topic", binary_key().alias("key"), F.col("frame").alias("value"))
 
 
 def follow_topics(spark: SparkSession, servers: str, topics: str) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from shelfline.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
@@ -25,13 +28,29 @@ def _shared_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the cluster's checkpoint folder. It is removed when the application ends."""
+    """Make a new folder inside the cluster's checkpoint folder. It goes with its scope, or with the application."""
     folder = _shared_folder(spark) / f"shelfline-{uuid.uuid4().hex}"
     folder.create()
-    folder.remove_on_exit()
+    if (scope := _SCOPE.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within a block, such as a micro-batch, at its end."""
+    made = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 

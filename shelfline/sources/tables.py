@@ -12,28 +12,35 @@ under the same number is skipped, which makes a replayed micro-batch harmless. L
 checkpoints, this needs a file system with atomic renames and one writer per table.
 """
 
+import hashlib
 import re
 import time
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple, Self
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfline.operators.joins import lookup
 from shelfline.operators.reductions import latest_per_key
+from shelfline.session import shuffle_partitions
 from shelfline.sources.folders import Folder
+from shelfline.sources.scratch import materialize
 
 Writer = Callable[[DataFrame, Folder], None]
 
-# Empty folders, hidden from readers, whose names record a table's key and a revision's log position.
+# Empty folders, hidden from readers, whose names record a table's key and buckets, and the notes of a revision.
 _KEY_MARK = "_key."
-_POSITION_MARK = "_position."
+_BUCKET_MARK = "_bucket."
+_NOTE = re.compile(r"_(\w+)\.(-?\d+)")
+
+Notes = Mapping[str, int | None]
 
 
 class Revision(NamedTuple):
@@ -83,6 +90,16 @@ def next_number(folder: Folder) -> int:
     return max((revision.number + 1 for revision in list_revisions(folder)), default=0)
 
 
+def read_note(log: str) -> str:
+    """The name of the note that says how far the log at this location has been read."""
+    return f"read_{hashlib.sha256(log.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def shop_buckets(spark: SparkSession) -> str:
+    """SQL that deals the shops into as many buckets as the session has shuffle partitions."""
+    return f"pmod(xxhash64(bigint(shop_id)), {shuffle_partitions(spark)})"
+
+
 def publish(folder: Folder, revision: Revision, fill: Callable[[Folder], None]) -> bool:
     """Let ``fill`` write a revision out of sight, then show it. False if it had been published before."""
     target = folder / revision.name
@@ -100,29 +117,41 @@ def publish_next(folder: Folder, fill: Callable[[Folder], None]) -> None:
 
 
 class Table:
-    """A table or log at ``path``. Parquet files that other tools wrote can be read through it as well."""
+    """A table or log at ``path``. Parquet files that other tools wrote can be read through it as well.
+
+    A write can save named integers, its *notes*, in the same step as its rows. ``totals`` are SQL aggregates that
+    every write takes of its rows on their way, and notes under their names.
+    """
 
     # How long readers have to finish with a revision once it is replaced.
     grace_seconds = 900
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, writer: Writer = write_parquet):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, writer: Writer = write_parquet, **totals: str
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self.totals = totals
         self._writer = writer
         self._written_at: dict[Revision, float] = {}
 
-    def checked(self) -> Self:
-        """Refuse files that lack a declared column, which Spark would silently read as nulls. No files are fine."""
+    def stored_columns(self) -> dict[str, str]:
+        """The columns that the files really have, in lower case, and their types. Empty if there are no files."""
         revisions = self.revisions()
+        latest = self.folder / revisions[-1].name if revisions else self.folder
         try:
-            found = self.spark.read.parquet((self.folder / revisions[-1].name if revisions else self.folder).path)
+            found = self.spark.read.option("recursiveFileLookup", bool(revisions)).parquet(latest.path)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return self
+                return {}
             raise
-        missing = {name.lower() for name in self.schema.names} - {name.lower() for name in found.columns}
-        if missing:
+        return {name.lower(): kind for name, kind in found.dtypes}
+
+    def checked(self) -> Self:
+        """Refuse files that lack a declared column, which Spark would silently read as nulls. No files are fine."""
+        declared = {name.lower() for name in self.schema.names}
+        if missing := declared - set(self.stored_columns() or declared):
             raise ValueError(f"{self.folder.path} lacks the columns {', '.join(sorted(missing))}")
         return self
 
@@ -153,111 +182,223 @@ class Table:
         return file_stream(self.spark, max_files_per_trigger).schema(self.schema).parquet(self.folder.path)
 
     def replace(self, rows: DataFrame, number: int | None = None, position: int | None = None) -> None:
-        """Make ``rows`` the whole table. ``position`` is saved with them: how far their input was read."""
-        self._write(rows, number, position, is_whole=True)
+        """Make ``rows`` the whole table. ``position`` is noted with them: how far their input was read."""
+        self._write(rows, self._revision(number, is_whole=True), lambda: {"position": position})
         self._expire()
 
-    def append(self, rows: DataFrame, number: int | None = None, position: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, number, position, is_whole=False)
+    def append(
+        self, rows: DataFrame, number: int | None = None, position: int | None = None, notes: Callable[[], Notes] = dict
+    ) -> None:
+        """Add ``rows`` to the table. Further ``notes`` are asked for once the rows have been computed."""
+        self._write(rows, self._revision(number, is_whole=False), lambda: {"position": position, **notes()})
 
-    def position(self, before: int | None = None) -> int | None:
-        """The position saved with the last write, or with the last one before the revision ``before``."""
-        revisions = self.revisions(before)
-        return self._position_of(revisions[-1]) if revisions else None
+    def append_any(self, rows: DataFrame) -> None:
+        """Add ``rows`` if there are some, or if the table does not exist yet."""
+        if not self.revisions() or not rows.isEmpty():
+            self.append(rows)
 
-    def read_since(self, position: int) -> DataFrame:
-        """A log whose writes saved rising positions, without the revisions that end before ``position``."""
-        revisions = self.revisions()
-        return self._scan(revisions[bisect_left(revisions, position, key=self._position_of) :])
+    def notes_of(self, revision: Revision) -> dict[str, int]:
+        matches = map(_NOTE.fullmatch, (self.folder / revision.name).names())
+        return {match[1]: int(match[2]) for match in matches if match}
 
-    def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``identity`` is not in the table yet."""
-        revisions = self.revisions()
-        return rows.join(self._scan(revisions), list(identity), "left_anti") if revisions else rows
+    def note(self, name: str, before: int | None = None) -> int | None:
+        """The last value noted under a name, now or just before the revision numbered ``before``."""
+        newest_first = map(self.notes_of, reversed(self.revisions(before)))
+        return next((notes[name] for notes in newest_first if name in notes), None)
 
-    def _position_of(self, revision: Revision) -> int | None:
-        saved = _marked(self.folder / revision.name, _POSITION_MARK)
-        return None if saved is None else int(saved)
+    def position(self, before: int | None = None) -> int | None:
+        return self.note("position", before)
+
+    def additions(self, rows: DataFrame, identity: Sequence[str], is_complete: bool = False) -> DataFrame:
+        """Those of ``rows`` that the log does not hold yet. What is published cannot be taken back.
 
-    def _scan(self, revisions: Sequence[Revision]) -> DataFrame:
-        if not revisions:
+        So rows are refused if they differ from a published row of the same ``identity``, or if they claim to be
+        complete and lack one.
+        """
+        if not self.revisions():
+            return rows
+        published, offered = self.read(), rows.to(self.schema)
+        new = materialize(lookup(offered, published, self.schema.names, "left_anti"))
+        if is_complete:
+            contradicted = lookup(published, offered, self.schema.names, "left_anti")
+        else:
+            contradicted = lookup(published, new, identity, "left_semi")
+        if example := contradicted.select(*identity).first():
+            raise ValueError(f"this run contradicts what {self.folder.path} has published, such as {example.asDict()}")
+        return new
+
+    def _revision(self, number: int | None, is_whole: bool) -> Revision:
+        return Revision(next_number(self.folder) if number is None else number, is_whole)
+
+    def _scan(self, revisions: Iterable[Revision]) -> DataFrame:
+        return self._read_folders([revision.name for revision in revisions])
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        if not names:
             return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        paths = [(self.folder / revision.name).path for revision in revisions]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*((self.folder / name).path for name in names))
+
+    def _write(self, rows: DataFrame, revision: Revision, notes: Callable[[], Notes]) -> None:
+        def fill(pending: Folder) -> Notes:
+            stored, observed = rows.to(self.schema), Observation()
+            if self.totals:
+                stored = stored.observe(observed, *(F.expr(total).alias(name) for name, total in self.totals.items()))
+            self._writer(stored, pending)
+            return {**notes(), **(observed.get if self.totals else {})}
+
+        self._publish(revision, fill)
 
-    def _write(self, rows: DataFrame, number: int | None, position: int | None, is_whole: bool) -> None:
-        def fill(pending: Folder) -> None:
-            self._writer(rows.to(self.schema), pending)
-            if position is not None:
-                (pending / f"{_POSITION_MARK}{position}").create()
+    def _publish(self, revision: Revision, fill: Callable[[Folder], Notes]) -> None:
+        def fill_and_note(pending: Folder) -> None:
+            for name, value in fill(pending).items():
+                if value is not None:
+                    (pending / f"_{name}.{value}").create()
 
-        revision = Revision(next_number(self.folder) if number is None else number, is_whole)
-        if publish(self.folder, revision, fill):
+        if publish(self.folder, revision, fill_and_note):
             self._written_at[revision] = time.monotonic()
 
     def _expire(self) -> None:
         """Remove revisions that this very object wrote, once neither a reader nor a replay can need them."""
-        wholes = [revision for revision in self._written_at if revision.is_whole][:-1]
-        settled = [each for each in wholes if self._written_at[each] <= time.monotonic() - self.grace_seconds]
-        for revision in [each for each in self._written_at if settled and each < settled[-1]]:
-            (self.folder / revision.name).remove()
-            del self._written_at[revision]
+        earlier = list(self._written_at)[:-1]
+        settled = [each for each in earlier if self._written_at[each] <= time.monotonic() - self.grace_seconds]
+        needed = self._needed(before=settled[-1].number + 1) if settled else ()
+        for revision in settled[:-1]:
+            if revision not in needed:
+                (self.folder / revision.name).remove()
+                del self._written_at[revision]
+
+    def _needed(self, before: int) -> Collection[Revision]:
+        return self.revisions(before)
+
+
+class _Part(NamedTuple):
+    """What one revision holds for one bucket: all its ``rows``, or ``changes`` to them."""
+
+    revision: Revision
+    kind: str
+    bucket: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.revision.name}/{self.kind}/_bucket={self.bucket}"
 
 
 class KeyedTable(Table):
-    """A table with one row per key, in which a change costs only the rows that changed.
+    """A table with one row per key, in which reading and changing rows costs only their buckets.
 
-    Changes are appended and win over older rows on read. After ``compact_every`` of them they are folded
-    into a new whole revision.
+    ``bucket`` is SQL for an integer that never changes for a key; a table keeps the one that it was created with.
+    Changes are appended and win over older rows on read. A bucket that has ``compact_every`` of them is folded
+    into fresh rows as part of the next write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], bucket: str = "0", compact_every: int = 8
+    ):
         super().__init__(spark, path, f"{schema}, _revision bigint, _deleted boolean")
         self.key = list(key)
+        self.bucket = unquote(_marked(self.folder, _BUCKET_MARK) or quote(bucket))
         self.compact_every = compact_every
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The latest row of each key, or only of the keys that agree with a row of ``matching``."""
-        revisions = self.revisions(before)
-
-        def scan(is_whole: bool) -> DataFrame:
-            rows = self._scan([each for each in revisions if each.is_whole == is_whole])
+        self._parts: dict[Revision, list[_Part]] = {}
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket_number()).distinct().collect()}
+
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        buckets: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The latest row of each key; only in the given ``buckets``, and only if it agrees with a ``matching`` row.
+
+        Unless buckets are given, ``matching`` must have the columns that they are computed from.
+        """
+        chains = self._chains(before)
+        if buckets is None:
+            buckets = chains if matching is None or len(chains) < 2 else self.buckets_of(matching)
+        wanted = [chains[bucket] for bucket in buckets if bucket in chains]
+
+        def scan(kind: str) -> DataFrame:
+            rows = self._read_folders([part.name for chain in wanted for part in chain if part.kind == kind])
             return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi")
 
-        rows, changes = scan(is_whole=True), scan(is_whole=False)
-        if sum(not each.is_whole for each in revisions) > 1:
+        rows, changes = scan("rows"), scan("changes")
+        kept = lookup(rows, changes.select(self.key), self.key, "left_anti")
+        if any(sum(part.kind == "changes" for part in chain) > 1 for chain in wanted):
             changes = latest_per_key(changes, self.key, "_revision")
-        current = rows.join(changes, self.key, "left_anti").unionByName(changes.where("NOT _deleted"))
-        return current.select(self.schema.names[:-2])
+        return kept.unionByName(changes.where("NOT _deleted")).select(self.schema.names[:-2])
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless it has been written before."""
+
+        def fill(pending: Folder) -> Notes:
+            self._store(rows, pending / "rows", 0)
+            return {}
+
         if not self.revisions():
-            self.replace(self._stamped(rows, 0), 0)
+            self._publish(Revision(0, is_whole=True), fill)
 
-    def upsert(self, rows: DataFrame, number: int | None = None, deleted: Column | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, number: int | None = None, deleted: Column | None = None, position: int | None = None
+    ) -> None:
         """Insert or update one row per key, or delete the key where ``deleted`` holds."""
-        number = next_number(self.folder) if number is None else number
-        self.append(self._stamped(rows, number, deleted), number)
-        if len(self.revisions()) > self.compact_every:
-            self.replace(self._stamped(self.read(before=number + 1), number), number)
+        revision = self._revision(number, is_whole=False)
+
+        def fill(pending: Folder) -> Notes:
+            chains = self._chains(revision.number)
+            if long := [bucket for bucket, chain in chains.items() if len(chain) > self.compact_every]:
+                self._store(self.read(revision.number, buckets=long), pending / "rows", revision.number)
+            # A bucket whose rows were all deleted has been folded too.
+            for bucket in long:
+                (pending / f"rows/_bucket={bucket}").create()
+            self._store(rows, pending / "changes", revision.number, deleted)
+            return {"position": position}
+
+        self._publish(revision, fill)
+        self._expire()
 
-    def _write(self, rows: DataFrame, number: int | None, position: int | None, is_whole: bool) -> None:
-        (self.folder / f"{_KEY_MARK}{'.'.join(self.key)}").create()
-        super()._write(rows, number, position, is_whole)
+    def _bucket_number(self) -> Column:
+        return F.zeroifnull(F.expr(self.bucket))
 
-    @staticmethod
-    def _stamped(rows: DataFrame, number: int, deleted: Column | None = None) -> DataFrame:
-        deleted = F.lit(False) if deleted is None else deleted
-        return rows.withColumns({"_revision": F.lit(number), "_deleted": deleted})
+    def _store(self, rows: DataFrame, folder: Folder, number: int, deleted: Column | None = None) -> None:
+        (self.folder / f"{_KEY_MARK}{'.'.join(self.key)}").create()
+        (self.folder / f"{_BUCKET_MARK}{quote(self.bucket, safe='')}").create()
+        stamps = {"_revision": F.lit(number), "_deleted": F.lit(False) if deleted is None else deleted}
+        stamped = rows.withColumns(stamps).to(self.schema).withColumn("_bucket", self._bucket_number())
+        gathered = stamped if self.bucket.isdigit() else stamped.hint("rebalance", "_bucket")
+        gathered.write.partitionBy("_bucket").parquet(folder.path)
+
+    def _chains(self, before: int | None) -> dict[int, list[_Part]]:
+        """For each bucket, its latest rows and the changes since. A revision never changes, so it is listed once."""
+        self._parts = {each: self._parts.get(each) or self._list_parts(each) for each in self.revisions()}
+        chains = defaultdict(list)
+        for revision, parts in self._parts.items():
+            for part in parts if before is None or revision.number < before else ():
+                if part.kind == "rows":
+                    chains[part.bucket].clear()
+                chains[part.bucket].append(part)
+        return chains
+
+    def _list_parts(self, revision: Revision) -> list[_Part]:
+        return [
+            _Part(revision, kind, int(name.removeprefix("_bucket=")))
+            for kind in ("rows", "changes")
+            for name in (self.folder / revision.name / kind).names()
+            if name.startswith("_bucket=")
+        ]
+
+    def _needed(self, before: int) -> Collection[Revision]:
+        return {part.revision for chain in self._chains(before).values() for part in chain}
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table, a keyed table, a log or plain Parquet files with a declared schema."""
-    key = _marked(Folder(spark, path), _KEY_MARK)
-    table = KeyedTable(spark, path, schema, key.split(".")) if key else Table(spark, path, schema)
-    return table.checked().read()
+    table = Table(spark, path, schema).checked()
+    if not (marked := _marked(table.folder, _KEY_MARK)):
+        return table.read()
+    key = marked.split(".")
+    undeclared = [f"{name} {table.stored_columns().get(name, 'int')}" for name in key if name not in table.schema.names]
+    return KeyedTable(spark, path, ", ".join([schema, *undeclared]), key).read().select(table.schema.names)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -272,8 +413,23 @@ def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return {name: write_table(rows, f"{output}/{name}") for name, rows in tables.items()}
 
 
-def extend_log(rows: DataFrame, path: str, identity: Sequence[str] = ("seq",)) -> DataFrame:
-    """Append those of ``rows`` that the log at ``path`` does not hold yet and return the whole log."""
-    log = Table(rows.sparkSession, path, rows.schema)
-    log.append(log.unseen(rows, identity))
-    return log.read()
+def update_table(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``write_table``, but a table that holds these very rows already is left alone."""
+    table = Table(rows.sparkSession, path, rows.schema)
+    if not table.revisions() or not rows.exceptAll(table.read()).union(table.read().exceptAll(rows)).isEmpty():
+        table.replace(rows)
+    return table.read()
+
+
+def extend_logs(
+    output: str, identity: Sequence[str], is_complete: bool = False, **logs: DataFrame
+) -> dict[str, DataFrame]:
+    """Append what is new to each of ``logs`` in ``output`` and return the whole logs; see ``Table.additions``.
+
+    A contradiction in any of them leaves all untouched.
+    """
+    tables = {name: Table(rows.sparkSession, f"{output}/{name}", rows.schema) for name, rows in logs.items()}
+    additions = {name: tables[name].additions(rows, identity, is_complete) for name, rows in logs.items()}
+    for name, new in additions.items():
+        tables[name].append_any(new)
+    return {name: table.read() for name, table in tables.items()}

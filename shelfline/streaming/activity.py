@@ -1,5 +1,8 @@
 """Live views of trading activity. None uses a watermark: a late record corrects the stored result."""
 
+import math
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from shelfline.operators.joins import lookup
 from shelfline.plans import activity
 from shelfline.schemas import PAIR
 from shelfline.sources.scratch import cached
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_table, shop_buckets
 from shelfline.streaming.runtime import LIVE, LiveJob, Pace, apart, together
 
 _TOTALS = "sale_count bigint, net_units bigint"
@@ -18,6 +21,10 @@ _SESSIONS = f"shop_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz,
 _MOVEMENT = "seq bigint, ts timestamp_ntz, shop_id bigint, product_id bigint, quantity bigint"
 
 
+def _day(time: str) -> str:
+    return f"unix_date(date({time}))"
+
+
 def start_sales_velocity(
     spark: SparkSession,
     sales: str,
@@ -28,7 +35,7 @@ def start_sales_velocity(
 ) -> LiveJob:
     """Keep ``sales_windows`` current: each shop's sales and net units in a sliding window."""
     job = LiveJob(spark, "sales_velocity", output, pace)
-    windows = job.keyed_table("sales_windows", _WINDOWS, ["shop_id", "window_start"])
+    windows = job.keyed_table("sales_windows", _WINDOWS, ["shop_id", "window_start"], _day("window_start"))
     totals = activity.sales_velocity(job.follow("sales", sales, schemas.SALES), window_seconds, slide_seconds)
     return job.start(totals, windows.upsert, "update", single_pass=True)
 
@@ -41,13 +48,16 @@ def start_trading_sessions(
     A late sale can extend a session or unite two, which Spark's session windows only allow in complete mode.
     """
     job = LiveJob(spark, "trading_sessions", output, pace)
-    sessions = job.keyed_table("sessions", _SESSIONS, ["shop_id", "started_at"])
+    sessions = job.keyed_table("sessions", _SESSIONS, ["shop_id", "started_at"], shop_buckets(spark))
 
     def write(arrived: DataFrame, revision: int) -> None:
         with cached(activity.trading_spans(arrived, gap_seconds)) as spans:
             reach = F.min("started_at") - times.seconds(gap_seconds)
+            # As a constant, the bound reaches the scan and spares it the files of older sessions.
+            earliest = spans.agg(reach).first()[0] or datetime.max
             touched = (
                 sessions.read(before=revision, matching=spans.select("shop_id"))
+                .where(F.col("ended_at") >= times.moment(earliest))
                 .join(spans.groupBy("shop_id").agg(reach.alias("reach")), "shop_id")
                 .where("ended_at >= reach")
                 .drop("reach")
@@ -71,12 +81,16 @@ def start_order_demand(
 
     A stream-stream join would pair every order of a hot product with each of its sales. Instead, sales are
     kept in ``sales_seen``, and each micro-batch recomputes the new orders and those that new sales concern.
+    Both tables are bucketed by date, and only the dates that a micro-batch can affect are read.
     """
     job = LiveJob(spark, "order_demand", output, pace)
-    seen = job.table("sales_seen", _MOVEMENT)
-    demand = job.keyed_table("order_demand", f"{_MOVEMENT}, {_TOTALS}", ["seq"])
+    seen = job.keyed_table("sales_seen", _MOVEMENT, ["seq"], _day("ts"))
+    demand = job.keyed_table("order_demand", f"{_MOVEMENT}, {_TOTALS}", ["seq"], _day("ts"))
     lookback = times.seconds(lookback_seconds)
 
+    def widened(days: set[int], direction: int) -> set[int]:
+        return {day + direction * step for day in days for step in range(math.ceil(lookback_seconds / 86_400) + 1)}
+
     def near(rows: DataFrame, others: DataFrame, direction: int) -> DataFrame:
         """The rows in the period of one of ``others`` with the same pair, or in the next in ``direction``."""
         period = times.period_start("ts", lookback_seconds).alias("period")
@@ -86,14 +100,10 @@ def start_order_demand(
 
     def write(arrived: DataFrame, revision: int) -> None:
         new_orders, new_sales = apart(arrived)
-        millis = times.epoch_millis(F.col("ts"))
-        earliest, latest = new_orders.union(new_sales).agg(F.min(millis), F.max(millis)).first()
-        # Each write saves the latest time so far, so that old history need not even be opened.
-        reached = seen.position(before=revision)
-        seen.append(new_sales, revision, position=latest if reached is None else max(reached, latest))
-        history = seen.read_since(earliest - 1000 * lookback_seconds)
-        recent = demand.read(before=revision).where(F.col("ts") >= times.from_epoch_millis(F.lit(earliest)))
-        stale = new_orders.union(near(recent, new_sales, 1))
+        seen.upsert(new_sales, revision)
+        concerned_days = widened(seen.buckets_of(new_sales), 1)
+        stale = new_orders.union(near(demand.read(revision, buckets=concerned_days), new_sales, 1))
+        history = seen.read(revision + 1, buckets=widened(concerned_days | demand.buckets_of(new_orders), -1))
         with cached(stale), cached(near(history, stale, -1)) as relevant:
             demand.upsert(activity.recent_demand(stale, relevant, lookback_seconds), revision)
 

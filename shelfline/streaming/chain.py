@@ -1,13 +1,14 @@
 """Intake, replenishment and timed dispatch as live jobs that are linked by their logs."""
 
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from shelfline.plans.dispatch import PERIOD_SECONDS
 from shelfline.plans.replenishment import REFILL_FACTOR
 from shelfline.streaming.intake import start_intake
-from shelfline.streaming.replenishment import start_replenishment
+from shelfline.streaming.replenishment import start_replenishment, start_replenishment_with_edits
 from shelfline.streaming.runtime import LIVE, LiveJob, Pace
 from shelfline.streaming.timer_dispatch import start_timer_dispatch
 
@@ -19,18 +20,21 @@ def start_chain(
     output: str,
     period_seconds: int = PERIOD_SECONDS,
     refill_factor: int = REFILL_FACTOR,
+    edits: str | None = None,
     pace: Pace = LIVE,
 ) -> list[LiveJob]:
     """Run the whole way from arriving requests to dispatched trucks.
 
     Each stage has its own checkpoint, so it can also be stopped, and started alone on the same folder.
+    If a log of stock ``edits`` is given, replenishment follows it too.
     """
     # Later stages take whole revisions of their log, which keeps its order.
-    downstream = Pace(trigger_seconds=pace.trigger_seconds)
+    downstream = replace(pace, catch_up=False, max_files_per_trigger=None)
     with ExitStack() as on_failure:
         intake = start_intake(spark, requests, output, pace)
         on_failure.callback(intake.stop)
-        replenishment = start_replenishment(spark, f"{output}/sales", stock, output, refill_factor, downstream)
+        start, inputs = (start_replenishment_with_edits, [stock, edits]) if edits else (start_replenishment, [stock])
+        replenishment = start(spark, f"{output}/sales", *inputs, output, refill_factor, downstream)
         on_failure.callback(replenishment.stop)
         dispatch = start_timer_dispatch(spark, f"{output}/orders", output, period_seconds, downstream)
         on_failure.pop_all()

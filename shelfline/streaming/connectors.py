@@ -20,7 +20,7 @@ def start_text_landing(
     Name the ``column`` ``body`` for JSON sale requests, or ``line`` for the word counters.
     """
     job = LiveJob(spark, "text_landing", output, pace)
-    landed = job.table("landed", f"seq bigint, ts timestamp_ntz, {column} string")
+    landed = job.table("landed", f"seq bigint, ts timestamp_ntz, {column} string", record_count="count(*)")
 
     def write(lines: DataFrame, revision: int) -> None:
         earlier = landed.position(before=revision) or 0
@@ -37,8 +37,23 @@ def start_text_landing(
 
 def start_kafka_import(spark: SparkSession, servers: str, topics: str, output: str, pace: Pace = LIVE) -> LiveJob:
     """Append every record of the comma-separated Kafka topics once to the log ``frames``."""
-    job = LiveJob(spark, "kafka_import", output, pace)
-    return job.start(kafka.follow_topics(spark, servers, topics), job.table("frames", schemas.FRAMES).append)
+    return start_frame_landing(kafka.follow_topics(spark, servers, topics), output, pace)
+
+
+def start_frame_landing(frames: DataFrame, output: str, pace: Pace = LIVE) -> LiveJob:
+    """Append a stream of frames to the log ``frames``, at positions that rise from micro-batch to micro-batch.
+
+    Their own ``seq`` only orders them within one, so a record from a lagging partition is never behind a reader.
+    """
+    job = LiveJob(frames.sparkSession, "frame_landing", output, pace)
+    landed = job.table("frames", schemas.FRAMES, record_count="count(*)")
+
+    def write(arrived: DataFrame, revision: int) -> None:
+        earlier = landed.position(before=revision) or 0
+        placed = numbered(arrived, "seq", ["seq"], keys=["topic"]).withColumn("seq", F.col("seq") + earlier)
+        landed.append(placed, revision, earlier + arrived.count())
+
+    return job.start(frames, write)
 
 
 def start_kafka_export(spark: SparkSession, frames: str, servers: str, output: str, pace: Pace = LIVE) -> LiveJob:

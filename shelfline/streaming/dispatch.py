@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
+from shelfline.operators.joins import lookup
 from shelfline.operators.reductions import latest_per_key
 from shelfline.plans import dispatch
-from shelfline.plans.dispatch import BATCH, PAGE_LINES, PERIOD_SECONDS
+from shelfline.plans.dispatch import BATCH, PERIOD_SECONDS
 from shelfline.sources.scratch import cached
-from shelfline.sources.tables import Table, next_number, read_table
-from shelfline.streaming.runtime import LIVE, LiveJob, Pace
+from shelfline.sources.tables import Table, next_number, read_table, shop_buckets
+from shelfline.streaming.runtime import LIVE, ORDERS, LiveJob, Pace
 
 # Orders stay here, once dispatched, until their shop moves on: they are also its clock.
 _OPEN_ORDERS = (
     "shop_id bigint, period_start timestamp_ntz, seq bigint, product_id bigint, quantity bigint, "
-    "is_dispatched boolean"
+    "period_seconds bigint, is_dispatched boolean"
 )
-_PAGES = f"shop_id bigint, batch_id string, page_no bigint, lines {schemas.BATCH_LINES}"
+_LINES = "shop_id bigint, batch_id string, line_no bigint, seq bigint, product_id bigint, quantity bigint"
+_BATCH_VERSIONS = "seq bigint, shop_id bigint, batch_id string, line_count bigint"
 
 
 def start_clock_dispatch(
@@ -28,7 +30,7 @@ def start_clock_dispatch(
     ``dispatches`` and keeps the others in ``open_orders``.
     """
     job = LiveJob(spark, "clock_dispatch", output, pace)
-    dispatches = job.table("dispatches", schemas.DISPATCHES)
+    dispatches = job.table("dispatches", schemas.DISPATCHES, **dispatch.TOTALS)
     open_orders = job.table("open_orders", _OPEN_ORDERS)
     # A closing that failed between its two writes is completed first, or its batches would leave twice.
     if dispatches.has_added(next_number(open_orders.folder)):
@@ -36,10 +38,11 @@ def start_clock_dispatch(
 
     def write(arrived: DataFrame, revision: int) -> None:
         earlier = open_orders.read(before=revision)
-        new = dispatch.in_periods(arrived, period_seconds).withColumn("is_dispatched", F.lit(False))
+        new = dispatch.in_periods(job.in_order("orders", arrived, revision), period_seconds)
+        new = new.withColumns({"period_seconds": F.lit(period_seconds), "is_dispatched": F.lit(False)})
         with cached(dispatch.by_shop_clock(new.select(earlier.columns).union(earlier))) as placed:
             closed = placed.where("NOT is_open AND NOT is_dispatched")
-            dispatches.append(dispatch.batch_records(closed), revision)
+            dispatches.append(dispatch.batch_records(closed, period_seconds), revision)
             open_orders.replace(placed.where("is_open"), revision)
 
     return job.start(job.follow("orders", orders, schemas.ORDERS), write)
@@ -62,33 +65,36 @@ def close_open_batches(spark: SparkSession, output: str) -> dict[str, DataFrame]
         raise RuntimeError("dispatch was interrupted in a micro-batch; let it catch up first")
     saved = open_orders.read()
     waiting = saved.where("NOT is_dispatched")
-    if not waiting.isEmpty():
-        dispatches.append(dispatch.batch_records(waiting), revision)
+    if any_order := waiting.first():
+        dispatches.append(dispatch.batch_records(waiting, any_order.period_seconds), revision)
         open_orders.replace(saved.withColumn("is_dispatched", F.lit(True)), revision)
     return {"dispatches": dispatches.read()}
 
 
-def start_cumulative_batches(
-    spark: SparkSession, orders: str, output: str, page_lines: int = PAGE_LINES, pace: Pace = LIVE
-) -> LiveJob:
-    """Keep each shop's never-cleared list of orders and publish its changes to ``batch_changelog``.
+def start_cumulative_batches(spark: SparkSession, orders: str, output: str, pace: Pace = LIVE) -> LiveJob:
+    """Keep each shop's never-cleared list of orders and publish its changes to ``batch_changelog``, keyed by shop.
 
-    The changelog is keyed by shop and page. Full pages never change, so an update costs at most one page
-    more than the new orders, however long the list has grown.
+    Lines are only ever appended, to ``batch_lines``. A changelog record says how many of them the shop's batch has by
+    now, so an update costs only the new orders, and compacting the changelog by shop loses nothing.
     """
     job = LiveJob(spark, "cumulative_batches", output, pace)
-    changelog = job.table("batch_changelog", _PAGES)
-    last_pages = job.keyed_table("last_pages", _PAGES, ["shop_id"])
+    lines = job.table("batch_lines", _LINES, **ORDERS)
+    changelog = job.table("batch_changelog", _BATCH_VERSIONS)
+    current = job.keyed_table("current_batches", _BATCH_VERSIONS, ["shop_id"], shop_buckets(spark))
 
     def write(arrived: DataFrame, revision: int) -> None:
-        earlier = last_pages.read(before=revision, matching=arrived.select("shop_id"))
-        changelog.append(dispatch.cumulative_batches(arrived, earlier, page_lines), revision)
-        last_pages.upsert(latest_per_key(changelog.added_in(revision), ["shop_id"], "page_no"), revision)
+        new = job.in_order("orders", arrived, revision)
+        lines.append(dispatch.cumulative_lines(new, current.read(revision, matching=new.select("shop_id"))), revision)
+        changed = lines.added_in(revision).groupBy("shop_id", "batch_id")
+        changelog.append(changed.agg(F.max("seq").alias("seq"), F.max("line_no").alias("line_count")), revision)
+        current.upsert(changelog.added_in(revision), revision)
 
     return job.start(job.follow("orders", orders, schemas.ORDERS), write)
 
 
 def published_batches(spark: SparkSession, output: str) -> DataFrame:
-    """The last published version of every page of the cumulative batches."""
-    versions = read_table(spark, f"{output}/batch_changelog", _PAGES).withColumn("length", F.size("lines"))
-    return latest_per_key(versions, ["shop_id", "page_no"], "length").drop("length")
+    """The lines of each shop's last published cumulative batch. Safe while the job runs."""
+    latest = latest_per_key(read_table(spark, f"{output}/batch_changelog", _BATCH_VERSIONS), ["shop_id"], "seq")
+    lines = read_table(spark, f"{output}/batch_lines", _LINES)
+    counted = lookup(lines, latest.select("shop_id", "line_count"), ["shop_id"])
+    return counted.where("line_no <= line_count").drop("line_count")

@@ -10,7 +10,7 @@ from shelfline import schemas
 from shelfline.plans import frames as wire
 from shelfline.sources.scratch import cached
 from shelfline.sources.tables import read_table
-from shelfline.streaming.runtime import LIVE, LiveJob, Pace
+from shelfline.streaming.runtime import LIVE, REJECTS, LiveJob, Pace
 
 
 def start_frame_routing(
@@ -24,7 +24,7 @@ def start_frame_routing(
     job = LiveJob(spark, "frame_routing", output, pace)
     topics = list(wire.TOPICS.values())
     typed = [job.table(topic.table, topic.table_schema) for topic in topics]
-    bad = job.table("bad_frames", schemas.BAD_FRAMES)
+    bad = job.table("bad_frames", schemas.BAD_FRAMES, **REJECTS)
 
     def write(arrived: DataFrame, revision: int) -> None:
         writers = read_table(spark, writer_schemas, schemas.WRITER_SCHEMAS)
@@ -50,16 +50,23 @@ def _without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def start_frame_export(
-    spark: SparkSession, records: str, output: str, topic: str, schema_id: int | None = None, pace: Pace = LIVE
+    spark: SparkSession,
+    records: str,
+    output: str,
+    topic: str,
+    schema_id: int | None = None,
+    key: str | None = None,
+    pace: Pace = LIVE,
 ) -> LiveJob:
     """Follow a typed log, such as live sales, orders or word counts, and append it to ``frames``.
 
-    What the topic's schema cannot hold goes to ``unencodable_records``.
+    What the topic's schema cannot hold goes to ``unencodable_records``. Choose ``shop_id`` as the ``key`` of sales
+    that must keep their order in a partitioned topic.
     """
-    wanted = wire.topic_named(topic)
+    wanted = wire.topic_named(topic, key)
     job = LiveJob(spark, "frame_export", output, pace)
     frames = job.table("frames", schemas.FRAMES)
-    refused = job.table("unencodable_records", f"{wanted.log_schema}, reason string")
+    refused = job.table("unencodable_records", f"{wanted.log_schema}, reason string", **REJECTS)
 
     def write(arrived: DataFrame, revision: int) -> None:
         refused.append(wire.unencodable_records(arrived, wanted), revision)

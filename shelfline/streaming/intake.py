@@ -7,14 +7,14 @@ from shelfline import schemas
 from shelfline.plans.intake import accepted_sales, refused_requests, validate_requests
 from shelfline.plans.resends import drop_resends
 from shelfline.sources.scratch import cached
-from shelfline.streaming.runtime import LIVE, LiveJob, Pace
+from shelfline.streaming.runtime import LIVE, REJECTS, LiveJob, Pace
 
 
 def start_intake(spark: SparkSession, requests: str, output: str, pace: Pace = LIVE) -> LiveJob:
     """Validate arriving JSON requests; append each once, to ``sales`` or to ``refused_requests``."""
     job = LiveJob(spark, "intake", output, pace)
     sales = job.table("sales", schemas.SALES)
-    refused = job.table("refused_requests", schemas.REFUSED_REQUESTS)
+    refused = job.table("refused_requests", schemas.REFUSED_REQUESTS, **REJECTS)
 
     def write(arrived: DataFrame, revision: int) -> None:
         with cached(validate_requests(arrived)) as validated:

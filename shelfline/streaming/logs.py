@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.operators.reductions import latest_per_key
+from shelfline.sources.tables import Table
 from shelfline.streaming.runtime import LIVE, LiveJob, Pace
 
 
@@ -25,11 +26,20 @@ def start_changelog_mirror(spark: SparkSession, changelog: str, output: str, pac
 
 
 def start_watching(
-    spark: SparkSession, log: str, schema: str, output: str, rows: int = 20, pace: Pace = LIVE
+    spark: SparkSession, log: str, schema: str, output: str, preview_rows: int = 0, pace: Pace = LIVE
 ) -> LiveJob:
-    """Print the first ``rows`` of whatever is added to a log, such as lines, counts or dispatched batches.
+    """Print every record that is added to a log, such as lines, counts or dispatched batches, as a line of JSON.
 
-    ``schema`` lists the columns to show. ``output`` only holds the checkpoint.
+    ``schema`` lists the columns to show. The executors print to text files in the folder ``watched``. The console
+    can show ``preview_rows`` of each micro-batch as well.
     """
     job = LiveJob(spark, "watching", output, pace)
-    return job.start(job.follow("log", log, schema), lambda added, _: added.show(rows, truncate=False))
+    watched = Table(spark, f"{output}/watched", schema, lambda rows, folder: rows.write.json(folder.path))
+    job.tables["watched"] = watched
+
+    def write(added: DataFrame, revision: int) -> None:
+        watched.append(added, revision)
+        if preview_rows:
+            added.show(preview_rows, truncate=False)
+
+    return job.start(job.follow("log", log, schema), write)

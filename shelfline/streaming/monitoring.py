@@ -1,91 +1,29 @@
-"""Watch over live jobs and record how they are doing."""
+"""Watch over live jobs and report how they are doing."""
 
-from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import ExitStack
 from threading import Event
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from shelfline.sources.tables import Table, read_table
-from shelfline.streaming.runtime import LiveJob, revision_of
+from shelfline.streaming.journal import ENTRIES
+from shelfline.streaming.runtime import LiveJob
 
-METRICS = (
-    "job string, batch_id bigint, started_at timestamp_ntz, duration_ms bigint, records_per_second double, "
-    "backlog_records bigint, record_count bigint, rejected_count bigint, order_count bigint, batch_count bigint"
-)
-
-_COUNTS = ["record_count", "rejected_count", "order_count", "batch_count"]
-
-# What the rows that a micro-batch added to a table of this name count as.
-_COUNTED_TABLES = {
-    "refused_requests": ["count(*) AS rejected_count"],
-    "unmatched_sales": ["count(*) AS rejected_count"],
-    "bad_frames": ["count(*) AS rejected_count"],
-    "orders": ["count(*) AS order_count"],
-    "dispatches": ["zeroifnull(sum(size(lines))) AS order_count", "count_if(page_no = 1) AS batch_count"],
-}
-
-
-class Monitor:
-    """Appends one row per finished micro-batch of the jobs to the table ``metrics`` in ``output``.
-
-    Micro-batches that finish just before the application is killed go unrecorded.
-    """
-
-    def __init__(self, spark: SparkSession, output: str):
-        self.table = Table(spark, f"{output}/metrics", METRICS)
-        self._recorded: dict[str, int] = {}
-
-    def record(self, jobs: Sequence[LiveJob]) -> None:
-        """Record the micro-batches finished since the last call. Spark remembers the last hundred."""
-        rows = [
-            _measure(job, progress)
-            for job in jobs
-            for progress in job.query.recentProgress
-            if "addBatch" in progress.durationMs and progress.batchId > self._recorded.get(job.name, -1)
-        ]
-        if rows:
-            measured = self.table.spark.createDataFrame(pd.DataFrame(rows)).coalesce(1)
-            self.table.append(measured.withColumn("started_at", F.col("started_at").cast("timestamp_ntz")))
-            self._recorded |= {row["job"]: row["batch_id"] for row in rows}
-
-
-def _measure(job: LiveJob, progress: StreamingQueryProgress) -> dict:
-    """The backlog is what the job's logs hold, now, beyond the last position that the micro-batch read."""
-    counts = Counter(dict.fromkeys(["backlog_records", *_COUNTS], 0))
-    for name, log in job.sources.items():
-        seen = progress.observedMetrics.get(name)
-        if seen and seen["records"]:
-            counts["record_count"] += seen["records"]
-            counts["backlog_records"] += log.read().where(F.col(log.schema.names[0]) > seen["position"]).count()
-    for name in job.tables.keys() & _COUNTED_TABLES.keys():
-        added = job.tables[name].added_in(revision_of(progress.batchId))
-        counts.update(added.selectExpr(*_COUNTED_TABLES[name]).first().asDict())
-    return {
-        "job": job.name,
-        "batch_id": progress.batchId,
-        "started_at": progress.timestamp,
-        "duration_ms": progress.batchDuration,
-        "records_per_second": 1000 * counts["record_count"] / max(progress.batchDuration, 1),
-        **counts,
-    }
+_KINDS = ["record", "rejected", "order", "batch"]
 
 
 def job_metrics(spark: SparkSession, output: str) -> DataFrame:
-    """The recorded metrics, with each job's record, order and batch counters as they rose."""
-    so_far = Window.partitionBy("job").orderBy("batch_id")
-    counters = {f"{kind}_counter": F.sum(f"{kind}_count").over(so_far) for kind in ("record", "order", "batch")}
-    return read_table(spark, f"{output}/metrics", METRICS).withColumns(counters)
+    """One row per micro-batch of the jobs in a folder, with each job's counters as they rose. Safe while they run."""
+    entries = spark.read.schema(ENTRIES).json(f"{output}/metrics").fillna(0, [f"{kind}_count" for kind in _KINDS])
+    so_far = Window.partitionBy("job").orderBy("revision")
+    counters = {f"{kind}_counter": F.sum(f"{kind}_count").over(so_far) for kind in _KINDS}
+    throughput = F.expr("1000 * record_count / duration_ms")
+    return entries.withColumns({"records_per_second": throughput, **counters}).drop("revision")
 
 
-def supervise(
-    jobs: Sequence[LiveJob], until: Event | None = None, monitor: Monitor | None = None, poll_seconds: float = 5
-) -> None:
+def supervise(jobs: Sequence[LiveJob], until: Event | None = None, poll_seconds: float = 5) -> None:
     """Keep jobs running until the event is set, or without one until they are drained in the given order.
 
     All jobs are stopped at the end, and at once if one of them fails.
@@ -99,8 +37,6 @@ def supervise(
         is_over = False
         while not is_over:
             is_over = bool(wait([ending], poll_seconds).done)
-            if monitor:
-                monitor.record(jobs)
             for job in jobs:
                 if failure := job.query.exception():
                     raise failure

@@ -1,25 +1,30 @@
 """Take arriving sales off stock and publish restock orders.
 
 The stock table itself is the state. Per-key streaming state would send all sales of a hot product to one
-task; here each micro-batch goes through the batch replay, which slices such products.
+task; here each micro-batch goes through the batch replay, which slices such products. The table is
+bucketed by shop, so a micro-batch reads only the buckets of its own shops.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.operators.reductions import latest_per_key
 from shelfline.plans import replenishment as rule
 from shelfline.plans.replenishment import REFILL_FACTOR
 from shelfline.plans.stock import stock_by_pair
 from shelfline.plans.stock_edits import replay_with_edits
 from shelfline.schemas import PAIR
 from shelfline.sources.scratch import cached
-from shelfline.sources.tables import read_table
-from shelfline.streaming.runtime import LIVE, LiveJob, Pace, apart, together
+from shelfline.sources.tables import KeyedTable, read_table, shop_buckets
+from shelfline.streaming.runtime import LIVE, ORDERS, REJECTS, LiveJob, Pace, apart, together
 
 _LIVE_STOCK = f"{schemas.STOCK}, last_seq bigint"
-_PAIR_LEVELS = "shop_id bigint, product_id bigint, stock_rows bigint, in_stock bigint, delivery_threshold int"
+
+
+def _stock_table(job: LiveJob, opening: str) -> KeyedTable:
+    levels = job.keyed_table("stock", _LIVE_STOCK, [*PAIR, "id"], shop_buckets(job.spark))
+    levels.seed(read_table(job.spark, opening, schemas.STOCK).withColumn("last_seq", F.lit(None)))
+    return levels
 
 
 def start_replenishment(
@@ -36,12 +41,12 @@ def start_replenishment(
     ``orders`` and ``unmatched_sales``.
     """
     job = LiveJob(spark, "replenishment", output, pace)
-    orders = job.table("orders", schemas.ORDERS)
-    unmatched = job.table("unmatched_sales", schemas.UNMATCHED_SALES)
-    levels = job.keyed_table("stock", _LIVE_STOCK, ["id"])
-    levels.seed(read_table(spark, stock, schemas.STOCK).withColumn("last_seq", F.lit(None)))
+    orders = job.table("orders", schemas.ORDERS, **ORDERS)
+    unmatched = job.table("unmatched_sales", schemas.UNMATCHED_SALES, **REJECTS)
+    levels = _stock_table(job, stock)
 
     def write(arrived: DataFrame, revision: int) -> None:
+        arrived = job.in_order("sales", arrived, revision)
         opening = levels.read(before=revision, matching=arrived.select(PAIR))
         with cached(opening), cached(rule.replay(arrived, opening, refill_factor)) as replayed:
             unmatched.append(rule.unmatched_sales(replayed), revision)
@@ -70,34 +75,41 @@ def start_replenishment_with_edits(
     """Run replenishment while stock corrections and threshold changes arrive on a second stream.
 
     An edit that is ahead of the sales waits in ``waiting_edits`` until they reach its ``after_seq``. One
-    that is behind acts before the next sale; orders already published stand. Keeps ``stock_levels`` per shop
-    and product, and appends to ``orders`` and ``unmatched_sales``.
+    that is behind acts before the next sale; orders already published stand. Keeps the same tables as
+    replenishment without edits; a stock row that an edit creates has no ``id``.
     """
     job = LiveJob(spark, "replenishment_with_edits", output, pace)
-    orders = job.table("orders", f"{schemas.ORDERS}, delivery_threshold int")
-    unmatched = job.table("unmatched_sales", schemas.UNMATCHED_SALES)
+    orders = job.table("orders", f"{schemas.ORDERS}, delivery_threshold int", **ORDERS)
+    unmatched = job.table("unmatched_sales", schemas.UNMATCHED_SALES, **REJECTS)
     waiting = job.table("waiting_edits", schemas.STOCK_EDITS)
-    levels = job.keyed_table("stock_levels", _PAIR_LEVELS, PAIR)
-    levels.seed(stock_by_pair(read_table(spark, stock, schemas.STOCK)))
+    levels = _stock_table(job, stock)
 
     def write(arrived: DataFrame, revision: int) -> None:
         new_sales, new_edits = apart(arrived)
-        reached = new_sales.agg(F.greatest(F.max("seq"), F.lit(waiting.position(before=revision)))).first()[0]
+        new_sales = job.in_order("sales", new_sales, revision)
+        reached = job.reached("sales", revision)
         known_edits = waiting.read(before=revision).unionByName(new_edits)
         is_due = F.coalesce(F.col("after_seq") <= F.lit(reached), F.lit(False))
         due = known_edits.where(is_due)
         opening = levels.read(before=revision, matching=new_sales.select(PAIR).union(due.select(PAIR)))
-        with cached(opening), cached(replay_with_edits(new_sales, opening, due, refill_factor)) as replayed:
+        by_pair = stock_by_pair(opening)
+        with cached(opening), cached(replay_with_edits(new_sales, by_pair, due, refill_factor)) as replayed:
             unmatched.append(rule.unmatched_sales(replayed.where("NOT is_edit")), revision)
             orders.append(rule.restock_orders(replayed, "delivery_threshold"), revision)
-            levels.upsert(_closing_levels(replayed), revision, deleted=F.col("stock_rows") == 0)
-        waiting.replace(known_edits.where(~is_due), revision, position=reached)
+            levels.upsert(_closing_stock(opening, replayed), revision, deleted=F.col("stock_rows") == 0)
+        waiting.replace(known_edits.where(~is_due), revision)
 
     sale_stream = job.follow("sales", sales, schemas.SALES)
-    edit_stream = job.follow("edits", edits, schemas.STOCK_EDITS)
+    edit_stream = job.follow("edits", edits, schemas.STOCK_EDITS, paced=False)
     return job.start(together(sale=sale_stream, edit=edit_stream), write)
 
 
-def _closing_levels(replayed: DataFrame) -> DataFrame:
-    after = ["stock_rows", "stock_after AS in_stock", "delivery_threshold"]
-    return latest_per_key(replayed.selectExpr(*PAIR, *after, "(seq, is_edit, edit_id) AS turn"), PAIR, "turn")
+def _closing_stock(opening: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The rows that sales and edits have touched. Those that end up absent have no ``stock_rows``."""
+    after = {"stock_rows": "stock_rows", "in_stock": "stock_after", "delivery_threshold": "delivery_threshold"}
+    closing = replayed.groupBy(PAIR).agg(
+        *(F.expr(f"max_by({value}, (seq, is_edit, edit_id)) AS {name}") for name, value in after.items()),
+        F.expr("max(seq) FILTER (WHERE NOT is_edit AND stock_rows = 1) AS sold_seq"),
+    )
+    identified = closing.where("stock_rows <= 1").join(opening.select(*PAIR, "id", "last_seq"), PAIR, "left")
+    return identified.withColumn("last_seq", F.coalesce("sold_seq", "last_seq"))

@@ -1,19 +1,24 @@
 """What all live jobs share: following logs, checkpoints, and writing each micro-batch exactly once."""
 
+import json
 import time
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import reduce
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfline.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from shelfline.sources.folders import Folder
-from shelfline.sources.scratch import cached
-from shelfline.sources.tables import KeyedTable, Table
+from shelfline.sources.scratch import cached, scratch_scope
+from shelfline.sources.tables import KeyedTable, Revision, Table
+from shelfline.streaming.journal import Journal
 
 # State lives on disk, as it grows with the data. The session's own settings win over these.
 _STATE_STORE = {
@@ -23,6 +28,11 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 0.05
+_LANDED_AT = "unix_micros(_metadata.file_modification_time)"
+
+# Tables whose rows count in the metrics.
+REJECTS = {"rejected_count": "count(*)"}
+ORDERS = {"order_count": "count(*)"}
 
 
 @dataclass(frozen=True)
@@ -31,11 +41,15 @@ class Pace:
 
     With ``catch_up`` it ends once it has worked off what was there at the start. Limit the files per
     trigger only for a log whose files were written in ``seq`` order, or for a job that needs no order.
+    A job that needs order fails on a record behind its position, unless it may ``quarantine_out_of_order`` ones.
+    To ``measure_backlog``, each micro-batch also reads the footers of the files that are still waiting.
     """
 
     catch_up: bool = False
     trigger_seconds: float = 0
     max_files_per_trigger: int | None = None
+    quarantine_out_of_order: bool = False
+    measure_backlog: bool = False
 
 
 LIVE = Pace()
@@ -76,23 +90,68 @@ class LiveJob:
         self.name = name
         self.output = output
         self.pace = pace
+        self.checkpoint = Folder(spark, _checkpoint_of(output, name))
+        self.journal = Journal(Folder(spark, output), name)
         self.sources: dict[str, Table] = {}
         self.tables: dict[str, Table] = {}
+        self._started = Event()
         self._stopping = Event()
         self._at_rest = Event()
 
-    def follow(self, name: str, path: str, schema: str) -> DataFrame:
-        """Read a log as a stream. Progress reports show its ``records`` and last ``position`` under ``name``."""
+    def follow(self, name: str, path: str, schema: str, paced: bool = True) -> DataFrame:
+        """Read a log as a stream. Progress reports show its ``records`` and last ``position`` under ``name``.
+
+        A log that is not ``paced`` is taken as fast as it arrives, whatever the limit on files per trigger.
+        """
         log = self.sources[name] = Table(self.spark, path, schema).checked()
-        seen = F.count("*").alias("records"), F.max(log.schema.names[0]).alias("position")
-        return log.follow(self.pace.max_files_per_trigger).observe(name, *seen)
+        position = F.col(log.schema.names[0]).cast("string").try_cast("long")
+        stream = log.follow(self.pace.max_files_per_trigger if paced else None)
+        observed = stream.withColumn("_landed_at", F.expr(_LANDED_AT)).observe(
+            name,
+            F.count("*").alias("records"),
+            F.min(position).alias("first_position"),
+            F.max(position).alias("position"),
+            F.max("_landed_at").alias("landed_at"),
+        )
+        return observed.drop("_landed_at")
+
+    def seen(self, name: str) -> dict[str, int | None]:
+        """What the micro-batch under way has read from a log, once its rows have been computed.
+
+        Progress reports show the same, but only after the micro-batch, when a failure could lose them.
+        """
+        self._started.wait()
+        observed = self.query._jsq.streamingQuery().lastExecution().observedMetrics().get(name)
+        return json.loads(observed.get().json()) if observed.isDefined() else {"records": 0, "position": None}
+
+    def reached(self, name: str, revision: int) -> int | None:
+        """The highest position read from a log, in the micro-batch under way or before it."""
+        return max({self.seen(name)["position"], self.journal.positions(revision).get(name)} - {None}, default=None)
 
-    def table(self, name: str, schema: str) -> Table:
-        self.tables[name] = Table(self.spark, f"{self.output}/{name}", schema)
+    def in_order(self, name: str, arrived: DataFrame, revision: int) -> DataFrame:
+        """The records that ``arrived`` from a log which must grow in ``seq`` order.
+
+        Any that are not beyond the earlier micro-batches fail the job, or go to the table ``out_of_order_<name>``.
+        """
+        reached, seen = self.journal.positions(revision).get(name), self.seen(name)
+        if reached is None or not seen["records"] or seen["first_position"] > reached:
+            return arrived
+        if not self.pace.quarantine_out_of_order:
+            raise ValueError(
+                f"{name} arrive out of order: position {seen['first_position']} comes after {reached}. "
+                "Replay the log into a new folder, or restart with quarantine_out_of_order."
+            )
+        behind = arrived.where(F.col("seq") <= reached).withColumn("reason", F.lit("behind_log_position"))
+        self.table(f"out_of_order_{name}", behind.schema, **REJECTS).append(behind, revision)
+        return arrived.where(F.col("seq") > reached)
+
+    def table(self, name: str, schema: str | StructType, **totals: str) -> Table:
+        """A table in the output folder. Its ``totals`` go into the job's metrics."""
+        self.tables[name] = Table(self.spark, f"{self.output}/{name}", schema, **totals)
         return self.tables[name]
 
-    def keyed_table(self, name: str, schema: str, key: list[str]) -> KeyedTable:
-        table = self.tables[name] = KeyedTable(self.spark, f"{self.output}/{name}", schema, key)
+    def keyed_table(self, name: str, schema: str, key: list[str], bucket: str = "0") -> KeyedTable:
+        table = self.tables[name] = KeyedTable(self.spark, f"{self.output}/{name}", schema, key, bucket)
         return table
 
     def start(
@@ -108,27 +167,30 @@ class LiveJob:
         read its tables as they were before that number, and write under it. Unless it makes a ``single_pass``
         over the rows, they are cached for it and it is spared empty micro-batches.
         """
-        checkpoint = _checkpoint_of(self.output, self.name)
-        may_be_replay = Folder(self.spark, checkpoint).exists()
+        may_be_replay = (self.checkpoint / "offsets").exists()
         self._claim_tables(is_resuming=may_be_replay)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             nonlocal may_be_replay
-            if single_pass and not may_be_replay:
-                write(batch, revision_of(batch_id))
-            else:
-                # Counting runs every partition, which saves Spark's state even if a replay skips all writes.
-                with cached(batch):
-                    if batch.count():
-                        write(batch, revision_of(batch_id))
+            revision, started_at = self.journal.first_revision + revision_of(batch_id), datetime.now(timezone.utc)
+            with scratch_scope():
+                if single_pass and not may_be_replay:
+                    write(batch, revision)
+                else:
+                    # Counting runs every partition, which saves Spark's state even if a replay skips all writes.
+                    with cached(batch):
+                        if batch.count():
+                            write(batch, revision)
+            self._record(batch_id, revision, started_at)
             may_be_replay = False
             while self._stopping.is_set() and self.query.isActive:
                 self._at_rest.set()
                 time.sleep(_POLL_SECONDS)
 
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint.path)
         with configured(self.spark, self._settings()):
             self.query = writer.foreachBatch(write_batch).trigger(**self._trigger()).start()
+        self._started.set()
         return self
 
     def drain(self) -> None:
@@ -153,6 +215,29 @@ class LiveJob:
             self.stop()
         return self.tables
 
+    def _record(self, batch_id: int, revision: int, started_at: datetime) -> None:
+        read = {name: seen for name in self.sources if (seen := self.seen(name))["records"]}
+        counts = Counter(record_count=sum(seen["records"] for seen in read.values()))
+        for table in self.tables.values():
+            notes = table.notes_of(Revision(revision, is_whole=False)) if table.totals else {}
+            counts.update({name: notes.get(name, 0) for name in table.totals})
+        if counts.total():
+            self.journal.record(
+                revision,
+                {name: seen["position"] for name, seen in read.items() if seen["position"] is not None},
+                batch_id=batch_id,
+                started_at=started_at.replace(tzinfo=None).isoformat(timespec="milliseconds"),
+                duration_ms=max(1, round(1000 * (datetime.now(timezone.utc) - started_at).total_seconds())),
+                backlog_records=sum(map(self._backlog, read, read.values())) if self.pace.measure_backlog else None,
+                **counts,
+            )
+
+    def _backlog(self, name: str, seen: Mapping[str, int]) -> int:
+        """A stream takes files by their age. Spark prunes by it too, and counts the rest from their footers."""
+        log = self.sources[name]
+        files = self.spark.read.schema(log.schema).option("recursiveFileLookup", True).parquet(log.folder.path)
+        return files.where(F.expr(_LANDED_AT) > seen["landed_at"]).count()
+
     def _settings(self) -> dict[str, str]:
         """What the query runs with beyond the session's settings, which it copies when it starts."""
         unset = {name: value for name, value in _STATE_STORE.items() if not self.spark.conf.get(name, None)}
@@ -166,6 +251,8 @@ class LiveJob:
     def _claim_tables(self, is_resuming: bool) -> None:
         """Without its checkpoint a job would number from the start, and take old writes for its own."""
         for table in self.tables.values():
-            if not is_resuming and any(each.number or not each.is_whole for each in table.revisions()):
+            written = (each for each in table.revisions() if each.number or not each.is_whole)
+            if not is_resuming and any(each.number >= self.journal.first_revision for each in written):
                 raise ValueError(f"{table.folder.path} holds rows that {self.name} has no checkpoint for")
             table.folder.create()
+        self.journal.folder.create()

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shelfline import schemas
 from shelfline.functions.times import from_epoch_millis
-from shelfline.plans.dispatch import PERIOD_SECONDS, batch_records, dispatch_totals
+from shelfline.plans.dispatch import PERIOD_SECONDS, TOTALS, batch_records, dispatch_totals
 from shelfline.session import shuffle_partitions
 from shelfline.streaming.runtime import LIVE, LiveJob, Pace, read_state
 
@@ -76,14 +77,14 @@ def start_timer_dispatch(
     """
     # Timers are checked once per trigger, so by default triggers fall on the ticks.
     trigger_seconds = pace.trigger_seconds or math.gcd(period_seconds, 10)
-    job = _TimedJob(spark, _JOB, output, Pace(False, trigger_seconds, pace.max_files_per_trigger))
-    dispatches = job.table("dispatches", schemas.DISPATCHES)
+    job = _TimedJob(spark, _JOB, output, replace(pace, catch_up=False, trigger_seconds=trigger_seconds))
+    dispatches = job.table("dispatches", schemas.DISPATCHES, **TOTALS)
     counts = job.table("dispatch_counts", _COUNTS)
     period_ms = 1000 * period_seconds
 
     def write(released: DataFrame, revision: int) -> None:
         in_period = released.withColumn("period_start", from_epoch_millis(F.col("due_ms") - period_ms))
-        dispatches.append(batch_records(in_period), revision)
+        dispatches.append(batch_records(in_period, period_seconds), revision)
         if on_dispatch and not counts.has_added(revision):
             on_dispatch(dispatches.added_in(revision))
         counts.append(dispatch_totals(dispatches.added_in(revision)), revision)

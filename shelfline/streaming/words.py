@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
+from shelfline.functions.text import words
 from shelfline.functions.times import as_utc
 from shelfline.operators.reductions import compact
 from shelfline.plans.words import daily_top_words, word_counts
 from shelfline.sources.scratch import cached
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import Table, next_number, read_note, read_table
 from shelfline.streaming.runtime import LIVE, LiveJob, Pace, read_state
 
 _COUNTER = "word_counts"
@@ -26,15 +27,64 @@ def start_word_counts(spark: SparkSession, lines: str, output: str, pace: Pace =
     """
     job = LiveJob(spark, _COUNTER, output, pace)
     changelog = job.table("changelog", schemas.COUNT_CHANGELOG)
+    return _publish_counts(job, word_counts(job.follow("lines", lines, schemas.TEXT_LINES), "line"), changelog)
+
+
+def start_restored_word_counts(
+    spark: SparkSession, lines: str, changelog: str, output: str, pace: Pace = LIVE
+) -> LiveJob:
+    """Restart a word counter that has lost its state from its ``changelog``, and go on publishing to that.
+
+    Plain Parquet files cannot be appended to, so they are copied to ``changelog`` in the output folder and continued
+    there. Lines up to the position that the changelog has noted for this very log are not counted again. Once
+    restored, the job resumes like any other.
+    """
+    job = LiveJob(spark, _COUNTER, output, pace)
+    log = Table(spark, changelog, schemas.COUNT_CHANGELOG).checked()
+    if not log.revisions():
+        files, log = log, Table(spark, f"{output}/changelog", schemas.COUNT_CHANGELOG)
+        log.replace(files.read(), 0)
+    job.tables["changelog"] = log
+
+    # The restored counts lie with the checkpoint, so that whatever loses the one loses the other.
+    restored = Table(spark, (job.checkpoint / "restored").path, "word string, word_count bigint")
+    if not restored.revisions():
+        if (job.checkpoint / "offsets").exists():
+            raise ValueError(f"the counter in {output} still has its state; start it as it is, or choose a new folder")
+        origin = {
+            "first_revision": max([next_number(log.folder), *job.journal.revisions()]),
+            "last_seq": log.read().selectExpr("zeroifnull(max(seq))").first()[0],
+        }
+        counts = compact(log.read().drop("ts"), "word", "word_count")
+        restored.append(counts, position=log.note(read_note(lines)), notes=origin.copy)
+    job.journal.first_revision, counted = restored.note("first_revision"), restored.position()
+
+    # They enter the state once, as a second input of the first micro-batch.
+    text = job.follow("lines", lines, schemas.TEXT_LINES)
+    text = text if counted is None else text.where(F.col("seq") > counted)
+    occurrences = text.select(F.explode(words("line")).alias("word"), F.lit(1).alias("added"))
+    both = occurrences.unionByName(restored.follow(), allowMissingColumns=True)
+    totals = both.groupBy("word").agg(F.expr("count(added) AS added"), F.expr("sum(word_count) AS restored"))
+    changed = totals.where("added > 0").selectExpr("word", "added + zeroifnull(restored) AS count")
+    return _publish_counts(job, changed, log, restored.note("last_seq"))
+
+
+def _publish_counts(job: LiveJob, counts: DataFrame, changelog: Table, after_seq: int = 0) -> LiveJob:
+    counter = job.journal.first_revision
+    for last in changelog.revisions()[-1:]:
+        if last.number >= counter and changelog.notes_of(last).get("counter") != counter:
+            raise ValueError(f"another counter has continued {changelog.folder.path}; restore from it in a new folder")
 
     def write(changed: DataFrame, revision: int) -> None:
+        def notes() -> dict[str, int | None]:
+            lines = job.sources["lines"].folder.path
+            return {"counter": counter, read_note(lines): job.reached("lines", revision)}
+
         now = as_utc(F.current_timestamp())
-        records = changed.withColumns({"seq": F.lit(revision), "ts": now, "word_count": F.col("count")})
-        changelog.append(records, revision)
+        records = changed.withColumns({"seq": F.lit(after_seq + revision), "ts": now, "word_count": F.col("count")})
+        changelog.append(records, revision, notes=notes)
 
-    counts = word_counts(job.follow("lines", lines, schemas.TEXT_LINES), "line")
-    published = counts.observe("published", F.count("*").alias("records"))
-    return job.start(published, write, "update", single_pass=True)
+    return job.start(counts.observe("published", F.count("*").alias("records")), write, "update", single_pass=True)
 
 
 def published_word_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -45,7 +95,10 @@ def published_word_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def counter_state(spark: SparkSession, output: str) -> DataFrame:
     """The counts in the running counter's own state. Safe while the job runs."""
-    return read_state(spark, output, _COUNTER).select("key.word", "value.count")
+    state = read_state(spark, output, _COUNTER).select("key.word", "value.*")
+    # A restored counter keeps the sum that it started from next to its own count.
+    restored = F.zeroifnull("sum") if "sum" in state.columns else F.lit(0)
+    return state.select("word", (F.col("count") + restored).alias("count"))
 
 
 def start_daily_top_words(

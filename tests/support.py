@@ -13,9 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfline.sources.dataset import TABLES
 from shelfline.sources.folders import Folder
+from shelfline.sources.tables import Table
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -58,12 +60,20 @@ def assert_same_rows(frame: DataFrame, expected) -> None:
         assert len(found) == len(wanted) and all(map(_agree, found, wanted)), f"{found} instead of {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str, widened: tuple[str, ...] = ()) -> None:
+    """Compare names, types and values. Stored tables hold the ``widened`` columns in 64 bits instead of 32."""
     expected = run_sql(statement, data_dir)
-    assert frame.columns == expected.column_names
+    stated = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    types = [(each.name, "bigint" if each.name in widened else each.dataType.simpleString()) for each in stated]
+    assert frame.dtypes == types, f"{frame.dtypes} instead of {types}"
     assert_same_rows(frame, _tuples(expected))
 
 
+def send(table: Table, *rows: tuple) -> None:
+    """Append rows to a log, as one file."""
+    table.append(table.spark.createDataFrame(list(rows), table.schema).coalesce(1))
+
+
 class Feed:
     """Hands a table over to a landing folder in parts, by default in the order of its first column."""
 

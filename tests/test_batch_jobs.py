@@ -56,7 +56,7 @@ def test_an_interrupted_catch_up_is_repeated_exactly_although_the_log_has_grown(
     for _ in range(3):
         tables = catch_up(*arguments)
     assert_matches_sql(tables["orders"].withColumnRenamed("id", "order_id"), RESTOCK_ORDERS_SQL, odd_data)
-    assert_matches_sql(tables["stock"], CLOSING_STOCK_SQL, odd_data)
+    assert_matches_sql(tables["stock"], CLOSING_STOCK_SQL, odd_data, ("in_stock",))
     assert_matches_sql(tables["unmatched_sales"].drop("ts", "price"), UNMATCHED_SALES_SQL, odd_data)
     assert rows_of(tables["run_totals"].select("run_no").distinct()) == [(1,), (2,), (3,)]
 
@@ -68,7 +68,7 @@ def test_closing_the_stock_survives_a_failure_and_a_rerun(spark, odd_data, outpu
     opening = load(spark, odd_data, "warehouse_stock")
     assert rows_of(read_table(spark, f"{output}/stock", schemas.STOCK)) == rows_of(opening)
     close_stock(spark, *inputs, output)
-    assert_matches_sql(close_stock(spark, *inputs, output)["stock"], CLOSING_STOCK_SQL, odd_data)
+    assert_matches_sql(close_stock(spark, *inputs, output)["stock"], CLOSING_STOCK_SQL, odd_data, ("in_stock",))
 
 
 def test_checking_a_keyed_table_sees_only_its_current_rows(spark, odd_data, output):
@@ -108,11 +108,11 @@ def test_edits_that_cannot_be_applied_are_quarantined(spark, sliced, odd_data, o
         pair = edit["shop_id"], edit["product_id"]
         creates = edit["op"] == "upsert" and None not in (edit["in_stock"], edit["delivery_threshold"])
         if pairs.count(pair) > 1:
-            refused.append((edit["edit_id"], "ambiguous_pair"))
+            refused.append((edit["edit_id"], "ambiguous_stock_row"))
         elif edit["op"] not in ("upsert", "delete"):
             refused.append((edit["edit_id"], "unknown_op"))
         elif pair not in present and not creates:
-            refused.append((edit["edit_id"], "absent_pair"))
+            refused.append((edit["edit_id"], "nothing_to_delete" if edit["op"] == "delete" else "incomplete_insert"))
         else:
             present = present - {pair} if edit["op"] == "delete" else present | {pair}
     assert rows_of(tables["refused_edits"], "edit_id", "reason") == refused
@@ -143,6 +143,8 @@ def test_every_batch_is_exported_or_quarantined_once(spark, odd_data, output):
     handled = tables["frames"].select("seq").union(tables["unencodable_records"].select("seq"))
     assert tables["unencodable_records"].count() > 0
     assert rows_of(handled) == rows_of(load(spark, odd_data, "batch_log"), "seq")
+    with pytest.raises(ValueError, match="contradicts"):
+        encode_topic(spark, *locate(odd_data, "batch_log"), output, "delivery-batch", schema_id=99)
 
 
 def test_a_backfilled_log_streams_in_offset_order(spark, odd_data, tmp_path, output):

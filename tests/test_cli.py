@@ -42,7 +42,7 @@ def test_an_unknown_topic_is_refused(run, output):
 
 
 def test_a_live_job_and_its_view(run, odd_data, output, capfd):
-    run("start-word-counts", "--lines", *locate(odd_data, "text_lines"), "--output", output, "--catch-up", "--metrics")
+    run("start-word-counts", "--lines", *locate(odd_data, "text_lines"), "--output", output, "--catch-up")
     run("published-word-counts", "--output", output, "--rows", "1000")
     run("job-metrics", "--output", output)
     printed = capfd.readouterr().out

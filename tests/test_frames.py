@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.functions.avro_decoding import decode_avro
+from shelfline.jobs.frames import migrate_archive
 from shelfline.plans import frames as wire
 from shelfline.queries import frames as queries
-from shelfline.sources.dataset import load
+from shelfline.sources.dataset import load, locate
 from tests import made_up, plain
 from tests.support import assert_same_rows, rows_of
 
@@ -118,6 +119,48 @@ def test_encoding_batches(spark, any_data):
     assert rows_of(queries.encode_batch_frames(spark, any_data)) == expected
 
 
+def test_migrating_the_archive(spark, any_data, archive):
+    expected = []
+    for row in (row for row in archive if row["topic"] in wire.TOPICS):
+        topic, kept = wire.TOPICS[row["topic"]], [row[name] for name in ("topic", "seq", "ts", "record_key")]
+        values = [(row["record"] or {}).get(field.wire_name) for field in topic.fields]
+        if row["frame"] is None:
+            expected.append((*kept, None, None))
+        elif None not in values:
+            expected.append((*kept, row["schema_id"], _frame_hex(topic.schema_id, values)))
+    assert_same_rows(queries.frame_archive_migration(spark, any_data), expected)
+
+
+def test_every_frame_is_migrated_or_quarantined_once(spark, odd_data, output):
+    for _ in range(2):
+        tables = migrate_archive(spark, *locate(odd_data, "frame_archive", "writer_schemas"), output)
+    handled = tables["frames"].select("topic", "seq").union(tables["bad_frames"].select("topic", "seq"))
+    assert rows_of(handled) == rows_of(load(spark, odd_data, "frame_archive").select("topic", "seq").distinct())
+
+
+def test_only_an_absent_field_takes_its_default(spark):
+    writer = json.dumps(plain.record_schema("Batch", id=["null", "string"]))
+    writers = spark.createDataFrame([(1, "delivery-batch", 1, writer)], schemas.WRITER_SCHEMAS)
+    rows = [(n, "delivery-batch", None, None, b"\0\0\0\0\1" + body) for n, body in enumerate([b"\0", b"\2\2a"])]
+    decoded = wire.decode_frames(spark.createDataFrame(rows, schemas.FRAMES), writers, [wire.BATCHES])
+    assert rows_of(wire.typed_records(decoded, wire.BATCHES)) == [(1, None, None, "a", -1, [])]
+    assert rows_of(wire.bad_frames(decoded, [wire.BATCHES]), "seq", "reason") == [(0, "missing_field")]
+
+
+def test_dispatched_batches_are_published_as_frames(spark, any_data):
+    batches = {}
+    for order in plain.read(any_data, "delivery_log"):
+        start = order["ts"].replace(minute=order["ts"].minute // 5 * 5, second=0, microsecond=0)
+        line = {"productId": order["product_id"], "quantity": order["quantity"]}
+        batches.setdefault((order["shop_id"], start), []).append(line)
+    found = rows_of(queries.dispatch_to_batch_frames(spark, any_data))
+    assert [row[:2] for row in found] == sorted(batches) and len({row[2] for row in found}) == len(found)
+    for shop_id, start, batch_id, line_count, key, head, tail in found:
+        assert (line_count, key) == (len(batches[shop_id, start]), shop_id.to_bytes(8, signed=True).hex())
+        assert head == "000000001f" + plain.avro("string", batch_id).hex()
+        assert head + tail == _frame_hex(31, [batch_id, shop_id, batches[shop_id, start]])
+
+
 @pytest.mark.parametrize(
     ("topic", "record", "body"),
     [

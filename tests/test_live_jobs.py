@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline import schemas
+from shelfline.operators.reductions import compact
 from shelfline.plans import frames as wire
 from shelfline.plans.dispatch import unpack
 from shelfline.queries import dispatch as dispatch_sql
@@ -24,7 +25,7 @@ from shelfline.streaming.connectors import start_text_landing
 from shelfline.streaming.frames import start_frame_export, start_frame_routing
 from shelfline.streaming.runtime import CATCH_UP, LiveJob, Pace, revision_of
 from tests import plain
-from tests.support import Feed, assert_consecutive_batches, assert_matches_sql, crashing_at, rows_of, run_sql
+from tests.support import Feed, assert_consecutive_batches, assert_matches_sql, crashing_at, rows_of, run_sql, send
 
 
 @pytest.fixture
@@ -79,10 +80,10 @@ def test_replenishment(spark, sliced, no_broadcasts, odd_data, feed, output):
     for found, statement in [
         (tables["orders"].withColumnRenamed("id", "order_id"), replenishment_sql.RESTOCK_ORDERS_SQL),
         (tables["unmatched_sales"].drop("ts", "price"), replenishment_sql.UNMATCHED_SALES_SQL),
-        (tables["stock"].drop("last_seq"), replenishment_sql.CLOSING_STOCK_SQL),
         (replenishment.current_stock(spark, output), replenishment_sql.SAVED_STOCK_LEVELS_SQL),
     ]:
         assert_matches_sql(found, statement, odd_data)
+    assert_matches_sql(tables["stock"].drop("last_seq"), replenishment_sql.CLOSING_STOCK_SQL, odd_data, ("in_stock",))
 
 
 def test_edits_that_arrive_early_wait_for_their_sales(spark, odd_data, feed, output):
@@ -97,10 +98,6 @@ def test_edits_that_arrive_early_wait_for_their_sales(spark, odd_data, feed, out
 def test_an_edit_that_arrives_late_is_seen_by_the_next_sale(spark, tmp_path, output):
     inputs = {"sales": schemas.SALES, "stock": schemas.STOCK, "edits": schemas.STOCK_EDITS}
     sales, stock, edits = (Table(spark, str(tmp_path / name), schema) for name, schema in inputs.items())
-
-    def send(table, *rows):
-        table.append(spark.createDataFrame(list(rows), table.schema).coalesce(1))
-
     send(stock, (1, 1, 1, 100, 10))
     send(sales, (5, None, "a", 1, 1, 60, 1.0))
     send(edits)
@@ -108,9 +105,13 @@ def test_an_edit_that_arrives_late_is_seen_by_the_next_sale(spark, tmp_path, out
     job.drain()
     send(edits, (1, None, 0, "upsert", 1, 1, None, 50))
     job.drain()
-    assert rows_of(job.tables["stock_levels"].read(), "in_stock", "delivery_threshold") == [(40, 50)]
+    assert rows_of(job.tables["stock"].read(), "in_stock", "delivery_threshold") == [(40, 50)]
     send(sales, (6, None, "b", 1, 1, 1, 1.0))
+    job.drain()
+    assert rows_of(job.tables["stock"].read()) == [(1, 1, 1, 100, 50, 6)]
+    send(edits, (2, None, 6, "delete", 1, 1, None, None), (3, None, 6, "upsert", 2, 1, 7, 3))
     assert rows_of(job.finish()["orders"].read(), "seq", "quantity") == [(6, 61)]
+    assert rows_of(job.tables["stock"].read()) == [(None, 2, 1, 7, 3, None)]
 
 
 def test_dispatch_by_the_shop_clock(spark, odd_data, feed, output):
@@ -123,7 +124,7 @@ def test_dispatch_by_the_shop_clock(spark, odd_data, feed, output):
         dispatch.close_open_batches(spark, output)
     dispatch.close_open_batches(spark, output)
     lines = unpack(dispatch.close_open_batches(spark, output)["dispatches"]).drop("batch_id")
-    assert_matches_sql(lines, dispatch_sql.BATCH_LINES_BY_SHOP_CLOCK_SQL, odd_data)
+    assert_matches_sql(lines, dispatch_sql.BATCH_LINES_BY_SHOP_CLOCK_SQL, odd_data, ("quantity",))
     assert dispatch.open_batches(spark, output).isEmpty()
 
 
@@ -150,12 +151,13 @@ def test_a_failed_closing_sends_no_batch_twice(spark, odd_data, feed, output):
     assert_consecutive_batches(unpack(records), plain.read(odd_data, "delivery_log"))
 
 
-def test_cumulative_batches(spark, odd_data, feed, output):
+def test_cumulative_batches_survive_compacting_their_changelog_by_shop(spark, odd_data, feed, output):
     orders = feed("delivery_log")
-    start = partial(dispatch.start_cumulative_batches, spark, orders.path, output, page_lines=4)
-    run_in_three_parts(start, "last_pages", orders)
-    lines = unpack(dispatch.published_batches(spark, output)).drop("seq")
-    assert_matches_sql(lines, dispatch_sql.CUMULATIVE_BATCHES_SQL, odd_data)
+    start = partial(dispatch.start_cumulative_batches, spark, orders.path, output)
+    changelog = run_in_three_parts(start, "current_batches", orders).tables["batch_changelog"]
+    changelog.replace(compact(changelog.read(), "shop_id", "line_count"))
+    lines = dispatch.published_batches(spark, output).drop("seq")
+    assert_matches_sql(lines, dispatch_sql.CUMULATIVE_BATCHES_SQL, odd_data, ("quantity",))
 
 
 def test_word_counts(spark, odd_data, feed, output):
@@ -180,6 +182,26 @@ def test_state_is_saved_when_a_batch_was_written_but_not_acknowledged(spark, odd
     assert_matches_sql(words.published_word_counts(spark, output), words_sql.LINE_WORD_COUNTS_SQL, odd_data)
 
 
+def test_a_counter_restored_from_its_changelog_adds_the_old_counts_once(spark, odd_data, feed, output):
+    lines = feed("text_lines")
+    start = partial(words.start_restored_word_counts, spark, lines.path, *locate(odd_data, "count_changelog"), output)
+    changelog = run_in_three_parts(start, "changelog", lines).tables["changelog"]
+    assert load(spark, odd_data, "count_changelog").exceptAll(changelog.read()).isEmpty()
+    for counts in (words.published_word_counts(spark, output), words.counter_state(spark, output)):
+        assert_matches_sql(counts, f"SELECT word, count FROM ({words_sql.RESTORED_WORD_COUNTS_SQL})", odd_data)
+
+
+def test_a_counter_that_lost_its_state_goes_on_in_its_own_changelog(spark, odd_data, feed, tmp_path, output):
+    lines = feed("text_lines", parts=2)
+    lines.send()
+    words.start_word_counts(spark, lines.path, output, CATCH_UP).finish()
+    lines.send()
+    words.start_restored_word_counts(spark, lines.path, f"{output}/changelog", str(tmp_path / "new"), CATCH_UP).finish()
+    assert_matches_sql(words.published_word_counts(spark, output), words_sql.LINE_WORD_COUNTS_SQL, odd_data)
+    with pytest.raises(ValueError, match="another counter"):
+        words.start_word_counts(spark, lines.path, output, CATCH_UP)
+
+
 def test_daily_top_words(spark, odd_data, feed, output):
     lines = feed("text_lines", in_order=False)
     job = run_in_three_parts(partial(words.start_daily_top_words, spark, lines.path, output), "top_words", lines)
@@ -258,8 +280,9 @@ def test_text_files_are_landed_in_order_and_can_be_watched(spark, tmp_path, outp
         landed = start_text_landing(spark, str(folder), output, "line", CATCH_UP).finish()["landed"]
     assert rows_of(landed.read(), "seq", "line") == list(enumerate(lines, start=1))
 
-    logs.start_watching(spark, f"{output}/landed", "line string", output, 100, Pace(True, 0, 1)).finish()
-    assert capfd.readouterr().out.count("|line ") >= len(lines)
+    logs.start_watching(spark, f"{output}/landed", "line string", output, 5, CATCH_UP).finish()
+    assert rows_of(spark.read.json(f"{output}/watched/*")) == sorted(zip(lines))
+    assert "|line " in capfd.readouterr().out
 
 
 def test_a_job_refuses_tables_that_it_has_no_checkpoint_for(spark, odd_data, output):

@@ -23,6 +23,7 @@ CASES = [
     (stock.stock_table_load, stock.LOADED_STOCK_SQL),
     (stock.stock_load_rejects, stock.REFUSED_STOCK_LINES_SQL),
     (stock.stock_edits_merge, stock.MERGED_STOCK_SQL),
+    (stock.stock_edit_rejects, stock.REFUSED_STOCK_EDITS_SQL),
     (stock.threshold_history, stock.THRESHOLD_HISTORY_SQL),
     (replenishment.stock_ledger, replenishment.STOCK_LEDGER_SQL),
     (replenishment.restock_orders, replenishment.RESTOCK_ORDERS_SQL),
@@ -47,6 +48,7 @@ CASES = [
     (words.stream_word_count_state, words.LINE_WORD_COUNTS_SQL),
     (words.word_count_updates, words.WORD_COUNT_UPDATES_SQL),
     (words.word_counts_resume, words.RESUMED_WORD_COUNTS_SQL),
+    (words.stream_word_counts_restore, words.RESTORED_WORD_COUNTS_SQL),
     (words.stream_daily_top_words, words.DAILY_TOP_WORDS_SQL),
     (logs.stream_changelog_upsert, logs.CURRENT_COUNTS_SQL),
     (logs.changelog_compaction, logs.COMPACTED_CHANGELOG_SQL),

@@ -23,6 +23,7 @@ def _with_all_measures(sequence: Sequenced):
     return sequence.running(
         number=sequenced.row_number(),
         total=sequenced.total("value"),
+        checksum=sequenced.checksum("value"),
         greatest=sequenced.greatest("value"),
         least=sequenced.least("value"),
         latest=sequenced.latest("value"),
@@ -37,6 +38,7 @@ def _by_plain_window(rows):
         "*",
         f"row_number() OVER ({order})",
         f"zeroifnull(sum(value) OVER ({order}))",
+        f"zeroifnull(bit_xor(value) OVER ({order}))",
         f"max(value) OVER ({order})",
         f"min(value) OVER ({order})",
         f"last(value, true) OVER ({order})",

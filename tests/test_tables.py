@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime, timezone
+from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
@@ -68,7 +69,20 @@ def test_a_keyed_table_stays_right_through_compaction(spark, output, rows):
         assert rows_of(read_table(spark, output, SCHEMA)) == sorted(expected.items())
     assert rows_of(table.read(matching=rows(0, 1, 0).select("k"))) == [(0, 0), (1, 1)]
     # It has cleared away its own old revisions, but not the one that it found.
-    assert {int(name[:10]) for name in os.listdir(output) if name[0] != "_"} == {0, 4, 5, 6, 7}
+    assert {int(name[:10]) for name in os.listdir(output) if name[0] != "_"} == {0, 5, 6, 7}
+
+
+def test_a_keyed_table_reads_and_folds_only_the_buckets_concerned(spark, output, rows):
+    KeyedTable(spark, output, SCHEMA, ["k"], "k DIV 10").seed(rows(0, 39, 0))
+    table = KeyedTable(spark, output, SCHEMA, ["k"], "k DIV 7", compact_every=1)
+    table.upsert(rows(10, 19, 1), deleted=F.lit(True))
+    table.upsert(rows(21, 21, 2))
+    table.upsert(rows(21, 22, 3))
+    assert rows_of(read_table(spark, output, "v bigint")) == [(0,)] * 28 + [(3,)] * 2
+    files = table.read(matching=rows(21, 25, 0).select("k")).inputFiles()
+    assert {path.split("/")[-2] for path in files} == {"_bucket=2"}
+    folded = sorted((path.parts[-3][9], path.name) for path in Path(output).glob("*-added/rows/_bucket=*"))
+    assert folded == [("2", "_bucket=1"), ("3", "_bucket=2")]
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows):
@@ -96,6 +110,17 @@ def test_kafka_records_become_frames_and_back(spark):
     assert [row.value for row in kafka.as_kafka_records(frames).collect() if row.key] == [b"\x01", b"\x02"]
 
 
+def test_batches_travel_under_eight_byte_shop_keys(spark):
+    shops = [-(2**63), -1, 2, 2**63 - 1]
+    keys = [shop.to_bytes(8, signed=True) for shop in shops]
+    records = spark.createDataFrame(
+        [(key, b"", "delivery-batch", 0, offset, None) for offset, key in enumerate(keys)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    assert [key for _, key in rows_of(kafka.as_frames(records), "seq", "record_key")] == list(map(str, shops))
+    assert rows_of(kafka.as_kafka_records(kafka.as_frames(records)), "key") == sorted(zip(keys))
+
+
 def test_a_database_is_read_in_ranges_of_ids(spark):
     # These two answers stand in for a database.
     id_range = spark.createDataFrame([(3, 900)])

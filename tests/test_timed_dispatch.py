@@ -3,18 +3,27 @@
 import time
 from threading import Event
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfline.plans.dispatch import unpack
-from shelfline.queries.dispatch import stream_job_monitoring, stream_sales_to_dispatch, stream_timer_dispatch
+from shelfline.queries.dispatch import (
+    stream_chain_with_edits,
+    stream_job_monitoring,
+    stream_sales_to_dispatch,
+    stream_timer_dispatch,
+)
+from shelfline.queries.replenishment import ORDERS_UNDER_EDITS_SQL
+from shelfline.session import configured
 from shelfline.sources.dataset import locate
 from shelfline.streaming.chain import start_chain
 from shelfline.streaming.intake import start_intake
-from shelfline.streaming.monitoring import Monitor, job_metrics, supervise
-from shelfline.streaming.runtime import Pace
+from shelfline.streaming.monitoring import job_metrics, supervise
+from shelfline.streaming.runtime import CATCH_UP, Pace
 from shelfline.streaming.timer_dispatch import start_timer_dispatch, waiting_orders
 from tests import plain
-from tests.support import Feed, assert_consecutive_batches, crashing_at, rows_of
+from tests.support import Feed, assert_consecutive_batches, crashing_at, rows_of, run_sql
 
 
 def _wait_for(condition, seconds: float = 120) -> None:
@@ -74,6 +83,50 @@ def test_a_failing_stage_stops_the_chain_which_then_resumes(spark, odd_data, tmp
     assert_consecutive_batches(unpack(jobs[-1].tables["dispatches"].read()), plain.orders_from_requests(odd_data))
 
 
+def _orders_under_edits(data_dir: str, folder) -> list[dict]:
+    sales, _ = plain.intake(plain.read(data_dir, "sale_requests"))
+    pq.write_table(pa.Table.from_pylist(sales), folder / "sale_log.parquet")
+    for name in ("warehouse_stock", "stock_edits"):
+        (folder / f"{name}.parquet").symlink_to(*locate(data_dir, name))
+    return run_sql(ORDERS_UNDER_EDITS_SQL, str(folder)).to_pylist()
+
+
+def test_the_live_chain_with_edits(spark, small_data, tmp_path):
+    assert_consecutive_batches(stream_chain_with_edits(spark, small_data), _orders_under_edits(small_data, tmp_path))
+
+
+def test_the_chain_resumes_and_takes_edits_while_it_runs(spark, odd_data, tmp_path, output):
+    requests = Feed(odd_data, "sale_requests", tmp_path / "landing", parts=2)
+    edits = Feed(odd_data, "stock_edits", tmp_path / "landing", parts=1)
+    is_early = edits.parts[0]["after_seq"].to_numpy() < requests.parts[0]["seq"][-1].as_py()
+    edits.parts = [edits.parts[0].filter(is_early), edits.parts[0].filter(~is_early)]
+    arguments = (spark, requests.path, *locate(odd_data, "warehouse_stock"), output, 1)
+    edits.send()
+    requests.send()
+    with crashing_at("waiting_edits"):
+        supervise(start_chain(*arguments, edits=edits.path), until=Event(), poll_seconds=0.2)
+
+    jobs = start_chain(*arguments, edits=edits.path)
+    edits.send()
+    requests.send()
+    supervise(jobs)
+    assert_consecutive_batches(unpack(jobs[-1].tables["dispatches"].read()), _orders_under_edits(odd_data, tmp_path))
+
+
+def test_counters_stay_exact_through_failures_and_without_progress_reports(spark, odd_data, tmp_path, output):
+    requests = Feed(odd_data, "sale_requests", tmp_path, parts=6)
+    for table, published in [("sales", False), ("metrics", False), ("metrics", True)]:
+        requests.send()
+        with crashing_at(table, published=published):
+            start_intake(spark, requests.path, output, CATCH_UP).finish()
+    requests.send(3)
+    with configured(spark, {"spark.sql.streaming.numRecentProgressUpdates": "1"}):
+        tables = start_intake(spark, requests.path, output, Pace(catch_up=True, max_files_per_trigger=2)).finish()
+    sales, refused = (table.read().count() for table in tables.values())
+    counters = rows_of(job_metrics(spark, output), "batch_id", "record_counter", "rejected_counter")
+    assert len(counters) == 4 and counters[-1] == (3, sales + refused, refused)
+
+
 def test_the_counters_of_the_stages_agree(spark, small_data):
     totals = stream_job_monitoring(spark, small_data).groupBy("job").max("record_counter", "order_counter")
     requests, orders = plain.read(small_data, "sale_requests"), plain.orders_from_requests(small_data)
@@ -91,8 +144,8 @@ def test_the_backlog_shrinks_as_a_job_catches_up(spark, odd_data, tmp_path, outp
     for _ in range(3):
         requests.send()
         time.sleep(0.05)
-    job = start_intake(spark, requests.path, output, Pace(catch_up=True, max_files_per_trigger=1))
-    supervise([job], monitor=Monitor(spark, output), poll_seconds=0.5)
+    job = start_intake(spark, requests.path, output, Pace(catch_up=True, max_files_per_trigger=1, measure_backlog=True))
+    job.finish()
 
     metrics = job_metrics(spark, output)
     expected = [(0, first, second + third), (1, second, third), (2, third, 0)]

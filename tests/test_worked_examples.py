@@ -67,8 +67,7 @@ def test_closing_stock_holds_the_expected_entries(spark, stock, replayed):
 
 
 def test_orders_leave_in_five_minute_batches(replayed):
-    records = dispatch.batch_records(dispatch.in_periods(replenishment.restock_orders(replayed)), page_lines=2)
-    assert records.count() == 4
+    records = dispatch.batch_records(dispatch.in_periods(replenishment.restock_orders(replayed)))
     assert rows_of(dispatch.batch_listing(records), "period_start", "shop_id", "lines") == [
         (_minute(0), 1, "1:51,2:250,1:60"),
         (_minute(0), 2, "1:101"),
@@ -94,8 +93,8 @@ def test_edge_cases_of_the_refill_rule(spark):
 
 
 def test_five_orders_make_two_cumulative_batches(orders):
-    batches = dispatch.cumulative_batches(orders).select("batch_id", dispatch.lines_as_text("lines"))
-    assert rows_of(batches) == [("1", "1:1,2:3,3:5"), ("2", "1:2,2:4")]
+    lines = rows_of(dispatch.cumulative_lines(orders), "batch_id", "line_no", "product_id", "quantity")
+    assert lines == [("1", 1, 1, 1), ("1", 2, 2, 3), ("1", 3, 3, 5), ("2", 1, 1, 2), ("2", 2, 2, 4)]
     assert rows_of(dispatch.dispatch_counters(orders), "order_counter", "batch_counter") == [(5, 2)]
 
 
