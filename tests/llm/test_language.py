@@ -1,6 +1,5 @@
 """Language identification on held-out and on odd texts."""
 
-import os
 import zlib
 
 from shelfline.llm import language, queries
@@ -15,11 +14,10 @@ LATIN, CYRILLIC = "ba do ki lu me no pa ri", "ба до ки лу ме но па
 OTHER = "sch ung ei ver ach tz ge"
 
 
-def test_held_out_accuracy(spark, small_data):
-    data = os.path.join(os.path.dirname(small_data), "sf0.01")
-    truth = {row["doc_id"]: row for row in plain.read(data, "documents")}
-    good = {row["doc_id"] for row in plain.read(data, "labels") if row["quality"]}
-    found = queries.document_languages(spark, data).collect()
+def test_held_out_accuracy(spark, medium_data):
+    truth = {row["doc_id"]: row for row in plain.read(medium_data, "documents")}
+    good = {row["doc_id"] for row in plain.read(medium_data, "labels") if row["quality"]}
+    found = queries.document_languages(spark, medium_data).collect()
     assert sorted(row.doc_id for row in found) == list(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) and 0 <= row.score <= 1 for row in found)
     hits = [row.lang_pred == truth[row.doc_id]["lang"] for row in found if row.held_out]

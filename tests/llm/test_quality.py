@@ -1,7 +1,5 @@
 """The quality classifier on held-out labels, and the shrinkage of sites."""
 
-import os
-
 import numpy as np
 import pytest
 
@@ -12,13 +10,12 @@ from tests.support import rows_of
 PAGES = "doc_id long, text string, url string"
 
 
-def test_held_out_accuracy(spark, small_data, tmp_path):
-    data = os.path.join(os.path.dirname(small_data), "sf0.01")
-    labels = queries.table(spark, data, "labels")
+def test_held_out_accuracy(spark, medium_data, tmp_path):
+    labels = queries.table(spark, medium_data, "labels")
     labels.where("doc_id % 4 != 0").write.parquet(str(tmp_path / "labels.parquet"))
-    (tmp_path / "documents.parquet").symlink_to(os.path.join(data, "documents.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(f"{medium_data}/documents.parquet")
     found = {row.doc_id: row for row in queries.document_quality(spark, str(tmp_path)).collect()}
-    assert len(found) == queries.table(spark, data, "documents").count()
+    assert len(found) == queries.table(spark, medium_data, "documents").count()
     held_out = rows_of(labels.where("doc_id % 4 = 0"))
     for wanted in (True, False):
         verdicts = [found[doc_id].keep for doc_id, good, toxic in held_out if bool(good and not toxic) == wanted]
