@@ -108,4 +108,4 @@ def _filled(shape: Column) -> Column:
         alphabet = F.coalesce(F.try_element_at(alphabets, symbol), symbol)
         return alphabet.substr(_lot(F.length(alphabet), place) + 1, F.lit(1))
 
-    return F.array_join(F.transform(F.split(shape, ""), fill), "")
+    return F.array_join(F.transform(F.array_remove(F.split(shape, ""), ""), fill), "")
