@@ -27,9 +27,12 @@ _CHARACTER_CLASSES = [
 ]
 _MEASURES = len(_CHARACTER_CLASSES) + 6
 
-# A word is telling if its G-test against the label reaches this value, which chance does once in 100,000 words.
-_TELLING = 19.5
-_RIDGE = 0.3
+# A word is telling if its G-test against the label reaches this value, which chance does once in 10,000 words.
+_TELLING = 15.1
+
+# Words are penalized less, since a single one may have to decide.
+_MEASURE_RIDGE = 0.3
+_WORD_RIDGE = 0.03
 _NEWTON_STEPS = 15
 
 # Probabilities stay this far from 0 and 1, and a prior counts for at least one and at most so many documents.
@@ -149,7 +152,8 @@ def _fit(examples: DataFrame, max_words: int) -> Classifier:
     presence[found.value_parent_indices().to_numpy(), np.searchsorted(words, found.flatten().to_numpy())] = 1
 
     design = np.hstack([np.ones((size, 1)), (measures - centre) / spread, presence])
-    weights = _logistic_regression(design, table["label"].to_numpy())
+    ridge = np.repeat([_MEASURE_RIDGE, _WORD_RIDGE], [1 + _MEASURES, len(words)])
+    weights = _logistic_regression(design, table["label"].to_numpy(), ridge)
     measure_weights = weights[1 : 1 + _MEASURES] / spread
     word_weights = dict(zip(words, weights[1 + _MEASURES :].tolist()))
     return Classifier(measure_weights, word_weights, float(weights[0] - measure_weights @ centre), prior_odds)
@@ -168,12 +172,12 @@ def _telling_words(examples: DataFrame, size: int, positives: int, max_words: in
     return sorted(row.word for row in best.collect())
 
 
-def _logistic_regression(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _logistic_regression(design: np.ndarray, labels: np.ndarray, ridge: np.ndarray) -> np.ndarray:
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
         predicted = (1 + np.tanh(design @ weights / 2)) / 2
-        curvature = (design.T * (predicted * (1 - predicted))) @ design + _RIDGE * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, design.T @ (labels - predicted) - _RIDGE * weights)
+        curvature = (design.T * (predicted * (1 - predicted))) @ design + np.diag(ridge)
+        weights += np.linalg.solve(curvature, design.T @ (labels - predicted) - ridge * weights)
     return weights
 
 

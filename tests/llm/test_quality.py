@@ -10,12 +10,13 @@ from tests.support import rows_of
 PAGES = "doc_id long, text string, url string"
 
 
-def test_held_out_accuracy(spark, medium_data, tmp_path):
-    labels = queries.table(spark, medium_data, "labels")
+def test_held_out_accuracy(spark, large_data, tmp_path):
+    # The smaller samples have too few labels to learn the rarer toxic words from.
+    labels = queries.table(spark, large_data, "labels")
     labels.where("doc_id % 4 != 0").write.parquet(str(tmp_path / "labels.parquet"))
-    (tmp_path / "documents.parquet").symlink_to(f"{medium_data}/documents.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{large_data}/documents.parquet")
     found = {row.doc_id: row for row in queries.document_quality(spark, str(tmp_path)).collect()}
-    assert len(found) == queries.table(spark, medium_data, "documents").count()
+    assert len(found) == queries.table(spark, large_data, "documents").count()
     held_out = rows_of(labels.where("doc_id % 4 = 0"))
     for wanted in (True, False):
         verdicts = [found[doc_id].keep for doc_id, good, toxic in held_out if bool(good and not toxic) == wanted]
