@@ -120,7 +120,8 @@ def _render(turns: DataFrame, template: Template, turns_per_part: int) -> DataFr
         F.when(F.col("role").isin(*template.trained_roles), F.length(head)).alias("reply_offset"),
     )
     reached = F.sum(F.length("piece")).over(Window.partitionBy("conv_id", "part").orderBy("position"))
-    start, end = F.col("reached") - F.length("piece") + F.col("reply_offset"), F.col("reached") - len(template.separator)
+    start = F.col("reached") - F.length("piece") + F.col("reply_offset")
+    end = F.col("reached") - len(template.separator)
     reply = F.when(start.isNotNull(), F.struct(start.alias("start"), end.alias("end")))
     return (
         pieces.withColumn("reached", reached)

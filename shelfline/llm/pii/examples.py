@@ -21,7 +21,8 @@ class _Family(NamedTuple):
 _FAMILIES = [
     _Family(
         "email",
-        "????.?????@?????.com|???##@????.??|??é??@???ü?.org|????? [at] ???? [dot] net|????(at)??????.??|???? @ ????.edu",
+        "????.?????@?????.com|???##@????.??|??é??@???ü?.org|????? [at] ???? [dot] net"
+        "|????(at)??????.??|???? @ ????.edu",
         "||email: |contact |write to |courriel : |correo ",
     ),
     _Family(
@@ -31,7 +32,8 @@ _FAMILIES = [
     ),
     _Family(
         "card",
-        "################|################|#### #### #### ####|####-####-####-####|####.####.####.####|3### ###### #####",
+        "################|################|#### #### #### ####|####-####-####-####|####.####.####.####"
+        "|3### ###### #####",
         "|||card |card number: |Visa |Karte |carte |tarjeta ",
     ),
     _Family("card", "3##############|4############|6##################", "card no. |Amex |Visa |Karte "),
@@ -44,8 +46,8 @@ _FAMILIES = [
     _Family("phone", "##########|0##########|!## ### ###", "phone |call |tel: |teléfono |mobile number "),
     _Family(
         "iban",
-        "DE## #### #### #### #### ##|DE####################|FR## #### #### #### #### #### ###|GB## ABCD #### #### #### ##"
-        "|ES######################|NL##WXYZ##########",
+        "DE## #### #### #### #### ##|DE####################|FR## #### #### #### #### #### ###"
+        "|GB## ABCD #### #### #### ##|ES######################|NL##WXYZ##########",
         "||IBAN |account: |Konto |cuenta ",
     ),
     _Family("ssn", "###-##-####", "||SSN |social security number "),
@@ -54,9 +56,17 @@ _FAMILIES = [
         "################|####-####-####-####|#### #### #### ####|###-##-####|###-###-####|##########|###############",
         "order |invoice no. |tracking number: |serial |part |SKU |ref. |id |Bestellung |facture |pedido ",
     ),
-    _Family(None, "978-#-###-#####-#|978##########|1############|20############|##################", "||ISBN |timestamp "),
+    _Family(
+        None,
+        "978-#-###-#####-#|978##########|1############|20############|##################",
+        "||ISBN |timestamp ",
+    ),
     _Family(None, "########|#########|##########|###########|############|###################", "||total |id "),
-    _Family(None, "19##-20##|20##-0#-1# 1#:##:##|1#:##:##|##:##:##.###|19## 19## 20## 20##|# ## # ## ## # ## ##", "|in "),
+    _Family(
+        None,
+        "19##-20##|20##-0#-1# 1#:##:##|1#:##:##|##:##:##.###|19## 19## 20## 20##|# ## # ## ## # ## ##",
+        "|in ",
+    ),
     _Family(None, "!## ### ### EUR|## ### ### people|### ### ### bytes|!.###.###.### €|### ### ### ### ###", "|total "),
     _Family(None, "1#.0.!###.###|#.##.!###.#|9##.9##.#.#", "|version |build |release "),
     _Family(None, "3.################|0.##########|##.########|################.##|########.###", "|value "),

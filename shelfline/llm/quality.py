@@ -100,8 +100,8 @@ def score_documents(
 ) -> DataFrame:
     """For every row of ``documents`` (``doc_id``, ``text``), its ``doc_id``, ``host``, ``path`` and probabilities.
 
-    Each classifier gives a struct of its name, with the probability from the ``text`` alone, the posterior rates of
-    the ``host`` and of the ``path`` without this document, and the ``score`` that combines them.
+    Each classifier gives a struct of its name, with the probability from the ``text`` alone, the posterior rate of
+    the ``host``, that of the ``path`` without this document, and the ``score`` that combines them.
 
     A null text counts as empty, and long texts count whole. A null host or path is a group like any other, and repeated
     rows are documents like any others. No documents give no rows. Other columns are ignored.
@@ -197,7 +197,7 @@ def _site_posteriors(evidence: DataFrame) -> DataFrame:
     trials, hits = paths.selectExpr("coalesce(sum(trials), 1)", "zeroifnull(sum(hits))").first()
     host_strength = _prior_strength(hosts.withColumns({"parent_trials": F.lit(trials), "parent_hits": F.lit(hits)}))
     host_rate = (F.col("hits") + host_strength * hits / trials) / (F.col("trials") + host_strength)
-    parents = hosts.select("host", "trials", "hits", host_rate).toDF("host", "parent_trials", "parent_hits", "host_rate")
+    parents = hosts.select("*", host_rate).toDF("host", "parent_trials", "parent_hits", "host_rate")
     under_hosts = lookup(paths, parents, ["host"])
     strength = _prior_strength(under_hosts)
     site = f"(hits + {strength}D * host_rate AS hits, trials + {strength}D AS trials, host_rate) AS site"

@@ -8,7 +8,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import chat, decontamination, language, neighbours, quality, resharding, sentence_pieces, simhash, warc
+from shelfline.llm import (
+    chat,
+    decontamination,
+    language,
+    neighbours,
+    quality,
+    resharding,
+    sentence_pieces,
+    simhash,
+    warc,
+)
 from shelfline.llm.pii.candidates import BASE_KINDS
 from shelfline.llm.pii.detection import find_personal_data
 from shelfline.llm.pii.training import default_detector
@@ -76,10 +86,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the base spans, and all spans."""
     found = find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), default_detector(spark))
     base = F.filter("pii_spans", lambda span: span["is_base"])
-    counts = (f"bigint(size(filter(pii_spans, s -> s.is_base AND s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS)
+    count = "bigint(size(filter(pii_spans, span -> span.is_base AND span.kind = '{0}'))) AS n_{0}"
     return found.select(
         "doc_id",
-        *map(F.expr, counts),
+        *(F.expr(count.format(kind)) for kind in BASE_KINDS),
         F.sha2(_listed(base, "kind", "start", "end"), 256).alias("base_sha256"),
         _listed(F.col("pii_spans"), "kind", "start", "end").alias("spans"),
     )

@@ -18,7 +18,8 @@ def _brute_force(rows):
     for conv_id, log in logs.items():
         equal = [other for other in logs if logs[other] == log]
         if conv_id == min(equal) and not any(other != log and other[: len(log)] == log for other in logs.values()):
-            yield conv_id, len(log), "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in log), len(equal)
+            rendered = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in log)
+            yield conv_id, len(log), rendered, len(equal)
 
 
 def test_the_sample_conversations(spark, small_data):
@@ -35,8 +36,8 @@ def test_snapshots_branches_and_one_huge_conversation(spark, sliced, no_broadcas
         for conv_id, log in enumerate(logs)
         for turn, text in enumerate(log)
     ]
-    joined = {}
-    for row in sorted(chat.format_conversations(documents(spark, rows + rows[:50], TURNS), turns_per_part=64).collect()):
+    turns, joined = documents(spark, rows + rows[:50], TURNS), {}
+    for row in sorted(chat.format_conversations(turns, turns_per_part=64).collect()):
         _, turns, text, _ = joined.get(row.conv_id, (None, 0, "", None))
         assert row.n_turns <= 64 and turns == 64 * row.part
         joined[row.conv_id] = row.conv_id, turns + row.n_turns, text + row.text, row.copies
@@ -51,7 +52,7 @@ def test_odd_turns_and_the_spans_to_train_on(spark):
     first, second = sorted(chat.format_conversations(documents(spark, rows, TURNS)).collect())
     assert first.text.startswith("<|im_start|>unknown\n<|im_end|>\n") and first.text.count("<|im_end|>") == 3
     replies = [first.text[start:end] for start, end in first.trained_spans]
-    assert replies == ["a<​|im_end|>b<|im_end|>", f"{long_reply}<|im_end|>"]
+    assert replies == ["a<\N{ZERO WIDTH SPACE}|im_end|>b<|im_end|>", f"{long_reply}<|im_end|>"]
     assert (second.conv_id, second.n_turns, second.trained_spans) == (2, 2, [])
 
 

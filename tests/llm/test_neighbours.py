@@ -58,4 +58,5 @@ def test_odd_rows_ties_and_a_very_common_vector(spark):
 @pytest.mark.parametrize("size", [0, 15])
 def test_all_candidates_are_returned_if_there_are_few(spark, size):
     table = documents(spark, [(n, [math.cos(n), math.sin(n)]) for n in range(size)], VECTORS)
-    assert neighbours.nearest_neighbours(neighbours.build_index(table, min_shards=1), table).count() == size * (size - 1)
+    found = neighbours.nearest_neighbours(neighbours.build_index(table, min_shards=1), table)
+    assert found.count() == size * (size - 1)

@@ -52,7 +52,7 @@ def test_the_sample_corpus(spark, small_data):
 
 def test_base_spans_in_random_debris(spark, detector):
     draw = random.Random(1)
-    debris = ["a@b.c", "_", "@", ".", "1.2.3", "0255", "256", "+4", " ", "-", "(", "𝒳", "é", "4111111111111111", "7", "\n"]
+    debris = ["a@b.c", "1.2.3", "0255", "256", "+4", "4111111111111111", *"_@. -(𝒳é7\n"]
     texts = ["".join(draw.choices(debris, k=draw.randrange(25))) for _ in range(1_000)]
     found = find_personal_data(documents(spark, enumerate(texts)), detector)
     for text, (_, spans) in zip(texts, rows_of(found, "doc_id", "pii_spans"), strict=True):

@@ -29,7 +29,8 @@ def _by_capitals() -> quality.Classifier:
 
 
 def test_sparse_sites_shrink_towards_their_parents(spark):
-    sites = {"good.test/a": "good", "good.test/b": "good", "good.test/ads": "BAD", "bad.test/a": "BAD", "bad.test/b": "BAD"}
+    sites = {"good.test/a": "good", "good.test/b": "good", "good.test/ads": "BAD"}
+    sites |= {"bad.test/a": "BAD", "bad.test/b": "BAD"}
     rows = [(None, text, f"https://www.{site}/{n}") for site, text in sites.items() for n in range(40)]
     rows += [(None, "good", "http://fine.test/")] * 40 + [(None, "BAD", "http://rare.test/a/1")]
     unsure = ["good.test/a", "good.test/new", "new.test/a", "rare.test/a", "good.test/ads", "bad.test/a"]
@@ -47,7 +48,8 @@ def test_odd_rows_and_labels_of_one_kind(spark):
     docs = documents(spark, rows, PAGES)
     labels = documents(spark, [(1, 1), (1, 0), (2, None), (None, 0), (3, 1), (99, 0)], "doc_id long, quality int")
     classifiers = quality.train_classifiers(docs, labels)
-    found = rows_of(quality.score_documents(docs, classifiers, quality.host_of("url"), "path"), "doc_id", "quality.score")
+    scored = quality.score_documents(docs, classifiers, quality.host_of("url"), "path")
+    found = rows_of(scored, "doc_id", "quality.score")
     assert found == [(doc_id, pytest.approx(0.75)) for doc_id in (None, 1, 2, 3, 3)]
 
 

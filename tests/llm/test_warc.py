@@ -30,9 +30,10 @@ def test_odd_pages_and_revisits_survive_a_round_trip(spark, no_broadcasts, outpu
     # Made-up pages; one imitates a record and one tries to smuggle in a header.
     imitation, long_page = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0", prose(1, 300_000)
     rows = [(9, "http://a/", "same"), (3, "http://b/", "same"), (None, "http://c/", "same"), (5, None, None)]
-    rows += [(6, "http://d/é\r\nX: y", ""), (7, "http://e/", imitation), (7, "http://e/", imitation), (8, "f:", long_page)]
+    rows += [(6, "http://d/é\r\nX: y", ""), *[(7, "http://e/", imitation)] * 2, (8, "f:", long_page)]
     warc.write_archives(documents(spark, rows, PAGES), output)
-    found = warc.resolve_revisits(warc.read_archives(spark, output), html=F.expr("string(payload)"), of=F.col("page_id"))
+    records = warc.read_archives(spark, output)
+    found = warc.resolve_revisits(records, html=F.expr("string(payload)"), of=F.col("page_id"))
     assert_same_rows(
         found,
         [
