@@ -7,9 +7,12 @@ The rows are still shuffled only once, and without a hot key the plan is the pla
     Sequenced.of(orders, ["shop_id"], ["seq"]).running(line_no=row_number(), clock=greatest("ts")).result()
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -190,5 +193,18 @@ class Sequenced:
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 without gaps, within ``keys`` or over the whole table."""
-    return Sequenced.of(rows, keys, order).running(**{name: row_number()}).result()
+    """Number rows from 1 without gaps, within ``keys`` or over the whole table.
+
+    A whole table is sorted and stored once. A row's number is then its place in its file plus the rows of the files
+    before; that list, with one entry per file, is broadcast.
+    """
+    if keys:
+        return Sequenced.of(rows, keys, order).running(**{name: row_number()}).result()
+    stored = materialize(rows.orderBy(*order))
+    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
+    sizes = dict(placed.groupBy("_file").count().collect())
+    files = sorted(sizes, key=lambda file: list(map(int, re.findall("[0-9]+", file))))
+    firsts = list(accumulate(map(sizes.get, files), initial=1))[:-1]
+    offsets = pa.table({"_file": pa.array(files, pa.string()), "_first": pa.array(firsts, pa.int64())})
+    joined = placed.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_file")
+    return joined.withColumn(name, F.expr("_first + _place")).drop("_file", "_place", "_first")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import replace
 from datetime import datetime, timezone
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,31 +19,36 @@ from shelfline.streaming.runtime import LIVE, LiveJob, Pace, read_state
 
 _JOB = "timer_dispatch"
 _FIELDS = ["seq", "shop_id", "product_id", "quantity"]
+_HELD = ", ".join(f"{name} bigint" for name in [*_FIELDS, "due_ms"])
 _LANES_PER_PARTITION = 4
 _COUNTS = "period_start timestamp_ntz, order_count bigint, batch_count bigint"
 
 
+def _unpacked(chunk: bytes) -> pd.DataFrame:
+    return pd.DataFrame(np.frombuffer(chunk, "<i8").reshape(-1, len(_FIELDS)), columns=_FIELDS)
+
+
 class HoldUntilTick(StatefulProcessor):
     """Keeps the orders of one tick and lane in a list, and releases them when the tick's timer fires.
 
     All shops share the tick, so orders are dealt over lanes instead of being keyed by shop: a busy shop then
-    weighs on no single task. Each list entry is a whole chunk of orders, which keeps state calls few.
+    weighs on no single task. Each list entry is a whole chunk of orders as one binary value.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", ", ".join(f"{name} array<bigint>" for name in _FIELDS))
+        self.waiting = handle.getListState("waiting", "orders binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         due_ms, _lane = key
         for orders in rows:
-            self.waiting.appendValue(tuple(orders[name].tolist() for name in _FIELDS))
+            self.waiting.appendValue((orders[_FIELDS].to_numpy().astype("<i8", casting="safe").tobytes(),))
         self.handle.registerTimer(int(due_ms))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        for chunk in self.waiting.get():
-            yield pd.DataFrame(dict(zip(_FIELDS, chunk))).assign(due_ms=expiredTimerInfo.getExpiryTimeInMs())
+        for (chunk,) in self.waiting.get():
+            yield _unpacked(chunk).assign(due_ms=expiredTimerInfo.getExpiryTimeInMs())
         self.waiting.clear()
 
 
@@ -95,15 +101,19 @@ def start_timer_dispatch(
         f"pmod(xxhash64(seq), {lanes}) AS lane",
         *_FIELDS,
     )
-    released_schema = ", ".join(f"{name} bigint" for name in [*_FIELDS, "due_ms"])
     held = arrivals.groupBy("due_ms", "lane").transformWithStateInPandas(
-        HoldUntilTick(), released_schema, outputMode="Append", timeMode="ProcessingTime"
+        HoldUntilTick(), _HELD, outputMode="Append", timeMode="ProcessingTime"
     )
     return job.start(held, write)
 
 
 def waiting_orders(spark: SparkSession, output: str) -> DataFrame:
     """The orders that timed dispatch is holding, and when they are due. Safe while the job runs."""
+
+    def unpack(entries: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in entries:
+            yield from (_unpacked(chunk).assign(due_ms=due_ms) for due_ms, chunk in some.itertuples(index=False))
+
     state = read_state(spark, output, _JOB, stateVarName="waiting")
-    chunks = state.select(from_epoch_millis(F.col("key.due_ms")).alias("due_at"), "list_element.*")
-    return chunks.select(F.inline(F.arrays_zip(*_FIELDS)), "due_at")
+    held = state.select("key.due_ms", "list_element.orders").mapInPandas(unpack, _HELD)
+    return held.select(*_FIELDS, from_epoch_millis(F.col("due_ms")).alias("due_at"))

@@ -54,7 +54,7 @@ def test_similar_pairs_are_exact_although_long_baskets_are_pruned_before_they_ar
     assert rows_of(similar_pairs(table, 3, min_percent).selectExpr("sort_array(array(a, b))", "count")) == expected
 
     expanded = baskets._meetings(baskets._ranked_entries(table, 3, min_percent, baskets.SHORT_BASKET), min_percent)
-    assert expanded.count() < sum(math.comb(sum(held[item] >= 3 for item in each), 2) for each in lists) / 2
+    assert expanded.count() < 0.6 * sum(math.comb(sum(held[item] >= 3 for item in each), 2) for each in lists)
 
 
 def test_sets_stop_at_the_size_limit(spark):

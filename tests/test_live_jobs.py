@@ -23,7 +23,7 @@ from shelfline.sources.tables import Table
 from shelfline.streaming import activity, dispatch, intake, logs, replenishment, words
 from shelfline.streaming.connectors import start_text_landing
 from shelfline.streaming.frames import start_frame_export, start_frame_routing
-from shelfline.streaming.runtime import CATCH_UP, LiveJob, Pace, revision_of
+from shelfline.streaming.runtime import CATCH_UP, LiveJob, revision_of
 from tests import plain
 from tests.support import Feed, assert_consecutive_batches, assert_matches_sql, crashing_at, rows_of, run_sql, send
 

@@ -10,6 +10,7 @@ from shelfline.operators.sequenced import numbered
 from shelfline.plans import dispatch, frames, intake, pricing, replenishment, sales_reports, words
 from shelfline.session import configured
 from shelfline.sources.dataset import load
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -52,8 +53,11 @@ def test_spark_can_split_a_hot_key_in_a_lookup_between_aggregates(spark, no_broa
     assert "skew=true" in plan(joined)
 
 
-def test_a_whole_table_is_not_numbered_in_one_task(table, plan):
-    assert "windowspecdefinition(_slice, seq ASC" in plan(numbered(table("sale_log"), "place", ["seq"]))
+def test_a_whole_table_is_not_numbered_in_one_task(spark, table, plan):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        places = numbered(table("sale_log"), "place", ["seq"])
+    assert len(places.inputFiles()) == 8 and not re.search("Window|SinglePartition", plan(places))
+    assert [place for _, place in rows_of(places, "seq", "place")] == list(range(1, 901))
 
 
 def test_top_products_are_cut_before_the_shuffle(table, plan):
