@@ -103,10 +103,14 @@ FEATURES = [
     "startswith(c.value, '+')",
     "startswith(c.value, '0')",
     r"lower(c.value) RLIKE r'(?:com|org|net|edu|gov|\P{L}[a-z]{2})\z'",
+    "c.value RLIKE '^(?:(?:19|20)[0-9]{2}(?:[ -]++|$))++$'",
     "c.is_base",
     _announced_by(_PERSONAL_CUES),
     _announced_by(_HARMLESS_CUES),
     r"c.before RLIKE r'(?:[\p{L}\p{N}_/]|[0-9][.,-])\z' OR c.after RLIKE r'^(?:[\p{L}\p{N}_]|[.,-][0-9])'",
+    r"c.before RLIKE r'[A-Z]{2}[0-9]{2} \z'",
+    r"c.before RLIKE r'[0-9] \z'",
+    "c.after RLIKE '^ [0-9]'",
     r"c.after RLIKE r'^ ?(?:[€£]|(?:EUR|USD|km|kg|ms|bytes|people)\b)'",
 ]
 

@@ -79,7 +79,7 @@ _FAMILIES = [
     _Family(None, "????@2x.png|?????@#.#.#|??é @ #.##|???? @ ##.#|add::face|std::abc|~~:~~:~~", "|install |use "),
 ]
 
-_OPENINGS = "|Please note |see below:\n|und dann |voir aussi, |as we said. |(|* "
+_OPENINGS = "|Please note |see below:\n|und dann |voir aussi, |as we said. |(|* |room ## "
 _ENDINGS = "|.|, thanks| and so on|\n|)|!| bitte| por favor.|*** | 19## - 20##"
 
 _ALPHABETS = {"#": "0123456789", "!": "23456789", "~": "0123456789abcdef", "?": "abcdefghijklmnopqrstuvwxyz"}
@@ -91,7 +91,7 @@ def made_up_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
     family = _draw(families, "family")
     parts = spark.range(count).select(
         family[0].alias("kind"),
-        F.concat(_choice(F.lit(_OPENINGS), "opening"), _choice(family[2], "lead")).alias("before"),
+        F.concat(_filled(_choice(F.lit(_OPENINGS), "opening")), _choice(family[2], "lead")).alias("before"),
         _filled(_choice(family[1], "shape")).alias("value"),
         _filled(_choice(F.lit(_ENDINGS), "ending")).alias("after"),
     )
