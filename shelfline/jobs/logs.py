@@ -1,5 +1,7 @@
 """Compact, backfill and check logs."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
@@ -10,9 +12,17 @@ from shelfline.sources.tables import Table, ordered_writer, read_table, write_ta
 
 
 def compact_changelog(spark: SparkSession, changelog: str, output: str) -> dict[str, DataFrame]:
-    """Write ``changelog`` with only the latest record of each word that is not deleted, at its position."""
-    log = read_table(spark, changelog, schemas.COUNT_CHANGELOG)
-    return write_tables(output, changelog=compact(log, "word", "word_count"))
+    """Write ``changelog`` with only the latest record of each word that is not deleted, at its position.
+
+    A stopped counter can be started again after its changelog was compacted in place.
+    """
+    latest = compact(read_table(spark, changelog, schemas.COUNT_CHANGELOG), "word", "word_count")
+    own = Table(spark, f"{output}/changelog", schemas.COUNT_CHANGELOG)
+    if PurePosixPath(changelog) == PurePosixPath(own.folder.path) and own.revisions():
+        own.compact(latest)
+    else:
+        own.replace(latest)
+    return {"changelog": own.read()}
 
 
 def backfill_log(

@@ -192,6 +192,12 @@ class Table:
         """Add ``rows`` to the table. Further ``notes`` are asked for once the rows have been computed."""
         self._write(rows, self._revision(number, is_whole=False), lambda: {"position": position, **notes()})
 
+    def compact(self, rows: DataFrame) -> None:
+        """Let ``rows`` stand for all revisions so far. They keep the last number and the notes, so writers go on."""
+        revisions = self.revisions()
+        notes = {name: value for revision in revisions for name, value in self.notes_of(revision).items()}
+        self._write(rows, Revision(revisions[-1].number, is_whole=True), notes.copy)
+
     def append_any(self, rows: DataFrame) -> None:
         """Add ``rows`` if there are some, or if the table does not exist yet."""
         if not self.revisions() or not rows.isEmpty():

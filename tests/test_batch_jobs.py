@@ -88,7 +88,7 @@ def test_one_stored_ledger_serves_all_reports(spark, odd_data, output):
         "order_log_reconciliation": check_order_log(spark, orders, ledger, output)["order_differences"],
     }
     for name, report in reports.items():
-        assert_matches_sql(report, getattr(stock_reports, f"{name.upper()}_SQL"), odd_data)
+        assert_matches_sql(report, getattr(stock_reports, f"{name.upper()}_SQL"), odd_data, ("in_stock",))
 
 
 def test_every_uploaded_line_is_loaded_or_refused_and_a_reload_changes_nothing(spark, odd_data, output):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfline import schemas
 from shelfline.jobs.chain import run_chain
 from shelfline.jobs.dispatch import batch_orders, dispatch_and_publish, write_manifests, write_picking_list
+from shelfline.jobs.logs import compact_changelog
 from shelfline.jobs.replenishment import replenish
 from shelfline.jobs.words import resume_word_counts
 from shelfline.plans import frames as wire
@@ -63,6 +64,8 @@ def test_resuming_a_counter_in_its_own_folder_keeps_every_word_and_recounts_no_l
     words.start_word_counts(spark, lines.path, output, CATCH_UP).finish()
     for parts in (1, 0, 1):
         lines.send(parts)
+        if not parts:
+            compact_changelog(spark, f"{output}/changelog", output)
         resume_word_counts(spark, f"{output}/changelog", lines.path, output)
     assert_matches_sql(words.published_word_counts(spark, output), LINE_WORD_COUNTS_SQL, odd_data)
 
