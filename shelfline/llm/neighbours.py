@@ -61,7 +61,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, count: int = 20, beam: int = 160, block_rows: int = 16_384
+    index: DataFrame, queries: DataFrame, count: int = 20, beam: int = 256, block_rows: int = 16_384
 ) -> DataFrame:
     """The ``count`` nearest rows found for each of ``queries`` (``vec_id``, ``embedding``), apart from its own id.
 
