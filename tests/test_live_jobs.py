@@ -266,7 +266,7 @@ def test_order_demand_however_the_streams_interleave(spark, odd_data, feed, outp
     orders, sales = feed("delivery_log"), feed("sale_log", in_order=False)
     start = partial(activity.start_order_demand, spark, orders.path, sales.path, output)
     demand = run_in_three_parts(start, "order_demand", orders, sales).tables["order_demand"].read()
-    assert_matches_sql(demand.drop("ts"), sales_sql.ORDER_RECENT_DEMAND_SQL, odd_data)
+    assert_matches_sql(demand.drop("ts"), sales_sql.ORDER_RECENT_DEMAND_SQL, odd_data, ("quantity",))
 
 
 def test_text_files_are_landed_in_order_and_can_be_watched(spark, tmp_path, output, capfd):
