@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.jobs.intake import ingest_sales
 from shelfline.plans import intake, resends
 from shelfline.queries.replenishment import ledger_sql
-from shelfline.queries.running import run_job, run_stream
+from shelfline.queries.running import run_job, run_ordered_stream, run_stream
 from shelfline.sources.dataset import load
 from shelfline.streaming.intake import start_intake, start_resend_filter
 
@@ -40,7 +40,7 @@ FROM sale_log GROUP BY id HAVING count(*) > 1
 
 def stream_sale_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales stream without its resends."""
-    return run_stream(start_resend_filter, spark, data_dir, "sale_log").tables["clean_sales"].read()
+    return run_ordered_stream(start_resend_filter, spark, data_dir, "sale_log").tables["clean_sales"].read()
 
 
 SALES_WITHOUT_RESENDS_SQL = """
