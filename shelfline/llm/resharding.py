@@ -49,6 +49,8 @@ class Layout:
         """Take each Parquet file of a table that has rows as one shard, numbered by their names."""
         table = spark.read.parquet(path)
         files = [ShardFile(shard, *file) for shard, file in enumerate(_row_counts(table))]
+        if files and spark.read.parquet(_literal(files[0].path)).columns != table.columns:
+            raise ValueError(f"{path} keeps columns in the names of its folders, which moved rows would lose")
         return cls(spark, table.schema, files)
 
     @classmethod
@@ -75,8 +77,7 @@ class Layout:
 
     def located(self) -> DataFrame:
         """Each ``document`` as a struct, with its ``size``, the ``path`` of its file and its ``row_no`` there."""
-        paths = (re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", unquote(file.path)) for file in self.files)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*(_literal(file.path) for file in self.files))
         origin = rows.metadataColumn("_metadata")
         place = origin["file_path"].alias("path"), origin["row_index"].alias("row_no")
         return rows.select(*place, document_size().alias("size"), F.struct("*").alias("document"))
@@ -92,9 +93,9 @@ def reshard(
     shard lies, so that transfers stay within a zone where they can.
 
     Documents are never split: each block begins at the row nearest to the planned byte, so a shard can miss its
-    capacity by half a document per block, and by more than its capacity for a very long one. Null and empty texts have
-    size 1. Rows are known by their place, so null ids, repeated rows and equal texts are placed like any others. All
-    columns are carried along whatever their names. An empty corpus gives an empty layout.
+    capacity by half a document per block, however long that document is. Null and empty texts have size 1. Rows are
+    known by their place, so null ids, repeated rows and equal texts are placed like any others. All columns are
+    carried along whatever their names. An empty corpus gives an empty layout.
     """
     spark = layout.spark
     runs = materialize(_runs(layout.located()))
@@ -182,6 +183,11 @@ def _rewrite(losing: Layout, blocks: DataFrame, folder: str) -> list[ShardFile]:
     return [ShardFile(int(re.search(r"=(-?\d+)/[^/]+$", path)[1]), path, rows) for path, rows in written]
 
 
+def _literal(file_uri: str) -> str:
+    """Spark reports files as URIs, but takes them as glob patterns."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", unquote(file_uri))
+
+
 def _row_counts(table: DataFrame) -> list[tuple[str, int]]:
     return sorted(map(tuple, table.groupBy(table.metadataColumn("_metadata")["file_path"]).count().collect()))
 

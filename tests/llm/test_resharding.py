@@ -76,3 +76,9 @@ def test_odd_and_empty_tables(spark, tmp_path, output, rows):
     found = reshard(Layout.of_table(spark, str(tmp_path / "old")), 4, output).read()
     assert rows_of(found.drop("shard", "slot")) == rows_of(docs.drop("shard"))
     _assert_gapless(rows_of(found, "shard", "slot"))
+
+
+def test_a_table_with_columns_in_its_folder_names_is_refused(spark, output):
+    spark.sql("SELECT 1 AS doc_id, 'words' AS text, 'en' AS lang").write.partitionBy("lang").parquet(output)
+    with pytest.raises(ValueError, match="names of its folders"):
+        Layout.of_table(spark, output)
