@@ -6,17 +6,20 @@ anti-join removes it. Only the conversations that remain are rendered. Everythin
 """
 
 from dataclasses import dataclass
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.spans import running
 from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import Sequenced, checksum, row_number
 from shelfline.sources.scratch import materialize
 
 TURNS_PER_PART = 4_096
 
-_ORDER = ["is_unnumbered", "turn", "digest"]
+# The last two are the halves of a hash of the turn's role and text.
+_ORDER = ["is_unnumbered", "turn", "high", "low"]
 
 
 @dataclass(frozen=True)
@@ -61,9 +64,14 @@ def format_conversations(
     """
     logged = _normalized(turns, template)
     prefixes = materialize(_with_prefix_hashes(logged.select("conv_id", *_ORDER).distinct()))
-    kept = lookup(prefixes.select("conv_id", *_ORDER, "position"), _maximal(prefixes), ["conv_id"])
-    identity = ["conv_id", *_ORDER]
-    return _render(logged.dropDuplicates(identity).join(kept, identity), template, turns_per_part)
+    last_part = f"(prefix.turns - 1) DIV {turns_per_part}"
+    kept = _maximal(prefixes).selectExpr("conv_id", f"explode(sequence(0, {last_part})) AS part", "copies")
+
+    # Only the turns beyond a first part need to be told their part, so the texts are normally shuffled just once.
+    later = prefixes.selectExpr("conv_id", *_ORDER, f"(position - 1) DIV {turns_per_part} AS part").where("part > 0")
+    placed = lookup(logged, materialize(later), ["conv_id", *_ORDER], "left").fillna(0, "part")
+    parts = placed.groupBy("conv_id", "part").agg(F.collect_set(F.struct(*_ORDER, "role", "text")).alias("turns"))
+    return _render(parts.join(kept, ["conv_id", "part"]), template)
 
 
 def _normalized(turns: DataFrame, template: Template) -> DataFrame:
@@ -74,7 +82,8 @@ def _normalized(turns: DataFrame, template: Template) -> DataFrame:
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return logged.withColumn("digest", F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
+    return logged.withColumns({"high": F.xxhash64(digest.substr(1, 16)), "low": F.xxhash64(digest.substr(17, 16))})
 
 
 def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -86,16 +95,16 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
     return (
         Sequenced.of(materialize(turns), ["conv_id"], _ORDER)
         .running(position=row_number())
-        .with_columns(high="xxhash64(position, left(digest, 32))", low="xxhash64(position, right(digest, 32))")
+        .with_columns(own_high="xxhash64(position, high)", own_low="xxhash64(position, low)")
         .settled()
-        .running(all_high=checksum("high"), all_low=checksum("low"))
+        .running(all_high=checksum("own_high"), all_low=checksum("own_low"))
         .result()
         .selectExpr(
             "conv_id",
             *_ORDER,
             "position",
             "(position AS turns, all_high AS high, all_low AS low) AS prefix",
-            "(position - 1 AS turns, all_high ^ high AS high, all_low ^ low AS low) AS parent",
+            "(position - 1 AS turns, all_high ^ own_high AS high, all_low ^ own_low AS low) AS parent",
         )
     )
 
@@ -105,31 +114,26 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     whole = prefixes.groupBy("conv_id").agg(F.max_by("prefix", "position").alias("prefix"))
     distinct = whole.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     continued = prefixes.where("position > 1").selectExpr("parent AS prefix").distinct()
-    return distinct.join(continued, "prefix", "left_anti").drop("prefix")
+    return distinct.join(continued, "prefix", "left_anti")
+
+
+def _render(parts: DataFrame, template: Template) -> DataFrame:
+    def written(turn: Column) -> Column:
+        head = F.concat(F.lit(template.before_role), template.escape(turn["role"]), F.lit(template.after_role))
+        body = F.concat(template.escape(turn["text"]), F.lit(template.end_of_turn + template.separator))
+        trained = F.when(turn["role"].isin(*template.trained_roles), F.length(body))
+        return F.struct(F.concat(head, body).alias("text"), trained.alias("trained"))
 
+    def reply(trained: Column, reached: Column) -> Column:
+        span = F.struct((reached - trained).alias("start"), (reached - len(template.separator)).alias("end"))
+        return F.when(trained.isNotNull(), span)
 
-def _render(turns: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
-    head = F.concat(F.lit(template.before_role), template.escape(F.col("role")), F.lit(template.after_role))
-    body = F.concat(template.escape(F.col("text")), F.lit(template.end_of_turn + template.separator))
-    pieces = turns.select(
+    reached = running(F.transform("turns.text", lambda text: F.length(text)), add)
+    return parts.withColumn("turns", F.transform(F.sort_array("turns"), written)).select(
         "conv_id",
-        F.expr(f"(position - 1) DIV {turns_per_part} AS part"),
-        "position",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join("turns.text", "").alias("text"),
+        F.array_compact(F.zip_with("turns.trained", reached, reply)).alias("trained_spans"),
         "copies",
-        F.concat(head, body).alias("piece"),
-        F.when(F.col("role").isin(*template.trained_roles), F.length(head)).alias("reply_offset"),
-    )
-    reached = F.sum(F.length("piece")).over(Window.partitionBy("conv_id", "part").orderBy("position"))
-    start = F.col("reached") - F.length("piece") + F.col("reply_offset")
-    end = F.col("reached") - len(template.separator)
-    reply = F.when(start.isNotNull(), F.struct(start.alias("start"), end.alias("end")))
-    return (
-        pieces.withColumn("reached", reached)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"], "").alias("text"),
-            F.sort_array(F.collect_list(reply)).alias("trained_spans"),
-            F.max("copies").alias("copies"),
-        )
     )
