@@ -81,7 +81,8 @@ class _Cursors:
         self.at, self.ends = offsets[:-1].copy(), offsets[1:]
         self.is_sound = np.array(bodies.is_valid())
         # An integer ends at the next byte without its top bit.
-        self.stops = np.flatnonzero(self.data < 128)
+        is_stop = self.data < 128
+        self.stops, self.stops_before = np.flatnonzero(is_stop), np.cumsum(is_stop, dtype=np.int32) - is_stop
 
     def read(self, schema: dict, rows: np.ndarray, wanted: pa.DataType, defaults: Mapping) -> pa.Array:
         if not len(rows) or schema["type"] == "null":
@@ -183,16 +184,17 @@ class _Cursors:
 
     def _integers(self, rows: np.ndarray, counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
         """The next ``counts`` zigzag varints of each row, one row after the other."""
-        stops = self.stops.take(_ranges(np.searchsorted(self.stops, self.at[rows]), counts), mode="clip")
+        stops = self.stops.take(_ranges(self.stops_before[self.at[rows]], counts), mode="clip")
         starts, lasts = np.roll(stops + 1, 1), np.cumsum(counts) - 1
         starts[lasts + 1 - counts] = self._advance(rows, stops[lasts] + 1 - self.at[rows])[0]
         spare_bits = bits - 7 * (stops - starts)
         is_too_large = (spare_bits <= 0) | (self.data[stops] >> spare_bits.clip(0, 7) > 0)
         self.is_sound[np.repeat(rows, counts)[is_too_large]] = False
-        zigzag, longer = np.zeros(len(stops), np.uint64), np.arange(len(stops))
-        for place in range(10):
-            longer = longer[starts[longer] + place <= stops[longer]]
-            zigzag[longer] |= (self.data[starts[longer] + place] & 127).astype(np.uint64) << 7 * place
+        zigzag, longer = self.data[stops].astype(np.uint64), np.flatnonzero((starts < stops) & ~is_too_large)
+        while len(longer):
+            stops[longer] -= 1
+            zigzag[longer] = zigzag[longer] << 7 | self.data[stops[longer]] & 127
+            longer = longer[starts[longer] < stops[longer]]
         return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
 
 
