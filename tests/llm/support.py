@@ -2,9 +2,13 @@
 
 import random
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Generated examples must not fail for being slow while Spark keeps the machine busy.
+patiently = settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
+
 # Names that the operators use for columns of their own.
 CLASHING = [
     *("key", "_key", "row", "node", "count", "spans", "score", "path", "host", "size", "shard", "content", "payload"),

@@ -12,12 +12,13 @@ from shelfline.llm import queries
 from shelfline.llm.flows import cheapest_transfers
 from shelfline.llm.resharding import Layout, reshard
 from tests import plain
-from tests.llm.support import documents
+from tests.llm.support import documents, patiently
 from tests.support import rows_of
 
 SIZES = st.dictionaries(st.integers(0, 9), st.integers(0, 100))
 
 
+@patiently
 @given(SIZES, SIZES, st.lists(st.sampled_from("abc"), min_size=10, max_size=10))
 def test_the_flow_meets_the_lower_bounds_on_moved_and_on_crossing_bytes(sizes, capacities, zones):
     assume(sum(sizes.values()) <= sum(capacities.values()))

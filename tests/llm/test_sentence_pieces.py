@@ -5,13 +5,13 @@ import os
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import sentencepiece_model_pb2
 
 from shelfline.llm import queries, sentence_pieces
 from tests import plain
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, patiently, prose
 from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -26,13 +26,13 @@ def vocabulary():
     return queries.default_vocabulary()
 
 
-@settings(deadline=None)
+@patiently
 @given(texts=st.lists(TEXTS, min_size=1, max_size=20), add_end=st.booleans())
 def test_any_texts_encode_as_in_the_library(vocabulary, texts, add_end):
     assert vocabulary.encode(pa.array(texts), add_end).to_pylist() == vocabulary.library.encode(texts, add_eos=add_end)
 
 
-@settings(deadline=None)
+@patiently
 @given(ids=st.lists(IDS, min_size=1, max_size=20))
 def test_any_ids_decode_as_in_the_library(vocabulary, ids):
     assert vocabulary.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == vocabulary.library.decode(ids)
