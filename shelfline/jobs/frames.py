@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline import schemas
 from shelfline.plans import frames as wire
 from shelfline.sources.scratch import cached, materialize
-from shelfline.sources.tables import extend_logs, read_table, write_tables
+from shelfline.sources.tables import extend_logs, read_table, update_table
 
 
 def decode_topic(
@@ -14,14 +14,15 @@ def decode_topic(
 ) -> dict[str, DataFrame]:
     """Decode one topic of a frame archive, whatever schema versions it was written with.
 
-    Writes the topic's typed table, and ``bad_frames`` with bytes and reasons. Copies of a frame count once.
+    Appends to the topic's typed log, and writes ``bad_frames`` with bytes and reasons. Copies of a frame count once,
+    and a rerun adds only the records that are new.
     """
     wanted = wire.topic_named(topic)
     archive = read_table(spark, frames, schemas.FRAMES).where(F.col("topic") == topic).distinct()
     writers = read_table(spark, writer_schemas, schemas.WRITER_SCHEMAS)
     with cached(wire.decode_frames(archive, writers, [wanted])) as decoded:
-        typed = {wanted.table: wire.typed_records(decoded, wanted)}
-        return write_tables(output, bad_frames=wire.bad_frames(decoded, [wanted]), **typed)
+        typed = extend_logs(output, ["seq", "record_key"], **{wanted.table: wire.typed_records(decoded, wanted)})
+        return typed | {"bad_frames": update_table(wire.bad_frames(decoded, [wanted]), f"{output}/bad_frames")}
 
 
 def encode_topic(

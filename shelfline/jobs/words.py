@@ -47,5 +47,6 @@ def resume_word_counts(spark: SparkSession, changelog: str, lines: str, output:
             "word",
             F.col("count").alias("word_count"),
         )
-        continued.append(updates, notes=lambda: {note: reached})
+        # No live counter has this number, so none can go on from a state that lacks these lines.
+        continued.append(updates, notes=lambda: {note: reached, "counter": -1})
     return tables | {"changelog": continued.read()}

@@ -130,7 +130,9 @@ def test_manifest_files_are_in_id_order(spark, odd_data, output):
 
 
 def test_every_frame_is_decoded_or_quarantined(spark, odd_data, output):
-    tables = decode_topic(spark, *locate(odd_data, "frame_archive", "writer_schemas"), output, "transactions")
+    for _ in range(2):
+        tables = decode_topic(spark, *locate(odd_data, "frame_archive", "writer_schemas"), output, "transactions")
+    assert len(list(Path(output).glob("*/0*"))) == 2
     archive = load(spark, odd_data, "frame_archive").where("topic = 'transactions'").distinct()
     assert rows_of(tables["bad_frames"].drop("reason")) == rows_of(archive.join(tables["sales"], "seq", "left_anti"))
     reasons = {reason for (reason,) in rows_of(tables["bad_frames"], "reason")}
