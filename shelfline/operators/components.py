@@ -21,7 +21,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     for salt in count():
         if edges.isEmpty():
             break
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        earlier_end = f"if(xxhash64({salt}, a) <= xxhash64({salt}, b), a, b)"
+        neighbours = edges.selectExpr("explode(array(a, b)) AS node", f"{earlier_end} AS neighbour")
         first = F.min_by("neighbour", F.xxhash64(F.lit(salt), "neighbour"))
         merge = materialize(neighbours.groupBy("node").agg(first.alias("component")))
         merges.append(merge)
