@@ -77,9 +77,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, that with the smallest id, even if it is repeated. All columns stay."""
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key")).distinct()
-    rows = documents.select(row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(firsts, "key", "left_semi").select("row.*")
+    by_key = groups.groupBy(F.struct("doc_id", "text_hash").alias("key"), "is_first").count()
+    surplus = materialize(by_key.where("NOT is_first OR count > 1"))
+    kept = documents.join(surplus, row_key() == surplus["key"], "left_anti")
+    repeated_firsts = surplus.where("is_first")
+    if repeated_firsts.isEmpty():
+        return kept
+    rows = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
+    return kept.union(rows.join(repeated_firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
 
 
 def spanning_links(nodes: DataFrame, max_distance: int, crowd: int = CROWD, tile: int = TILE) -> DataFrame:
