@@ -47,7 +47,8 @@ def train_detector(
 
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=0)
     margin = _as_sql(boosting.fit(fitting.select("label", array_to_vector(F.col("c.features")).alias("features"))))
-    margins = materialize(held_out.select("c.kind", "label", F.expr(f"{margin} AS margin")))
+    # Within a lambda, as in detection, Spark does not try to compile all trees into one oversized method.
+    margins = materialize(held_out.selectExpr("c.kind", "label", f"transform(array(c), c -> {margin})[0] AS margin"))
     scaling = LogisticRegression(regParam=1e-3).fit(margins.withColumn("features", array_to_vector(F.array("margin"))))
     calibrated = f"1 / (1 + exp(-({scaling.intercept!r}D + {float(scaling.coefficients[0])!r}D * ({{}}))))"
     thresholds = _cheapest_thresholds(margins.withColumn("probability", F.expr(calibrated.format("margin"))), miss_cost)
