@@ -22,6 +22,7 @@ from shelfline.llm import (
 from shelfline.llm.pii.candidates import BASE_KINDS
 from shelfline.llm.pii.detection import find_personal_data
 from shelfline.llm.pii.training import default_detector
+from shelfline.operators.evaluation import spread
 from shelfline.sources.dataset import locate
 from shelfline.sources.scratch import scratch_folder
 
@@ -29,7 +30,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(*locate(data_dir, name))
+    """One of the folder's tables. Work on documents is costly, so all cores share even a single file of them."""
+    rows = spark.read.parquet(*locate(data_dir, name))
+    return spread(rows) if name == "documents" else rows
 
 
 def default_vocabulary(folder: str | None = None) -> sentence_pieces.Vocabulary:
