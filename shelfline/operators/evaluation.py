@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Let all cores share the work on an input of only a few files. Larger inputs are left as they are."""
+    """Let all cores share the work on an input of only a few small files. Larger inputs are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming:
-        return rows
-    parts = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * parts <= cores else rows
+    return rows.repartition(cores) if not rows.isStreaming and 2 * _busy_tasks(rows) <= cores else rows
+
+
+def _busy_tasks(rows: DataFrame) -> int:
+    """How many tasks get rows. Spark splits small files too, but all rows of a row group fall to one split."""
+    if not (files := len(rows.inputFiles())):
+        return rows.rdd.getNumPartitions()
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(files, size // rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfline.operators.evaluation import spread
 from shelfline.operators.joins import lookup
 from shelfline.operators.sequenced import numbered
 from shelfline.plans import dispatch, frames, intake, pricing, replenishment, sales_reports, words
@@ -60,6 +61,13 @@ def test_a_whole_table_is_not_numbered_in_one_task(spark, table, plan):
     assert [place for _, place in rows_of(places, "seq", "place")] == list(range(1, 901))
 
 
+def test_a_single_file_is_spread_only_while_it_is_small(spark, table, plan):
+    is_spread = "RoundRobinPartitioning" in plan(spread(table("sale_log")))
+    assert is_spread == (spark.sparkContext.defaultParallelism > 1)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        assert "Exchange" not in plan(spread(table("sale_log")))
+
+
 def test_top_products_are_cut_before_the_shuffle(table, plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(sales_reports.top_products_per_shop(table("sale_log"))))
 
