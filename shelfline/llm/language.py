@@ -5,6 +5,7 @@ spherical k-means, so that its scripts and registers need not resemble each othe
 nearest centroid is much farther away than is usual for texts of that language and length.
 """
 
+import json
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -16,9 +17,15 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.texts import bound_batches, in_sample, per_text
 from shelfline.operators.reductions import top_per_key
+from shelfline.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
+CENTROIDS_PER_LANGUAGE = 4
+SAMPLE_PER_LANGUAGE = 1_000
+TOLERANCE = 0.5
+BUCKET_BITS = 16
+
 _LONGEST_NGRAM = 3
 _LENGTH_BANDS = 34
 _KMEANS_STEPS = 12
@@ -93,10 +100,10 @@ class LanguageModel:
 
 def train_language_model(
     labelled: DataFrame,
-    centroids_per_language: int = 4,
-    sample_per_language: int = 1_000,
-    tolerance: float = 0.5,
-    bucket_bits: int = 16,
+    centroids_per_language: int = CENTROIDS_PER_LANGUAGE,
+    sample_per_language: int = SAMPLE_PER_LANGUAGE,
+    tolerance: float = TOLERANCE,
+    bucket_bits: int = BUCKET_BITS,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both.
 
@@ -105,6 +112,56 @@ def train_language_model(
     language and length, and more than ``tolerance`` of the way from their median distance to 1.
     """
     rows = labelled.select("lang", "text").dropna()
+    model = _fit_centroids(rows, centroids_per_language, sample_per_language, bucket_bits)
+    return replace(model, max_distance=_rejection_limits(_judged(rows, model, "lang"), model, tolerance))
+
+
+def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the nearest language ``lang_pred``, its cosine ``score`` from 0 to 1 and ``rejected``, from ``text`` alone.
+
+    A text that is null, empty or without a letter is ``und``, scores 0 and is rejected. Long texts count whole. A tie
+    goes to the language that sorts first. A model that had nothing to learn from calls every text ``und`` and rejects
+    only those without a letter. Every row stays, repeats too, and columns with the three names are replaced.
+    """
+    verdict = model.verdict()
+    return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
+
+
+def drop_rejected(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows that ``identify_languages`` does not reject, with their columns unchanged."""
+    return documents.where(~model.verdict()["rejected"])
+
+
+def learn_and_identify(
+    documents: DataFrame,
+    label: Column | str = "lang",
+    centroids_per_language: int = CENTROIDS_PER_LANGUAGE,
+    sample_per_language: int = SAMPLE_PER_LANGUAGE,
+    tolerance: float = TOLERANCE,
+    bucket_bits: int = BUCKET_BITS,
+) -> DataFrame:
+    """Learn from the ``documents`` (``doc_id``, ``text``) whose ``label`` is not null, and judge all of them.
+
+    The verdicts, for odd texts too, are those of ``train_language_model`` followed by ``identify_languages``. But each
+    text meets the centroids only once: its distance is stored, and serves both to set the limits and to apply them.
+
+    Returns ``doc_id``, ``lang_pred``, ``score`` and ``rejected`` for every row, repeats and null ids included. No
+    documents give no rows. Other columns are ignored.
+    """
+    rows = documents.select("doc_id", "text", label).toDF("doc_id", "text", "lang")
+    labelled = rows.select("lang", "text").dropna()
+    model = _fit_centroids(labelled, centroids_per_language, sample_per_language, bucket_bits)
+    judged = materialize(_judged(rows, model, "doc_id", "lang"))
+    limits = dict(zip(model.languages, _rejection_limits(judged, model, tolerance).tolist()))
+    by_band = F.from_json(F.lit(json.dumps(limits)), "map<string, array<double>>")[F.col("lang_pred")]
+    is_far = F.coalesce(1 - F.col("score") > F.get(by_band, "length_band"), F.lit(False))
+    return judged.select("doc_id", "lang_pred", "score", (F.col("rejected") | is_far).alias("rejected"))
+
+
+def _fit_centroids(
+    rows: DataFrame, centroids_per_language: int, sample_per_language: int, bucket_bits: int
+) -> LanguageModel:
+    """A model that rejects no text for its distance yet."""
     most_languages = _MOST_MODEL_BYTES // (4 * centroids_per_language << bucket_bits)
     distinct_texts = rows.groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = dict(distinct_texts.limit(most_languages + 1).collect())
@@ -122,24 +179,11 @@ def train_language_model(
     centroids = np.zeros((1 << bucket_bits, len(found)), np.float32)
     for column, (buckets, weights) in enumerate(zip(found["buckets"], found["weights"])):
         centroids[buckets.values.to_numpy(), column] = weights.values.to_numpy()
-    model = LanguageModel(vectorizer, found["lang"].to_pylist(), centroids, np.ones((len(found), _LENGTH_BANDS)))
-    return replace(model, max_distance=_rejection_limits(rows, model, tolerance))
-
-
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the nearest language ``lang_pred``, its cosine ``score`` from 0 to 1 and ``rejected``, from ``text`` alone.
-
-    A text that is null, empty or without a letter is ``und``, scores 0 and is rejected. Long texts count whole. A tie
-    goes to the language that sorts first. A model that had nothing to learn from calls every text ``und`` and rejects
-    only those without a letter. Every row stays, repeats too, and columns with the three names are replaced.
-    """
-    verdict = model.verdict()
-    return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
+    return LanguageModel(vectorizer, found["lang"].to_pylist(), centroids, np.ones((len(found), _LENGTH_BANDS)))
 
 
-def drop_rejected(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows that ``identify_languages`` does not reject, with their columns unchanged."""
-    return documents.where(~model.verdict()["rejected"])
+def _judged(rows: DataFrame, model: LanguageModel, *columns: str) -> DataFrame:
+    return rows.select(*columns, model.verdict().alias("verdict")).select(*columns, "verdict.*")
 
 
 def _inverse_frequencies(rows: DataFrame, ngrams: _Ngrams) -> np.ndarray:
@@ -195,9 +239,8 @@ def _cluster(sample: pa.Table, clusters: int) -> pa.Table:
     )
 
 
-def _rejection_limits(rows: DataFrame, model: LanguageModel, tolerance: float) -> np.ndarray:
+def _rejection_limits(judged: DataFrame, model: LanguageModel, tolerance: float) -> np.ndarray:
     """A length band without examples takes the limit of the next shorter one, as longer texts lie closer."""
-    judged = rows.select("lang", model.verdict().alias("verdict")).select("lang", "verdict.*")
     # Rounding leaves a thousand possible values, which makes exact quartiles a small partial aggregate.
     distance = F.when(F.col("lang") == F.col("lang_pred"), F.round(1 - F.col("score"), 3))
     quartiles = judged.groupBy("lang", "length_band").agg(F.percentile(distance, [0.25, 0.5, 0.75]).alias("quartiles"))

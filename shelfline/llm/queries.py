@@ -73,10 +73,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that has not seen the fifth of them that is ``held_out``."""
-    held_out = F.expr("crc32(string(doc_id)) % 5 = 0 AS held_out")
-    documents = table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out)
-    model = language.train_language_model(documents.where("NOT held_out"))
-    return language.identify_languages(documents, model).drop("text", "lang")
+    held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
+    found = language.learn_and_identify(table(spark, data_dir, "documents"), F.when(~held_out, F.col("lang")))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,21 @@ def test_scripts_rejection_and_odd_rows(spark):
     assert kept.dtypes == docs.dtypes and kept.count() == 3
 
 
+def test_learning_and_identifying_at_once_gives_the_verdicts_of_the_two_steps(spark):
+    kinds = [(LATIN, "aa"), (OTHER, "bb"), (OTHER, None)]
+    rows = [(n, prose(n, 20 + n, kinds[n % 3][0]), kinds[n % 3][1]) for n in range(90)]
+    rows += [(None, None, "aa"), (90, "", "bb"), (91, "12345", "cc"), (92, prose(92, 60, CYRILLIC), None), *rows[:3]]
+    docs = documents(spark, [*rows, (93, prose(93, 100_000, LATIN), None)], LABELLED)
+    at_once = language.learn_and_identify(docs)
+    in_two_steps = language.identify_languages(docs, language.train_language_model(docs))
+    assert rows_of(at_once) == rows_of(in_two_steps, *at_once.columns)
+    assert rows_of(at_once.where("rejected"), "doc_id") == [(None,), (90,), (91,), (92,)]
+
+
+def test_no_documents_give_no_verdicts(spark):
+    assert language.learn_and_identify(documents(spark, [], LABELLED)).isEmpty()
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")], LABELLED)
     assert rows_of(language.identify_languages(docs, language.train_language_model(docs)), "lang_pred") == [("yy",)] * 2
@@ -58,3 +73,4 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = documents(spark, [(1, "words", None), (2, "42", None)], LABELLED)
     found = language.identify_languages(docs, language.train_language_model(docs))
     assert rows_of(found, "doc_id", "lang_pred", "score", "rejected") == [(1, "und", 0, False), (2, "und", 0, True)]
+    assert rows_of(language.learn_and_identify(docs)) == [(1, "und", 0, False), (2, "und", 0, True)]
