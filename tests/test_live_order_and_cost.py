@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +13,7 @@ from shelfline.jobs.frames import decode_topic
 from shelfline.jobs.replenishment import catch_up
 from shelfline.sources import kafka
 from shelfline.sources.dataset import locate
+from shelfline.sources.folders import Folder
 from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import Table
 from shelfline.streaming import activity, dispatch
@@ -103,9 +103,10 @@ def test_one_shops_sale_reads_one_bucket_of_state(spark, log, stock, output, nam
 
 
 def test_scratch_space_does_not_grow_with_the_triggers(spark, sliced, log, stock, output):
-    shared = Path(urlparse(scratch_folder(spark)).path).parent
+    # Other applications may be using the checkpoint folder, so the job gets a part of it to itself.
+    own = Folder(spark, scratch_folder(spark))
     for first in (0, 10):
         send(log, *(_sale(first + n) for n in range(10)))
-    before = set(shared.iterdir())
-    start_replenishment(spark, log.folder.path, stock, output, pace=Pace(True, max_files_per_trigger=1)).finish()
-    assert set(shared.iterdir()) == before
+    with mock.patch("shelfline.sources.scratch._shared_folder", return_value=own) as shared:
+        start_replenishment(spark, log.folder.path, stock, output, pace=Pace(True, max_files_per_trigger=1)).finish()
+    assert shared.called and own.names() == []
