@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from shelfline.llm.texts import per_text, words_of
 from shelfline.operators.joins import lookup
@@ -27,12 +27,13 @@ _CHARACTER_CLASSES = [
 ]
 _MEASURES = len(_CHARACTER_CLASSES) + 6
 
-# A word is telling if its G-test against the label reaches this value, which chance does once in 10,000 words.
+# A term is a word or one of its stems, which let a word that no labelled text has count like its relatives.
+_STEM_BYTES = (4, 6)
+
+# A term is telling if its G-test against the label reaches this value, which chance does once in 10,000 terms.
 _TELLING = 15.1
 
-# Words are penalized less, since a single one may have to decide.
-_MEASURE_RIDGE = 0.3
-_WORD_RIDGE = 0.03
+_RIDGE = 0.3
 _NEWTON_STEPS = 15
 
 # Probabilities stay this far from 0 and 1, and a prior counts for at least one and at most so many documents.
@@ -41,7 +42,7 @@ _MOST_STRENGTH = 1e9
 
 
 def _features(text: bytes) -> tuple[list[float], list[int]]:
-    """Measures of a text's characters and repetitiveness, and the hashes of its distinct words."""
+    """Measures of a text's characters and repetitiveness, and the hashed terms of each of its distinct words."""
     words, lines = words_of(text), text.splitlines()
     counts = Counter(words)
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(1, len(text))
@@ -54,7 +55,8 @@ def _features(text: bytes) -> tuple[list[float], list[int]]:
         sum(map(bytes.__eq__, words, words[1:])) / (len(words) + 1),
         1 - (len(set(lines)) + 1) / (len(lines) + 1),
     ]
-    return measures, list(map(xxhash.xxh32_intdigest, counts))
+    stems = [xxh32_intdigest(word[:size], size) for size in _STEM_BYTES for word in counts if len(word) >= size]
+    return measures, [*map(xxh32_intdigest, counts), *stems]
 
 
 @dataclass(frozen=True)
@@ -62,13 +64,14 @@ class Classifier:
     """Logistic regression. ``prior_odds`` are the log odds among the labels that it learned from."""
 
     measure_weights: np.ndarray
-    word_weights: Mapping[int, float]
+    term_weights: Mapping[int, float]
     intercept: float
     prior_odds: float
 
-    def log_odds(self, measures: list[float], words: list[int]) -> float:
-        from_words = math.fsum(self.word_weights[word] for word in self.word_weights.keys() & words)
-        return self.intercept + float(self.measure_weights @ measures) + from_words
+    def log_odds(self, measures: list[float], terms: list[int]) -> float:
+        telling = Counter(filter(self.term_weights.__contains__, terms))
+        from_terms = math.fsum(self.term_weights[term] * math.log2(1 + count) for term, count in telling.items())
+        return self.intercept + float(self.measure_weights @ measures) + from_terms
 
 
 def train_classifiers(
@@ -76,21 +79,21 @@ def train_classifiers(
     labels: DataFrame,
     names: Sequence[str] = ("quality",),
     max_examples: int = 20_000,
-    max_words: int = 256,
+    max_terms: int = 256,
 ) -> dict[str, Classifier]:
     """Learn each of the named 0/1 columns of ``labels`` from the texts of at most ``max_examples`` random ``doc_id``.
 
-    A classifier weighs the measures of a text and the presence of the ``max_words`` words that tell most about its
-    label. Null labels teach nothing, and of contradicting ones the greater counts. A label that does not take both
-    values gives a classifier without evidence.
+    A classifier weighs the measures of a text and the ``max_terms`` words and stems that tell most about its label. A
+    stem counts more the more different words have it. Null labels teach nothing, and of contradicting ones the greater
+    counts. A label that does not take both values gives a classifier without evidence.
     """
     known = labels.dropna(subset="doc_id").groupBy("doc_id").agg(*(F.max(name).alias(name) for name in names))
     drawn = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    features = per_text(_features, "measures array<double>, words array<bigint>").alias("features")
+    features = per_text(_features, "measures array<double>, terms array<bigint>").alias("features")
     described = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", *names, features)
     examples = materialize(described.groupBy("doc_id", *names).agg(F.max("features").alias("features")))
     return {
-        name: _fit(examples.select("doc_id", "features.*", (F.col(name) == 1).alias("label")).dropna(), max_words)
+        name: _fit(examples.select("doc_id", "features.*", (F.col(name) == 1).alias("label")).dropna(), max_terms)
         for name in names
     }
 
@@ -136,48 +139,46 @@ def section_of(url: Column | str) -> Column:
     return F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
 
-def _fit(examples: DataFrame, max_words: int) -> Classifier:
-    """Spark finds the telling words. What remains is one small matrix, which Newton's method solves."""
+def _fit(examples: DataFrame, max_terms: int) -> Classifier:
+    """Spark finds the telling terms. What remains is one small matrix, which Newton's method solves."""
     size, positives = examples.agg(F.count("*"), F.count_if("label")).first()
     prior_odds = math.log((positives + 1) / (size - positives + 1))
     if positives in (0, size):
         return Classifier(np.zeros(_MEASURES), {}, prior_odds, prior_odds)
 
-    words = _telling_words(examples, size, positives, max_words)
-    held = F.array_intersect("words", F.expr(f"cast(array({', '.join(map(str, words))}) AS array<bigint>)"))
-    table = examples.withColumn("words", held).toArrow().sort_by("doc_id")
+    terms = _telling_terms(examples, size, positives, max_terms)
+    table = examples.withColumn("terms", F.filter("terms", lambda term: term.isin(terms))).toArrow().sort_by("doc_id")
     measures = table["measures"].combine_chunks().flatten().to_numpy().reshape(size, _MEASURES)
     centre, spread = measures.mean(axis=0), measures.std(axis=0) + 0.01
-    found, presence = table["words"].combine_chunks(), np.zeros((size, len(words)))
-    presence[found.value_parent_indices().to_numpy(), np.searchsorted(words, found.flatten().to_numpy())] = 1
+    found, counts = table["terms"].combine_chunks(), np.zeros((size, len(terms)))
+    np.add.at(counts, (found.value_parent_indices().to_numpy(), np.searchsorted(terms, found.flatten().to_numpy())), 1)
 
-    design = np.hstack([np.ones((size, 1)), (measures - centre) / spread, presence])
-    ridge = np.repeat([_MEASURE_RIDGE, _WORD_RIDGE], [1 + _MEASURES, len(words)])
-    weights = _logistic_regression(design, table["label"].to_numpy(), ridge)
+    design = np.hstack([np.ones((size, 1)), (measures - centre) / spread, np.log2(1 + counts)])
+    weights = _logistic_regression(design, table["label"].to_numpy())
     measure_weights = weights[1 : 1 + _MEASURES] / spread
-    word_weights = dict(zip(words, weights[1 + _MEASURES :].tolist()))
-    return Classifier(measure_weights, word_weights, float(weights[0] - measure_weights @ centre), prior_odds)
+    term_weights = dict(zip(terms, weights[1 + _MEASURES :].tolist()))
+    return Classifier(measure_weights, term_weights, float(weights[0] - measure_weights @ centre), prior_odds)
 
 
-def _telling_words(examples: DataFrame, size: int, positives: int, max_words: int) -> list[int]:
+def _telling_terms(examples: DataFrame, size: int, positives: int, max_terms: int) -> list[int]:
     def log_likelihood(hits: str, trials: str) -> str:
         outcomes = hits, f"{trials} - ({hits})"
         return " + ".join(f"if({count} > 0, ({count}) * ln(({count}) / ({trials})), 0)" for count in outcomes)
 
     apart = f"{log_likelihood('hits', 'texts')} + {log_likelihood(f'{positives} - hits', f'{size} - texts')}"
     g_test = F.expr(f"2 * ({apart} - ({log_likelihood(str(positives), str(size))}))")
-    by_word = examples.select("label", F.explode("words").alias("word")).groupBy("word")
-    tested = by_word.agg(F.count("*").alias("texts"), F.count_if("label").alias("hits")).withColumn("g_test", g_test)
-    best = tested.where(F.col("g_test") >= _TELLING).orderBy(F.desc("g_test"), "word").limit(max_words)
-    return sorted(row.word for row in best.collect())
+    by_term = examples.select("label", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+    tested = by_term.agg(F.count("*").alias("texts"), F.count_if("label").alias("hits")).withColumn("g_test", g_test)
+    best = tested.where(F.col("g_test") >= _TELLING).orderBy(F.desc("g_test"), "term").limit(max_terms)
+    return sorted(row.term for row in best.collect())
 
 
-def _logistic_regression(design: np.ndarray, labels: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+def _logistic_regression(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
         predicted = (1 + np.tanh(design @ weights / 2)) / 2
-        curvature = (design.T * (predicted * (1 - predicted))) @ design + np.diag(ridge)
-        weights += np.linalg.solve(curvature, design.T @ (labels - predicted) - ridge * weights)
+        curvature = (design.T * (predicted * (1 - predicted))) @ design + _RIDGE * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, design.T @ (labels - predicted) - _RIDGE * weights)
     return weights
 
 

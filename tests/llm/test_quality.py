@@ -23,6 +23,19 @@ def test_held_out_accuracy(spark, large_data, tmp_path):
         assert verdicts.count(wanted) >= 0.9 * len(verdicts)
 
 
+def test_unseen_forms_of_a_telling_stem_count(spark):
+    # The insults are made up, and no form of them occurs twice.
+    def text(number: int) -> str:
+        stem = "grmblx" if number % 4 == 0 else prose(number, 1)
+        return f"{prose(number, 80)} {' '.join(stem + prose(3 * number + n, 3).replace(' ', '') for n in range(3))}"
+
+    docs = documents(spark, [(n, text(n), None) for n in range(300)], PAGES)
+    labels = documents(spark, [(n, int(n % 4 == 0)) for n in range(200)], "doc_id long, toxic int")
+    classifiers = quality.train_classifiers(docs, labels, ["toxic"])
+    scored = quality.score_documents(docs.where("doc_id >= 200"), classifiers, "host", "path")
+    assert rows_of(scored.where("toxic.score >= 0.5"), "doc_id") == [(n,) for n in range(200, 300, 4)]
+
+
 def _by_capitals() -> quality.Classifier:
     """Lower case speaks for a text and upper case against it."""
     return quality.Classifier(np.array([5, -5] + [0] * 13), {}, 0, 0)
