@@ -12,6 +12,9 @@ _NOBODY = -1
 _SIDE_BY_SIDE = 256
 _BACKLINKS_AT_ONCE = 4
 
+# Vectors are scaled by the typical one, and outliers shortened to this, so that products fit single precision.
+_LARGEST_COMPONENT = 1e15
+
 # A beam entry is one integer that sorts nearest first: the score, then the node, then a bit for "expanded".
 _VACANT = np.iinfo(np.int64).max
 
@@ -41,7 +44,8 @@ class Graph:
         """View a flat neighbour array as layers. The bottom layer has twice the links of the others."""
         links = len(neighbours) // (sum(layer_sizes) + layer_sizes[0])
         parts = np.split(neighbours, links * (np.cumsum(layer_sizes[:-1], dtype=np.int64) + layer_sizes[0]))
-        scaled = (vectors / np.abs(vectors).max()).astype(np.float32)
+        largest = np.abs(vectors).max(axis=1, keepdims=True)
+        scaled = (vectors / np.maximum(np.median(largest), largest / _LARGEST_COMPONENT)).astype(np.float32)
         return cls(scaled, [part.reshape(size, -1) for part, size in zip(parts, layer_sizes)])
 
     def flat_neighbours(self) -> np.ndarray:

@@ -25,7 +25,7 @@ def test_recall_and_exact_scores_on_the_sample(spark, large_data):
     assert len(best & {(query, neighbour) for query, _, neighbour, _ in found}) >= 0.95 * len(best)
 
 
-@pytest.mark.parametrize("shape", ["sphere", "clusters", "uneven lengths"])
+@pytest.mark.parametrize("shape", ["sphere", "clusters", "uneven lengths", "outliers"])
 def test_recall_of_a_graph_much_larger_than_its_beam(shape):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(3_100, 48))
@@ -34,6 +34,8 @@ def test_recall_of_a_graph_much_larger_than_its_beam(shape):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     if shape == "uneven lengths":
         points *= draw.lognormal(0, 0.5, size=(len(points), 1))
+    if shape == "outliers":
+        points[[500, 1_500, 2_500]] *= [[1e30], [1e-30], [1e200]]
     asked, indexed = points[:100], points[100:]
     built = Graph.build(indexed, 16, 80)
     graph = Graph.restore(indexed, [len(layer) for layer in built.layers], built.flat_neighbours())
