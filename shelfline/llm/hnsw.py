@@ -11,6 +11,10 @@ import numpy as np
 _NOBODY = -1
 _SIDE_BY_SIDE = 256
 _BACKLINKS_AT_ONCE = 4
+_PAIRS_AT_ONCE = 1_024
+
+# A step expands enough nodes to get through a full beam in about this many steps.
+_STEPS_PER_BEAM = 24
 
 # Vectors are scaled by the typical one, and outliers shortened to this, so that products fit single precision.
 _LARGEST_COMPONENT = 1e15
@@ -62,29 +66,39 @@ class Graph:
         return found
 
     def _search_layer(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
-        """Best-first search: each step expands the nearest node of every beam that has one left to expand."""
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, _NOBODY] = True
+        """Best-first search: each step expands the nearest few nodes of every beam that has some left to expand."""
+        # Each query has a cell per node and one more, which stands for the padding.
+        unseen = np.ones((len(queries), len(layer) + 1), bool)
+        unseen[:, _NOBODY] = False
         beams = np.full((len(queries), width), _VACANT)
-        active, reached = np.arange(len(queries)), entries
+        active, reached = np.arange(len(queries)), entries[:, None]
         while len(active):
-            rows, columns = np.nonzero(~seen[active[:, None], reached])
-            asking, nodes = active[rows], reached[rows, columns]
-            seen[asking, nodes] = True
-            scores = np.einsum("ij,ij->i", self.vectors.take(nodes, axis=0), queries.take(asking, axis=0))
-            bits = (-scores).view(np.int32).astype(np.int64)
-            met = np.full(reached.shape, _VACANT)
-            met[rows, columns] = (bits ^ (bits >> 31 & 0x7FFFFFFF)) << 32 | nodes << 1
+            cells, is_new = reached + unseen.shape[1] * active[:, None, None], np.empty(reached.shape, bool)
+            for turn in range(reached.shape[1]):
+                is_new[:, turn] = unseen.take(cells[:, turn])
+                unseen.put(cells[:, turn], False)
+            places, met = np.flatnonzero(is_new), np.full((len(active), reached[0].size), _VACANT)
+            met.put(places, self._scored(reached.take(places), queries, active[places // met.shape[1]]))
 
             best = np.sort(np.hstack([beams[active], met]), axis=1)[:, :width]
-            turn = np.arange(len(active)), (best & 1).argmin(axis=1)
-            chosen = best[turn]
-            best[turn] |= 1
+            waiting = np.argsort((best & 1).astype(bool), axis=1, kind="stable")[:, : 1 + width // _STEPS_PER_BEAM]
+            chosen = np.take_along_axis(best, waiting, axis=1)
+            np.put_along_axis(best, waiting, chosen | 1, axis=1)
             beams[active] = best
             is_open = chosen & 1 == 0
-            active, reached = active[is_open], layer[chosen[is_open].astype(np.int32) >> 1]
+            expanded = np.where(is_open, chosen, chosen[:, :1])[is_open[:, 0]]
+            active, reached = active[is_open[:, 0]], layer[expanded.astype(np.int32) >> 1]
         return beams.astype(np.int32) >> 1
 
+    def _scored(self, nodes: np.ndarray, queries: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        """The beam entry of each node for the query that met it. Pairs are scored in runs that fit the cache."""
+        scores = np.empty(len(nodes), np.float32)
+        for start in range(0, len(nodes), _PAIRS_AT_ONCE):
+            run = slice(start, start + _PAIRS_AT_ONCE)
+            scores[run] = np.vecdot(self.vectors.take(nodes[run], axis=0), queries.take(asking[run], axis=0))
+        bits = (-scores).view(np.int32).astype(np.int64)
+        return (bits ^ (bits >> 31 & 0x7FFFFFFF)) << 32 | nodes << 1
+
     def _insert(self, nodes: np.ndarray, links: int, beam: int) -> None:
         found = np.zeros((len(nodes), 1), np.int32)
         for layer in reversed(self.layers):
