@@ -202,7 +202,8 @@ def _site_posteriors(evidence: DataFrame) -> DataFrame:
     under_hosts = lookup(paths, parents, ["host"])
     strength = _prior_strength(under_hosts)
     site = f"(hits + {strength}D * host_rate AS hits, trials + {strength}D AS trials, host_rate) AS site"
-    return under_hosts.selectExpr("host", "path", site)
+    # Stored, the table has a known size. While it is small, documents are then never shuffled by their site.
+    return materialize(under_hosts.selectExpr("host", "path", site))
 
 
 def _prior_strength(groups: DataFrame) -> float:

@@ -56,6 +56,13 @@ def test_sparse_sites_shrink_towards_their_parents(spark):
     assert scores[2] == pytest.approx(0.5, abs=0.02)
 
 
+def test_few_sites_are_joined_without_shuffling_the_documents(spark, capsys):
+    pages = documents(spark, [(n, "good", f"http://site{n % 3}.test/") for n in range(60)], PAGES)
+    quality.score_documents(pages, {"q": _by_capitals()}, quality.host_of("url"), "path").explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_odd_rows_and_labels_of_one_kind(spark):
     rows = [(1, None, None), (2, "", "not a url"), (None, prose(1, 100_000), "http://a.test/"), *[(3, "x", None)] * 2]
     docs = documents(spark, rows, PAGES)
