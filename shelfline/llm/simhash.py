@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.texts import per_text, row_key
 from shelfline.operators.components import connected_components
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import lookup, shuffled_if_long
 from shelfline.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -79,12 +79,13 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     by_key = groups.groupBy(F.struct("doc_id", "text_hash").alias("key"), "is_first").count()
     surplus = materialize(by_key.where("NOT is_first OR count > 1"))
-    kept = documents.join(surplus, row_key() == surplus["key"], "left_anti")
+    kept = documents.join(shuffled_if_long(surplus), row_key() == surplus["key"], "left_anti")
     repeated_firsts = surplus.where("is_first")
     if repeated_firsts.isEmpty():
         return kept
     rows = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return kept.union(rows.join(repeated_firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
+    repeats = rows.join(shuffled_if_long(repeated_firsts), "key", "left_semi")
+    return kept.union(repeats.dropDuplicates(["key"]).select("row.*"))
 
 
 def spanning_links(nodes: DataFrame, max_distance: int, crowd: int = CROWD, tile: int = TILE) -> DataFrame:
@@ -96,11 +97,13 @@ def spanning_links(nodes: DataFrame, max_distance: int, crowd: int = CROWD, tile
     crowded_values = values.groupBy("low", "high", "value").count().where(F.col("count") > crowd)
     parts = F.ceil(F.sum("count") / tile).alias("parts")
     crowded = materialize(_with_signatures(crowded_values).groupBy("wildcard", "variant").agg(parts))
+    crowded = shuffled_if_long(crowded)
 
+    # Spark takes the 64 signatures of a fingerprint for one row, so no join may leave it free to broadcast them.
     signatures = _with_signatures(values).select("wildcard", "variant", "node")
     ordinary = lookup(signatures, crowded, ["wildcard", "variant"], "left_anti")
     tiles = (
-        lookup(signatures, crowded, ["wildcard", "variant"])
+        lookup(signatures, crowded, ["wildcard", "variant"], "left")
         .selectExpr("*", "pmod(xxhash64(node), parts) AS own", "explode(sequence(0, parts - 1)) AS other")
         .selectExpr("wildcard", "variant", "least(own, other) * parts + greatest(own, other) AS tile", "node")
         .groupBy("wildcard", "variant", "tile")
@@ -137,7 +140,7 @@ def _verified_pairs(signatures: DataFrame, segments: list[range], max_distance:
         F.expr("getbit(a ^ b, wildcard) = 1") | F.col("wildcard").isin([bits[0] for bits in segments]),
     ]
     left, right = (signatures.withColumnRenamed("node", side) for side in "ab")
-    return left.join(right, ["wildcard", "variant"]).where(reduce(and_, conditions)).select("a", "b")
+    return left.join(right.hint("merge"), ["wildcard", "variant"]).where(reduce(and_, conditions)).select("a", "b")
 
 
 def _spanning_forest(members: pa.Table, segments: list[range], max_distance: int) -> pa.Table:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 250_000
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with one row per key, so that adaptive execution can split the rows of a hot key.
@@ -16,3 +18,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     key = F.struct(*keys)
     values = per_key.withColumn("_key", key).drop(*keys)
     return rows.join(values, key == F.col("_key"), how).drop("_key")
+
+
+def shuffled_if_long(stored: DataFrame) -> DataFrame:
+    """Keep a stored table of many rows from being broadcast in its next join.
+
+    Spark goes by the compressed size, but builds a broadcast in one process at about a hundred bytes a row.
+    """
+    return stored.hint("merge") if stored.count() > BROADCAST_ROWS else stored

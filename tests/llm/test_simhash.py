@@ -1,12 +1,15 @@
 """SimHash groups against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 import xxhash
 
 from shelfline.llm import queries, simhash
+from shelfline.operators import joins
+from shelfline.sources.scratch import materialize
 from tests import plain
 from tests.llm.support import documents, prose
 from tests.support import rows_of
@@ -61,3 +64,20 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     assert kept.dtypes == docs.dtypes
     expected = [(None, prose(4, 50)), *sorted([(1, prose(2, 50)), (1, prose(3, 50))]), rows[1], (6, "")]
     assert rows_of(kept, "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("crowd", [simhash.CROWD, 0])
+def test_signatures_are_not_broadcast_however_small_their_fingerprints_look(spark, capsys, crowd):
+    nodes = materialize(spark.range(200).selectExpr("xxhash64(id) AS node"))
+    simhash.spanning_links(nodes, 4, crowd).explain()
+    broadcasts = re.findall("BroadcastExchange.*?FileScan", capsys.readouterr().out, re.DOTALL)
+    assert broadcasts and not any("Generate" in each for each in broadcasts)
+
+
+def test_a_long_list_of_copies_is_dropped_without_a_broadcast(spark, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    rows = [(n, prose(n % 2, 50)) for n in range(6)] * 2
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    kept.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(kept, "doc_id", "text") == rows[:2]
