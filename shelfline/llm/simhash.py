@@ -65,9 +65,11 @@ def near_duplicate_groups(
     seniority = F.struct(F.isnull("key.doc_id").alias("is_nameless"), "key")
     nodes = materialize(rows.groupBy("node").agg(F.min(seniority).alias("first")))
     components = connected_components(nodes, spanning_links(nodes, max_distance))
-    members = materialize(nodes.join(components, "node"))
+    # These tables grow with the corpus, and copies compress so well that their files pass for small ones.
+    members = materialize(nodes.hint("merge").join(components, "node"))
     firsts = members.groupBy("component").agg(F.min("first").alias("first"))
-    return lookup(rows, lookup(members.drop("first"), firsts, ["component"]), ["node"]).selectExpr(
+    named = lookup(members.drop("first").hint("merge"), firsts, ["component"])
+    return lookup(rows.hint("merge"), named, ["node"]).selectExpr(
         "key.*", "node AS fingerprint", "first.key.doc_id AS component_id", "key = first.key AS is_first"
     )
 

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import lookup, shuffled_if_long
 from shelfline.sources.scratch import materialize
 
 
@@ -24,7 +24,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         earlier_end = f"if(xxhash64({salt}, a) <= xxhash64({salt}, b), a, b)"
         neighbours = edges.selectExpr("explode(array(a, b)) AS node", f"{earlier_end} AS neighbour")
         first = F.min_by("neighbour", F.xxhash64(F.lit(salt), "neighbour"))
-        merge = materialize(neighbours.groupBy("node").agg(first.alias("component")))
+        merge = shuffled_if_long(materialize(neighbours.groupBy("node").agg(first.alias("component"))))
         merges.append(merge)
         merged = _renamed(_renamed(edges, "a", merge), "b", merge).where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

@@ -81,3 +81,10 @@ def test_a_long_list_of_copies_is_dropped_without_a_broadcast(spark, capsys, mon
     kept.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert rows_of(kept, "doc_id", "text") == rows[:2]
+
+
+def test_groups_are_named_without_broadcasting_the_corpus(spark, capsys):
+    groups = simhash.near_duplicate_groups(documents(spark, [(n, prose(n % 2, 50)) for n in range(6)]))
+    groups.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(groups, "doc_id", "component_id") == [(n, n % 2) for n in range(6)]

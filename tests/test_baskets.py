@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from shelfline.operators import baskets
+from shelfline.operators import baskets, joins
 from shelfline.operators.baskets import frequent_pairs, frequent_sets, similar_pairs
 from shelfline.operators.components import connected_components
 from tests.support import rows_of
@@ -69,3 +69,12 @@ def test_components_of_a_chain_a_star_and_loners(spark):
     for node, component in rows_of(found):
         members.setdefault(component, []).append(node)
     assert sorted(members.values()) == [list(range(200)), list(range(200, 300)), [300], [301]]
+
+
+def test_long_lists_of_merged_nodes_are_not_broadcast(spark, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    edges = spark.range(0, 10, 2).selectExpr("id AS a", "id + 1 AS b")
+    found = connected_components(spark.range(11).toDF("node"), edges)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(found.groupBy("component").count(), "count") == [(1,)] + [(2,)] * 5
