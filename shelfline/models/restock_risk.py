@@ -33,7 +33,8 @@ _FEATURES = {
 
 def stock_positions(sales: DataFrame, stock: DataFrame, as_of: Sequence[date]) -> DataFrame:
     """Every stocked pair on each date, from a replay of only the sales dated before it."""
-    replays = stocked_sales(sales, stock, "ts").fork("as_of", weeks.dates(as_of)).where("date(ts) < as_of")
+    stocked = stocked_sales(sales, stock, "ts", forks=len(as_of))
+    replays = stocked.fork("as_of", weeks.dates(as_of)).where("date(ts) < as_of")
     traded = (
         apply_sales(replays)
         .result()

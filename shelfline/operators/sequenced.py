@@ -7,6 +7,7 @@ The rows are still shuffled only once, and without a hot key the plan is the pla
     Sequenced.of(orders, ["shop_id"], ["seq"]).running(line_no=row_number(), clock=greatest("ts")).result()
 """
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import joins
 from shelfline.operators.slicing import Cuts, find_cuts
+from shelfline.session import shuffle_partitions
 from shelfline.sources.scratch import materialize
 
 SLICE = "_slice"
 
+_FORKED_ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -115,15 +119,24 @@ class Sequenced:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Cuts | None
+    partitions: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequenced":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], forks: int = 0) -> "Sequenced":
         """Order ``rows`` by the ``order`` columns, ascending, within ``keys``. No two rows of a key may tie.
 
         Looking for hot keys reads these columns right away, so materialize an expensive input first.
+
+        Spark sizes tasks by the bytes shuffled and does not see a later ``fork`` multiply them. Given the usual
+        number of ``forks``, tasks and slices are sized by the forked rows, so they stay small as the input grows.
         """
-        cuts = find_cuts(rows, keys, order)
-        return cls(cuts.with_slice(rows, SLICE) if cuts else rows, keys, order, cuts)
+        partitions = None
+        if forks:
+            needed = math.ceil(rows.count() * forks / _FORKED_ROWS_PER_TASK)
+            partitions = max(needed, shuffle_partitions(rows.sparkSession))
+        cuts = find_cuts(rows, keys, order, partitions)
+        sequence = cls(cuts.with_slice(rows, SLICE) if cuts else rows, keys, order, cuts, partitions)
+        return replace(sequence, rows=sequence._shuffled()) if forks else sequence
 
     @property
     def groups(self) -> list[str]:
@@ -165,7 +178,7 @@ class Sequenced:
 
     def fork(self, name: str, variants: Column) -> "Sequenced":
         """Make a sequence of its own for each element of a short array. Rows multiply after the shuffle."""
-        rows = self.rows.repartition(*self.groups).withColumn(name, F.explode(variants))
+        rows = self._shuffled().withColumn(name, F.explode(variants))
         return replace(self, rows=rows, keys=[*self.keys, name])
 
     def running(self, **measures: Measure) -> "Sequenced":
@@ -191,6 +204,11 @@ class Sequenced:
         """Attach a table with one row per hot slice. It is broadcast: the cuts bound its size."""
         return joins.lookup(self.rows, F.broadcast(per_slice), self.groups, "left")
 
+    def _shuffled(self) -> DataFrame:
+        if self.partitions:
+            return self.rows.repartition(self.partitions, *self.groups)
+        return self.rows.repartition(*self.groups)
+
 
 def numbered(rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 without gaps, within ``keys`` or over the whole table.

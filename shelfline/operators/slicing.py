@@ -74,13 +74,14 @@ class Cuts:
         return ", ".join(f"{key_hash}L" for key_hash in self.cuts_per_key)
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None = None) -> Cuts | None:
     """Choose cuts from a sample of positions, as range partitioning does. None if no key is hot.
 
-    Without ``keys`` the whole table is one sequence, which is always cut.
+    Without ``keys`` the whole table is one sequence, which is always cut. The cuts balance the given number of
+    ``partitions``, by default the session's shuffle partitions.
     """
     spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions = partitions or shuffle_partitions(spark)
     least_hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))) if keys else 1
     row_count = rows.count()
     hot_rows = max(least_hot_rows, row_count / partitions)

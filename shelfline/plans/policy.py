@@ -21,7 +21,8 @@ def backtest_refill_factors(
     period_seconds: int = PERIOD_SECONDS,
 ) -> DataFrame:
     """Orders, trucks, overselling and stock left per shop, had the refill factor been each of ``factors``."""
-    variants = stocked_sales(sales, stock, "ts").fork("refill_factor", F.lit(sorted(set(factors))))
+    factors = sorted(set(factors))
+    variants = stocked_sales(sales, stock, "ts", forks=len(factors)).fork("refill_factor", F.lit(factors))
     entries = in_periods(apply_sales(variants, F.col("refill_factor")).result(), period_seconds)
     sold_pairs = stocked_pairs(stock).join(sales.select(PAIR).distinct(), PAIR, "left_semi")
     per_truck = entries.groupBy(
@@ -96,7 +97,7 @@ def calibrate_thresholds(sales: DataFrame, oversold_percent: int = 2) -> DataFra
     if not 0 <= oversold_percent < 100:
         raise ValueError("oversold_percent must be from 0 to 99")
     trials = (
-        Sequenced.of(sales.select("seq", *PAIR, "quantity"), PAIR, ["seq"])
+        Sequenced.of(sales.select("seq", *PAIR, "quantity"), PAIR, ["seq"], forks=2)
         .lookup(_threshold_candidates(sales, oversold_percent))
         .fork("delivery_threshold", F.col("candidates"))
         .drop("candidates")

@@ -47,10 +47,13 @@ def apply_sales(
     return walked.with_columns(stock_after=remainder + F.zeroifnull(order_qty), order_qty=order_qty)
 
 
-def stocked_sales(sales: DataFrame, stock: DataFrame, *columns: str) -> Sequenced:
-    """The sales of stocked pairs in log order, with the pair's opening stock, threshold and ``columns``."""
+def stocked_sales(sales: DataFrame, stock: DataFrame, *columns: str, forks: int = 0) -> Sequenced:
+    """The sales of stocked pairs in log order, with the pair's opening stock, threshold and ``columns``.
+
+    ``forks`` is the number of variants into which the caller will fork them, if any.
+    """
     needed = sales.select("seq", *PAIR, "quantity", *columns)
-    return Sequenced.of(needed, PAIR, ["seq"]).lookup(stocked_pairs(stock))
+    return Sequenced.of(needed, PAIR, ["seq"], forks).lookup(stocked_pairs(stock))
 
 
 def ledger(sales: DataFrame, stock: DataFrame, *columns: str, refill_factor: int = REFILL_FACTOR) -> DataFrame:

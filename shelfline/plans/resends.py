@@ -54,7 +54,7 @@ def resend_impact(sales: DataFrame, stock: DataFrame) -> DataFrame:
         "seq", *PAIR, "quantity", "coalesce(seq > first_seq, false) AS is_resend"
     )
     replays = (
-        stocked_sales(materialize(marked), stock, "is_resend")
+        stocked_sales(materialize(marked), stock, "is_resend", forks=2)
         .fork("is_raw", F.lit([True, False]))
         .where("is_raw OR NOT is_resend")
     )

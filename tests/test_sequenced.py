@@ -77,6 +77,17 @@ def test_forks_run_apart(rows, sliced):
     assert counted.where("total = number * step").count() == 2 * rows.count()
 
 
+def test_tasks_are_sized_by_the_forked_rows_after_one_shuffle(spark, no_broadcasts, capsys):
+    log = spark.range(600_000).selectExpr("if(id % 10 = 0, 0, id % 1000) AS key", "id AS seq")
+    known = Sequenced.of(log, ["key"], ["seq"], forks=40).lookup(spark.range(1000).toDF("key"))
+    forks = known.fork("step", F.lit(list(range(40)))).result()
+    forks.explain()
+    # One exchange for the log and one for the table that is looked up.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    sizes = [size for (size,) in rows_of(forks.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 24_000_000 and max(sizes) < 2_000_000
+
+
 def test_a_whole_table_is_numbered_without_gaps(rows):
     expected = [(place, *row) for place, row in enumerate(rows_of(rows, "day", "n"), start=1)]
     assert rows_of(numbered(rows, "place", ["day", "n"]), "place", "day", "n") == expected
