@@ -14,7 +14,7 @@ from shelfline.plans.replenishment import REFILL_FACTOR
 from shelfline.plans.stock import stock_by_pair
 from shelfline.plans.stock_edits import replay_with_edits
 from shelfline.schemas import PAIR
-from shelfline.sources.scratch import cached
+from shelfline.sources.scratch import cached, materialize
 from shelfline.sources.tables import KeyedTable, read_table, shop_buckets
 from shelfline.streaming.runtime import LIVE, ORDERS, REJECTS, LiveJob, Pace, apart, together
 
@@ -86,11 +86,12 @@ def start_replenishment_with_edits(
 
     def write(arrived: DataFrame, revision: int) -> None:
         new_sales, new_edits = apart(arrived)
-        new_sales = job.in_order("sales", new_sales, revision)
+        # The replay reads a few columns many times, and the merged micro-batch gives only whole records.
+        new_sales = materialize(job.in_order("sales", new_sales, revision))
         reached = job.reached("sales", revision)
         known_edits = waiting.read(before=revision).unionByName(new_edits)
         is_due = F.coalesce(F.col("after_seq") <= F.lit(reached), F.lit(False))
-        due = known_edits.where(is_due)
+        due = materialize(known_edits.where(is_due))
         opening = levels.read(before=revision, matching=new_sales.select(PAIR).union(due.select(PAIR)))
         by_pair = stock_by_pair(opening)
         with cached(opening), cached(replay_with_edits(new_sales, by_pair, due, refill_factor)) as replayed:

@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from shelfline import schemas
 from shelfline.functions.times import from_epoch_millis
 from shelfline.plans.dispatch import PERIOD_SECONDS, TOTALS, batch_records, dispatch_totals
-from shelfline.session import shuffle_partitions
+from shelfline.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from shelfline.streaming.runtime import LIVE, LiveJob, Pace, read_state
 
 _JOB = "timer_dispatch"
 _FIELDS = ["seq", "shop_id", "product_id", "quantity"]
 _HELD = ", ".join(f"{name} bigint" for name in [*_FIELDS, "due_ms"])
 _LANES_PER_PARTITION = 4
+_CORES_PER_PARTITION = 4
 _COUNTS = "period_start timestamp_ntz, order_count bigint, batch_count bigint"
 
 
@@ -28,6 +29,14 @@ def _unpacked(chunk: bytes) -> pd.DataFrame:
     return pd.DataFrame(np.frombuffer(chunk, "<i8").reshape(-1, len(_FIELDS)), columns=_FIELDS)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Every trigger runs a Python task for each state partition, even if no order has come and no timer is due.
+
+    With as many partitions as cores, those tasks would hold up every step of the jobs that produce the orders.
+    """
+    return min(shuffle_partitions(spark), max(2, spark.sparkContext.defaultParallelism // _CORES_PER_PARTITION))
+
+
 class HoldUntilTick(StatefulProcessor):
     """Keeps the orders of one tick and lane in a list, and releases them when the tick's timer fires.
 
@@ -64,7 +73,11 @@ class _TimedJob(LiveJob):
                     return
 
     def _settings(self) -> dict[str, str]:
-        return {**super()._settings(), "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+        return {
+            **super()._settings(),
+            SHUFFLE_PARTITIONS: str(_state_partitions(self.spark)),
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+        }
 
 
 def start_timer_dispatch(
@@ -87,15 +100,17 @@ def start_timer_dispatch(
     dispatches = job.table("dispatches", schemas.DISPATCHES, **TOTALS)
     counts = job.table("dispatch_counts", _COUNTS)
     period_ms = 1000 * period_seconds
+    all_partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
 
     def write(released: DataFrame, revision: int) -> None:
         in_period = released.withColumn("period_start", from_epoch_millis(F.col("due_ms") - period_ms))
-        dispatches.append(batch_records(in_period, period_seconds), revision)
+        with configured(released.sparkSession, all_partitions):
+            dispatches.append(batch_records(in_period, period_seconds), revision)
         if on_dispatch and not counts.has_added(revision):
             on_dispatch(dispatches.added_in(revision))
         counts.append(dispatch_totals(dispatches.added_in(revision)), revision)
 
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
+    lanes = _LANES_PER_PARTITION * _state_partitions(spark)
     arrivals = job.follow("orders", orders, schemas.ORDERS).selectExpr(
         f"(unix_millis(current_timestamp()) DIV {period_ms} + 1) * {period_ms} AS due_ms",
         f"pmod(xxhash64(seq), {lanes}) AS lane",

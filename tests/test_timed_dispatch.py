@@ -65,6 +65,16 @@ def test_open_batches_outlive_a_stop_and_leave_on_the_tick_without_new_input(spa
     assert [(at >= tick, batches) for at, batches in handed_over] == [(True, shops)]
 
 
+def test_timers_do_not_take_a_task_for_every_shuffle_partition(spark, odd_data, output):
+    cores = spark.sparkContext.defaultParallelism
+    with configured(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        job = start_timer_dispatch(spark, *locate(odd_data, "delivery_log"), output, 1)
+        tables = job.finish()
+    (state,) = job.query.lastProgress.stateOperators
+    assert state.numShufflePartitions <= max(2, cores // 4)
+    assert_consecutive_batches(unpack(tables["dispatches"].read()), plain.read(odd_data, "delivery_log"))
+
+
 def test_the_live_chain(spark, small_data):
     assert_consecutive_batches(stream_sales_to_dispatch(spark, small_data), plain.orders_from_requests(small_data))
 
